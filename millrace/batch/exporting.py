@@ -112,7 +112,8 @@ class IncrementalExport:
         since = self._read_note("saved", number - 1).cutoff if number > 1 else None
         if cutoff is None:
             (after_newest,) = rows.selectExpr(f"unix_micros(max({self.time})) + 1").first()
-            until = max((bound for bound in (since, after_newest) if bound is not None), default=times.epoch_micros(datetime.min))
+            bounds = (since, after_newest, times.epoch_micros(datetime.min))
+            until = max(bound for bound in bounds if bound is not None)
         else:
             until = times.epoch_micros(cutoff)
         if since is not None and until < since:

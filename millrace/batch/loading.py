@@ -15,8 +15,7 @@ from millrace.operators.parsing import parse_envelopes
 from millrace.operators.skew import join_lookup
 from millrace.schema import Field, Schema
 from millrace.session import cached, materialize
-from millrace.tables.layout import INGESTION_TIME
-from millrace.tables.table import Table
+from millrace.tables.table import Sink
 
 SCHEMALESS_SCHEMA = Schema.of(Field("file_name"), Field("row_json"))
 
@@ -26,21 +25,26 @@ class LoadCounts(NamedTuple):
     failed: int
 
 
-def load_lines(lines: DataFrame, target: Table, keep_failures: Callable[[DataFrame], int]) -> LoadCounts:
+def load_lines(lines: DataFrame, target: Sink, keep_failures: Callable[[DataFrame], int]) -> LoadCounts:
     """Append each line that fits the target, under the same rules as a streamed message.
 
     The other lines go to ``keep_failures`` as text envelopes; it stores them and returns their number.
     """
     envelopes = wrap_texts(lines.selectExpr("line_text", "current_timestamp() AS event_time"), "line_text")
     judged = explain_failures(conform(envelopes, target.schema), target.schema).selectExpr(
-        "outcome", "record", "event_time", f"if(outcome = '{OK}', NULL, original) AS original", "error_message", "stacktrace"
+        "outcome",
+        "record",
+        "event_time",
+        f"if(outcome = '{OK}', NULL, original) AS original",
+        "error_message",
+        "stacktrace",
     )
     with cached(judged):
         failed = keep_failures(refused(judged))
-        return LoadCounts(target.append(accepted(judged, f"event_time AS {INGESTION_TIME}")), failed)
+        return LoadCounts(target.append(accepted(judged)), failed)
 
 
-def load_files_strictly(lines: DataFrame, target: Table, abort_on_error: bool = False) -> DataFrame:
+def load_files_strictly(lines: DataFrame, target: Sink, abort_on_error: bool = False) -> DataFrame:
     """Append to a ``SCHEMALESS_SCHEMA`` table the files in which every line parses, and nothing of the others.
 
     Returns one row per file: ``line_count``, ``loaded_rows``, and the first ``bad_line`` with its

@@ -48,7 +48,7 @@ class Moved(NamedTuple):
 def to_backlog(dead_letters: DataFrame, topic: str, first_id: int = 0) -> DataFrame:
     """The rows of a dead-letter table as backlog rows, with distinct ids from ``first_id`` upwards."""
     return dead_letters.selectExpr(
-        f"monotonically_increasing_id() + {first_id}", sql.text(topic), *map(sql.name, DEAD_LETTER_SCHEMA.names)
+        f"monotonically_increasing_id() + {first_id}", sql.text(topic), *DEAD_LETTER_SCHEMA.quoted_names
     ).toDF(*BACKLOG_SCHEMA.names)
 
 
@@ -86,7 +86,7 @@ def repair(backlog: Table, targets: Mapping[str, Table]) -> DataFrame:
         return _append_new(targets[topic], accepted(rows, ERROR_ID.name))
 
     concurrently(backlog.spark, load, targets)
-    backlog.rewrite(lambda stored: stored.join(mended, ERROR_ID.name, "left_anti"), partitions)
+    backlog.rewrite(partitions, lambda stored: stored.join(mended, ERROR_ID.name, "left_anti"))
     return attempts.drop("topic")
 
 
@@ -95,7 +95,9 @@ def replay_log(lines: DataFrame, target: Table, remaining_log: str) -> DataFrame
 
     Returns each line's ``outcome``, which is ``BAD_ENTRY`` if it is no entry, and its loaded ``record``.
     """
-    entries = decode_entries(lines).selectExpr("line_id", "line_text", "valid", "coalesce(data_text, data_json) AS payload")
+    entries = decode_entries(lines).selectExpr(
+        "line_id", "line_text", "valid", "coalesce(data_text, data_json) AS payload"
+    )
     judged = materialize(
         conform(entries, target.schema).selectExpr(
             "line_id",
@@ -127,7 +129,8 @@ def apply_retention(backlog: Table, archive: Table, cutoff: datetime) -> Moved:
     )
     is_old = f"error_time < {times.instant(cutoff)}"
     with cached(folded):
-        return Moved(_append_new(archive, folded.where(is_old)), backlog.replace(partitions, folded.where(f"NOT {is_old}")))
+        archived = _append_new(archive, folded.where(is_old))
+        return Moved(archived, backlog.replace(partitions, folded.where(f"NOT {is_old}")))
 
 
 def _append_new(table: Table, rows: DataFrame) -> int:

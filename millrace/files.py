@@ -57,24 +57,25 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         finally:
             stream.close()
 
-    if not write_once(spark, path, write):
+    if exists(spark, path):
         raise FileExistsError(path)
+    write_once(spark, path, write)
 
 
-def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> bool:
-    """Have ``write`` fill a hidden draft, then give the draft its name; false if the name is taken.
+def write_once(spark: SparkSession, path: str, write: Callable[[str], int | None]) -> int | None:
+    """Have ``write`` fill a hidden draft, give the draft its name and return what ``write`` returned.
 
-    Readers never see half of the output, and repeating a finished write adds nothing. This relies
-    on a file system whose rename is atomic.
+    If the name is taken, nothing is done. So readers never see half of the output, and repeating a
+    finished write adds nothing. This relies on a file system whose rename is atomic.
     """
-    if exists(spark, path):
-        return False
     file_system, target = _resolve(spark, path)
+    if file_system.exists(target):
+        return None
     draft = f"{file_system.makeQualified(target).getParent().toString()}/_draft-{uuid4().hex}"
-    write(draft)
+    written = write(draft)
     if not file_system.rename(_resolve(spark, draft)[1], target):
         raise OSError(f"could not rename {draft} to {path}")
-    return True
+    return written
 
 
 def _resolve(spark: SparkSession, path: str):

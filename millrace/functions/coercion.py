@@ -16,12 +16,29 @@ _DATETIME = f"{_DATE}[T ]{_TIME}"
 _BASE64 = "[A-Za-z0-9+/]*+={0,2}"
 
 
-def convert_object(source: str, schema: Schema, keep: Callable[[str], str] = str) -> str:
-    """A struct of ``is_object``, ``violations`` and ``record`` for a VARIANT, which is evaluated once.
+def convert_objects(values: str, schema: Schema, keep: Callable[[str], str] = str, prefix: str = "") -> str:
+    """For each VARIANT in an array, a struct of ``is_object``, ``violations`` and ``record``.
 
-    Any value but an object has a null record and no violations. ``keep`` may narrow the record's expression.
+    Any value but an object has a null record and no violations. ``keep`` may narrow the record's
+    expression. Members are read, and then converted, once for both the record and its violations.
     """
-    return f"{_convert_objects(f'array({source})', schema, '', keep)}[0]"
+    slots = [_Slot(field, prefix + field.name) for field in schema]
+    shape = ", ".join(f"{sql.name(slot.field.name)}: {'string' if slot.scalar else 'variant'}" for slot in slots)
+    unknown = f"filter({json_text.keys('_object')}, _key -> _key NOT IN ({sql.texts(schema.names)}))"
+    violations = [
+        f"transform({unknown}, _key -> concat({sql.text(f'{UNKNOWN_FIELD}:{prefix}')}, _key))",
+        f"filter(array({', '.join(slot.own_violation() for slot in slots)}), _own -> _own IS NOT NULL)",
+        *(slot.inner_violations() for slot in slots if slot.field.fields),
+    ]
+    record = sql.struct({slot.field.name: slot.typed() for slot in slots})
+    findings = {
+        "is_object": "_members IS NOT NULL",
+        "violations": f"coalesce(concat({', '.join(violations)}), array())",
+        "record": f"if(_members IS NULL, NULL, {keep(record)})",
+    }
+    converted = sql.struct({slot.field.name: slot.convert() for slot in slots})
+    body = sql.bind("_values", converted, sql.struct(findings))
+    return f"transform({values}, _object -> {sql.bind('_members', f'try_cast(_object AS struct<{shape}>)', body)})"
 
 
 def convert_scalar(type_name: str, text: str, quoted: str) -> str:
@@ -37,7 +54,8 @@ def convert_scalar(type_name: str, text: str, quoted: str) -> str:
         case "BOOLEAN":
             cases = {f"{text} = 'true'": "true", f"{text} = 'false'": "false"}
         case "BYTES":
-            cases = {f"{sql.matches(text, _BASE64)} AND length({text}) % 4 = 0": f"if({quoted}, unbase64({text}), NULL)"}
+            is_base64 = f"{sql.matches(text, _BASE64)} AND length({text}) % 4 = 0"
+            cases = {is_base64: f"if({quoted}, unbase64({text}), NULL)"}
         case "DATE":
             cases = {sql.matches(text, _DATE): f"try_cast({text} AS date)"}
         case "DATETIME":
@@ -65,28 +83,8 @@ def convert_scalar(type_name: str, text: str, quoted: str) -> str:
     return "CASE " + " ".join(f"WHEN {condition} THEN {value}" for condition, value in cases.items()) + " END"
 
 
-def _convert_objects(objects: str, schema: Schema, prefix: str, keep: Callable[[str], str] = str) -> str:
-    """Each object's members are read, and then converted, once for both its record and its violations."""
-    slots = [_Slot(field, prefix + field.name) for field in schema]
-    shape = ", ".join(f"{sql.name(slot.field.name)}: {'string' if slot.scalar else 'variant'}" for slot in slots)
-    values = sql.struct({slot.field.name: slot.convert() for slot in slots})
-    unknown = f"filter({json_text.keys('_object')}, _key -> _key NOT IN ({sql.texts(schema.names)}))"
-    violations = [
-        f"transform({unknown}, _key -> concat({sql.text(f'{UNKNOWN_FIELD}:{prefix}')}, _key))",
-        f"filter(array({', '.join(slot.own_violation() for slot in slots)}), _own -> _own IS NOT NULL)",
-        *(slot.inner_violations() for slot in slots if slot.field.fields),
-    ]
-    findings = {
-        "is_object": "_members IS NOT NULL",
-        "violations": f"if(_members IS NULL, array(), concat({', '.join(violations)}))",
-        "record": f"if(_members IS NULL, NULL, {keep(sql.struct({slot.field.name: slot.typed() for slot in slots}))})",
-    }
-    converted = sql.bind("_values", values, sql.struct(findings))
-    return f"transform({objects}, _object -> {sql.bind('_members', f'try_cast(_object AS struct<{shape}>)', converted)})"
-
-
 class _Slot:
-    """The expressions for one field, in terms of the variables that ``_convert_objects`` binds."""
+    """The expressions for one field, in terms of the variables that ``convert_objects`` binds."""
 
     def __init__(self, field: Field, path: str):
         self.field = field
@@ -103,17 +101,18 @@ class _Slot:
     def convert(self) -> str:
         """The converted member; an object comes as a struct of its record and its violations."""
         field = self.field
+        if field.fields and field.repeated:
+            return convert_objects(f"try_cast({self.member} AS array<variant>)", field.fields, prefix=f"{self.path}.")
         if field.fields:
-            objects = f"try_cast({self.member} AS array<variant>)" if field.repeated else f"array({self.member})"
-            converted = _convert_objects(objects, field.fields, f"{self.path}.")
-            return converted if field.repeated else f"if({self.absent}, NULL, {converted}[0])"
+            return convert_objects(f"array({self.member})", field.fields, prefix=f"{self.path}.") + "[0]"
         # Of all JSON values, only a string can be cast to binary.
         if field.repeated:
             item = convert_scalar(field.type, "_text", "_bytes IS NOT NULL")
             texts, strings = (f"try_cast({self.member} AS array<{type_}>)" for type_ in ("string", "binary"))
             return f"zip_with({texts}, {strings}, (_text, _bytes) -> {item})"
         name = sql.name(field.name)
-        return convert_scalar(field.type, self.member, f"try_cast(_object AS struct<{name}: binary>).{name} IS NOT NULL")
+        quoted = f"try_cast(_object AS struct<{name}: binary>).{name} IS NOT NULL"
+        return convert_scalar(field.type, self.member, quoted)
 
     def typed(self) -> str:
         if self.field.repeated:

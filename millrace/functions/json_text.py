@@ -31,14 +31,18 @@ _MAX_WRITTEN_OUT_EXPONENT = 400
 
 def parse(text: str) -> str:
     """The JSON value that a text starts with, or null."""
-    piece = f"if({sql.matches('_piece', NUMBER)}, {_exact_number('_piece')}, _piece)"
-    respelled = f"array_join(transform(regexp_extract_all({text}, {sql.text(_PIECE)}, 0), _piece -> {piece}), '')"
-    return f"try_parse_json(if({text} RLIKE {sql.text(_MAY_HOLD_INEXACT_NUMBER)}, {respelled}, {text}))"
+    number = sql.bind_if("_number", "_piece", sql.matches("_number", NUMBER), _exact_number("_number"))
+    pieces = f"transform(regexp_extract_all(_json, {sql.text(_PIECE)}, 0), _piece -> coalesce({number}, _piece))"
+    needs_respelling = f"_json RLIKE {sql.text(_MAY_HOLD_INEXACT_NUMBER)}"
+    respelled = sql.bind_if("_json", text, needs_respelling, f"array_join({pieces}, '')")
+    return f"try_parse_json(coalesce({respelled}, {text}))"
 
 
 def parse_object(text: str) -> str:
     """The JSON object that a text starts with, or null. Whatever follows the object is ignored."""
-    return f"CASE WHEN {_opens_with(text, '{')} THEN {parse(text)} END"
+    # A failed parse costs Spark two exceptions, so hopeless texts are not tried.
+    hopeful = f"{_opens_with('_source', '{')} AND contains(_source, '}}')"
+    return sql.bind_if("_source", text, hopeful, parse("_source"))
 
 
 def parse_whole_array(text: str) -> str:
@@ -83,7 +87,7 @@ def kind(value: str) -> str:
 
 def untagged(scalar_text: str) -> str:
     """The text of a scalar, without the tag that an oversized number carries."""
-    return f"substr({scalar_text}, if(startswith({scalar_text}, '{NUMBER_TAG}'), {len(NUMBER_TAG) + 1}, 1))"
+    return f"replace({scalar_text}, '{NUMBER_TAG}')"
 
 
 def _opens_with(text: str, bracket: str) -> str:

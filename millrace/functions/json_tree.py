@@ -27,7 +27,9 @@ def walk(root: str, depth: str, describe: str, element_suffix: str = "", enter_n
     children = f"""if(_node.kind = 'object',
         transform(map_entries(try_cast(_node.value AS map<string, variant>)), _entry -> {member}),
         transform(try_cast(_node.value AS array<variant>), (_element, _position) -> {element}))"""
-    enter = "_node.kind = 'object' OR _node.kind = 'array'" + ("" if enter_nested_arrays else " AND _node.position IS NULL")
+    enter = "_node.kind = 'object' OR _node.kind = 'array'"
+    if not enter_nested_arrays:
+        enter += " AND _node.position IS NULL"
     top = f"array({_node('string(NULL)', 'string(NULL)', 'int(NULL)', root, sql.text('object'))})"
     start = sql.struct({"open": top, "seen": f"transform({top}, _node -> {describe})"})
     deeper = sql.struct(

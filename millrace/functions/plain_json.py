@@ -17,7 +17,9 @@ _UNESCAPED = r'[^"\\\x00-\x1f]*'
 _STRING = rf'"(?>{_UNESCAPED})(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"'
 _WHOLE = "(?:-?[1-9][0-9]{0,17}+|0)"
 _NUMBER = rf"(?:{_WHOLE}|-0(?=\.))(?:\.[0-9]{{1,20}}+)?"
-_DATE = "(?:20|19)[0-9]{2}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+# Every real day of two centuries, except leap days.
+_MONTH_DAY = "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+_DATE = f"(?:19|20)[0-9][0-9]-(?:{_MONTH_DAY})"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6}+)?"
 
 # For each declared type, the spellings on which Spark's JSON reader and the full rules agree.

@@ -30,6 +30,14 @@ def bind(variable: str, value: str, body: str) -> str:
     return f"transform(array({value}), {variable} -> {body})[0]"
 
 
+def bind_if(variable: str, value: str, condition: str, body: str) -> str:
+    """As ``bind`` where ``condition`` holds, and null elsewhere.
+
+    For a large body this plans much faster than ``if``, whose branches the optimizer keeps comparing.
+    """
+    return f"get(transform(filter(array({value}), {variable} -> {condition}), {variable} -> {body}), 0)"
+
+
 def matches(subject: str, pattern: str) -> str:
     """Whether the whole of ``subject`` matches a regular expression."""
     whole = rf"\A(?:{pattern})\z"

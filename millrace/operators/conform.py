@@ -24,12 +24,13 @@ PARSE_ERROR = "parse_error"
 def conform(frame: DataFrame, schema: Schema, text: str = "payload") -> DataFrame:
     """Judge and convert a text column under one schema."""
     text = sql.name(text)
-    return _judged(frame, [schema], _examination(text, schema), f"{_record(text, schema)} AS record")
+    record = f"if(_found IS NULL, {plain_json.read(text, schema)}, _found.record) AS record"
+    return _judged(frame, [schema], _examination(text, schema), record)
 
 
 def judge(frame: DataFrame, schema: Schema, text: str = "payload") -> DataFrame:
     """As ``conform``, without the record."""
-    return _judged(frame, [schema], _examination(sql.name(text), schema, _field_of(None)))
+    return _judged(frame, [schema], _examination(sql.name(text), schema, _only_field(None)))
 
 
 def judge_by_topic(
@@ -46,13 +47,13 @@ def judge_by_topic(
         alike.setdefault((schema, values.get(topic)), []).append(topic)
     examinations, plain_values = [], []
     for (schema, field), topics in alike.items():
-        when = f"WHEN topic IN ({sql.texts(topics)}) THEN"
-        examinations.append(f"{when} {_examination(text, schema, _field_of(field))}")
+        applies, keep = f"topic IN ({sql.texts(topics)})", _only_field(field)
+        examinations.append(_examination(text, schema, keep, applies))
         if field:
-            plain_values.append(f"{when} {_field_of(field)(plain_json.read(text, schema))}")
+            plain_values.append(f"WHEN {applies} THEN {keep(plain_json.read(text, Schema.of(schema.get(field))))}")
     value = [f"CASE WHEN _found IS NOT NULL THEN _found.record {' '.join(plain_values)} END AS value"] if values else []
     declared = frame.where(f"topic IN ({sql.texts(schemas)})")
-    return _judged(declared, schemas.values(), f"CASE {' '.join(examinations)} END", *value)
+    return _judged(declared, schemas.values(), f"coalesce({', '.join(examinations)})", *value)
 
 
 def accepted(judged: DataFrame, *beside: str) -> DataFrame:
@@ -71,18 +72,16 @@ def outcome_of(reasons: str, otherwise: str) -> str:
     return f"CASE {cases} ELSE {otherwise} END"
 
 
-def _field_of(field: str | None) -> Callable[[str], str]:
+def _only_field(field: str | None) -> Callable[[str], str]:
     return lambda record: f"{record}.{sql.name(field)}" if field else "NULL"
 
 
-def _examination(text: str, schema: Schema, keep: Callable[[str], str] = str) -> str:
+def _examination(text: str, schema: Schema, keep: Callable[[str], str] = str, applies: str = "true") -> str:
     """What the full rules find in a text, or null if it plainly fits and need not be examined."""
-    findings = coercion.convert_object(json_text.parse_object(text), schema, keep)
-    return f"if({plain_json.fits(text, schema)}, NULL, {findings})"
-
-
-def _record(text: str, schema: Schema) -> str:
-    return f"if(_found IS NULL, {plain_json.read(text, schema)}, _found.record)"
+    is_doubtful = f"_text IS NULL OR NOT {plain_json.fits('_text', schema)}"
+    doubtful = f"filter(array({text}), _text -> {applies} AND ({is_doubtful}))"
+    parsed = f"transform({doubtful}, _text -> {json_text.parse_object('_text')})"
+    return f"get({coercion.convert_objects(parsed, schema, keep)}, 0)"
 
 
 def _judged(frame: DataFrame, schemas: Iterable[Schema], examination: str, *more: str) -> DataFrame:

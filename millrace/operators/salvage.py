@@ -33,9 +33,8 @@ def unwrap_payloads(frame: DataFrame) -> DataFrame:
     characters. The square root of the length is therefore always enough steps.
     """
     start = sql.struct({"layers": "0", "inner_text": "payload", "next": "_content"})
-    peeled = sql.struct(
-        {"layers": "_state.layers + 1", "inner_text": "_state.next", "next": json_text.parse_whole_string("_state.next")}
-    )
+    inside_next = json_text.parse_whole_string("_state.next")
+    peeled = sql.struct({"layers": "_state.layers + 1", "inner_text": "_state.next", "next": inside_next})
     unwrapped = f"""aggregate(sequence(0, int(sqrt(length(payload)))), {start},
         (_state, _step) -> if(_state.next IS NULL, _state, {peeled}))"""
     wrapped = frame.selectExpr("*", f"{sql.once(json_text.parse_whole_string('payload'))} AS _content")

@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key holds much of the data."""
+"""Joins and aggregates that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,8 @@ from millrace.session import literal_rows
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
 
+_SKETCHES_PER_MERGE = 512
+
 
 def join_lookup(
     rows: DataFrame,
@@ -35,6 +37,17 @@ def join_lookup(
     return in_place.unionByName(rows.join(hot, keys, "left_anti").join(lookup, keys, how))
 
 
+def sketch_in_two_steps(rows: DataFrame, keys: Sequence[str], build: str, merge: str) -> DataFrame:
+    """Per key, the ``row_count`` and a ``sketch`` made by the aggregate ``build`` and united by ``merge``.
+
+    Every task has a sketch for a common key. They are merged in groups first, as a single task would
+    otherwise have to read them all.
+    """
+    grouped = rows.selectExpr("*", f"spark_partition_id() div {_SKETCHES_PER_MERGE} AS _tasks").groupBy(*keys, "_tasks")
+    partial = grouped.agg(F.expr("count(1) AS row_count"), F.expr(f"{build} AS sketch"))
+    return partial.groupBy(*keys).agg(F.expr("sum(row_count) AS row_count"), F.expr(f"{merge} AS sketch"))
+
+
 def _hot_keys(rows: DataFrame, keys: list[str], hot_key_rows: int) -> list[tuple]:
     sizes = rows.groupBy(*keys).agg(F.expr("count(1) AS _size")).where(f"_size > {hot_key_rows}")
     return [tuple(row)[:-1] for row in sizes.orderBy(F.desc("_size")).limit(MAX_HOT_KEYS).collect()]

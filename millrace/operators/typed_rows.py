@@ -13,7 +13,7 @@ from millrace.schema import Schema
 def split_incomplete(rows: DataFrame, schema: Schema) -> tuple[DataFrame, DataFrame]:
     """The rows that have all REQUIRED values, and the others with their ``violations``."""
     missing = _missing_fields("", rows.schema, schema)
-    violations = f"transform({missing}, _path -> concat('{MISSING_REQUIRED}:', _path)) AS violations"
+    violations = f"transform({_sorted_set(missing)}, _path -> concat('{MISSING_REQUIRED}:', _path)) AS violations"
     return rows.where(f"size({missing}) = 0"), rows.where(f"size({missing}) > 0").selectExpr("*", violations)
 
 
@@ -34,12 +34,12 @@ def convert_typed_envelopes(envelopes: DataFrame, schema: Schema) -> DataFrame:
     A null payload fails, and so does one that lacks a value which the sink's schema requires.
     """
     typed = envelopes.schema["payload"].dataType
-    checked = envelopes.withColumn("missing_fields", F.expr(_missing_fields("payload.", typed, schema)))
+    checked = envelopes.withColumn("missing_fields", F.expr(_sorted_set(_missing_fields("payload.", typed, schema))))
     message = "if(payload IS NULL, 'there is no row', concat('no value for ', array_join(missing_fields, ', ')))"
     marked = mark_failures(
         checked, "payload IS NULL OR size(missing_fields) > 0", message, f"concat('convert_row: ', {message})"
     )
-    return marked.withColumn("row", F.expr(f"if(error_message IS NULL, {rendering.schemaless('payload', typed)}, NULL)"))
+    return marked.selectExpr("*", f"if(error_message IS NULL, {rendering.schemaless('payload', typed)}, NULL) AS row")
 
 
 def schemaless_leaves(rows: DataFrame, *keep: str) -> DataFrame:
@@ -59,7 +59,7 @@ def schemaless_leaves(rows: DataFrame, *keep: str) -> DataFrame:
 
 
 def _missing_fields(owner: str, present: T.StructType, schema: Schema, prefix: str = "") -> str:
-    """The sorted paths of the REQUIRED fields that are null, or that the rows do not have at all."""
+    """The paths of the REQUIRED fields that are null, or that the rows do not have at all."""
     columns = {column.name.lower(): column.dataType for column in present}
     found = ["cast(array() AS array<string>)"]
     for field in schema:
@@ -72,7 +72,11 @@ def _missing_fields(owner: str, present: T.StructType, schema: Schema, prefix: s
             records = f"array({value})" if item_type is data_type else value
             inner = _missing_fields("_record.", item_type, field.fields, f"{path}.")
             found.append(f"coalesce(flatten(transform(array_compact({records}), _record -> {inner})), array())")
-    return f"sort_array(array_distinct(concat({', '.join(found)})))"
+    return f"concat({', '.join(found)})"
+
+
+def _sorted_set(paths: str) -> str:
+    return f"sort_array(array_distinct({paths}))"
 
 
 def _depth(data_type: T.DataType) -> int:

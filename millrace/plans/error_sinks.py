@@ -65,7 +65,8 @@ def union_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream failed messages and failed texts into one dead-letter table; return the table."""
     work = Workspace(spark, data_dir)
     table = work.dead_letters(USAGE_TABLE)
-    start_dead_letter_sink([work.stream("message_failures"), work.stream("string_failures")], work.consumer(), table).wait()
+    failures = [work.stream("message_failures"), work.stream("string_failures")]
+    start_dead_letter_sink(failures, work.consumer(), table).wait()
     return table.read()
 
 
@@ -99,7 +100,8 @@ def failed_message_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish(work: Workspace) -> tuple[FolderTopic, dict[str, int]]:
-    topic, failures = work.new_topic("errors"), work.stream("string_failures").withColumnRenamed("failure_id", "message_id")
+    topic = work.new_topic("errors")
+    failures = work.stream("string_failures").withColumnRenamed("failure_id", "message_id")
     counters = start_error_publisher(failures, work.consumer(), topic).wait().counters
     _log.info("published: %s", counters)
     return topic, counters

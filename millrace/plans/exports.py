@@ -5,7 +5,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.batch.exporting import FAILURE_COUNTER, SUCCESS_COUNTER, IncrementalExport, export_documents, write_documents
+from millrace.batch.exporting import (
+    FAILURE_COUNTER,
+    SUCCESS_COUNTER,
+    IncrementalExport,
+    export_documents,
+    write_documents,
+)
 from millrace.batch.loading import load_lines
 from millrace.operators.dead_letters import errors_to_messages, text_error_rows
 from millrace.operators.documents import render_envelopes, to_text_envelopes
@@ -91,7 +97,10 @@ def read_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_query_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the query for usage per catalog entry and month; return the documents read back."""
     work = Workspace(spark, data_dir)
-    columns = "entry_id string, month string, entry_name string, row_count bigint, accounts bigint, total_amount decimal(38, 9)"
+    columns = (
+        "entry_id string, month string, entry_name string, "
+        "row_count bigint, accounts bigint, total_amount decimal(38, 9)"
+    )
     return _decoded(_export(work, _monthly_usage(work)), "line_text", columns).drop("line_text")
 
 
@@ -108,7 +117,10 @@ def export_legacy_query(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     work.register(USAGE_TABLE, "usage_records")
     documents = _export(work, ReadOptions(query=SITE_USAGE_LEGACY_QUERY, use_legacy_sql=True))
-    columns = "site string, usage_type string, row_count bigint, accounts bigint, billable_rows bigint, last_seen_micros bigint"
+    columns = (
+        "site string, usage_type string, "
+        "row_count bigint, accounts bigint, billable_rows bigint, last_seen_micros bigint"
+    )
     return _decoded(documents, "line_text", columns).drop("line_text")
 
 
@@ -141,9 +153,10 @@ def export_with_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the catalog as search documents; return each document, or the id of an entry without a name."""
     work = Workspace(spark, data_dir)
     documents = _export(work, ReadOptions(table=work.register(CATALOG_TABLE, "catalog_entries")), to_search_document)
-    exported = _decoded(documents, "line_text", "doc_id string, title string, body string")
+    decoded = _decoded(documents, "line_text", "doc_id string, title string, body string")
+    exported = decoded.selectExpr("doc_id", "true AS exported", "title", "body")
     failures = _export_failures(work, "id string").selectExpr("id AS doc_id", "false AS exported")
-    return exported.selectExpr("doc_id", "true AS exported", "title", "body").unionByName(failures, allowMissingColumns=True)
+    return exported.unionByName(failures, allowMissingColumns=True)
 
 
 USAGE_BY_EXPORT_RUN_SQL = """
@@ -166,7 +179,8 @@ def export_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     export.write(rows, second)
     export.run(rows, second)
     export.run(rows, third)
-    documents = spark.read.json(export.documents_folder, "record_id bigint, seen_at timestamp, amount decimal(38, 9), run_number int")
+    columns = "record_id bigint, seen_at timestamp, amount decimal(38, 9), run_number int"
+    documents = spark.read.json(export.documents_folder, columns)
     return documents.select("run_number", "record_id", "seen_at", "amount")
 
 

@@ -54,13 +54,13 @@ def ingest_with_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     work.create(USAGE_TABLE, "usage_v1")
     options = IngestOptions(work.topic("usage"), USAGE_TABLE, use_subscription=True)
     launch_ingest(work.warehouse, options).wait()
-    violations = f"sort_array(transform({errors_in('errorMessage')}, error -> concat(error.reason, ':', error.location)))"
+    pairs = f"transform({errors_in('errorMessage')}, error -> concat(error.reason, ':', error.location))"
     return work.warehouse.read(options.dead_letters).selectExpr(
         "timestamp",
         "if(stacktrace IS NULL, NULL, payloadBytes) AS raw_bytes",
         "attributes",
         "if(stacktrace IS NULL, NULL, errorMessage) AS parse_message",
-        f"if(stacktrace IS NULL, {violations}, NULL) AS violations",
+        f"if(stacktrace IS NULL, sort_array({pairs}), NULL) AS violations",
         "if(stacktrace IS NULL, payloadString, NULL) AS row_json",
         "stacktrace",
     )
@@ -76,7 +76,9 @@ def ingest_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     options = IngestOptions(work.replay("catalog"), CATALOG_TABLE, use_subscription=True)
     for run in (replace(options, halt_before=halt_at(1, DEAD_LETTERS)), options, options):
         launch_ingest(work.warehouse, run).wait()
-    failures = work.warehouse.read(options.dead_letters).selectExpr("'dead_letter' AS destination", "timestamp AS failed_at")
+    failures = work.warehouse.read(options.dead_letters).selectExpr(
+        "'dead_letter' AS destination", "timestamp AS failed_at"
+    )
     return target.read().selectExpr("'target' AS destination", "*").unionByName(failures, allowMissingColumns=True)
 
 
@@ -125,7 +127,8 @@ def ingest_continuously(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Workspace(spark, data_dir)
     target, topic = work.create(CATALOG_TABLE, "catalog_v1"), work.new_topic("entries")
-    job = launch_ingest(work.warehouse, IngestOptions(topic, CATALOG_TABLE, use_subscription=True, interval="100 milliseconds"))
+    options = IngestOptions(topic, CATALOG_TABLE, use_subscription=True, interval="100 milliseconds")
+    job = launch_ingest(work.warehouse, options)
     try:
         for sender in ("catalog", "reseller"):
             topic.publish(work.recorded(sender).drop("topic"))
@@ -153,7 +156,9 @@ def launch_configured_ingests(spark: SparkSession, data_dir: str) -> DataFrame:
         return (*bound, True, counters[TARGET], counters[DEAD_LETTERS])
 
     configured = data.read("launch_options").selectExpr("*", f"{times.utc_clock('start_time')} AS start_in_utc")
-    columns = "job_name string, source string, deadletter_table string, started boolean, loaded_rows bigint, dead_rows bigint"
+    columns = (
+        "job_name string, source string, deadletter_table string, started boolean, loaded_rows bigint, dead_rows bigint"
+    )
     return literal_rows(spark, concurrently(spark, run, configured.collect()), columns)
 
 
@@ -220,7 +225,8 @@ def read_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``catalog`` as a new consumer; return the messages it received, which are the later ones."""
     work = Workspace(spark, data_dir)
-    messages, received = replace(work.topic("catalog"), tasks=None).stream(spark, ATTACHED_AT), work.new_topic("catalog")
+    messages = replace(work.topic("catalog"), tasks=None).stream(spark, ATTACHED_AT)
+    received = work.new_topic("catalog")
     StreamJob(messages, work.consumer(), {"received": received.publish}).wait()
     return _shown(received.read(spark))
 

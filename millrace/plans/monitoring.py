@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans.workspace import TOPIC_SCHEMAS, Workspace
 from millrace.streaming.consumer import StreamJob
-from millrace.streaming.counters import hot_senders, start_error_rate_alerts, start_hourly_counters, start_sender_summary
+from millrace.streaming.counters import (
+    hot_senders,
+    start_error_rate_alerts,
+    start_hourly_counters,
+    start_sender_summary,
+)
 from millrace.streaming.incidents import HealingLedger, start_failure_bursts
 
 MONITOR_TABLE = "demo-co:ops.monitor"

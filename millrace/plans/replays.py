@@ -31,8 +31,9 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     target, backlog = work.warehouse.create(USAGE_TABLE, Schema.of(ERROR_ID, *work.schema("usage_v2"))), _backlog(work)
     replay(backlog, "usage", target)
     recovered = target.read().selectExpr("error_id", f"'{OK}' AS outcome", "* EXCEPT (error_id)")
-    kept = backlog.read().where("topic = 'usage'").selectExpr("error_id", f"{stored_outcome('error_message')} AS outcome")
-    return recovered.unionByName(kept, allowMissingColumns=True)
+    kept = backlog.read().where("topic = 'usage'")
+    failures = kept.selectExpr("error_id", f"{stored_outcome('error_message')} AS outcome")
+    return recovered.unionByName(failures, allowMissingColumns=True)
 
 
 def repair_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,8 @@ def repair_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the logged records that fit ``usage_v2``; return each line's outcome and some of its fields."""
     work = Workspace(spark, data_dir)
-    replayed = replay_log(work.spread("error_log_lines"), work.create(USAGE_TABLE, "usage_v2"), work.folder("error_log"))
+    target = work.create(USAGE_TABLE, "usage_v2")
+    replayed = replay_log(work.spread("error_log_lines"), target, work.folder("error_log"))
     fields = (f"record.{name}" for name in ("record_id", "usage_type", "amount", "seen_at", "coupon"))
     return replayed.select("line_id", "outcome", *fields)
 
@@ -64,7 +66,9 @@ def redrive_error_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = work.new_topic("usage_errors")
     start_ingest_with_error_topic(work.topic("usage").stream(spark), work.consumer("first"), first_pass, errors).wait()
     start_redrive(errors.stream(spark), work.consumer("second"), recovered, dead_letters).wait()
-    loaded = recovered.read().selectExpr(FAILED_AT.name, f"'{OK}' AS outcome", "record_id", "usage_type", "coupon", "props.unit")
+    loaded = recovered.read().selectExpr(
+        FAILED_AT.name, f"'{OK}' AS outcome", "record_id", "usage_type", "coupon", "props.unit"
+    )
     failures = dead_letters.read().selectExpr(FAILED_AT.name, f"{stored_outcome('errorMessage')} AS outcome")
     return loaded.unionByName(failures, allowMissingColumns=True)
 
@@ -92,6 +96,8 @@ def dead_letter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_retention(backlog, archive, ARCHIVE_BEFORE)
 
     def survivors(table: Table, place: str) -> DataFrame:
-        return table.read().selectExpr("error_id", f"'{place}' AS place", "topic", "error_time", "payload_bytes", "copies")
+        return table.read().selectExpr(
+            "error_id", f"'{place}' AS place", "topic", "error_time", "payload_bytes", "copies"
+        )
 
     return survivors(backlog, "table").union(survivors(archive, "archive"))

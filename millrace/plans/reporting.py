@@ -49,7 +49,7 @@ def top_failing_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_publish_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily percentiles of how long after the use a ``usage`` record is published."""
     data = Dataset(spark, data_dir)
-    return outcomes.publish_lag(data.messages("usage"), data.schema("usage_v1"), "seen_at")
+    return outcomes.publish_lag(data.messages("usage"), "usage", data.schema("usage_v1"), "seen_at")
 
 
 def reconcile_files_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +82,8 @@ def infer_payload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 DUPLICATE_DELIVERIES_SQL = """
 WITH messages AS (
   SELECT topic, message_id, event_time, count(*) AS deliveries,
-         octet_length(payload) > 0
-           AND row_number() OVER (PARTITION BY topic, ordering_key, payload ORDER BY event_time, message_id) > 1 AS again
+         row_number() OVER (PARTITION BY topic, ordering_key, payload ORDER BY event_time, message_id) > 1
+           AND octet_length(payload) > 0 AS again
   FROM topic_messages
   GROUP BY topic, message_id, ordering_key, event_time, payload
 )
@@ -104,7 +104,8 @@ HOURLY_ANOMALIES_SQL = """
 WITH stamped AS (
   SELECT topic, message_id, date_trunc('hour', make_timestamp(epoch_us(event_time))) AS hour_start FROM topic_messages
 ), hours AS (
-  SELECT topic, unnest((SELECT generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR) FROM stamped)) AS hour_start
+  SELECT topic,
+         unnest((SELECT generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR) FROM stamped)) AS hour_start
   FROM (SELECT DISTINCT topic FROM stamped)
 ), counted AS (
   SELECT topic, hour_start, count(DISTINCT message_id) AS messages
@@ -185,8 +186,9 @@ def triage_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     The accuracy on the later verdicts, which the model has not seen, is logged and saved beside it.
     """
     work = Workspace(spark, data_dir)
-    split = f"CASE WHEN cause IS NULL THEN 'unlabelled' WHEN error_time < {times.instant(TRAINED_BEFORE)} THEN 'train' ELSE 'test' END"
-    records = work.spread("error_records").join(work.read("triage_labels"), "error_id", "left").selectExpr("*", f"{split} AS split")
+    is_early = f"error_time < {times.instant(TRAINED_BEFORE)}"
+    split = f"CASE WHEN cause IS NULL THEN 'unlabelled' WHEN {is_early} THEN 'train' ELSE 'test' END AS split"
+    records = work.spread("error_records").join(work.read("triage_labels"), "error_id", "left").selectExpr("*", split)
     model = TriageModel.train(records.where("split = 'train'"))
     if model is None:
         return records.selectExpr("error_id", "split", "string(NULL) AS predicted_cause", "double(NULL) AS confidence")

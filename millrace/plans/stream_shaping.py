@@ -10,9 +10,21 @@ from millrace.operators.routing import Route
 from millrace.plans.workspace import CATALOG_TABLE, PARCELS_TABLE, USAGE_TABLE, Workspace
 from millrace.schema import Schema
 from millrace.streaming.consumer import Consumer, StreamJob
-from millrace.streaming.fan_out import CHILDREN, UNROUTABLE, RoutedTables, start_parent_child_ingest, start_routing_ingest
+from millrace.streaming.fan_out import (
+    CHILDREN,
+    DESTINATION,
+    UNROUTABLE,
+    RoutedTables,
+    start_parent_child_ingest,
+    start_routing_ingest,
+)
 from millrace.streaming.ingest import DEAD_LETTERS, MESSAGE_ID, POSITION, start_unbatching_ingest
-from millrace.streaming.keyed import VERSION_FIELDS, open_seen_messages, start_deduplicating_ingest, start_upserting_ingest
+from millrace.streaming.keyed import (
+    VERSION_FIELDS,
+    open_seen_messages,
+    start_deduplicating_ingest,
+    start_upserting_ingest,
+)
 from millrace.tables.layout import ByKey
 
 PIECES_TABLE = "demo-co:shipping.pieces"
@@ -31,7 +43,7 @@ def stream_dedup_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge ``catalog`` and ``reseller`` into one row per id; at equal times, ``catalog`` wins."""
     work = Workspace(spark, data_dir)
-    layout = ByKey(("id",), spark.sparkContext.defaultParallelism)
+    layout = ByKey(("id",), work.cores)
     target = work.warehouse.create(CATALOG_TABLE, Schema.of(*work.schema("catalog_v1"), *VERSION_FIELDS), layout)
     messages, dead_letters = work.replay("catalog", "reseller").stream(spark), work.dead_letters(CATALOG_TABLE)
     order = ("event_time", "topic = 'catalog'", "message_id")
@@ -85,4 +97,4 @@ def route_by_template(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = ("record_id", "site", "usage_type", "amount")
     strays = dead_letters.read().where(f"errorMessage = {sql.text(UNROUTABLE)}")
     unroutable = accepted(conform(strays, schema, "payloadString")).selectExpr("string(NULL) AS destination", *shown)
-    return unroutable.union(destinations.read().select("destination", *shown))
+    return unroutable.union(destinations.read().select(DESTINATION, *shown))

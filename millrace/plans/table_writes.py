@@ -71,11 +71,11 @@ def write_table_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try a first load into a missing, a new, a filled and an empty table; return how each attempt went."""
     work = Workspace(spark, data_dir)
     warehouse, rows, empty_table = work.warehouse, work.read("catalog_entries"), f"{CATALOG_TABLE}_next"
-    work.create(empty_table, "catalog_v1")
+    schema = work.create(empty_table, "catalog_v1").schema
 
     def attempt(address: str, create_disposition: str) -> tuple[str, int | None]:
         try:
-            write_rows(warehouse, address, rows, WriteOptions(WRITE_EMPTY, create_disposition), work.schema("catalog_v1"))
+            write_rows(warehouse, address, rows, WriteOptions(WRITE_EMPTY, create_disposition), schema)
             status = "written"
         except MissingTableError:
             status = "missing_table"
@@ -109,7 +109,7 @@ def write_column_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest ``catalog`` update of each id into the catalog table; return the table."""
     work = Workspace(spark, data_dir)
-    layout = ByKey(("id",), spark.sparkContext.defaultParallelism)
+    layout = ByKey(("id",), work.cores)
     target = work.create(CATALOG_TABLE, "catalog_v1", "catalog_entries", layout)
     order = ("event_time", "message_id")
     upsert(target, work.sound_messages("catalog", *order), ["id"], order)

@@ -18,7 +18,7 @@ from millrace.streaming.consumer import Consumer, StreamJob
 from millrace.tables.address import dead_letter_address
 from millrace.tables.dispositions import open_dead_letters
 from millrace.tables.layout import Layout
-from millrace.tables.table import Load, Table
+from millrace.tables.table import Table
 from millrace.tables.warehouse import Warehouse
 
 USAGE_TABLE = "demo-co:metering.usage"
@@ -27,7 +27,9 @@ PARCELS_TABLE = "demo-co:shipping.parcels"
 
 TOPIC_SCHEMAS = {"usage": "usage_v1", "catalog": "catalog_v1", "reseller": "catalog_v1", "parcels": "parcels_v1"}
 
-_ENVELOPE = "failure_id bigint, event_time timestamp, original {}, payload string, error_message string, stacktrace string"
+_ENVELOPE = (
+    "failure_id bigint, event_time timestamp, original {}, payload string, error_message string, stacktrace string"
+)
 _LINES = "line_id bigint, file_name string, line_text string"
 INPUT_COLUMNS = {
     "catalog_entries": "id string, name string, description string",
@@ -36,7 +38,9 @@ INPUT_COLUMNS = {
         "error_id bigint, topic string, error_time timestamp, payload_string string, payload_bytes binary, "
         "attributes array<struct<key: string, value: string>>, error_message string, stacktrace string"
     ),
-    "insert_errors": f"insert_id bigint, table_spec string, row_json string, event_time timestamp, errors {ERRORS_TYPE}",
+    "insert_errors": (
+        f"insert_id bigint, table_spec string, row_json string, event_time timestamp, errors {ERRORS_TYPE}"
+    ),
     "json_file_lines": _LINES,
     "launch_options": (
         "job_name string, topic string, use_subscription boolean, start_time timestamp, "
@@ -58,6 +62,7 @@ INPUT_COLUMNS = {
 _SPREAD_BYTES_PER_TASK = 128 * 1024
 # With this much per core, the scan alone gives every core work, and nothing is shuffled.
 _LARGE_BYTES_PER_CORE = 16 * 1024 * 1024
+_REPLAY_BYTES_PER_FILE = 512 * 1024
 
 
 class Dataset:
@@ -66,6 +71,7 @@ class Dataset:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self.cores = spark.sparkContext.defaultParallelism
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -113,10 +119,10 @@ class Dataset:
     def _declarations(self) -> dict[str, str]:
         return dict(self.read("table_schemas").collect())
 
-    def _tasks(self, path: str, batches: int = 1) -> int | None:
-        size, cores = files.size(self.spark, path) // batches, self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _SPREAD_BYTES_PER_TASK)
-        return tasks if tasks > 1 and size < cores * _LARGE_BYTES_PER_CORE else None
+    def _tasks(self, path: str) -> int | None:
+        size = files.size(self.spark, path)
+        tasks = min(self.cores, size // _SPREAD_BYTES_PER_TASK)
+        return tasks if tasks > 1 and size < self.cores * _LARGE_BYTES_PER_CORE else None
 
 
 class Workspace(Dataset):
@@ -152,13 +158,20 @@ class Workspace(Dataset):
         return create_folder_topic(self.spark, self.folder(f"topics/{name}"), name)
 
     def replay(self, *names: str, batches: int = 3) -> FolderTopic:
-        """All deliveries of some topics, republished so that they arrive in at least so many batches."""
-        recorded = self.recorded(*names)
-        topic, load = FolderTopic(self.folder(f"replays/{'-'.join(names) or 'all'}")), Load.one_off()
-        topic.publish(recorded, load, messages_per_file=math.ceil(recorded.count() / (2 * batches - 1)))
-        count = len(files.children(self.spark, f"{topic.path}/{load}"))
-        files_per_batch = max(1, min(math.ceil(count / batches), (count - 1) // (batches - 1)))
-        return replace(topic, files_per_batch=files_per_batch, tasks=self._tasks(topic.path, batches))
+        """All deliveries of some topics, arriving in at least so many batches.
+
+        They are read in place, unless they are stored in too few files for that. Then they are
+        republished in more files, in their order of arrival.
+        """
+        topic, recorded = self.topic(*names), self.recorded(*names)
+        file_count = len(recorded.inputFiles())
+        if file_count < batches:
+            batch_bytes = files.size(self.spark, topic.path) // batches
+            file_count = batches * min(self.cores, math.ceil(batch_bytes / _REPLAY_BYTES_PER_FILE))
+            in_order = recorded.selectExpr("*", "monotonically_increasing_id() AS arrival")
+            topic = FolderTopic(self.folder(f"replays/{'-'.join(names) or 'all'}"))
+            topic.publish(in_order.repartitionByRange(file_count, "arrival"))
+        return replace(topic, files_per_batch=file_count // batches)
 
     def run_with_restart(self, start: Callable[[Consumer], StreamJob], halt_before: str | None = None) -> StreamJob:
         """Run a stream up to its second batch, or up to the named output of that batch, then restart it."""

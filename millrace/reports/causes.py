@@ -18,10 +18,16 @@ _VARIABLE_PARTS = r"""(?s)(?<!\S)[\[{<].*|"(?:[^"\\]++|\\.)*+"|(?<!\S)[^\s0-9]*+
 
 def root_causes(backlog: DataFrame) -> DataFrame:
     """Failures per topic and innermost exception of their stack trace, with the latest one as example."""
-    innermost = r"substring_index(concat('\nCaused by: ', regexp_replace(stacktrace, '\\ACaused by: ', '')), '\nCaused by: ', -1)"
+    # With the first line marked as a cause too, the root cause always follows the last mark.
+    marked = r"concat('\nCaused by: ', regexp_replace(stacktrace, '\\ACaused by: ', ''))"
+    innermost = rf"substring_index({marked}, '\nCaused by: ', -1)"
     line = rf"regexp_replace(substring_index({innermost}, '\n', 1), '\r\\z', '')"
     failures = backlog.selectExpr(
-        "topic", f"substring_index({line}, ':', 1) AS root_cause", "unhex(sha2(payload_bytes, 256)) AS digest", "error_time", "error_id"
+        "topic",
+        f"substring_index({line}, ':', 1) AS root_cause",
+        "unhex(sha2(payload_bytes, 256)) AS digest",
+        "error_time",
+        "error_id",
     )
     return failures.groupBy("topic", "root_cause").agg(
         F.expr("count(1) AS failures"),
@@ -89,14 +95,12 @@ def _refined(wordings: DataFrame) -> DataFrame:
     """Give each wording the template made of the words that it shares with most of its group."""
     grouped = wordings.withColumn("cluster", F.sha2("template", 256)).drop("template")
     sizes = grouped.groupBy("cluster").agg(F.expr("count(1) AS wordings"))
-    votes = grouped.selectExpr("cluster", "posexplode(words) AS (place, word)").groupBy("cluster", "place", "word").count()
-    leaders = votes.groupBy("cluster", "place").agg(F.expr("max(struct(count, word)) AS leader"))
-    # At most one word per place is left, so a group's list is no longer than its longest message.
-    agreed = (
-        leaders.join(sizes, "cluster")
-        .groupBy("cluster")
-        .agg(F.expr("sort_array(collect_list(struct(place, if(2 * leader.count > wordings, leader.word, NULL) AS word))).word AS agreed"))
-    )
+    words = grouped.selectExpr("cluster", "posexplode(words) AS (place, word)")
+    votes = words.groupBy("cluster", "place", "word").count()
+    leaders = votes.groupBy("cluster", "place").agg(F.expr("max(struct(count, word)) AS leader")).join(sizes, "cluster")
+    # One word per place is left, so a group's list is no longer than its longest message.
+    choice = "struct(place, if(2 * leader.count > wordings, leader.word, NULL) AS word)"
+    agreed = leaders.groupBy("cluster").agg(F.expr(f"sort_array(collect_list({choice})).word AS agreed"))
     kept = f"array_join(transform(words, (word, place) -> if(word = agreed[place], word, '{WILDCARD}')), ' ')"
-    template = rf"regexp_replace({kept}, '<\\*>(?: <\\*>)++', '{WILDCARD}')"
-    return join_lookup(grouped, agreed, ["cluster"], "left").withColumn("template", F.expr(template)).drop("cluster", "agreed")
+    template = rf"regexp_replace({kept}, '<\\*>(?: <\\*>)++', '{WILDCARD}') AS template"
+    return join_lookup(grouped, agreed, ["cluster"], "left").selectExpr("* EXCEPT (cluster, agreed)", template)

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import sql, times
-from millrace.operators.conform import OK, conform, judge, judge_by_topic
+from millrace.operators.conform import OK, judge, judge_by_topic
 from millrace.operators.envelopes import wrap_messages
+from millrace.operators.skew import sketch_in_two_steps
 from millrace.schema import Schema
 
 # A KLL sketch of this size errs by about 0.02% of the rank, and not at all on fewer values.
 _QUANTILE_SKETCH_SIZE = 16384
 
 
-def outcome_report(messages: DataFrame, schemas: Mapping[str, Schema], amount_topic: str, amount_field: str) -> DataFrame:
+def outcome_report(
+    messages: DataFrame, schemas: Mapping[str, Schema], amount_topic: str, amount_field: str
+) -> DataFrame:
     """Deliveries and payload bytes per topic, day and outcome, and the sum of one topic's loaded amounts."""
     judged = judge_by_topic(wrap_messages(messages), schemas, values={amount_topic: amount_field})
     return judged.groupBy("topic", F.expr(f"{times.utc_day('event_time')} AS publish_day"), "outcome").agg(
@@ -28,7 +31,12 @@ def schema_drift(messages: DataFrame, schemas: Mapping[str, Schema]) -> DataFram
     """Per topic and violation: the messages and senders that have it, since when, and how many have no other."""
     rejected = judge_by_topic(wrap_messages(messages), schemas).where("size(violations) > 0")
     found = rejected.selectExpr(
-        "topic", "message_id", "ordering_key", "event_time", "size(violations) = 1 AS alone", "explode(violations) AS violation"
+        "topic",
+        "message_id",
+        "ordering_key",
+        "event_time",
+        "size(violations) = 1 AS alone",
+        "explode(violations) AS violation",
     ).distinct()
     pair = "split(violation, ':', 2)"
     return found.groupBy("topic", F.expr(f"{pair}[0] AS reason"), F.expr(f"{pair}[1] AS location")).agg(
@@ -47,7 +55,10 @@ def change_impact(messages: DataFrame, current: Schema, proposals: Mapping[str,
         judged = judge(judged, schema).drop("violations").withColumnRenamed("outcome", f"outcome_{place}")
     pairs = ", ".join(f"{sql.text(name)}, outcome_{place}" for place, name in enumerate(proposals, start=1))
     compared = judged.selectExpr(
-        "message_id", "ordering_key", "outcome_0 AS current_outcome", f"explode(map({pairs})) AS (proposal, proposed_outcome)"
+        "message_id",
+        "ordering_key",
+        "outcome_0 AS current_outcome",
+        f"explode(map({pairs})) AS (proposal, proposed_outcome)",
     )
     return compared.groupBy("proposal", "current_outcome", "proposed_outcome").agg(
         F.expr("count(1) AS deliveries"),
@@ -79,16 +90,23 @@ def failing_senders(messages: DataFrame, schemas: Mapping[str, Schema], top: int
     return ranked.where(f"place <= {top}")
 
 
-def publish_lag(messages: DataFrame, schema: Schema, time_field: str, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+def publish_lag(
+    messages: DataFrame, topic: str, schema: Schema, time_field: str, percentiles: tuple[int, ...] = (50, 90, 99)
+) -> DataFrame:
     """Per day, estimated percentiles of the microseconds from a sound record's own time to its publishing.
 
     The sketch keeps 64-bit values as they are, so every estimate is a lag that occurred.
     """
-    sound = conform(wrap_messages(messages), schema).where(f"outcome = '{OK}'")
-    lag = f"unix_micros(event_time) - unix_micros(record.{sql.name(time_field)})"
-    lags = sound.selectExpr(f"{times.utc_day('event_time')} AS publish_day", f"{sql.once(lag)} AS lag")
-    sketches = lags.where("lag IS NOT NULL").groupBy("publish_day").agg(
-        F.expr("count(1) AS deliveries"), F.expr(f"kll_sketch_agg_bigint(lag, {_QUANTILE_SKETCH_SIZE}) AS sketch")
+    judged = judge_by_topic(wrap_messages(messages), {topic: schema}, values={topic: time_field})
+    lags = judged.where(f"outcome = '{OK}'").selectExpr(
+        f"{times.utc_day('event_time')} AS publish_day",
+        f"{sql.once('unix_micros(event_time) - unix_micros(value)')} AS lag",
+    )
+    sketches = sketch_in_two_steps(
+        lags.where("lag IS NOT NULL"),
+        ["publish_day"],
+        build=f"kll_sketch_agg_bigint(lag, {_QUANTILE_SKETCH_SIZE})",
+        merge=f"kll_merge_agg_bigint(sketch, {_QUANTILE_SKETCH_SIZE})",
     )
     estimates = (f"kll_sketch_get_quantile_bigint(sketch, {rank / 100}D) AS p{rank}" for rank in percentiles)
-    return sketches.selectExpr("publish_day", "deliveries", *estimates)
+    return sketches.selectExpr("publish_day", "row_count AS deliveries", *estimates)

@@ -10,7 +10,7 @@ from millrace.functions import json_text, json_tree, sql
 from millrace.functions.coercion import convert_scalar
 from millrace.operators.envelopes import wrap_messages
 from millrace.operators.parsing import parse_texts
-from millrace.operators.skew import join_lookup
+from millrace.operators.skew import join_lookup, sketch_in_two_steps
 from millrace.schema import RECORD, Field, Schema
 from millrace.session import materialize
 
@@ -28,7 +28,9 @@ def field_profile(messages: DataFrame) -> DataFrame:
     mark = sql.struct({"found": "_found", "is_first": "NOT _found <=> get(_sorted, _place - 1)"})
     marked = sql.bind("_sorted", f"sort_array({nodes})", f"transform(_sorted, (_found, _place) -> {mark})")
     values = _parsed(messages).selectExpr("topic", f"inline({marked})").where("found IS NOT NULL")
-    counts = values.groupBy("topic", "found").agg(F.expr("count(1) AS occurrences"), F.expr("count_if(is_first) AS deliveries"))
+    counts = values.groupBy("topic", "found").agg(
+        F.expr("count(1) AS occurrences"), F.expr("count_if(is_first) AS deliveries")
+    )
     return counts.selectExpr(
         "topic", "split(found, ':', 2)[1] AS field_path", "split(found, ':', 2)[0] AS kind", "occurrences", "deliveries"
     )
@@ -37,15 +39,16 @@ def field_profile(messages: DataFrame) -> DataFrame:
 def field_cardinality(messages: DataFrame) -> DataFrame:
     """Per topic, the number of values and an estimate of the distinct ones, for attributes and top-level strings."""
     is_string = f"{json_text.kind('_value')} = 'string'"
-    strings = f"transform_values(try_cast(row AS map<string, variant>), (_key, _value) -> if({is_string}, string(_value), NULL))"
+    members = "try_cast(row AS map<string, variant>)"
+    strings = f"transform_values({members}, (_key, _value) -> if({is_string}, string(_value), NULL))"
     origins = parse_texts(wrap_messages(messages)).selectExpr(
         "topic", f"explode(map('attribute', original.attributes, 'payload', {strings})) AS (origin, members)"
     )
     values = origins.selectExpr("topic", "origin", "explode(members) AS (field_name, value)").where("value IS NOT NULL")
     # The sketch skips empty strings, so it is fed hashes.
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(xxhash64(value), {_SKETCH_BITS}))"
-    return values.groupBy("topic", "origin", "field_name").agg(
-        F.expr("count(1) AS value_count"), F.expr(f"least({estimate}, count(1)) AS distinct_values")
+    keys, build = ["topic", "origin", "field_name"], f"hll_sketch_agg(xxhash64(value), {_SKETCH_BITS})"
+    return sketch_in_two_steps(values, keys, build, merge="hll_union_agg(sketch)").selectExpr(
+        *keys, "row_count AS value_count", "least(hll_sketch_estimate(sketch), row_count) AS distinct_values"
     )
 
 
@@ -61,7 +64,8 @@ def infer_fields(messages: DataFrame) -> DataFrame:
         }
     )
     nodes = json_tree.walk("row", json_tree.depth_bound("payload"), describe, enter_nested_arrays=False)
-    tallies = materialize(_parsed(messages).selectExpr(f"inline({nodes})").groupBy("path", "parent", "is_element", "kind").count())
+    values = _parsed(messages).selectExpr(f"inline({nodes})")
+    tallies = materialize(values.groupBy(*values.columns).count())
     # The top-level object has no path. A leading dot keeps it apart from an object under the empty key.
     objects = (
         tallies.where("kind = 'object'")

@@ -14,7 +14,9 @@ def reconcile(source: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """
     columns = [sql.name(name) for name in stored.columns]
     both = source.selectExpr(*columns, "true AS _in_source").union(stored.selectExpr(*columns, "false"))
-    versions = both.groupBy(*columns).agg(F.expr("count_if(_in_source) AS _source"), F.expr("count_if(NOT _in_source) AS _stored"))
+    versions = both.groupBy(*columns).agg(
+        F.expr("count_if(_in_source) AS _source"), F.expr("count_if(NOT _in_source) AS _stored")
+    )
     status = """CASE
         WHEN sum(_stored) = 0 THEN 'not_loaded'
         WHEN sum(_source) = 0 THEN 'not_in_source'

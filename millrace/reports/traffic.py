@@ -21,19 +21,21 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
         F.expr(f"{times.utc_day('event_time')} AS publish_day"),
         F.expr("if(length(payload) > 0, unhex(sha2(payload, 256)), NULL) AS digest"),
     ).count()
-    days = distinct.groupBy("topic", "publish_day").agg(
+    by_day, by_payload = ["topic", "publish_day"], ["topic", "ordering_key", "digest"]
+    tallies = distinct.groupingSets([by_day, by_payload], *by_day, "ordering_key", "digest").agg(
+        F.expr("grouping(publish_day) = 0 AS is_day"),
+        F.expr("min(publish_day) AS day"),
         F.expr("sum(count) AS deliveries"),
         F.expr("count(1) AS messages"),
         F.expr("max(count) AS most_deliveries"),
         F.expr("count(digest) AS with_payload"),
     )
-    # Naming the count here lets both branches share one scan and one shuffle of the messages.
-    sets = distinct.groupBy("topic", "ordering_key", "digest").agg(
-        F.expr("min(publish_day) FILTER (WHERE digest IS NOT NULL AND count > 0) AS publish_day")
-    )
-    firsts = sets.groupBy("topic", "publish_day").agg(F.expr("count(1) AS firsts"))
-    return days.join(firsts, ["topic", "publish_day"], "left").selectExpr(
-        "* EXCEPT (with_payload, firsts)", "with_payload - coalesce(firsts, 0) AS republished"
+    return tallies.groupBy("topic", F.expr("day AS publish_day")).agg(
+        F.expr("max(deliveries) FILTER (WHERE is_day) AS deliveries"),
+        F.expr("max(messages) FILTER (WHERE is_day) AS messages"),
+        F.expr("max(most_deliveries) FILTER (WHERE is_day) AS most_deliveries"),
+        # The day's messages with a payload, less one for each set that begins on that day.
+        F.expr("sum(if(is_day, with_payload, -least(with_payload, 1))) AS republished"),
     )
 
 
@@ -61,6 +63,6 @@ def hourly_anomalies(messages: DataFrame, threshold: float = 4.0) -> DataFrame:
             "expected",
             "spread",
             "score",
-            f"CASE WHEN score > {threshold} THEN 'flood' WHEN score < -{threshold} THEN 'silence' ELSE 'normal' END AS verdict",
+            f"CASE WHEN abs(score) <= {threshold} THEN 'normal' WHEN score > 0 THEN 'flood' ELSE 'silence' END verdict",
         )
     )

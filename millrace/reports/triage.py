@@ -46,7 +46,8 @@ class TriageModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TriageModel:
-        return cls(json.loads(files.read_text(spark, f"{folder}/causes.json")), NaiveBayesModel.load(f"{folder}/classifier"))
+        causes = json.loads(files.read_text(spark, f"{folder}/causes.json"))
+        return cls(causes, NaiveBayesModel.load(f"{folder}/classifier"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.classifier.save(f"{folder}/classifier")

@@ -107,6 +107,10 @@ class Schema:
     def names(self) -> list[str]:
         return [field.name for field in self]
 
+    @property
+    def quoted_names(self) -> list[str]:
+        return [sql.name(field.name) for field in self]
+
     @property
     def spark_type(self) -> T.StructType:
         return T.StructType([T.StructField(field.name, field.spark_type) for field in self])

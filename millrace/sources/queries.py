@@ -1,6 +1,8 @@
 """The rows of a whole table or of a caller's SQL query."""
 
 import re
+import threading
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 
@@ -31,6 +33,9 @@ _LEGACY_TABLE_LIST = rf"\[{ADDRESS}\](?:\s*,\s*\[{ADDRESS}\])*"
 _STRING_OR_COMMENT = r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/)"""
 _QUOTED_TABLES = rf"`({ADDRESS}(?:,{ADDRESS})*)`"
 
+# Addresses become views only while a query is analysed, and views belong to the whole session.
+_views_in_use = threading.Lock()
+
 
 @dataclass(frozen=True)
 class ReadOptions:
@@ -56,15 +61,13 @@ def read_rows(warehouse: Warehouse, options: ReadOptions) -> DataFrame:
     query = from_legacy_sql(options.query) if options.use_legacy_sql else options.query
     code = " ".join(_split_off_literals(query)[::2])
     views = {found.group(1) for found in re.finditer(_QUOTED_TABLES, code)}
-    try:
+    with _views_in_use, ExitStack() as temporary:
         for view in views:
             tables = [warehouse.read(address) for address in view.split(",")]
             united = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-            united.createOrReplaceTempView(sql.name(view))
+            united.createTempView(sql.name(view))
+            temporary.callback(warehouse.spark.catalog.dropTempView, view)
         return warehouse.spark.sql(query)
-    finally:
-        for view in views:
-            warehouse.spark.catalog.dropTempView(view)
 
 
 def from_legacy_sql(query: str) -> str:

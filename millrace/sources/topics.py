@@ -51,7 +51,7 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return self._chosen(reader.parquet(self.path), since)
 
-    def publish(self, messages: DataFrame, load: Load | None = None, messages_per_file: int = 0) -> int:
+    def publish(self, messages: DataFrame, load: Load | None = None) -> int:
         """Add messages and return their number. They appear together, and a repeated load adds nothing."""
         load = load or Load.one_off()
         defaults = {
@@ -61,16 +61,11 @@ class FolderTopic:
         }
         missing = (f"{value} AS {name}" for name, value in defaults.items() if name not in messages.columns)
         shaped = messages.selectExpr("*", *missing).to(T.StructType.fromDDL(MESSAGE_COLUMNS))
-        published = 0
 
-        def write(folder: str) -> None:
-            nonlocal published
-            published = count_written(
-                shaped, lambda rows: rows.write.option("maxRecordsPerFile", messages_per_file).parquet(folder)
-            )
+        def write(folder: str) -> int:
+            return count_written(shaped, lambda rows: rows.write.parquet(folder))
 
-        files.write_once(messages.sparkSession, f"{self.path}/{load}", write)
-        return published
+        return files.write_once(messages.sparkSession, f"{self.path}/{load}", write) or 0
 
     def _chosen(self, messages: DataFrame, since: datetime | None) -> DataFrame:
         if self.names:

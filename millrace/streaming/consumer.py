@@ -23,7 +23,9 @@ from millrace.tables.table import Load
 Output = Callable[[DataFrame, Load], int]
 
 # Failures of a network or remote store that may have passed by the next attempt.
-_TRANSIENT = re.compile(r"\b(Connect|NoRouteToHost|Retriable|SafeMode|Socket|SocketTimeout|Timeout|TTransport)Exception\b")
+_TRANSIENT = re.compile(
+    r"\b(Connect|NoRouteToHost|Retriable|SafeMode|Socket|SocketTimeout|Timeout|TTransport)Exception\b"
+)
 
 _log = logging.getLogger(__name__)
 
@@ -100,18 +102,22 @@ class StreamJob:
 
     def _write_batch(self, batch: DataFrame, number: int) -> None:
         load = Load(self._writer, number)
+        self._halt_if_asked(number, next(iter(self._outputs)))
         with ExitStack() as kept:
             if self._prepare:
                 batch = self._prepare(kept.enter_context(cached(batch)), load)
             if len(self._outputs) > 1:
                 kept.enter_context(cached(batch))
             for name, output in self._outputs.items():
-                if self._consumer.halt_before and self._consumer.halt_before(number, name):
-                    self.halted = True
-                    raise Halted(f"halted on request before writing {name} in batch {number}")
+                self._halt_if_asked(number, name)
                 self.counters[name] += self._write_patiently(output, batch, load)
         _log.info("batch %s is written; rows so far: %s", number, self.counters)
 
+    def _halt_if_asked(self, number: int, output: str) -> None:
+        if self._consumer.halt_before and self._consumer.halt_before(number, output):
+            self.halted = True
+            raise Halted(f"halted on request before writing {output} in batch {number}")
+
     def _write_patiently(self, output: Output, batch: DataFrame, load: Load) -> int:
         for retry in range(self._consumer.attempts - 1):
             try:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.errors import OptionError
 from millrace.functions import times
 from millrace.operators.conform import OK, PARSE_ERROR, judge_by_topic
 from millrace.operators.envelopes import wrap_messages
@@ -16,10 +17,17 @@ from millrace.tables.merging import merge
 from millrace.tables.table import Load
 from millrace.tables.warehouse import Warehouse
 
-_COUNTER_COLUMNS = "topic string, hour_start timestamp, loaded bigint, unparsed bigint, rejected bigint, largest_payload bigint"
-_ALERT_COLUMNS = "topic string, window_start timestamp, deliveries bigint, failures bigint, failure_share double, raised boolean"
+_COUNTER_COLUMNS = (
+    "topic string, hour_start timestamp, loaded bigint, unparsed bigint, rejected bigint, largest_payload bigint"
+)
+_ALERT_COLUMNS = (
+    "topic string, window_start timestamp, deliveries bigint, failures bigint, failure_share double, raised boolean"
+)
 _SUMMARY_COLUMNS = "topic string, ordering_key string, estimated_deliveries bigint, topic_deliveries bigint"
 
+# Up to this rank, Spark takes the top rows within each task first, so no task gets all senders of a topic.
+MAX_CAPACITY = 1000
+
 
 @dataclass(frozen=True)
 class AlertRule:
@@ -91,23 +99,24 @@ def start_error_rate_alerts(
 
 
 def start_sender_summary(
-    messages: DataFrame, consumer: Consumer, warehouse: Warehouse, address: str, capacity: int = 1000
+    messages: DataFrame, consumer: Consumer, warehouse: Warehouse, address: str, capacity: int = MAX_CAPACITY
 ) -> StreamJob:
-    """Keep a Misra-Gries summary of at most ``capacity`` senders per topic, however many there are.
+    """Keep a Misra-Gries summary of fewer than ``capacity`` senders per topic, however many there are.
 
     A sender's estimate is never too high, and too low by at most its topic's deliveries divided by
-    ``capacity``, for any order and batching (Agarwal et al., "Mergeable Summaries", 2012).
+    ``capacity``, for any order and batching (Agarwal et al., "Mergeable Summaries", 2012). A row
+    without a sender carries the topic's exact total.
     """
+    if not 1 < capacity <= MAX_CAPACITY:
+        raise OptionError(f"the capacity must be from 2 to {MAX_CAPACITY}")
     table = warehouse.create(address, Schema.from_ddl(_SUMMARY_COLUMNS))
 
     def pruned(counts: DataFrame) -> DataFrame:
-        # The row without a sender holds the topic's total and so comes first. Spark applies the
-        # limit on the rank within each task too, so no task gets all senders of a topic.
         merged = counts.groupBy("topic", "ordering_key").agg(F.sum("estimated_deliveries").alias("weight"))
-        rank = "row_number() OVER (PARTITION BY topic ORDER BY weight DESC, ordering_key NULLS FIRST) AS rank"
-        top = merged.selectExpr("*", rank).where(f"rank <= {capacity + 2}")
-        cut = f"max(if(rank = {capacity + 2}, weight, 0)) OVER (PARTITION BY topic)"
-        return top.selectExpr(
+        rank = "row_number() OVER (PARTITION BY topic, isnull(ordering_key) ORDER BY weight DESC) AS rank"
+        heaviest = merged.selectExpr("*", rank).where(f"rank <= {capacity}")
+        cut = f"max(if(rank = {capacity}, weight, 0)) OVER (PARTITION BY topic)"
+        return heaviest.selectExpr(
             "topic",
             "ordering_key",
             f"weight - if(ordering_key IS NULL, 0, {cut}) AS estimated_deliveries",
@@ -115,8 +124,8 @@ def start_sender_summary(
         ).where("estimated_deliveries > 0")
 
     def update(batch: DataFrame, load: Load) -> int:
-        ticks = batch.selectExpr("topic", "explode(array(ordering_key, NULL)) AS ordering_key", "1 AS estimated_deliveries")
-        return table.rewrite(lambda stored: pruned(ticks.unionByName(stored.drop("topic_deliveries"))), load=load)
+        ticks = batch.selectExpr("topic", "explode(array(ordering_key, NULL))", "1L")
+        return table.rewrite(table.partitions(), lambda old: pruned(old.drop("topic_deliveries").union(ticks)), load)
 
     senders = messages.where("ordering_key IS NOT NULL").select("topic", "ordering_key")
     return StreamJob(senders, consumer, {"summary": update})

@@ -13,7 +13,7 @@ from millrace.schema import Field
 from millrace.sources.topics import Topic
 from millrace.streaming.consumer import Consumer, StreamJob
 from millrace.streaming.ingest import DEAD_LETTERS, TARGET, letters_to, rows_to, sort_out
-from millrace.tables.table import Load, Table
+from millrace.tables.table import Load, Sink
 
 FAILED_MESSAGES = "total-failed-messages"
 
@@ -21,13 +21,15 @@ FAILED_MESSAGES = "total-failed-messages"
 FAILED_AT = Field("failed_at_text")
 
 
-def start_dead_letter_sink(failures: Sequence[DataFrame], consumer: Consumer, dead_letters: Table) -> StreamJob:
+def start_dead_letter_sink(failures: Sequence[DataFrame], consumer: Consumer, dead_letters: Sink) -> StreamJob:
     """Append streams of failed envelopes to one table, whether their originals are messages or texts."""
-    rows = (
-        text_error_rows(stream) if isinstance(stream.schema["original"].dataType, T.StringType) else message_error_rows(stream)
-        for stream in failures
-    )
-    return StreamJob(reduce(lambda left, right: left.union(right), rows), consumer, {"dead_letters": dead_letters.append})
+
+    def letters_of(envelopes: DataFrame) -> DataFrame:
+        is_text = isinstance(envelopes.schema["original"].dataType, T.StringType)
+        return text_error_rows(envelopes) if is_text else message_error_rows(envelopes)
+
+    letters = reduce(lambda left, right: left.union(right), map(letters_of, failures))
+    return StreamJob(letters, consumer, {DEAD_LETTERS: dead_letters.append})
 
 
 def start_error_publisher(failures: DataFrame, consumer: Consumer, error_topic: Topic) -> StreamJob:
@@ -39,7 +41,9 @@ def start_error_publisher(failures: DataFrame, consumer: Consumer, error_topic:
     return StreamJob(errors_to_messages(failures, *identity), consumer, {FAILED_MESSAGES: error_topic.publish})
 
 
-def start_ingest_with_error_topic(messages: DataFrame, consumer: Consumer, target: Table, error_topic: Topic) -> StreamJob:
+def start_ingest_with_error_topic(
+    messages: DataFrame, consumer: Consumer, target: Sink, error_topic: Topic
+) -> StreamJob:
     """An ingest that publishes its failures, so that a second consumer can try them under other rules."""
     identity = ("message_id", "ordering_key")
     failed_text = f"if(outcome = '{OK}', NULL, payload) AS original"
@@ -51,11 +55,12 @@ def start_ingest_with_error_topic(messages: DataFrame, consumer: Consumer, targe
     return StreamJob(sorted_out, consumer, {TARGET: rows_to(target), FAILED_MESSAGES: publish})
 
 
-def start_redrive(errors: DataFrame, consumer: Consumer, target: Table, dead_letters: Table) -> StreamJob:
+def start_redrive(errors: DataFrame, consumer: Consumer, target: Sink, dead_letters: Sink) -> StreamJob:
     """Ingest an error topic. What fails again is dead-lettered, so that nothing circles forever.
 
     Both tables have the column ``FAILED_AT`` beside their usual ones.
     """
     failed_at = f"original.attributes['timestamp'] AS {FAILED_AT.name}"
-    sorted_out = sort_out(wrap_messages(errors), target.schema.without(FAILED_AT.name), failed_at, "event_time", "letter")
-    return StreamJob(sorted_out, consumer, {TARGET: rows_to(target, FAILED_AT.name), DEAD_LETTERS: letters_to(dead_letters)})
+    schema = target.schema.without(FAILED_AT.name)
+    outputs = {TARGET: rows_to(target, FAILED_AT.name), DEAD_LETTERS: letters_to(dead_letters)}
+    return StreamJob(sort_out(wrap_messages(errors), schema, failed_at, "event_time", "letter"), consumer, outputs)

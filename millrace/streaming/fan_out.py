@@ -1,7 +1,6 @@
 """Ingests that fill several tables: a parent with its children, or tables named by the rows."""
 
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +13,16 @@ from millrace.operators.dead_letters import explain_failures, ingest_letter
 from millrace.operators.envelopes import wrap_messages
 from millrace.operators.routing import Route
 from millrace.schema import Schema
-from millrace.session import concurrently, literal_rows
+from millrace.session import concurrently, count_written
 from millrace.streaming.consumer import Consumer, StreamJob
 from millrace.streaming.ingest import DEAD_LETTERS, MESSAGE_ID, POSITION, TARGET, letters_to, sort_out
-from millrace.tables.table import Load, Table
+from millrace.tables.table import LOAD_COLUMN, Load, Table
 from millrace.tables.warehouse import Warehouse
 
 PARENTS = "parents"
 CHILDREN = "children"
 
-_DESTINATION = "routed_to"
+DESTINATION = "routed_to"
 UNROUTABLE = "a value that names the row's table is missing, or is not 1 to 40 of a-z, 0-9 and _"
 
 
@@ -65,40 +64,41 @@ def start_parent_child_ingest(
 
 
 class RoutedTables:
-    """The tables of a route, each created on first use. ``tables`` holds those that this run wrote to."""
+    """The tables of a route, each created on first use. Their files lie together in one folder."""
 
     def __init__(self, warehouse: Warehouse, route: Route, schema: Schema):
         self.warehouse = warehouse
         self.route = route
         self.schema = schema
-        self.tables: dict[str, Table] = {}
+        self.folder = f"{warehouse.folder(route.table)}.routed"
+        self._tables: dict[str, Table] = {}
+        files.make_folder(warehouse.spark, self.folder)
 
     def write(self, batch: DataFrame, load: Load) -> int:
         """Write all destinations in one pass, then attach each one's folder to its table.
 
         Rebalancing gives a quiet destination one file and splits a busy one over many tasks.
         """
-        spark = self.warehouse.spark
-        folder = f"{self.warehouse.root}/routed.loads/{load}-{uuid4().hex[:8]}"
-        rows = accepted(batch, _DESTINATION)
-        rows.hint("rebalance", _DESTINATION).write.partitionBy(_DESTINATION).parquet(folder)
+        spark, folder = self.warehouse.spark, f"{self.folder}/{LOAD_COLUMN}={load}"
+        rows = accepted(batch, DESTINATION).hint("rebalance", DESTINATION)
+
+        def write_all(draft: str) -> int:
+            return count_written(rows, lambda frame: frame.write.partitionBy(DESTINATION).parquet(draft))
 
         def attach(child: str) -> None:
             address = unquote(child.partition("=")[2])
-            if address not in self.tables:
-                self.tables[address] = self.warehouse.create(address, self.schema)
-            self.tables[address].attach(f"{folder}/{child}", self.schema, load)
+            if address not in self._tables:
+                self._tables[address] = self.warehouse.create(address, self.schema)
+            self._tables[address].attach(f"{folder}/{child}", self.schema, load)
 
+        written = files.write_once(spark, folder, write_all)
         concurrently(spark, attach, files.children(spark, folder))
-        return rows.count()
+        return written or 0
 
     def read(self) -> DataFrame:
-        """The rows of all of ``tables``, after a column ``destination`` with their address."""
-        columns = ", ".join(map(sql.name, self.schema.names))
-        selects = [f"SELECT {sql.text(address)} AS destination, {columns} FROM {table.name}" for address, table in self.tables.items()]
-        if not selects:
-            return literal_rows(self.warehouse.spark, [], f"destination string, {self.schema.ddl}")
-        return self.warehouse.spark.sql(" UNION ALL ".join(selects))
+        """Every row routed so far, with its table's address as ``DESTINATION``, in one scan."""
+        columns = f"{self.schema.ddl}, {LOAD_COLUMN} string, {DESTINATION} string"
+        return self.warehouse.spark.read.schema(columns).parquet(self.folder).drop(LOAD_COLUMN)
 
 
 def start_routing_ingest(
@@ -107,13 +107,15 @@ def start_routing_ingest(
     """Append each row to the table that its fields name. Rows that name none become dead letters."""
     schema = destinations.schema
     judged = conform(wrap_messages(messages), schema)
-    routed = judged.withColumn(_DESTINATION, F.expr(destinations.route.destination("record", schema)))
-    lost = f"outcome = '{OK}' AND {_DESTINATION} IS NULL"
+    routed = judged.withColumn(DESTINATION, F.expr(destinations.route.destination("record", schema)))
+    lost = f"outcome = '{OK}' AND {DESTINATION} IS NULL"
     marked = routed.withColumns(
         {
             "outcome": F.expr(f"if({lost}, 'unroutable', outcome)"),
             "error_message": F.expr(f"if({lost}, {sql.text(UNROUTABLE)}, NULL)"),
         }
     )
-    sorted_out = explain_failures(marked, schema).selectExpr("outcome", "record", _DESTINATION, f"{ingest_letter()} AS letter")
+    sorted_out = explain_failures(marked, schema).selectExpr(
+        "outcome", "record", DESTINATION, f"{ingest_letter()} AS letter"
+    )
     return StreamJob(sorted_out, consumer, {TARGET: destinations.write, DEAD_LETTERS: letters_to(dead_letters)})

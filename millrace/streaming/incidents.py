@@ -52,7 +52,7 @@ def start_failure_bursts(
             if first_day is None:
                 return 0
             within_reach = [partition for partition in table.partitions() if partition.slot >= first_day]
-            return table.rewrite(lambda stored: join_bursts(new.unionByName(stored), gap), within_reach, load)
+            return table.rewrite(within_reach, lambda stored: join_bursts(new.unionByName(stored), gap), load)
 
     return StreamJob(failures, consumer, {"bursts": update})
 
@@ -94,14 +94,19 @@ class HealingLedger:
 
     def start(self, messages: DataFrame, consumer: Consumer, schemas: Mapping[str, Schema]) -> StreamJob:
         judged = judge_by_topic(wrap_messages(messages), schemas).selectExpr(
-            *_MESSAGE_KEY, "event_time", f"outcome != '{OK}' AS failed", f"{retried_id('original.attributes')} AS retry_of"
+            *_MESSAGE_KEY,
+            "event_time",
+            f"outcome != '{OK}' AS failed",
+            f"{retried_id('original.attributes')} AS retry_of",
         )
         outputs = {"retries": self._note_retries, "failures": self._match, "unhealed": self._list_unhealed}
         return StreamJob(judged.where("failed OR retry_of IS NOT NULL"), consumer, outputs)
 
     def _note_retries(self, batch: DataFrame, load: Load) -> int:
         sound = batch.where("NOT failed")
-        retries = sound.selectExpr("topic", "retry_of AS message_id", "message_id AS healed_by", "event_time AS healed_at")
+        retries = sound.selectExpr(
+            "topic", "retry_of AS message_id", "message_id AS healed_by", "event_time AS healed_at"
+        )
         return self.retries.append(retries, load)
 
     def _match(self, batch: DataFrame, load: Load) -> int:
@@ -119,7 +124,7 @@ class HealingLedger:
             everything = failures.unionByName(healings, allowMissingColumns=True)
             return everything.groupBy(*new.columns).agg(first, F.min("healed_at").alias("healed_at"))
 
-        return self.failures.rewrite(matched, self.failures.partitions(days), load)
+        return self.failures.rewrite(self.failures.partitions(days), matched, load)
 
     def _list_unhealed(self, batch: DataFrame, load: Load) -> int:
         days = [partition.slot for partition in self.failures.partitions() if partition.load == str(load)]

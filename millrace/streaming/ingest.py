@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from millrace.operators.conform import OK, accepted, conform, refused
+from millrace.operators.conform import accepted, conform, refused
 from millrace.operators.dead_letters import DEAD_LETTER_SCHEMA, explain_failures, ingest_letter
 from millrace.operators.envelopes import wrap_messages
 from millrace.operators.salvage import unbatch_payloads
@@ -10,7 +10,7 @@ from millrace.operators.user_function import UserFunction, apply_user_function
 from millrace.schema import Field, Schema
 from millrace.streaming.consumer import Consumer, Output, StreamJob
 from millrace.tables.layout import INGESTION_TIME
-from millrace.tables.table import Table
+from millrace.tables.table import Sink
 
 TARGET = "target"
 DEAD_LETTERS = "dead_letters"
@@ -23,8 +23,8 @@ POSITION = Field("position", "INTEGER")
 def start_ingest(
     messages: DataFrame,
     consumer: Consumer,
-    target: Table,
-    dead_letters: Table | None,
+    target: Sink,
+    dead_letters: Sink | None,
     function: UserFunction | None = None,
 ) -> StreamJob:
     """Append each message that fits the target's schema to it, and each other one to ``dead_letters``.
@@ -39,7 +39,7 @@ def start_ingest(
     return StreamJob(sort_out(envelopes, target.schema, *kept), consumer, outputs)
 
 
-def start_unbatching_ingest(messages: DataFrame, consumer: Consumer, target: Table, dead_letters: Table) -> StreamJob:
+def start_unbatching_ingest(messages: DataFrame, consumer: Consumer, target: Sink, dead_letters: Sink) -> StreamJob:
     """As ``start_ingest``, but each element of a JSON array is judged and stored as a record of its own.
 
     Both tables have the columns ``MESSAGE_ID`` and ``POSITION`` beside their usual ones.
@@ -60,12 +60,12 @@ def sort_out(envelopes: DataFrame, schema: Schema, *keep: str) -> DataFrame:
     return explained.selectExpr("*", f"{ingest_letter()} AS letter").selectExpr("outcome", "record", *keep)
 
 
-def rows_to(table: Table, *beside: str) -> Output:
+def rows_to(table: Sink, *beside: str) -> Output:
     """Appends the typed rows of a sorted-out batch. A message's publish time is its ingestion time."""
     return lambda batch, load: table.append(accepted(batch, f"event_time AS {INGESTION_TIME}", *beside), load)
 
 
-def letters_to(table: Table) -> Output:
+def letters_to(table: Sink) -> Output:
     """Appends the dead letters of a sorted-out batch. Further columns of the table come from the batch."""
     beside = [name for name in table.schema.names if name not in DEAD_LETTER_SCHEMA.names]
     return lambda batch, load: table.append(refused(batch).select(*beside, "letter.*"), load)

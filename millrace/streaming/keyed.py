@@ -42,7 +42,7 @@ def start_deduplicating_ingest(
     def first_deliveries(batch: DataFrame, load: Load) -> DataFrame:
         # A batch that is repeated after a restart must not be checked against itself.
         earlier = [part for part in touched_partitions(seen, keys_of(batch)) if part.load != str(load)]
-        return batch.dropDuplicates(_MESSAGE_KEY).join(seen.scan_partitions(earlier), _MESSAGE_KEY, "left_anti")
+        return batch.dropDuplicates(_MESSAGE_KEY).join(seen.read_partitions(earlier), _MESSAGE_KEY, "left_anti")
 
     schema = target.schema.without(MESSAGE_ID.name)
     sorted_out = sort_out(wrap_messages(messages), schema, *_MESSAGE_KEY, "event_time", "letter")

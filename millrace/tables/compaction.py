@@ -26,9 +26,10 @@ def compact(table: Table, target_file_bytes: int = DEFAULT_FILE_BYTES) -> Compac
     if target_file_bytes < 1:
         raise OptionError("the target file size must be positive")
     slot = f"string({table.layout.column if table.layout else 'NULL'})"
-    stored_files = table.scan().selectExpr(LOAD_COLUMN, f"{slot} AS slot", "_metadata.file_path", "_metadata.file_size")
     small = (
-        stored_files.distinct()
+        table.scan(table.partitions())
+        .selectExpr(LOAD_COLUMN, f"{slot} AS slot", "_metadata.file_path", "_metadata.file_size")
+        .distinct()
         .groupBy(LOAD_COLUMN, "slot")
         .agg(F.expr("count(1) AS files"), F.expr("sum(file_size) AS bytes"))
         .where(f"bytes / files < {target_file_bytes / 2}")
@@ -40,7 +41,7 @@ def compact(table: Table, target_file_bytes: int = DEFAULT_FILE_BYTES) -> Compac
         return Compaction(0, 0)
     partitions = [Partition(row[LOAD_COLUMN], row.slot) for row in small]
     wanted = math.ceil(sum(row.bytes for row in small) / target_file_bytes)
-    rows = table.scan_partitions(partitions)
+    rows = table.scan(partitions)
     if table.layout:
         rows = rows.repartitionByRange(wanted, table.layout.column, "_metadata.file_path")
     else:

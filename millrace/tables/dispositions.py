@@ -11,7 +11,7 @@ from millrace.operators.dead_letters import DEAD_LETTER_SCHEMA
 from millrace.operators.typed_rows import split_incomplete
 from millrace.schema import Field, Schema
 from millrace.tables.layout import INGESTION_TIME, ByDay
-from millrace.tables.table import Table
+from millrace.tables.table import Sink, Table
 from millrace.tables.warehouse import Warehouse
 
 WRITE_APPEND, WRITE_TRUNCATE, WRITE_EMPTY = WRITE_DISPOSITIONS = ("WRITE_APPEND", "WRITE_TRUNCATE", "WRITE_EMPTY")
@@ -41,7 +41,7 @@ class WriteOptions:
 class WriteResult(NamedTuple):
     """The table, how many rows went into it, and the rows it refused with their ``violations``."""
 
-    table: Table
+    table: Sink
     written: int
     refused: DataFrame
 
@@ -59,7 +59,7 @@ def write_rows(
     """
     table = open_target(warehouse, address, options, schema or Schema.from_spark(rows.drop(INGESTION_TIME).schema))
     complete, incomplete = split_incomplete(rows, table.schema)
-    return WriteResult(table, store(table, complete, options), incomplete)
+    return WriteResult(table, _store(table, complete, options), incomplete)
 
 
 def write_json(
@@ -73,16 +73,18 @@ def write_json(
     table = open_target(warehouse, address, options, schema)
     judged = conform(texts, table.schema)
     ingestion_time = [INGESTION_TIME] if INGESTION_TIME in texts.columns else []
-    return WriteResult(table, store(table, accepted(judged, *ingestion_time), options), refused(judged))
+    return WriteResult(table, _store(table, accepted(judged, *ingestion_time), options), refused(judged))
 
 
-def open_target(warehouse: Warehouse, address: str, options: WriteOptions, schema: Schema | None) -> Table:
-    """The table to write to. Whatever the dispositions forbid is refused here, before any row is written."""
-    if options.create_disposition == CREATE_NEVER or schema is None:
-        table = warehouse.table(address)
-    else:
+def open_target(warehouse: Warehouse, address: str, options: WriteOptions, schema: Schema | None) -> Sink:
+    """The table to write to. Whatever the options forbid is refused here, before any row is written.
+
+    Without a schema, a missing table cannot be created and is refused too.
+    """
+    if schema and options.create_disposition == CREATE_IF_NEEDED and not warehouse.exists(address):
         layout = ByDay(options.partition_column) if options.partition_type == BY_TIME else None
-        table = warehouse.create(address, schema, layout)
+        return warehouse.create(address, schema, layout)
+    table = warehouse.table(address) if options.write_disposition == WRITE_TRUNCATE else warehouse.sink(address)
     if options.write_disposition == WRITE_EMPTY and not table.read().isEmpty():
         raise TableNotEmptyError(f"the table {address} already holds rows")
     return table
@@ -96,7 +98,7 @@ def open_dead_letters(warehouse: Warehouse, address: str, *beside: Field) -> Tab
     return table
 
 
-def store(table: Table, rows: DataFrame, options: WriteOptions) -> int:
+def _store(table: Sink, rows: DataFrame, options: WriteOptions) -> int:
     """Append the rows, or under WRITE_TRUNCATE put them in the place of all others."""
     if options.write_disposition == WRITE_TRUNCATE:
         return table.replace(table.partitions(), rows)

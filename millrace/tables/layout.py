@@ -20,7 +20,8 @@ BUCKET_COLUMN = "key_bucket"
 class ByDay:
     """One partition per UTC day of a column, and one for nulls.
 
-    The default column is the ingestion time. Writers hand it over beside the row; only its day is stored.
+    The default column is the ingestion time, of which only the day is stored. Writers may hand it
+    over beside the row; otherwise it is the time of the write.
     """
 
     source: str = INGESTION_TIME

@@ -29,7 +29,7 @@ def merge(
 ) -> int:
     """Store ``combine(stored, changes)``, reading and rewriting only the partitions that changes fall in."""
     with cached(changes):
-        return table.rewrite(lambda stored: combine(stored, changes), touched_partitions(table, changes), load)
+        return table.rewrite(touched_partitions(table, changes), lambda stored: combine(stored, changes), load)
 
 
 def touched_partitions(table: Table, rows: DataFrame) -> list[Partition]:
@@ -47,7 +47,7 @@ def upsert(table: Table, updates: DataFrame, keys: Sequence[str], order: Sequenc
     def replace_keys(stored: DataFrame, winners: DataFrame) -> DataFrame:
         return winners.unionByName(join_lookup(stored, winners.select(*keys), keys, "left_anti"))
 
-    winners = pick_per_key(updates, keys, order).selectExpr(*map(sql.name, table.schema.names))
+    winners = pick_per_key(updates, keys, order).selectExpr(*table.schema.quoted_names)
     return merge(table, winners, replace_keys)
 
 
@@ -64,7 +64,7 @@ def insert_missing(table: Table, candidates: DataFrame, keys: Sequence[str], ord
     """Append the first candidate of each key that is not stored yet. Only the stored keys are read."""
     firsts = pick_per_key(candidates, keys, order, last=False)
     new = firsts.join(table.read().select(*keys).distinct(), list(keys), "left_anti")
-    return table.append(new.selectExpr(*map(sql.name, table.schema.names)))
+    return table.append(new.selectExpr(*table.schema.quoted_names))
 
 
 def replace_days(table: Table, rows: DataFrame, first: date, last: date) -> int:

@@ -28,9 +28,10 @@ from millrace.tables.layout import INGESTION_TIME, Layout
 LOAD_COLUMN = "ingest_load"
 
 _NULL_SLOT = "__HIVE_DEFAULT_PARTITION__"
+# The exchange of partitions that is under way, noted so that it can be finished after a crash.
 _SWAP_PROPERTY = "millrace.swap"
+# Per writer, the last load that a rewrite has taken over, and that must not be added again.
 _ABSORBED_PROPERTY = "millrace.absorbed"
-
 # Spark hands the catalog this many new partitions at a time.
 _PARTITIONS_PER_CALL = 100
 
@@ -73,26 +74,40 @@ class Table:
     folder: str
     schema: Schema
     layout: Layout | None = None
-    # Per writer, the last load whose rows a rewrite has taken over. None until read from the catalog.
-    absorbed: dict[str, int] | None = None
+    known_properties: dict[str, str] | None = None
 
     def read(self, slots: Collection[object] | None = None) -> DataFrame:
         """The declared columns of all rows, or of the given days or buckets only."""
-        return self.scan(slots).selectExpr(*map(sql.name, self.schema.names))
+        rows = self.scan() if slots is None else self.scan().where(self._in_slots(_slot_texts(slots)))
+        return rows.selectExpr(*self.schema.quoted_names)
 
     def read_with_slot(self) -> DataFrame:
         """The rows of a partitioned table, after the day or bucket that stores them."""
-        return self.scan().selectExpr(self.layout.column, *map(sql.name, self.schema.names))
+        return self.scan().selectExpr(self.layout.column, *self.schema.quoted_names)
+
+    def read_partitions(self, partitions: Sequence[Partition]) -> DataFrame:
+        """The rows of exactly these partitions, whatever other writers add in the meantime."""
+        return self.scan(partitions).selectExpr(*self.schema.quoted_names)
 
-    def scan(self, slots: Collection[object] | None = None) -> DataFrame:
-        """As ``read``, with the partition columns."""
-        self._settle()
+    def scan(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
+        """The rows of some or all partitions with the partition columns. An interrupted swap doubles none."""
         rows = self.spark.table(self.name)
-        return rows if slots is None else rows.where(self._in_slots(_slot_texts(slots)))
+        if partitions is not None:
+            return rows.where(self._in_partitions(partitions))
+        if swap := self._unfinished_swap():
+            _, added, dropped = swap
+            hidden = dropped if set(added) <= set(self._listed()) else added
+            return rows.where(f"NOT ({self._in_partitions(hidden)})")
+        return rows
+
+    def partitions(self, slots: Collection[object] | None = None) -> list[Partition]:
+        """The partitions of the whole table or of the given slots, after finishing any interrupted swap."""
+        self._finish_swap()
+        wanted = None if slots is None else _slot_texts(slots)
+        return [partition for partition in self._listed() if wanted is None or partition.slot in wanted]
 
     def append(self, rows: DataFrame, load: Load | None = None) -> int:
         """Add rows, matched to the columns by name, and return their number."""
-        self._settle()
         load = load or Load.one_off()
         if self._was_absorbed(load):
             return 0
@@ -100,34 +115,23 @@ class Table:
         if len(added) > _PARTITIONS_PER_CALL and load.number is None:
             self._swap(folder, added, [], load)
         else:
-            self._add_partitions(folder, added)
+            self._add_partitions(f"{self.folder}/{folder}", added)
         return count
 
     def attach(self, folder: str, schema: Schema, load: Load) -> None:
         """Add a folder of Parquet files of the given schema to an unpartitioned table, without copying it."""
-        self._settle()
         problems = ["it is partitioned"] if self.layout else list(schema.breaking_changes(self.schema))
         if problems:
             raise SchemaError(f"cannot attach files to {self.name}: {'; '.join(problems)}")
         if not self._was_absorbed(load):
             self._add_partitions(folder, [Partition(str(load))])
 
-    def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        partitions: Sequence[Partition] | None = None,
-        load: Load | None = None,
-    ) -> int:
-        """Replace the rows of some or all partitions by ``change(rows)``; return the new rows' number.
+    def replace(self, old: Sequence[Partition], rows: DataFrame, load: Load | None = None) -> int:
+        """Put rows in the place of partitions and return their number.
 
-        The old rows stay in place until the new ones are written, so a failure loses nothing.
+        The old rows stay until the new ones are written, so a failure loses nothing. Rows that bring
+        their slot column along are written in the tasks they are in, without a shuffle.
         """
-        old = self.partitions() if partitions is None else partitions
-        return self.replace(old, change(self.read_partitions(old)), load)
-
-    def replace(self, old: Sequence[Partition], rows: DataFrame, load: Load | None = None) -> int:
-        """Put rows in the place of partitions. Rows that bring their slot column are written as they are split."""
-        self._settle()
         load = load or Load.one_off()
         if self._was_absorbed(load):
             return 0
@@ -135,27 +139,11 @@ class Table:
         self._swap(folder, added, old, load)
         return count
 
-    def partitions(self, slots: Collection[object] | None = None) -> list[Partition]:
-        """The catalog's partitions of the whole table, or of the given days or buckets."""
-        self._settle()
-        listed = [_parse_partition(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
-        wanted = None if slots is None else _slot_texts(slots)
-        return [partition for partition in listed if wanted is None or partition.slot in wanted]
-
-    def read_partitions(self, partitions: Sequence[Partition]) -> DataFrame:
-        """The rows of exactly these partitions, whatever other writers add in the meantime."""
-        return self.scan_partitions(partitions).selectExpr(*map(sql.name, self.schema.names))
-
-    def scan_partitions(self, partitions: Sequence[Partition]) -> DataFrame:
-        """As ``read_partitions``, with the partition columns."""
-        if not partitions:
-            return self.scan().limit(0)
-        rows = self.scan().where(f"{LOAD_COLUMN} IN ({sql.texts(sorted({load for load, _ in partitions}))})")
-        if self.layout is None:
-            return rows
-        pairs = sql.texts("/".join(filter(None, partition)) for partition in partitions)
-        exactly = f"concat_ws('/', {LOAD_COLUMN}, string({self.layout.column})) IN ({pairs})"
-        return rows.where(f"({self._in_slots({slot for _, slot in partitions})}) AND {exactly}")
+    def rewrite(
+        self, old: Sequence[Partition], change: Callable[[DataFrame], DataFrame], load: Load | None = None
+    ) -> int:
+        """Replace the rows of partitions by ``change(rows)``."""
+        return self.replace(old, change(self.read_partitions(old)), load)
 
     def widen(self, schema: Schema) -> None:
         """Add fields at any level or relax REQUIRED ones. Stored files are not rewritten."""
@@ -164,8 +152,8 @@ class Table:
             raise SchemaError(f"cannot change {self.name}: {'; '.join(problems)}")
         # ALTER TABLE cannot reach into the structs of a Parquet table, but the catalog itself can.
         state = self.spark._jsparkSession.sessionState()
-        parser = state.sqlParser()
-        state.catalog().alterTableDataSchema(parser.parseTableIdentifier(self.name), parser.parseTableSchema(schema.ddl))
+        identifier = state.sqlParser().parseTableIdentifier(self.name)
+        state.catalog().alterTableDataSchema(identifier, state.sqlParser().parseTableSchema(schema.ddl))
         self.spark.catalog.refreshTable(self.name)
         self.schema = schema
 
@@ -176,74 +164,87 @@ class Table:
         return [f"{self.folder}/{name}" for name in names if name.rpartition("-")[0] not in live]
 
     def _write(self, rows: DataFrame, load: Load) -> tuple[str, list[Partition], int]:
-        folder = f"{self.folder}/{load}-{uuid4().hex[:8]}"
+        """Write rows to a new folder; return its name, the partitions in it and the number of rows."""
+        folder = f"{load}-{uuid4().hex[:8]}"
+        path = f"{self.folder}/{folder}"
         if self.layout is None:
-            count = count_written(self._aligned(rows), lambda frame: frame.write.parquet(folder))
+            count = count_written(aligned(rows, self.schema.spark_type), lambda frame: frame.write.parquet(path))
             return folder, [Partition(str(load))] if count else [], count
-        column = self.layout.column
-        if column in rows.columns:
-            rows = self._aligned(rows)
-        else:
+        slot = self.layout.column
+        if INGESTION_TIME not in rows.columns:
+            rows = rows.withColumn(INGESTION_TIME, F.current_timestamp())
+        if slot not in rows.columns:
             # Rebalancing gathers each slot into few files, and splits a slot that is too large for one task.
-            rows = self._aligned(rows.withColumn(column, F.expr(self.layout.value(self.schema))))
-            rows = rows.hint("rebalance", column)
-        count = count_written(rows, lambda frame: frame.write.partitionBy(column).parquet(folder))
-        slots = (_slot_in(name) for name in files.children(self.spark, folder))
-        return folder, [Partition(str(load), slot) for slot in slots], count
-
-    def _aligned(self, rows: DataFrame) -> DataFrame:
-        slot = [rows.schema[self.layout.column]] if self.layout else []
-        stored = T.StructType([*self.schema.spark_type, *slot])
-        unknown = set(rows.columns) - {*stored.names, INGESTION_TIME}
-        if unknown:
-            raise SchemaError(f"{self.name} has no column for {sorted(unknown)}")
-        rows = rows.drop(INGESTION_TIME)
-        return rows if rows.schema.simpleString() == stored.simpleString() else rows.to(stored)
+            rows = rows.withColumn(slot, F.expr(self.layout.value(self.schema))).hint("rebalance", slot)
+        rows = aligned(rows, self.schema.spark_type.add(rows.schema[slot]))
+        count = count_written(rows, lambda frame: frame.write.partitionBy(slot).parquet(path))
+        return folder, [Partition(str(load), _slot_in(name)) for name in files.children(self.spark, path)], count
 
     def _swap(self, folder: str, added: Sequence[Partition], dropped: Sequence[Partition], load: Load) -> None:
-        """Exchange partitions. Once the plan is noted on the table, whoever comes next finishes it."""
-        absorbed = dict(self.absorbed)
+        """Exchange partitions. Once that is noted on the table, the next rewrite would finish it."""
+        self._finish_swap()
+        absorbed = self._absorbed()
         for writer, number in (load, *(Load.parse(partition.load) for partition in dropped)):
             if number is not None:
                 absorbed[writer] = max(number, absorbed.get(writer, number))
-        plan = {"folder": folder.removeprefix(f"{self.folder}/"), "added": added, "dropped": dropped}
-        self.absorbed = None
-        self._alter(
-            f"SET TBLPROPERTIES ('{_SWAP_PROPERTY}' = {sql.text(json.dumps(plan))}, "
-            f"'{_ABSORBED_PROPERTY}' = {sql.text(json.dumps(absorbed))})"
-        )
-        self._finish_swap(**plan)
-        self.absorbed = absorbed
-
-    def _finish_swap(self, folder: str, added: Sequence[Sequence], dropped: Sequence[Sequence]) -> None:
-        self._add_partitions(f"{self.folder}/{folder}", added)
-        if dropped:
-            self._alter("DROP IF EXISTS " + ", ".join(self._spec(*partition) for partition in dropped))
-        self._alter(f"UNSET TBLPROPERTIES IF EXISTS ('{_SWAP_PROPERTY}')")
-
-    def _settle(self) -> None:
-        """On first use, and after a failed swap, finish any exchange that was interrupted."""
-        if self.absorbed is not None:
-            return
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        if _SWAP_PROPERTY in properties:
-            self._finish_swap(**json.loads(properties[_SWAP_PROPERTY]))
-        self.absorbed = json.loads(properties.get(_ABSORBED_PROPERTY, "{}"))
+        noted = {_SWAP_PROPERTY: json.dumps([folder, added, dropped]), _ABSORBED_PROPERTY: json.dumps(absorbed)}
+        self.known_properties = None
+        self._alter(f"SET TBLPROPERTIES ({', '.join(f'{key} = {sql.text(value)}' for key, value in noted.items())})")
+        self.known_properties = noted
+        self._finish_swap()
+
+    def _finish_swap(self) -> None:
+        if swap := self._unfinished_swap():
+            folder, added, dropped = swap
+            self._add_partitions(f"{self.folder}/{folder}", added)
+            if dropped:
+                self._alter("DROP IF EXISTS " + ", ".join(map(self._spec, dropped)))
+            self._alter(f"UNSET TBLPROPERTIES IF EXISTS ({_SWAP_PROPERTY})")
+            del self.known_properties[_SWAP_PROPERTY]
+
+    def _unfinished_swap(self) -> tuple[str, list[Partition], list[Partition]] | None:
+        if _SWAP_PROPERTY not in self._properties():
+            return None
+        folder, added, dropped = json.loads(self._properties()[_SWAP_PROPERTY])
+        return folder, [Partition(*noted) for noted in added], [Partition(*noted) for noted in dropped]
+
+    def _absorbed(self) -> dict[str, int]:
+        return json.loads(self._properties().get(_ABSORBED_PROPERTY, "{}"))
 
     def _was_absorbed(self, load: Load) -> bool:
-        return load.number is not None and load.number <= self.absorbed.get(load.writer, -1)
+        return load.number is not None and load.number <= self._absorbed().get(load.writer, -1)
 
-    def _add_partitions(self, folder: str, partitions: Sequence[Sequence]) -> None:
+    def _properties(self) -> dict[str, str]:
+        if self.known_properties is None:
+            self.known_properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        return self.known_properties
+
+    def _listed(self) -> list[Partition]:
+        paths = (path.rpartition("/") for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
+        return [Partition(load.partition("=")[2], _slot_in(slot) if slot else None) for slot, _, load in paths]
+
+    def _add_partitions(self, path: str, partitions: Sequence[Partition]) -> None:
         clauses = []
-        for load, slot in partitions:
-            location = f"{folder}/{self.layout.column}={slot or _NULL_SLOT}" if self.layout else folder
-            clauses.append(f"{self._spec(load, slot)} LOCATION {sql.text(location)}")
+        for partition in partitions:
+            location = f"{path}/{self.layout.column}={partition.slot or _NULL_SLOT}" if self.layout else path
+            clauses.append(f"{self._spec(partition)} LOCATION {sql.text(location)}")
         if clauses:
             self._alter("ADD IF NOT EXISTS " + " ".join(clauses))
 
-    def _spec(self, load: str, slot: str | None) -> str:
-        in_slot = f"{self.layout.column} = {sql.text(slot)}, " if self.layout else ""
-        return f"PARTITION ({in_slot}{LOAD_COLUMN} = {sql.text(load)})"
+    def _spec(self, partition: Partition) -> str:
+        in_slot = f"{self.layout.column} = {sql.text(partition.slot)}, " if self.layout else ""
+        return f"PARTITION ({in_slot}{LOAD_COLUMN} = {sql.text(partition.load)})"
+
+    def _in_partitions(self, partitions: Sequence[Partition]) -> str:
+        """A filter for exactly these partitions, led by the simple tests that a metastore can prune by."""
+        if not partitions:
+            return "false"
+        in_loads = f"{LOAD_COLUMN} IN ({sql.texts(sorted({load for load, _ in partitions}))})"
+        if self.layout is None:
+            return in_loads
+        pairs = sql.texts("/".join(filter(None, partition)) for partition in partitions)
+        in_pairs = f"concat_ws('/', {LOAD_COLUMN}, string({self.layout.column})) IN ({pairs})"
+        return f"({self._in_slots({slot for _, slot in partitions})}) AND {in_loads} AND {in_pairs}"
 
     def _in_slots(self, slots: Collection[str | None]) -> str:
         named = sorted(slot for slot in slots if slot is not None)
@@ -256,6 +257,39 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.name} {clause}")
 
 
+@dataclass
+class ForeignTable:
+    """A catalog table of any format that something else created.
+
+    It can be read and appended to. It knows no loads, so a batch that is repeated is stored again.
+    """
+
+    spark: SparkSession
+    name: str
+    schema: Schema
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def append(self, rows: DataFrame, load: Load | None = None) -> int:
+        count = count_written(aligned(rows, self.schema.spark_type), lambda frame: frame.write.insertInto(self.name))
+        self.spark.catalog.refreshTable(self.name)
+        return count
+
+
+# What a job that only appends can write to.
+Sink = Table | ForeignTable
+
+
+def aligned(rows: DataFrame, columns: T.StructType) -> DataFrame:
+    """Rows with the given columns, matched by name. A missing column is null; an unknown one is an error."""
+    rows = rows.drop(INGESTION_TIME)
+    unknown = set(rows.columns) - set(columns.names)
+    if unknown:
+        raise SchemaError(f"the table has no column for {sorted(unknown)}")
+    return rows if rows.schema.simpleString() == columns.simpleString() else rows.to(columns)
+
+
 def _slot_texts(slots: Collection[object]) -> set[str | None]:
     return {None if slot is None else str(slot) for slot in slots}
 
@@ -263,8 +297,3 @@ def _slot_texts(slots: Collection[object]) -> set[str | None]:
 def _slot_in(assignment: str) -> str | None:
     value = assignment.partition("=")[2]
     return None if value == _NULL_SLOT else value
-
-
-def _parse_partition(path: str) -> Partition:
-    slot, _, load = path.rpartition("/")
-    return Partition(load.partition("=")[2], _slot_in(slot) if slot else None)

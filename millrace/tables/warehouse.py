@@ -15,7 +15,7 @@ from millrace.schema import Schema
 from millrace.session import scratch_folder
 from millrace.tables.address import TableAddress, catalog_word
 from millrace.tables.layout import BUCKET_COLUMN, DAY_COLUMN, INGESTION_TIME, Layout, layout_of
-from millrace.tables.table import LOAD_COLUMN, Table
+from millrace.tables.table import LOAD_COLUMN, ForeignTable, Sink, Table
 
 _RESERVED_COLUMNS = {LOAD_COLUMN, DAY_COLUMN, BUCKET_COLUMN, INGESTION_TIME.lower()}
 
@@ -43,6 +43,10 @@ class Warehouse:
         parsed = TableAddress.parse(address)
         return f"{self._database(parsed)}.{sql.name(catalog_word(parsed.table))}"
 
+    def folder(self, address: str) -> str:
+        """Where the table's files are written."""
+        return "/".join((self.root, *TableAddress.parse(address)))
+
     def exists(self, address: str) -> bool:
         return self.spark.catalog.tableExists(self.sql_name(address))
 
@@ -52,8 +56,21 @@ class Warehouse:
         return self._handle(address, rows.schema).read() if LOAD_COLUMN in rows.columns else rows
 
     def table(self, address: str) -> Table:
-        """An existing table, for reading and writing."""
-        return self._handle(address, self._catalog_rows(address).schema)
+        """An existing table that this library created."""
+        table = self.sink(address)
+        if isinstance(table, ForeignTable):
+            raise SchemaError(f"{address} is not partitioned by {LOAD_COLUMN}, so it can only be read and appended to")
+        return table
+
+    def sink(self, address: str) -> Sink:
+        """An existing table to append to, whether this library or anything else created it."""
+        columns = self._catalog_rows(address).schema
+        if LOAD_COLUMN in columns.names:
+            return self._handle(address, columns)
+        schema = Schema.from_spark(columns)
+        if schema.spark_type.simpleString() != columns.simpleString():
+            raise SchemaError(f"{address} has columns narrower than the declared types, so rows could overflow")
+        return ForeignTable(self.spark, self.sql_name(address), schema)
 
     def create(self, address: str, schema: Schema, layout: Layout | None = None) -> Table:
         """The table at this address, created first if it is missing. An existing one is left as it is."""
@@ -66,16 +83,17 @@ class Warehouse:
             return self.table(address)
         partitioning = f"{layout.ddl}, {LOAD_COLUMN} string" if layout else f"{LOAD_COLUMN} string"
         try:
-            self._define(address, f"({schema.ddl}) USING parquet PARTITIONED BY ({partitioning})", self._folder(address))
+            self._define(address, f"({schema.ddl}) USING parquet PARTITIONED BY ({partitioning})", self.folder(address))
         except AnalysisException as error:
             if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
                 raise
             return self.table(address)
-        return Table(self.spark, self.sql_name(address), self._folder(address), schema, layout, absorbed={})
+        return Table(self.spark, self.sql_name(address), self.folder(address), schema, layout, known_properties={})
 
     def register(self, address: str, path: str, columns: str | None = None) -> None:
-        """Give existing Parquet data an address, for reading only. Nothing is copied."""
-        self._define(address, f"({columns}) USING parquet" if columns else "USING parquet", files.qualified(self.spark, path))
+        """Give existing Parquet data an address. Nothing is copied."""
+        definition = f"({columns}) USING parquet" if columns else "USING parquet"
+        self._define(address, definition, files.qualified(self.spark, path))
 
     def position_folder(self, name: str) -> str:
         """Where the consumer of this name saves its position."""
@@ -96,16 +114,11 @@ class Warehouse:
         return self.spark.table(self.sql_name(address))
 
     def _handle(self, address: str, stored: T.StructType) -> Table:
-        *columns, last = stored
-        if last.name != LOAD_COLUMN:
-            raise SchemaError(f"{address} is not partitioned by {LOAD_COLUMN}, so it can only be read")
+        columns = [column for column in stored if column.name != LOAD_COLUMN]
         layout = layout_of(columns[-1])
         schema = Schema.from_spark(T.StructType(columns[:-1] if layout else columns))
-        return Table(self.spark, self.sql_name(address), self._folder(address), schema, layout)
+        return Table(self.spark, self.sql_name(address), self.folder(address), schema, layout)
 
     def _database(self, address: TableAddress) -> str:
         pieces = filter(None, (self.namespace, address.project, address.dataset))
         return sql.name("__".join(map(catalog_word, pieces)))
-
-    def _folder(self, address: str) -> str:
-        return "/".join((self.root, *TableAddress.parse(address)))

@@ -70,3 +70,16 @@ def _frozen(value):
 def plan_of(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def final_plan_of(frame):
+    """The physical plan as adaptive execution ran it."""
+    frame.collect()
+    return plan_of(frame).partition("== Initial Plan ==")[0]
+
+
+def files_read(frame):
+    """How many files the scan of a plain read opens."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numFiles").value()
