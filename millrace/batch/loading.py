@@ -15,6 +15,7 @@ from millrace.operators.parsing import parse_envelopes
 from millrace.operators.skew import join_lookup
 from millrace.schema import Field, Schema
 from millrace.session import cached, materialize
+from millrace.tables.dispositions import WriteOptions, store
 from millrace.tables.table import Sink
 
 SCHEMALESS_SCHEMA = Schema.of(Field("file_name"), Field("row_json"))
@@ -25,8 +26,10 @@ class LoadCounts(NamedTuple):
     failed: int
 
 
-def load_lines(lines: DataFrame, target: Sink, keep_failures: Callable[[DataFrame], int]) -> LoadCounts:
-    """Append each line that fits the target, under the same rules as a streamed message.
+def load_lines(
+    lines: DataFrame, target: Sink, keep_failures: Callable[[DataFrame], int], options: WriteOptions = WriteOptions()
+) -> LoadCounts:
+    """Write each line that fits the target, under the same rules as a streamed message.
 
     The other lines go to ``keep_failures`` as text envelopes; it stores them and returns their number.
     """
@@ -41,7 +44,7 @@ def load_lines(lines: DataFrame, target: Sink, keep_failures: Callable[[DataFram
     )
     with cached(judged):
         failed = keep_failures(refused(judged))
-        return LoadCounts(target.append(accepted(judged)), failed)
+        return LoadCounts(store(target, accepted(judged), options), failed)
 
 
 def load_files_strictly(lines: DataFrame, target: Sink, abort_on_error: bool = False) -> DataFrame:
@@ -55,7 +58,8 @@ def load_files_strictly(lines: DataFrame, target: Sink, abort_on_error: bool = F
     )
     with cached(parsed):
         bad_files = parsed.where("row_json IS NULL").groupBy("file_name").agg(F.min("line_id").alias("first_bad"))
-        marked = join_lookup(parsed, bad_files, ["file_name"], "left")
+        # Once the list is stored, Spark knows its size, and shuffles no line if it is small.
+        marked = join_lookup(parsed, materialize(bad_files), ["file_name"], "left")
         report = materialize(
             marked.groupBy("file_name").agg(
                 F.expr("count(1) AS line_count"),

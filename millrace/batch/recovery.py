@@ -62,7 +62,8 @@ def replay(backlog: Table, topic: str, target: Table) -> Moved:
     stored = backlog.read_partitions(partitions)
     of_topic = f"topic = {sql.text(topic)}"
     envelopes = wrap(stored.where(of_topic), "NULL", f"coalesce({sql.utf8_text('payload_bytes')}, payload_string)")
-    with cached(explain_failures(conform(envelopes, schema), schema).drop("original", "payload")) as judged:
+    judged = explain_failures(conform(envelopes, schema), schema).select(*backlog.schema.names, "outcome", "record")
+    with cached(judged):
         moved = _append_new(target, accepted(judged, ERROR_ID.name))
         remaining = refused(judged).select(*backlog.schema.names).unionByName(stored.where(f"NOT {of_topic}"))
         return Moved(moved, backlog.replace(partitions, remaining))

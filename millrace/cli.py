@@ -4,11 +4,11 @@ import argparse
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from pkgutil import resolve_name
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace import files
 from millrace.batch.exporting import export_documents
@@ -20,7 +20,16 @@ from millrace.sources.text_files import read_lines, write_error_log
 from millrace.sources.topics import FolderTopic, KafkaTopic, Topic
 from millrace.streaming.launch import IngestOptions, launch_ingest
 from millrace.tables.compaction import DEFAULT_FILE_BYTES, compact
-from millrace.tables.dispositions import PARTITION_TYPES, UNPARTITIONED, WriteOptions, open_target
+from millrace.tables.dispositions import (
+    CREATE_DISPOSITIONS,
+    CREATE_IF_NEEDED,
+    PARTITION_TYPES,
+    UNPARTITIONED,
+    WRITE_APPEND,
+    WRITE_DISPOSITIONS,
+    WriteOptions,
+    open_target,
+)
 from millrace.tables.layout import INGESTION_TIME
 from millrace.tables.warehouse import Warehouse
 
@@ -70,9 +79,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> dict:
-    table = open_target(_warehouse(spark, args), args.table, _write_options(args), _schema(spark, args))
-    lines = read_lines(spark, args.input)
-    return load_lines(lines, table, lambda failures: write_error_log(failures, args.error_log, None).entries)._asdict()
+    def log_failures(failures: DataFrame) -> int:
+        return write_error_log(failures, args.error_log, args.error_log_files).entries
+
+    options = _write_options(args, args.write_disposition)
+    table = open_target(_warehouse(spark, args), args.table, options, _schema(spark, args))
+    return load_lines(read_lines(spark, args.input), table, log_failures, options)._asdict()
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -107,8 +119,8 @@ def _schema(spark: SparkSession, args: argparse.Namespace) -> Schema | None:
     return Schema.from_json(files.read_text(spark, args.schema))
 
 
-def _write_options(args: argparse.Namespace) -> WriteOptions:
-    return WriteOptions(partition_type=args.partition_type, partition_column=args.partition_column)
+def _write_options(args: argparse.Namespace, write_disposition: str = WRITE_APPEND) -> WriteOptions:
+    return WriteOptions(write_disposition, args.create_disposition, args.partition_type, args.partition_column)
 
 
 def _source(args: argparse.Namespace) -> Topic:
@@ -130,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description="Fail-safe JSON ingestion and export on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def table_command(name: str, run: object, summary: str, needs_table: bool = True) -> argparse.ArgumentParser:
+    def table_command(name: str, run: Callable, summary: str, needs_table: bool = True) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(run=run)
         command.add_argument("--warehouse", required=True, help="the folder that holds tables and saved positions")
@@ -149,6 +161,8 @@ def _parser() -> argparse.ArgumentParser:
     load = table_command("load", _load, "Load newline-delimited JSON files into a table.")
     load.add_argument("--input", required=True, help="a file, folder or glob")
     load.add_argument("--error-log", required=True, help="a new folder for the bad lines")
+    load.add_argument("--error-log-files", type=int, help="the number of files in the log; default: one per task")
+    load.add_argument("--write-disposition", choices=WRITE_DISPOSITIONS, default=WRITE_APPEND)
     _add_definition(load)
 
     export = table_command("export", _export, "Write a table or a query as JSON documents.", needs_table=False)
@@ -189,5 +203,6 @@ def _add_ingest_arguments(ingest: argparse.ArgumentParser) -> None:
 
 def _add_definition(command: argparse.ArgumentParser, required: bool = False) -> None:
     command.add_argument("--schema", required=required, help="a JSON schema file, to create the table if it is missing")
+    command.add_argument("--create-disposition", choices=CREATE_DISPOSITIONS, default=CREATE_IF_NEEDED)
     command.add_argument("--partition-type", choices=PARTITION_TYPES, default=UNPARTITIONED)
     command.add_argument("--partition-column", default=INGESTION_TIME, help="default: the time of publishing")

@@ -38,7 +38,10 @@ def size(spark: SparkSession, path: str) -> int:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file, or of the parts in a folder that Spark wrote, in their order."""
     file_system, target = _resolve(spark, path)
+    if file_system.getFileStatus(target).isDirectory():
+        return "".join(read_text(spark, f"{path}/{name}") for name in children(spark, path))
     stream = file_system.open(target)
     try:
         return bytes(stream.readAllBytes()).decode()

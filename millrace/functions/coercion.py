@@ -17,7 +17,7 @@ _BASE64 = "[A-Za-z0-9+/]*+={0,2}"
 
 
 def convert_objects(values: str, schema: Schema, keep: Callable[[str], str] = str, prefix: str = "") -> str:
-    """For each VARIANT in an array, a struct of ``is_object``, ``violations`` and ``record``.
+    """For each VARIANT in an array, a struct of that ``source``, its ``violations`` and its ``record``.
 
     Any value but an object has a null record and no violations. ``keep`` may narrow the record's
     expression. Members are read, and then converted, once for both the record and its violations.
@@ -32,7 +32,7 @@ def convert_objects(values: str, schema: Schema, keep: Callable[[str], str] = st
     ]
     record = sql.struct({slot.field.name: slot.typed() for slot in slots})
     findings = {
-        "is_object": "_members IS NOT NULL",
+        "source": "_object",
         "violations": f"coalesce(concat({', '.join(violations)}), array())",
         "record": f"if(_members IS NULL, NULL, {keep(record)})",
     }

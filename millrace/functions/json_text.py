@@ -12,6 +12,8 @@ from millrace.functions import sql
 
 NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 # Framed by Unicode noncharacters, which are reserved for a program's own use.
 NUMBER_TAG = f"{chr(0xFDD0)}number{chr(0xFDD1)}"
 
@@ -19,6 +21,8 @@ NUMBER_TAG = f"{chr(0xFDD0)}number{chr(0xFDD1)}"
 MAX_DEPTH = 1000
 
 _SPACE = r"[ \t\r\n]*+"
+_ARRAY_START = r"\["
+_OBJECT_START = rf'\{{{_SPACE}["}}]'
 _MAY_HOLD_INEXACT_NUMBER = rf"[:,\[]{_SPACE}(?:-0[0.]*+(?![1-9])|-?+(?:[0-9.]{{39}}|[0-9.]++[eE]))"
 
 # Cuts a text into strings, numbers and the rest. A number used as a key keeps its colon, and so is
@@ -41,14 +45,14 @@ def parse(text: str) -> str:
 def parse_object(text: str) -> str:
     """The JSON object that a text starts with, or null. Whatever follows the object is ignored."""
     # A failed parse costs Spark two exceptions, so hopeless texts are not tried.
-    hopeful = f"{_opens_with('_source', '{')} AND contains(_source, '}}')"
+    hopeful = f"{_opens_with('_source', _OBJECT_START)} AND contains(_source, '}}')"
     return sql.bind_if("_source", text, hopeful, parse("_source"))
 
 
 def parse_whole_array(text: str) -> str:
     """The elements of a text that is exactly one JSON array, or null."""
     elements = f"try_cast({parse(text)} AS array<variant>)"
-    return f"CASE WHEN {_opens_with(text, '[')} AND {_is_one_value(text)} THEN {elements} END"
+    return f"CASE WHEN {_opens_with(text, _ARRAY_START)} AND {_is_one_value(text)} THEN {elements} END"
 
 
 def parse_whole_string(text: str) -> str:
@@ -60,7 +64,8 @@ def parse_whole_string(text: str) -> str:
 def render(value: str) -> str:
     """A parsed value as compact JSON text."""
     tagged = f'"{NUMBER_TAG}({NUMBER})"'
-    return f"regexp_replace(to_json({value}), {sql.text(tagged)}, '$1')"
+    restored = f"if(contains(_json, '{NUMBER_TAG}'), regexp_replace(_json, {sql.text(tagged)}, '$1'), _json)"
+    return sql.bind("_json", f"to_json({value})", restored)
 
 
 def keys(value: str) -> str:
@@ -90,8 +95,8 @@ def untagged(scalar_text: str) -> str:
     return f"replace({scalar_text}, '{NUMBER_TAG}')"
 
 
-def _opens_with(text: str, bracket: str) -> str:
-    opening = rf"\A{_SPACE}\{bracket}"
+def _opens_with(text: str, pattern: str) -> str:
+    opening = rf"\A{_SPACE}{pattern}"
     return f"{text} RLIKE {sql.text(opening)}"
 
 
@@ -111,11 +116,12 @@ def _exact_number(number: str) -> str:
 
 def _plain_number(number: str) -> str:
     """A JSON number without exponent, leading zeros or trailing fraction zeros."""
+    exponent = f"try_cast(regexp_extract(concat({number}, 'e0'), '[eE]([-+0-9]+)', 1) AS int)"
     parts = sql.struct(
         {
             "whole": f"regexp_extract({number}, '[0-9]+', 0)",
             "fraction": f"regexp_extract({number}, '[.]([0-9]+)', 1)",
-            "exponent": f"try_cast(regexp_extract(concat({number}, 'e0'), '[eE]([-+0-9]+)', 1) AS int)",
+            "exponent": f"if({number} RLIKE '^[-0.]+[eE]', 0, {exponent})",
         }
     )
     digits = "concat(repeat('0', -_n.exponent), _n.whole, _n.fraction, repeat('0', _n.exponent))"

@@ -9,28 +9,30 @@ def depth_bound(text: str) -> str:
     return f"least({brackets}, {json_text.MAX_DEPTH})"
 
 
-def walk(root: str, depth: str, describe: str, element_suffix: str = "", enter_nested_arrays: bool = True) -> str:
+def walk(
+    root: str, depth: str, describe: str, member_path: str, element_path: str, enter_nested_arrays: bool = True
+) -> str:
     """An array with one entry for the object ``root`` and one for each value below it.
 
     ``describe`` is the entry, written in terms of ``_node``, a struct of:
 
-    * ``path``: the keys from the top, joined by dots; null for the root. An array's elements have
-      its path followed by ``element_suffix``.
-    * ``parent``: the path of the nearest enclosing object.
+    * ``path``: null for the root. A child's is ``member_path`` or ``element_path``, in which
+      ``_node`` is its parent and ``_member.key`` its key.
     * ``position``: the place in its array, or null for a member of an object.
-    * ``kind`` and ``value``.
+    * ``kind``: as ``json_text.kind`` gives it.
+    * ``value``: the VARIANT itself.
 
     The document is unfolded one level at a time, so ``depth`` must be at least its depth.
     """
-    member = _node("concat_ws('.', _node.path, _entry.key)", "_node.path", "int(NULL)", "_entry.value")
-    element = _node(f"concat(_node.path, {sql.text(element_suffix)})", "_node.parent", "_position", "_element")
+    member = _node(member_path, "int(NULL)", "_member.value")
+    element = _node(element_path, "_position", "_element")
     children = f"""if(_node.kind = 'object',
-        transform(map_entries(try_cast(_node.value AS map<string, variant>)), _entry -> {member}),
+        transform(map_entries(try_cast(_node.value AS map<string, variant>)), _member -> {member}),
         transform(try_cast(_node.value AS array<variant>), (_element, _position) -> {element}))"""
     enter = "_node.kind = 'object' OR _node.kind = 'array'"
     if not enter_nested_arrays:
         enter += " AND _node.position IS NULL"
-    top = f"array({_node('string(NULL)', 'string(NULL)', 'int(NULL)', root, sql.text('object'))})"
+    top = f"array({_node('string(NULL)', 'int(NULL)', root, sql.text('object'))})"
     start = sql.struct({"open": top, "seen": f"transform({top}, _node -> {describe})"})
     deeper = sql.struct(
         {
@@ -43,7 +45,5 @@ def walk(root: str, depth: str, describe: str, element_suffix: str = "", enter_n
         (_walk, _depth) -> if(size(_walk.open) = 0, _walk, {step}), _walk -> _walk.seen)"""
 
 
-def _node(path: str, parent: str, position: str, value: str, kind: str | None = None) -> str:
-    return sql.struct(
-        {"path": path, "parent": parent, "position": position, "kind": kind or json_text.kind(value), "value": value}
-    )
+def _node(path: str, position: str, value: str, kind: str | None = None) -> str:
+    return sql.struct({"path": path, "position": position, "kind": kind or json_text.kind(value), "value": value})

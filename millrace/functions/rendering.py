@@ -1,5 +1,7 @@
 """Typed values as JSON documents and as schemaless values."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import types as T
 
 from millrace.functions import sql, times
@@ -32,8 +34,9 @@ def markup_safe(document: str) -> str:
             escaped = f"replace({escaped}, {_hex_escape(f'{code:04X}')}, {_hex_escape(f'{code:04x}')})"
     for character in _MARKUP:
         escaped = f"replace({escaped}, {sql.text(character)}, {_hex_escape(f'{ord(character):04x}')})"
-    needs_work = sql.text(rf"[{_MARKUP}\\]")
-    return f"if({document} RLIKE {needs_work}, replace({escaped}, {placeholder}, {backslash}), {document})"
+    # These byte searches are several times faster than one regular expression.
+    needs_work = " OR ".join(f"contains({document}, {sign})" for sign in (_hex_escape(""), *map(sql.text, _MARKUP)))
+    return f"if({needs_work}, replace({escaped}, {placeholder}, {backslash}), {document})"
 
 
 def holds_non_finite(value: str, data_type: T.DataType) -> str | None:
@@ -68,15 +71,44 @@ def schemaless(value: str, data_type: T.DataType) -> str:
         case T.MapType():
             member = schemaless("_item", data_type.valueType)
             return f"to_variant_object(transform_values({value}, (_key, _item) -> {member}))"
+    return f"cast({_scalar(value, data_type)} AS variant)"
+
+
+def schemaless_leaves(value: str, data_type: T.DataType, keys: Sequence[str] = (), position: str = "int(NULL)") -> str:
+    """An array of the scalars of ``schemaless(value)``, nulls included, each with its path and list position.
+
+    A floating-point number is given as ``value_number`` and anything else as ``value_text``.
+    """
+    match data_type:
+        case T.StructType():
+            members = (
+                schemaless_leaves(f"{value}.{sql.name(field.name)}", field.dataType, [*keys, field.name], position)
+                for field in data_type
+            )
+            return f"concat({', '.join(members)})"
+        case T.ArrayType():
+            element = schemaless_leaves("_item", data_type.elementType, keys, "_place")
+            return f"coalesce(flatten(transform({value}, (_item, _place) -> {element})), array())"
+        case T.DoubleType() | T.FloatType():
+            text, number = "string(NULL)", f"double({value})"
+        case _:
+            text, number = f"string({_scalar(value, data_type)})", "double(NULL)"
+    leaf = {"path": sql.text(".".join(keys)), "position": position, "value_text": text, "value_number": number}
+    return f"array({sql.struct(leaf)})"
+
+
+def _scalar(value: str, data_type: T.DataType) -> str:
+    match data_type:
         case T.BinaryType():
-            value = rf"replace(base64({value}), '\r\n')"
+            return rf"replace(base64({value}), '\r\n')"
         case T.DateType() | T.DecimalType():
-            value = f"try_cast({value} AS string)"
+            # Unlike a plain cast, this never writes a decimal with an exponent.
+            return f"try_cast({value} AS string)"
         case T.TimestampNTZType():
-            value = times.clock_text(value)
+            return times.clock_text(value)
         case T.TimestampType():
-            value = f"concat({times.clock_text(times.utc_clock(value))}, 'Z')"
-    return f"cast({value} AS variant)"
+            return f"concat({times.clock_text(times.utc_clock(value))}, 'Z')"
+    return value
 
 
 def _hex_escape(digits: str) -> str:

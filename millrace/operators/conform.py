@@ -1,10 +1,11 @@
 """Judging JSON texts against declared schemas, before anything is written.
 
-The result has the input's columns and three more:
+The result has the input's columns and these; Spark skips the work for those that are not used.
 
 * ``outcome``: ``ok``, ``parse_error``, or the first of ``coercion.REASONS`` among the violations.
 * ``violations``: the sorted, distinct ``reason:path`` pairs.
 * ``record``: the typed row, with nulls for values that do not fit; null for a parse error.
+* ``row_json``: the parsed object as JSON text, without anything that followed it.
 
 There is no shuffle and no state, so batches and streams are treated alike.
 """
@@ -25,11 +26,12 @@ def conform(frame: DataFrame, schema: Schema, text: str = "payload") -> DataFram
     """Judge and convert a text column under one schema."""
     text = sql.name(text)
     record = f"if(_found IS NULL, {plain_json.read(text, schema)}, _found.record) AS record"
-    return _judged(frame, [schema], _examination(text, schema), record)
+    row_json = f"if(_found IS NULL, {text}, {json_text.render('_found.source')}) AS row_json"
+    return _judged(frame, [schema], _examination(text, schema), record, row_json)
 
 
 def judge(frame: DataFrame, schema: Schema, text: str = "payload") -> DataFrame:
-    """As ``conform``, without the record."""
+    """As ``conform``, with only the outcome and the violations."""
     return _judged(frame, [schema], _examination(sql.name(text), schema, _only_field(None)))
 
 
@@ -88,7 +90,7 @@ def _judged(frame: DataFrame, schemas: Iterable[Schema], examination: str, *more
     accept_repeated_keys(frame.sparkSession)
     allow_nesting(frame.sparkSession, max(schema.depth for schema in schemas))
     reasons = "transform(_found.violations, _violation -> substring_index(_violation, ':', 1))"
-    outcome = f"""CASE WHEN _found IS NULL THEN '{OK}' WHEN NOT _found.is_object THEN '{PARSE_ERROR}'
+    outcome = f"""CASE WHEN _found IS NULL THEN '{OK}' WHEN _found.source IS NULL THEN '{PARSE_ERROR}'
         ELSE {outcome_of(reasons, sql.text(OK))} END"""
     return frame.selectExpr("*", f"{sql.once(examination)} AS _found").selectExpr(
         "* EXCEPT (_found)",

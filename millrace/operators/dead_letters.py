@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import json_text, rendering, sql, times
+from millrace.functions import rendering, sql, times
 from millrace.functions.coercion import MISSING_REQUIRED, UNKNOWN_FIELD
 from millrace.operators.conform import OK, PARSE_ERROR, outcome_of
 from millrace.operators.envelopes import wrap_texts
@@ -77,8 +77,8 @@ def ingest_letter() -> str:
 
     A message that does not parse is stored as it came. A rejected one is stored as the refused row.
     """
-    refused_row = sql.bind("_row", json_text.render(json_text.parse("payload")), _text_letter("_row"))
-    return f"CASE outcome WHEN '{OK}' THEN NULL WHEN '{PARSE_ERROR}' THEN {_message_letter()} ELSE {refused_row} END"
+    return f"""CASE outcome WHEN '{OK}' THEN NULL WHEN '{PARSE_ERROR}' THEN {_message_letter()}
+        ELSE {_text_letter("row_json")} END"""
 
 
 def violation_errors(violations: str, schema: Schema) -> str:

@@ -6,12 +6,10 @@ from millrace.functions import json_text, sql
 from millrace.operators.parsing import parse_texts
 from millrace.session import accept_repeated_keys
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
 # Common sender mistakes in the order in which they are tried, and the text with each one undone.
 # A final digit may belong to a number that was cut short, so no brace is added after one.
 _REPAIRS = {
-    "bom": f"if(startswith(payload, '{_BYTE_ORDER_MARK}'), substr(payload, 2), NULL)",
+    "bom": f"if(startswith(payload, '{json_text.BYTE_ORDER_MARK}'), substr(payload, 2), NULL)",
     "comma": "if(endswith(payload, ',}'), concat(left(payload, length(payload) - 2), '}'), NULL)",
     "brace": "if(right(payload, 1) BETWEEN '0' AND '9', NULL, concat(payload, '}'))",
 }

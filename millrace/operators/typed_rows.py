@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.functions import json_tree, rendering, sql
+from millrace.functions import rendering, sql
 from millrace.functions.coercion import MISSING_REQUIRED
 from millrace.operators.envelopes import mark_failures, wrap
 from millrace.schema import Schema
@@ -17,12 +17,6 @@ def split_incomplete(rows: DataFrame, schema: Schema) -> tuple[DataFrame, DataFr
     return rows.where(f"size({missing}) = 0"), rows.where(f"size({missing}) > 0").selectExpr("*", violations)
 
 
-def with_schemaless_rows(rows: DataFrame) -> DataFrame:
-    """Add ``row``: all columns as one VARIANT object, without the null ones."""
-    whole = rows.selectExpr("*", "struct(*) AS row")
-    return whole.withColumn("row", F.expr(rendering.schemaless("row", rows.schema)))
-
-
 def wrap_rows(rows: DataFrame) -> DataFrame:
     """Envelopes whose original and payload are both the typed row."""
     return wrap(rows.selectExpr("struct(*) AS original"), "original", "original")
@@ -44,18 +38,9 @@ def convert_typed_envelopes(envelopes: DataFrame, schema: Schema) -> DataFrame:
 
 def schemaless_leaves(rows: DataFrame, *keep: str) -> DataFrame:
     """Each row's schemaless form as one row per leaf: ``path``, ``position``, and its text or its double."""
-    is_double = "_node.kind = 'number' AND schema_of_variant(_node.value) IN ('DOUBLE', 'FLOAT')"
-    leaf = sql.struct(
-        {
-            "path": "_node.path",
-            "position": "_node.position",
-            "value_text": f"if({is_double}, NULL, string(_node.value))",
-            "value_number": f"if({is_double}, double(_node.value), NULL)",
-        }
-    )
-    describe = f"if(_node.kind IN ('string', 'number', 'boolean'), {leaf}, NULL)"
-    nodes = json_tree.walk("row", str(_depth(rows.schema)), describe)
-    return with_schemaless_rows(rows).selectExpr(*keep, f"inline(array_compact({nodes}))")
+    leaves = rendering.schemaless_leaves("_row", rows.schema)
+    spread = rows.selectExpr(*keep, "struct(*) AS _row").selectExpr(*keep, f"inline({leaves})")
+    return spread.where("value_text IS NOT NULL OR value_number IS NOT NULL")
 
 
 def _missing_fields(owner: str, present: T.StructType, schema: Schema, prefix: str = "") -> str:
@@ -77,14 +62,3 @@ def _missing_fields(owner: str, present: T.StructType, schema: Schema, prefix: s
 
 def _sorted_set(paths: str) -> str:
     return f"sort_array(array_distinct({paths}))"
-
-
-def _depth(data_type: T.DataType) -> int:
-    match data_type:
-        case T.StructType():
-            return 1 + max(_depth(field.dataType) for field in data_type)
-        case T.ArrayType():
-            return 1 + _depth(data_type.elementType)
-        case T.MapType():
-            return 1 + _depth(data_type.valueType)
-    return 0

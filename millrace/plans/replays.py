@@ -21,7 +21,7 @@ ARCHIVE_BEFORE = datetime(2025, 2, 1, tzinfo=timezone.utc)
 
 def _backlog(work: Workspace) -> Table:
     backlog = work.warehouse.create(BACKLOG_TABLE, BACKLOG_SCHEMA)
-    backlog.append(work.read("error_records"))
+    backlog.append(work.spread("error_records"))
     return backlog
 
 

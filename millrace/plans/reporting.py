@@ -7,14 +7,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import files
-from millrace.errors import SchemaError
 from millrace.functions import times
 from millrace.plans.workspace import TOPIC_SCHEMAS, Dataset, Workspace
-from millrace.reports import causes, outcomes, profiling, traffic
+from millrace.reports import causes, inference, outcomes, profiling, traffic
 from millrace.reports.reconciliation import reconcile
 from millrace.reports.retries import chain_roots
 from millrace.reports.triage import TriageModel, accuracy
 from millrace.session import materialize
+from millrace.sources.text_files import write_lines
 
 TRAINED_BEFORE = datetime(2025, 2, 15, tzinfo=timezone.utc)
 
@@ -71,12 +71,9 @@ def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_payload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and mode of every ``sandbox`` field. Those without a conflict are saved as a declared schema."""
     work = Workspace(spark, data_dir)
-    fields = materialize(profiling.infer_fields(work.messages("sandbox")))
-    try:
-        files.write_text(spark, work.folder("sandbox.schema.json"), profiling.proposed_schema(fields).to_json())
-    except SchemaError as error:
-        _log.warning("no schema can be proposed: %s", error)
-    return fields.drop("parent")
+    fields = materialize(inference.infer_fields(work.messages("sandbox")))
+    write_lines(inference.declaration_lines(fields), work.folder("sandbox_schema"))
+    return fields.drop("trails")
 
 
 DUPLICATE_DELIVERIES_SQL = """

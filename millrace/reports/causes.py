@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from millrace.functions import sql, times
 from millrace.operators.dead_letters import errors_in
 from millrace.operators.skew import join_lookup
-from millrace.session import materialize
+from millrace.session import materialize, materialize_counting
 
 WILDCARD = "<*>"
 
 # Parts of an error that are data wherever they stand: a quoted payload, a quoted name, a word with a digit.
 _VARIABLE_PARTS = r"""(?s)(?<!\S)[\[{<].*|"(?:[^"\\]++|\\.)*+"|(?<!\S)[^\s0-9]*+[0-9]\S*+"""
 
+# A wording seen this often keeps a template of its own rather than lose most of its words.
+_RECURRING = 3
+
 
 def root_causes(backlog: DataFrame) -> DataFrame:
     """Failures per topic and innermost exception of their stack trace, with the latest one as example."""
@@ -52,18 +55,20 @@ def weekly_sample(backlog: DataFrame, size: int, seed: int = 0) -> DataFrame:
     return drawn.select("topic", "week_start", "slot", "group_size", "error_id", "payload_string", "error_message")
 
 
-def template_clusters(backlog: DataFrame, recent: timedelta = timedelta(days=7), passes: int = 2) -> DataFrame:
+def template_clusters(backlog: DataFrame, recent: timedelta = timedelta(days=7), max_passes: int = 8) -> DataFrame:
     """Group dead letters by templates discovered in their error messages.
 
     Obvious data is masked, and messages that start with the same word form a group. A word stays in
     a template if most of the group's distinct wordings have it at that place; other words become
-    ``WILDCARD``. Each further pass regroups by template, which lets a minority recover its own
+    ``WILDCARD``. Regrouping by template until nothing changes lets minorities recover their own
     words. ``is_new`` marks templates first seen within ``recent`` of the newest dead letter.
     """
     wordings = materialize(_totals(_worded(backlog), "words"))
     wordings = wordings.withColumn("template", F.expr("coalesce(get(words, 0), '')"))
-    for _ in range(passes):
-        wordings = materialize(_refined(wordings))
+    for _ in range(max_passes):
+        wordings, changed = materialize_counting(_refined(wordings), "sha2(template, 256) != cluster")
+        if not changed:
+            break
     newest = wordings.select(F.max("last_seen")).scalar()
     return _totals(wordings, "template").withColumn("is_new", F.col("first_seen") > newest - F.lit(recent))
 
@@ -101,6 +106,8 @@ def _refined(wordings: DataFrame) -> DataFrame:
     # One word per place is left, so a group's list is no longer than its longest message.
     choice = "struct(place, if(2 * leader.count > wordings, leader.word, NULL) AS word)"
     agreed = leaders.groupBy("cluster").agg(F.expr(f"sort_array(collect_list({choice})).word AS agreed"))
-    kept = f"array_join(transform(words, (word, place) -> if(word = agreed[place], word, '{WILDCARD}')), ' ')"
+    shared = f"transform(words, (word, place) -> if(word = agreed[place], word, '{WILDCARD}'))"
+    stands_alone = f"failures >= {_RECURRING} AND 2 * size(array_remove({shared}, '{WILDCARD}')) < size(words)"
+    kept = f"array_join(if({stands_alone}, words, {shared}), ' ')"
     template = rf"regexp_replace({kept}, '<\\*>(?: <\\*>)++', '{WILDCARD}') AS template"
-    return join_lookup(grouped, agreed, ["cluster"], "left").selectExpr("* EXCEPT (cluster, agreed)", template)
+    return join_lookup(grouped, agreed, ["cluster"], "left").selectExpr("* EXCEPT (agreed)", template)

@@ -1,21 +1,12 @@
-"""Getting to know schemaless payloads: their fields, their cardinalities and a schema that would fit."""
+"""Getting to know schemaless payloads: which fields they have, and how many values those take."""
 
-from collections import defaultdict
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.errors import SchemaError
 from millrace.functions import json_text, json_tree, sql
-from millrace.functions.coercion import convert_scalar
 from millrace.operators.envelopes import wrap_messages
 from millrace.operators.parsing import parse_texts
-from millrace.operators.skew import join_lookup, sketch_in_two_steps
-from millrace.schema import RECORD, Field, Schema
-from millrace.session import materialize
-
-CONFLICT = "CONFLICT"
-MAX_SCHEMA_FIELDS = 10_000
+from millrace.operators.skew import sketch_in_two_steps
 
 # 2^14 registers give a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -23,11 +14,18 @@ _SKETCH_BITS = 14
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """Per topic, path and JSON kind: how many values there are, and in how many deliveries."""
-    nodes = json_tree.walk("row", json_tree.depth_bound("payload"), "concat(_node.kind, ':', _node.path)", "[]")
+    nodes = json_tree.walk(
+        "row",
+        json_tree.depth_bound("payload"),
+        describe="concat(_node.kind, ':', _node.path)",
+        member_path="concat_ws('.', _node.path, _member.key)",
+        element_path="concat(_node.path, '[]')",
+    )
     # Marking the first of each run within the row saves a distinct count over all values.
     mark = sql.struct({"found": "_found", "is_first": "NOT _found <=> get(_sorted, _place - 1)"})
     marked = sql.bind("_sorted", f"sort_array({nodes})", f"transform(_sorted, (_found, _place) -> {mark})")
-    values = _parsed(messages).selectExpr("topic", f"inline({marked})").where("found IS NOT NULL")
+    parsed = parse_texts(wrap_messages(messages)).where("row IS NOT NULL")
+    values = parsed.selectExpr("topic", f"inline({marked})").where("found IS NOT NULL")
     counts = values.groupBy("topic", "found").agg(
         F.expr("count(1) AS occurrences"), F.expr("count_if(is_first) AS deliveries")
     )
@@ -50,75 +48,3 @@ def field_cardinality(messages: DataFrame) -> DataFrame:
     return sketch_in_two_steps(values, keys, build, merge="hll_union_agg(sketch)").selectExpr(
         *keys, "row_count AS value_count", "least(hll_sketch_estimate(sketch), row_count) AS distinct_values"
     )
-
-
-def infer_fields(messages: DataFrame) -> DataFrame:
-    """The ``field_type`` and ``field_mode`` that fit all values at each ``path``, and its ``parent`` path."""
-    whole = convert_scalar("INTEGER", "string(_node.value)", "false")
-    describe = sql.struct(
-        {
-            "path": "_node.path",
-            "parent": "_node.parent",
-            "is_element": "_node.position IS NOT NULL",
-            "kind": f"if(_node.kind = 'number' AND {whole} IS NOT NULL, 'whole', _node.kind)",
-        }
-    )
-    nodes = json_tree.walk("row", json_tree.depth_bound("payload"), describe, enter_nested_arrays=False)
-    values = _parsed(messages).selectExpr(f"inline({nodes})")
-    tallies = materialize(values.groupBy(*values.columns).count())
-    # The top-level object has no path. A leading dot keeps it apart from an object under the empty key.
-    objects = (
-        tallies.where("kind = 'object'")
-        .groupBy(F.expr("coalesce(concat('.', path), '') AS owner"))
-        .agg(F.sum("count").alias("objects"))
-    )
-    members = tallies.where("path IS NOT NULL").withColumn("owner", F.expr("coalesce(concat('.', parent), '')"))
-    by_path = join_lookup(members, objects, ["owner"]).groupBy("path").agg(
-        F.min("parent").alias("parent"),
-        F.expr("collect_set(kind) FILTER (WHERE kind != 'null' AND (is_element OR kind != 'array')) AS items"),
-        F.expr("bool_or(NOT is_element AND kind = 'array') AS has_lists"),
-        F.expr("sum(if(is_element OR kind IN ('null', 'array'), 0, count)) AS singles"),
-        F.expr("aggregate(collect_set(struct(owner, objects)).objects, 0L, (total, more) -> total + more) AS objects"),
-    )
-
-    def all_items(*kinds: str) -> str:
-        return f"forall(items, item -> item IN ({sql.texts(kinds)}))"
-
-    field_type = f"""CASE
-        WHEN size(items) = 0 THEN 'STRING'
-        WHEN {all_items("boolean")} THEN 'BOOLEAN'
-        WHEN {all_items("whole")} THEN 'INTEGER'
-        WHEN {all_items("whole", "number")} THEN 'FLOAT'
-        WHEN {all_items("object")} THEN '{RECORD}'
-        WHEN {all_items("boolean", "whole", "number", "string")} THEN 'STRING'
-        ELSE '{CONFLICT}' END"""
-    field_mode = f"""CASE
-        WHEN has_lists THEN if(singles > 0, '{CONFLICT}', 'REPEATED')
-        WHEN singles = objects THEN 'REQUIRED'
-        ELSE 'NULLABLE' END"""
-    return by_path.selectExpr("path", f"{field_type} AS field_type", f"{field_mode} AS field_mode", "parent")
-
-
-def proposed_schema(fields: DataFrame) -> Schema:
-    """The inferred fields as a declared schema, without conflicts and records that are left with no field."""
-    usable = fields.where(f"'{CONFLICT}' NOT IN (field_type, field_mode)").take(MAX_SCHEMA_FIELDS + 1)
-    if len(usable) > MAX_SCHEMA_FIELDS:
-        raise SchemaError(f"the payloads have over {MAX_SCHEMA_FIELDS} fields; some of their keys are probably data")
-    by_parent: dict[str | None, list[Row]] = defaultdict(list)
-    for row in sorted(usable, key=lambda row: row.path):
-        by_parent[row.parent].append(row)
-
-    def fields_of(parent: str | None) -> list[Field]:
-        found = []
-        for path, field_type, mode, _ in by_parent[parent]:
-            name = path if parent is None else path[len(parent) + 1 :]
-            inner = fields_of(path) if field_type == RECORD else None
-            if name and inner != []:
-                found.append(Field(name, field_type, mode, inner and Schema.of(*inner)))
-        return found
-
-    return Schema.of(*fields_of(None))
-
-
-def _parsed(messages: DataFrame) -> DataFrame:
-    return parse_texts(wrap_messages(messages)).where("row IS NOT NULL")

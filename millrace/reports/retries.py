@@ -1,10 +1,10 @@
 """Tracing republished messages back to their first attempt."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.skew import join_lookup
-from millrace.session import materialize
+from millrace.session import materialize, materialize_counting
 
 _MESSAGE_KEY = ["topic", "message_id"]
 _ANCESTOR_KEY = ["topic", "ancestor"]
@@ -42,7 +42,8 @@ def _trace(parents: DataFrame) -> tuple[DataFrame, int]:
     and only open links are written again. While any open link can still reach a root, one of them
     does so in the next pass; a pass without progress therefore leaves nothing but loops.
     """
-    latest, still_open = _stored(parents.selectExpr(*_MESSAGE_KEY, "ancestor", "1L AS depth", "false AS at_root"))
+    first_links = parents.selectExpr(*_MESSAGE_KEY, "ancestor", "1L AS depth", "false AS at_root")
+    latest, still_open = materialize_counting(first_links, "NOT at_root")
     link_count, settled, open_before = still_open, latest.limit(0), None
     while still_open and still_open != open_before:
         above = settled.union(latest).selectExpr(
@@ -55,11 +56,5 @@ def _trace(parents: DataFrame) -> tuple[DataFrame, int]:
             "coalesce(above.at_root, true) AS at_root",
         )
         settled, open_before = settled.union(latest.where("at_root")), still_open
-        latest, still_open = _stored(advanced)
+        latest, still_open = materialize_counting(advanced, "NOT at_root")
     return settled.union(latest), link_count
-
-
-def _stored(links: DataFrame) -> tuple[DataFrame, int]:
-    progress = Observation()
-    stored = materialize(links.observe(progress, F.expr("count_if(NOT at_root) AS open")))
-    return stored, progress.get["open"]

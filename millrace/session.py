@@ -54,6 +54,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def materialize_counting(frame: DataFrame, condition: str) -> tuple[DataFrame, int]:
+    """As ``materialize``, with the number of rows that meet a condition; this tells a loop when to stop."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, F.expr(f"count_if({condition}) AS rows")))
+    return stored, observation.get["rows"]
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame while several outputs are written from it. Lost blocks are recomputed."""

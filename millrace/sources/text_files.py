@@ -4,11 +4,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.functions.json_text import BYTE_ORDER_MARK
 from millrace.operators.error_log import CAN_FORM_ENTRY, encode_entries
 from millrace.session import count_written
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
 # The low 33 bits of this id count the rows of a task.
 _FIRST_IN_FILE = f"monotonically_increasing_id() & {2**33 - 1} = 0"
 
@@ -41,7 +40,7 @@ def write_lines(lines: DataFrame, path: str, shards: int | None = None, separato
     if shards:
         lines = lines.repartition(shards)
     # Readers drop one byte-order mark at the start of a file, so a line that has its own gets a second.
-    guard = f"if({_FIRST_IN_FILE} AND startswith(line, '{_BYTE_ORDER_MARK}'), '{_BYTE_ORDER_MARK}', '')"
+    guard = f"if({_FIRST_IN_FILE} AND startswith(line, '{BYTE_ORDER_MARK}'), '{BYTE_ORDER_MARK}', '')"
     guarded = lines.selectExpr(f"concat({guard}, line) AS line")
     return count_written(guarded, lambda rows: rows.write.text(path, lineSep=separator))
 

@@ -19,6 +19,8 @@ MESSAGE_COLUMNS = (
     "payload binary, attributes map<string, string>"
 )
 
+_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
 # A Kafka record's id is its partition in the high bits and its offset in these low ones.
 _OFFSET_BITS = 44
 
@@ -27,8 +29,9 @@ _OFFSET_BITS = 44
 class FolderTopic:
     """The messages in the Parquet files below ``path``; only those of ``names``, if any are given.
 
-    ``files_per_batch`` limits a micro-batch. ``tasks`` spreads input that comes in too few files to
-    keep the cluster busy; leave it unset for large input, which then is not shuffled at all.
+    A backlog is read in batches that the cluster can cache, or in batches of ``files_per_batch``.
+    ``tasks`` spreads input that comes in too few files to keep the cluster busy; leave it unset for
+    large input, which then is not shuffled at all.
     """
 
     path: str
@@ -49,6 +52,8 @@ class FolderTopic:
         reader = spark.readStream.schema(MESSAGE_COLUMNS).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
         return self._chosen(reader.parquet(self.path), since)
 
     def publish(self, messages: DataFrame, load: Load | None = None) -> int:

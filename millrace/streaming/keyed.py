@@ -42,7 +42,9 @@ def start_deduplicating_ingest(
     def first_deliveries(batch: DataFrame, load: Load) -> DataFrame:
         # A batch that is repeated after a restart must not be checked against itself.
         earlier = [part for part in touched_partitions(seen, keys_of(batch)) if part.load != str(load)]
-        return batch.dropDuplicates(_MESSAGE_KEY).join(seen.read_partitions(earlier), _MESSAGE_KEY, "left_anti")
+        # In this order, Spark can send the ids of a small batch to the stored ones instead of shuffling those.
+        repeats = seen.read_partitions(earlier).join(batch.select(*_MESSAGE_KEY).distinct(), _MESSAGE_KEY, "left_semi")
+        return batch.dropDuplicates(_MESSAGE_KEY).join(repeats, _MESSAGE_KEY, "left_anti")
 
     schema = target.schema.without(MESSAGE_ID.name)
     sorted_out = sort_out(wrap_messages(messages), schema, *_MESSAGE_KEY, "event_time", "letter")

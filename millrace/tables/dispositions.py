@@ -59,7 +59,7 @@ def write_rows(
     """
     table = open_target(warehouse, address, options, schema or Schema.from_spark(rows.drop(INGESTION_TIME).schema))
     complete, incomplete = split_incomplete(rows, table.schema)
-    return WriteResult(table, _store(table, complete, options), incomplete)
+    return WriteResult(table, store(table, complete, options), incomplete)
 
 
 def write_json(
@@ -73,7 +73,7 @@ def write_json(
     table = open_target(warehouse, address, options, schema)
     judged = conform(texts, table.schema)
     ingestion_time = [INGESTION_TIME] if INGESTION_TIME in texts.columns else []
-    return WriteResult(table, _store(table, accepted(judged, *ingestion_time), options), refused(judged))
+    return WriteResult(table, store(table, accepted(judged, *ingestion_time), options), refused(judged))
 
 
 def open_target(warehouse: Warehouse, address: str, options: WriteOptions, schema: Schema | None) -> Sink:
@@ -98,7 +98,7 @@ def open_dead_letters(warehouse: Warehouse, address: str, *beside: Field) -> Tab
     return table
 
 
-def _store(table: Sink, rows: DataFrame, options: WriteOptions) -> int:
+def store(table: Sink, rows: DataFrame, options: WriteOptions) -> int:
     """Append the rows, or under WRITE_TRUNCATE put them in the place of all others."""
     if options.write_disposition == WRITE_TRUNCATE:
         return table.replace(table.partitions(), rows)

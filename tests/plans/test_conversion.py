@@ -30,7 +30,7 @@ def test_every_message_is_a_row_or_a_failure(data):
 
 
 def test_the_two_sides_add_up_to_the_input(data):
-    expected = [(line_id, "failure" if verdict.record is None else "success") for line_id, verdict in data.lines.items()]
+    expected = [(line_id, "success" if verdict.record else "failure") for line_id, verdict in data.lines.items()]
     assert_same(data.run(conversion.split_outcomes), expected)
 
 
@@ -43,11 +43,15 @@ def test_only_the_current_payload_of_an_envelope_is_parsed(data):
         return envelope["failure_id"], True, row, sorted(row), None, None, None, False
 
     actual = _with_parsed_json(data.run(conversion.failsafe_json_to_rows))
-    assert_same([row | {"stacktrace": bool(row["stacktrace"])} for row in actual], map(side, data.table("string_failures")))
+    assert_same(
+        [row | {"stacktrace": bool(row["stacktrace"])} for row in actual], map(side, data.table("string_failures"))
+    )
 
 
 def test_a_user_function_fails_only_its_own_message(data):
-    actual = data.run(conversion.failsafe_transform).selectExpr("message_id", "original", "isnull(payload)", "isnull(error_message)")
+    actual = data.run(conversion.failsafe_transform).selectExpr(
+        "message_id", "original", "isnull(payload)", "isnull(error_message)"
+    )
     sound = [(d, (d.text or "").count("|") == 2) for d in data.deliveries("legacy")]
     assert_same(actual, [(d.message_id, d.payload, not is_sound, is_sound) for d, is_sound in sound])
 
@@ -75,13 +79,19 @@ def test_documents_are_compact_and_markup_safe(data):
     def document(entry):
         present = {key: value for key, value in entry.items() if value is not None}
         plain = json.dumps(present, ensure_ascii=False, separators=(",", ":"))
-        return re.sub("[<>&='\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}]", lambda found: rf"\u{ord(found[0]):04x}", plain)
+        return re.sub(
+            "[<>&='\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}]", lambda found: rf"\u{ord(found[0]):04x}", plain
+        )
 
-    assert_same(data.run(conversion.rows_to_json), [(entry["id"], document(entry)) for entry in data.table("catalog_entries")])
+    assert_same(
+        data.run(conversion.rows_to_json), [(entry["id"], document(entry)) for entry in data.table("catalog_entries")]
+    )
 
 
 def test_only_rows_with_non_finite_numbers_fail_to_render(data):
-    actual = data.run(conversion.failsafe_rows_to_json).selectExpr("record_id", "isnull(error_message)", "isnull(stacktrace)")
+    actual = data.run(conversion.failsafe_rows_to_json).selectExpr(
+        "record_id", "isnull(error_message)", "isnull(stacktrace)"
+    )
     assert_same(actual, [(row["record_id"], is_finite(row), is_finite(row)) for row in data.table("usage_records")])
 
 
@@ -116,7 +126,9 @@ def test_every_non_null_value_is_a_leaf(data):
         leaves = [(name, None, value) for name, value in row.items() if name not in ("tags", "props")]
         leaves += [("tags", position, tag) for position, tag in enumerate(row["tags"])]
         leaves += [(f"props.{name}", None, value) for name, value in (row["props"] or {}).items()]
-        expected += [(row["record_id"], path, place, *_leaf(value)) for path, place, value in leaves if value is not None]
+        expected += [
+            (row["record_id"], path, place, *_leaf(value)) for path, place, value in leaves if value is not None
+        ]
     assert_same(data.run(conversion.typed_to_table_rows), expected)
 
 

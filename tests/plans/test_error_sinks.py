@@ -10,7 +10,8 @@ def _message_letters(data, time=to_millis):
     for failure in data.table("message_failures"):
         original = failure["original"] or {}
         raw, attributes = original.get("payload"), attribute_records(original.get("attributes"))
-        yield time(failure["event_time"]), rules.text_of(raw), raw, attributes, failure["error_message"], failure["stacktrace"]
+        error = failure["error_message"], failure["stacktrace"]
+        yield time(failure["event_time"]), rules.text_of(raw), raw, attributes, *error
 
 
 def _text_letters(data, time=to_millis):
@@ -42,11 +43,15 @@ def test_both_failure_streams_reach_one_table(data):
 
 
 def test_entries_always_have_three_keys(data):
-    assert_same([json.loads(row["line_text"]) for row in rows_of(data.run(error_sinks.error_log_encode))], _log_entries(data))
+    assert_same(
+        [json.loads(row["line_text"]) for row in rows_of(data.run(error_sinks.error_log_encode))], _log_entries(data)
+    )
 
 
 def test_a_written_log_decodes_to_its_failures(data):
-    actual = [row | {"line_text": json.loads(row["line_text"])} for row in rows_of(data.run(error_sinks.write_error_log))]
+    actual = [
+        row | {"line_text": json.loads(row["line_text"])} for row in rows_of(data.run(error_sinks.write_error_log))
+    ]
     assert_same(actual, [entry | {"line_text": entry, "key_count": 3} for entry in _log_entries(data)])
 
 
@@ -70,7 +75,9 @@ def test_refused_inserts_become_text_envelopes(data):
     def envelope(refusal):
         errors = [error for error in refusal["errors"] or [] if error is not None]
         message = {"errors": [{key: value for key, value in error.items() if value is not None} for error in errors]}
-        return refusal["insert_id"], refusal["event_time"], refusal["row_json"], refusal["row_json"], message, None, errors
+        row = refusal["row_json"]
+        return refusal["insert_id"], refusal["event_time"], row, row, message, None, errors
 
-    actual = [row | {"error_message": json.loads(row["error_message"])} for row in rows_of(data.run(error_sinks.wrap_insert_errors))]
+    wrapped = rows_of(data.run(error_sinks.wrap_insert_errors))
+    actual = [row | {"error_message": json.loads(row["error_message"])} for row in wrapped]
     assert_same(actual, map(envelope, data.table("insert_errors")))

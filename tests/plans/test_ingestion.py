@@ -66,11 +66,16 @@ def test_an_endless_ingest_picks_up_what_is_published_while_it_runs(data):
 def test_configured_ingests_start_only_with_valid_parameters(data):
     def report(job):
         table, schema = job["table_spec"], data.schemas.get(job["schema_id"])
-        dead = table + "_error_records" if job["deadletter_spec"] is None and table is not None else job["deadletter_spec"]
+        dead = job["deadletter_spec"]
+        if dead is None and table is not None:
+            dead = table + "_error_records"
         bound = job["job_name"], "subscription" if job["use_subscription"] else "topic", dead
-        if not schema or not all(re.fullmatch(r"[\w-]+:[\w-]+\.[\w-]+", name or "", re.ASCII) for name in (table, dead)):
+        well_formed = all(re.fullmatch(r"[\w-]+:[\w-]+\.[\w-]+", name or "", re.ASCII) for name in (table, dead))
+        if not (schema and well_formed):
             return *bound, False, None, None
-        seen = [d for d in data.deliveries(job["topic"]) if job["use_subscription"] or d.event_time >= job["start_time"]]
+        seen = [
+            d for d in data.deliveries(job["topic"]) if job["use_subscription"] or d.event_time >= job["start_time"]
+        ]
         loaded = sum(rules.judge(d.text, schema).ok for d in seen)
         return *bound, True, loaded, len(seen) - loaded
 

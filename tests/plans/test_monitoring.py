@@ -39,10 +39,10 @@ def test_bursts_end_after_thirty_quiet_minutes(data):
             if d.event_time - bursts[-1][-1].event_time > timedelta(minutes=30):
                 bursts.append([])
             bursts[-1].append(d)
-    expected = [
-        (run[0].ordering_key, run[0].event_time, run[-1].event_time, len(run), sum(d.outcome == "parse_error" for d in run))
-        for run in bursts
-    ]
+    expected = []
+    for run in bursts:
+        unparsed = sum(d.outcome == "parse_error" for d in run)
+        expected.append((run[0].ordering_key, run[0].event_time, run[-1].event_time, len(run), unparsed))
     assert_same(data.run(monitoring.stream_failure_bursts), expected)
 
 

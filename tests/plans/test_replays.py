@@ -42,7 +42,9 @@ def test_logged_records_are_unwrapped_once_and_judged(data):
     def replayed(line):
         entry = log_entry(line["line_text"])
         content = entry and entry["data"]
-        verdict = rules.judge_value(rules.parse(content) if isinstance(content, str) else content, data.schemas["usage_v2"])
+        verdict = rules.judge_value(
+            rules.parse(content) if isinstance(content, str) else content, data.schemas["usage_v2"]
+        )
         shown = _fields(verdict, "record_id", "usage_type", "amount", "seen_at", "coupon")
         return line["line_id"], verdict.outcome if entry else "bad_entry", *shown
 

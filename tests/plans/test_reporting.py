@@ -15,10 +15,12 @@ def _senders(deliveries):
 
 def test_outcomes_add_up_per_topic_and_day(data):
     expected = []
-    for key, group in grouped(data.deliveries(*TOPIC_SCHEMAS), lambda d: (d.topic, d.event_time.date(), d.outcome)).items():
+    groups = grouped(data.deliveries(*TOPIC_SCHEMAS), lambda d: (d.topic, d.event_time.date(), d.outcome))
+    for key, group in groups.items():
         amounts = [d.record["amount"] for d in group if d.ok and d.record.get("amount") is not None]
         with localcontext(prec=60):
-            expected.append((*key, len(group), sum(len(d.payload or b"") for d in group), sum(amounts) if amounts else None))
+            total = sum(amounts) if amounts else None
+        expected.append((*key, len(group), sum(len(d.payload or b"") for d in group), total))
     assert_same(data.run(reporting.ingest_outcome_report), expected)
 
 
@@ -50,7 +52,9 @@ def test_senders_are_ranked_by_their_failures(data):
         for sender, sent in grouped(data.messages(topic), lambda d: d.ordering_key).items():
             failures = Counter(sorted(d.outcome for d in sent if not d.ok))
             if sender is not None and failures:
-                senders.append((sender, len(sent), failures.total(), failures.total() / len(sent), failures.most_common(1)[0][0]))
+                senders.append(
+                    (sender, len(sent), failures.total(), failures.total() / len(sent), failures.most_common(1)[0][0])
+                )
         senders.sort(key=lambda row: (-row[2], row[0]))
         expected += [(topic, place, *row) for place, row in enumerate(senders[:20], 1)]
     assert_same(data.run(reporting.top_failing_senders), expected)
@@ -62,7 +66,9 @@ def test_lag_percentiles_are_lags_of_about_the_right_rank(data):
     actual = rows_of(data.run(reporting.approx_publish_lag))
     assert sorted(row["publish_day"] for row in actual) == sorted(by_day)
     for row in actual:
-        lags = sorted((d.event_time - d.record["seen_at"]) // timedelta(microseconds=1) for d in by_day[row["publish_day"]])
+        lags = sorted(
+            (d.event_time - d.record["seen_at"]) // timedelta(microseconds=1) for d in by_day[row["publish_day"]]
+        )
         assert row["deliveries"] == len(lags)
         for percent in (50, 90, 99):
             places = range(bisect_left(lags, row[f"p{percent}"]) + 1, bisect_right(lags, row[f"p{percent}"]) + 1)
@@ -70,7 +76,8 @@ def test_lag_percentiles_are_lags_of_about_the_right_rank(data):
 
 
 def test_reconciliation_compares_rows_by_value(data):
-    source, stored = (grouped(rows, lambda row: row["record_id"]) for rows in (data.sound_lines, data.table("usage_records")))
+    source = grouped(data.sound_lines, lambda row: row["record_id"])
+    stored = grouped(data.table("usage_records"), lambda row: row["record_id"])
 
     def status(left, right):
         if not left or not right:
@@ -100,7 +107,9 @@ def test_the_profile_visits_every_value(data):
         found = [(d.topic, *value) for value in _values_below(rules.parse(d.text))]
         occurrences.update(found)
         deliveries.update(set(found))
-    assert_same(data.run(reporting.payload_field_profile), [(*key, n, deliveries[key]) for key, n in occurrences.items()])
+    assert_same(
+        data.run(reporting.payload_field_profile), [(*key, n, deliveries[key]) for key, n in occurrences.items()]
+    )
 
 
 def test_cardinalities_are_close(data):

@@ -13,7 +13,11 @@ def test_one_bad_line_fails_its_file(data):
     ordered = sorted(data.table("json_file_lines"), key=lambda line: line["line_id"])
     for name, lines in grouped(ordered, lambda line: line["file_name"]).items():
         texts = [line["line_text"] for line in lines]
-        bad = ((0, place, rules.PARSE_ERROR_PREFIX + text) for place, text in enumerate(texts, 1) if rules.parse(text) is None)
+        bad = (
+            (0, place, rules.PARSE_ERROR_PREFIX + text)
+            for place, text in enumerate(texts, 1)
+            if rules.parse(text) is None
+        )
         expected.append((name, len(lines), *next(bad, (len(lines), None, None))))
     assert_same(data.run(table_writes.json_to_rows), expected)
 

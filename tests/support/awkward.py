@@ -72,7 +72,8 @@ LOG_TEXTS = [
     '{"message":"m","data":' + _usage('"amount":12345678901234567890.1234567895e0') + "}",
     *(json.dumps({"message": "m", "data": text}) for text in USAGE_TEXTS),
 ]
-TRACES = [None, "", "\n", "Caused by: A: x", "A\r\nCaused by: B\r\r\n at\n Caused by: C", "A\nCaused by: Caused by: B", ": x"]
+TRACES = [None, "", "\n", ": x", "Caused by: A: x", "A\r\nCaused by: B\r\r\n at\n Caused by: C"]
+TRACES += ["A\nCaused by: Caused by: B"]
 
 
 def write_awkward(sample_folder, folder):
@@ -98,21 +99,23 @@ def _extra_rows():
     moment = at(microseconds=999_999)
     error = {"reason": "invalid", "location": None, "message": ODD_TEXT}
     letter = {"topic": "usage", "error_time": datetime(2025, 2, 1, tzinfo=timezone.utc), "attributes": []}
+    launch = {"topic": "usage", "start_time": moment, "schema_id": "usage_v1"}
     usage = {"record_id": 7, "usage_type": "call", "tags": []}
     return {
         "topic_messages": _deliveries(),
         "launch_options": [
-            {"job_name": "bare", "topic": "usage", "start_time": moment},
-            {"job_name": "cased", "topic": "it's", "start_time": moment, "table_spec": "A-:_.9", "schema_id": "usage_v1"},
-            {"job_name": "broken", "topic": "usage", "start_time": moment, "table_spec": "a:b.c\n", "schema_id": "usage_v1"},
+            launch | {"job_name": "bare", "schema_id": None},
+            launch | {"job_name": "cased", "topic": "it's", "table_spec": "A-:_.9"},
+            launch | {"job_name": "broken", "table_spec": "a:b.c\n"},
         ],
         "usage_records": [
             usage,
             usage | {"tags": ["a", None], "score": 5e-324},
             usage | {"clock": "25:00", "props": {}},
             usage | {"props": {"ratio": float("-inf")}, "amount": Decimal(0)},
-            usage | {"site": ODD_TEXT, "score": -0.0, "amount": Decimal("1e-9"), "digest": bytes(range(99)), "props": {}},
-            usage | {"score": 1.7976931348623157e308, "local_at": datetime(2025, 3, 9, 2, 30), "billing_day": date(1999, 1, 1)},
+            usage | {"site": ODD_TEXT, "score": -0.0, "amount": Decimal("1e-9"), "digest": bytes(range(99))},
+            usage | {"score": 1.7976931348623157e308, "props": {}},
+            usage | {"local_at": datetime(2025, 3, 9, 2, 30), "billing_day": date(1999, 1, 1)},
             usage | {"seen_at": datetime(1969, 12, 31, 23, 59, 59, 999_999, timezone.utc), "props": {"k": -(2**63)}},
         ],
         "catalog_entries": [{"id": "tie", "name": " \t "}, {"id": "tie", "name": "  "}, {"id": "", "name": ODD_TEXT}],
@@ -130,13 +133,17 @@ def _extra_rows():
             for original in (None, {}, {"payload": b"a\xed\xa0\x80\xf0\x9f", "attributes": [("b", None), ("B", "")]})
         ],
         "insert_errors": [
-            {"insert_id": len(errors or []), "table_spec": spec, "row_json": str(errors), "event_time": moment, "errors": errors}
+            {"insert_id": len(errors or []), "table_spec": spec, "event_time": moment}
+            | {"row_json": str(errors), "errors": errors}
             for spec in ("", "a/b=c")
             for errors in (None, [], [None], [{}], [None, error], [error | {"reason": "Invalid"}] * 3)
         ],
         "error_records": [
             *(letter | {"error_id": next(ids), "payload_string": text} for text in texts),
-            *(letter | {"error_id": next(ids), "payload_bytes": text.encode(), "error_message": text} for text in USAGE_TEXTS),
+            *(
+                letter | {"error_id": next(ids), "payload_bytes": text.encode(), "error_message": text}
+                for text in USAGE_TEXTS
+            ),
             *(letter | {"error_id": next(ids), "stacktrace": trace} for trace in TRACES * 2),
         ],
         "triage_labels": [{"error_id": -5, "cause": "outage"}],

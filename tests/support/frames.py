@@ -4,7 +4,7 @@ import math
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
-import pyarrow as pa
+import pytest
 
 from millrace.session import literal_rows
 from millrace.sources.topics import MESSAGE_COLUMNS
@@ -32,8 +32,7 @@ def texts(spark, values):
 
 def rows_of(frame):
     """A frame's rows as dicts, with timestamps in UTC whatever the machine's zone."""
-    table = frame if isinstance(frame, pa.Table) else frame.toArrow()
-    return table.to_pylist()
+    return frame.toArrow().to_pylist()
 
 
 def column(frame, name):
@@ -49,7 +48,7 @@ def assert_same(actual, expected):
     have, want = Counter(map(_frozen, actual)), Counter(map(_frozen, expected))
     extra, missing = list((have - want).elements()), list((want - have).elements())
     if extra or missing:
-        raise AssertionError(f"{len(extra)} extra: {str(extra[:2])[:1500]}\n{len(missing)} missing: {str(missing[:2])[:1500]}")
+        pytest.fail(f"{len(extra)} extra: {extra[:2]!s:.1500}\n{len(missing)} missing: {missing[:2]!s:.1500}")
 
 
 def _frozen(value):

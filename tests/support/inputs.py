@@ -101,7 +101,10 @@ class Inputs:
 
     @cached_property
     def _deliveries(self):
-        return [Delivery(**row, schema=self.schemas.get(TOPIC_SCHEMAS.get(row["topic"]))) for row in self.table("topic_messages")]
+        return [
+            Delivery(**row, schema=self.schemas.get(TOPIC_SCHEMAS.get(row["topic"])))
+            for row in self.table("topic_messages")
+        ]
 
     def deliveries(self, *topics):
         return [delivery for delivery in self._deliveries if not topics or delivery.topic in topics]

@@ -5,7 +5,7 @@ import json
 import math
 import re
 from datetime import date, datetime, timezone
-from decimal import ROUND_HALF_UP, Context, Decimal
+from decimal import MAX_PREC, ROUND_HALF_UP, Context, Decimal
 from typing import NamedTuple
 
 SPACE = " \t\r\n"
@@ -23,7 +23,9 @@ def _no_constant(name):
     raise ValueError(name)
 
 
-_DECODER = json.JSONDecoder(parse_float=Decimal, parse_int=Decimal, parse_constant=_no_constant)
+# Exact, except that an exponent beyond Python's range gives zero or infinity.
+_decimal = Context(prec=MAX_PREC, traps=[]).create_decimal
+_DECODER = json.JSONDecoder(parse_float=_decimal, parse_int=_decimal, parse_constant=_no_constant)
 
 
 class Verdict(NamedTuple):
@@ -112,7 +114,7 @@ def _scalar(value, type_name):
         return value
 
     def number(pattern=_NUMBER):
-        return value if isinstance(value, Decimal) else Decimal(spelled(pattern))
+        return value if isinstance(value, Decimal) else _decimal(spelled(pattern))
 
     match type_name:
         case "INTEGER":

@@ -29,7 +29,9 @@ def _lines(folder):
 @pytest.fixture
 def backlog(spark, warehouse):
     def make(*letters):
-        rows = [(number, topic, when, text, None, [], "old", "old") for number, (topic, when, text) in enumerate(letters)]
+        rows = [
+            (number, topic, when, text, None, [], "old", "old") for number, (topic, when, text) in enumerate(letters)
+        ]
         table = warehouse.create("p:d.backlog", BACKLOG_SCHEMA)
         table.append(literal_rows(spark, rows, BACKLOG_SCHEMA.ddl))
         return table
@@ -55,7 +57,9 @@ def test_a_strict_load_takes_files_whole_or_aborts(spark, warehouse, tmp_path):
     with pytest.raises(MalformedInputError, match="bad.json, line 3"):
         load_files_strictly(lines, table, abort_on_error=True)
     assert table.read().isEmpty()
-    assert_same(load_files_strictly(lines, table).select("line_count", "loaded_rows", "bad_line"), [(2, 2, None), (4, 0, 3)])
+    assert_same(
+        load_files_strictly(lines, table).select("line_count", "loaded_rows", "bad_line"), [(2, 2, None), (4, 0, 3)]
+    )
     assert_same(table.read().select("row_json"), [('{"a":1}',)] * 2)
 
 
@@ -98,7 +102,9 @@ def test_an_interrupted_export_run_is_finished_as_planned(spark, warehouse, tmp_
 def test_required_values_are_checked_inside_typed_records(spark):
     schema = Schema.of(Field("parts", "RECORD", "REPEATED", SCHEMA))
     payloads = [(None,), ({"parts": None},), ({"parts": [{"n": 1}, {"n": None}]},)]
-    converted = convert_typed_envelopes(literal_rows(spark, payloads, "payload struct<parts: array<struct<n: int>>>"), schema)
+    converted = convert_typed_envelopes(
+        literal_rows(spark, payloads, "payload struct<parts: array<struct<n: int>>>"), schema
+    )
     expected = [("there is no row", None), (None, "{}"), ("no value for parts.n", None)]
     assert_same(converted.selectExpr("error_message", "to_json(row)"), expected)
 
@@ -109,13 +115,16 @@ def test_a_replay_loads_nothing_twice_even_after_a_crash(warehouse, backlog):
     _interrupted(letters, lambda: replay(letters, "t", target))
     assert [replay(letters, "t", target) for _ in range(2)] == [(0, 2), (0, 2)]
     assert_same(target.read(), [(0, 1)])
-    kept = letters.read().selectExpr("error_id", "error_time", "payload_string", "contains(error_message, 'unknown_field')")
+    kept = letters.read().selectExpr(
+        "error_id", "error_time", "payload_string", "contains(error_message, 'unknown_field')"
+    )
     assert_same(kept, [(1, at(), '{"error_id":1,"n":1}', True), (2, at(), '{"n":1}', False)])
 
 
 def test_repaired_rows_leave_the_backlog_and_the_rest_stay_unchanged(warehouse, backlog):
     payloads = ['{"n":1,}', '{"n":"2"', '{"n":3', '{"n":"x"', '{"n":4}']
-    letters, target = backlog(*(("t", at(), text) for text in payloads)), warehouse.create("p:d.t", Schema.of(ERROR_ID, *SCHEMA))
+    letters = backlog(*(("t", at(), text) for text in payloads))
+    target = warehouse.create("p:d.t", Schema.of(ERROR_ID, *SCHEMA))
     repair(letters, {"t": target})
     assert_same(target.read(), [(0, 1), (1, 2)])
     assert_same(letters.read().select("payload_string"), [(text,) for text in payloads[2:]])
@@ -153,4 +162,6 @@ def test_refusals_go_to_the_retry_queue_or_the_dead_letters(spark, warehouse, tm
     dead_letters = open_dead_letters(warehouse, DEAD)
     route_refusals(literal_rows(spark, rows, INPUT_COLUMNS["insert_errors"]), f"{tmp_path}/retry", dead_letters)
     assert_same(spark.read.parquet(f"{tmp_path}/retry"), [(2, "row 1", "p:d.t")])
-    assert_same(dead_letters.read().select("payloadString", "errorMessage"), [("row 1", '{"errors":[{"reason":"invalid"}]}')])
+    assert_same(
+        dead_letters.read().select("payloadString", "errorMessage"), [("row 1", '{"errors":[{"reason":"invalid"}]}')]
+    )

@@ -1,3 +1,5 @@
+"""The command line. All records are made up for the tests."""
+
 import json
 
 import pytest
@@ -33,6 +35,8 @@ def test_a_table_is_created_filled_compacted_and_exported(spark, run, topic, tmp
     assert run(f"load --input {tmp_path}/lines.json --error-log {tmp_path}/log") == {"loaded": 1, "failed": 1}
     assert run("compact")["rows"] == 2
     assert run(f"export --output {tmp_path}/out --dead-letter-table p:d.bad")["SuccessProcessCounter"] == 2
+    run(f"load --input {tmp_path}/lines.json --error-log {tmp_path}/log2 --write-disposition WRITE_TRUNCATE")
+    assert run(f"export --output {tmp_path}/out2 --dead-letter-table p:d.bad")["SuccessProcessCounter"] == 1
     (log,) = (tmp_path / "log").glob("part-*")
     assert json.loads(log.read_text())["data"] == "not json"
 

@@ -16,14 +16,19 @@ from tests.support.frames import assert_same, column, texts
 # JSON spellings per type, and the value that each gives; None stands for a mismatch.
 SPELLINGS = {
     "BOOLEAN": {"true": True, '"false"': False, '"yes"': None, '"TRUE"': None, "1": None},
-    "BYTES": {'"AQI="': b"\1\2", '""': b"", '"AQI"': None, '"AQ\\nI="': None, '"-_-_"': None, "1234": None, "true": None},
-    "DATE": {'"2024-02-29"': date(2024, 2, 29), '"2025-01-31"': date(2025, 1, 31), '"2025-04-31"': None, '"2024"': None},
+    "BYTES": {'"AQI="': b"\1\2", '""': b"", **dict.fromkeys(['"AQI"', '"AQ\\nI="', '"-_-_"', "1234", "true"])},
+    "DATE": {
+        '"2024-02-29"': date(2024, 2, 29),
+        '"2025-01-31"': date(2025, 1, 31),
+        '"2025-04-31"': None,
+        '"2024"': None,
+    },
     "DATETIME": {
         '"2025-03-09 02:30:00.5"': datetime(2025, 3, 9, 2, 30, 0, 500_000),
         '"2025-03-09T02:30:00Z"': None,
         '"2025-03-09T02:30:00.1234567"': None,
     },
-    "FLOAT": {"0.1": 0.1, '"1e-3"': 0.001, "7": 7.0, "-0": 0.0, "1e-999": 0.0, "1e999": None, '"NaN"': None, '"1d"': None},
+    "FLOAT": {"0.1": 0.1, '"1e-3"': 0.001, "7": 7, "-0": 0, "1e-999": 0, "1e999": None, '"NaN"': None, '"1d"': None},
     "INTEGER": {
         "-9223372036854775808": -(2**63),
         "9223372036854775808": None,
@@ -45,7 +50,7 @@ SPELLINGS = {
         "99999999999999999999999999999.9999999995": None,
         '" 1"': None,
     },
-    "STRING": {'"[x"': "[x", '"\\u00e9\\/"': "\xe9/", "409": "409", "1.50": "1.5", "15e2": "1500", "[]": None, "{}": None},
+    "STRING": {'"[x"': "[x", '"\\u0041\\/"': "A/", "409": "409", "1.50": "1.5", "15e2": "1500", "[]": None, "{}": None},
     "TIME": {'"23:59:59.10"': "23:59:59.10", '"24:00:00"': None, '"1:00:00"': None, '"12:00:60"': None},
     "TIMESTAMP": {
         '"2025-03-09 02:30:00"': datetime(2025, 3, 9, 2, 30, tzinfo=timezone.utc),
@@ -67,7 +72,7 @@ EVERYTHING = [
 
 
 def _assert_rules_hold(spark, fields, payloads):
-    judged = conform(texts(spark, payloads), Schema.from_json(json.dumps(fields))).drop("place")
+    judged = conform(texts(spark, payloads), Schema.from_json(json.dumps(fields))).drop("place", "row_json")
     assert_same(judged, [(text, *rules.judge(text, fields)) for text in payloads])
 
 

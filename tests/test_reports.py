@@ -5,18 +5,20 @@ from collections import Counter
 
 import pytest
 
+from millrace import files
 from millrace.batch.recovery import BACKLOG_SCHEMA
 from millrace.operators.conform import judge
 from millrace.operators.envelopes import wrap_messages
 from millrace.plans.reporting import triage_dead_letters
 from millrace.plans.workspace import Dataset
 from millrace.reports.causes import template_clusters, weekly_sample
+from millrace.reports.inference import declaration_lines, infer_fields
 from millrace.reports.outcomes import publish_lag
-from millrace.reports.profiling import infer_fields, proposed_schema
 from millrace.reports.retries import chain_roots
 from millrace.reports.triage import TriageModel, accuracy
 from millrace.schema import Schema
 from millrace.session import literal_rows
+from millrace.sources.text_files import write_lines
 from tests.support.frames import assert_same, at, message, messages, rows_of
 
 
@@ -32,11 +34,13 @@ def test_long_chains_are_traced_and_loops_are_not(spark):
     assert_same(chain_roots(messages(spark, chain * 2 + loop)), expected)
 
 
-def test_a_proposed_schema_takes_the_payloads_it_came_from(spark):
+def test_a_proposed_schema_takes_the_payloads_it_came_from(spark, tmp_path):
     sound = [{"id": 1, "at": {"x": 1.5, "tags": ["a", 1]}}, {"id": 2.0, "at": {"x": 2}, "list": [{"on": True}, {}]}]
-    conflicting = [{"id": 3, "at": {"x": 0}, "mixed": value, "hollow": {}} for value in (1, [1])]
+    sound[0] |= {"at.y": "dotted", "at2": {"}": 1}}
+    conflicting = [{"id": 3, "at": {"x": 0}, "mixed": value, "hollow": {}} for value in ({"a": 1}, [1])]
     sample = messages(spark, [message(number, json.dumps(row)) for number, row in enumerate(sound + conflicting)])
-    proposal = Schema.from_json(proposed_schema(infer_fields(sample)).to_json())
+    write_lines(declaration_lines(infer_fields(sample)), f"{tmp_path}/schema")
+    proposal = Schema.from_json(files.read_text(spark, f"{tmp_path}/schema"))
     left_out = ["unknown_field:hollow", "unknown_field:mixed"]
     assert_same(judge(wrap_messages(sample), proposal).select("violations"), [([],), ([],), (left_out,), (left_out,)])
 
@@ -57,7 +61,8 @@ def test_a_sample_depends_on_its_seed_only_and_favours_no_row(spark):
     letters = _backlog(spark, [(at(weeks=number // 10), str(number % 10)) for number in range(4000)])
     sample = rows_of(weekly_sample(letters, 3, seed=1))
     assert_same(weekly_sample(letters.repartition(5), 3, seed=1), sample)
-    assert {row["error_id"] for row in rows_of(weekly_sample(letters, 3, seed=2))} != {row["error_id"] for row in sample}
+    other = rows_of(weekly_sample(letters, 3, seed=2))
+    assert {row["error_id"] for row in other} != {row["error_id"] for row in sample}
     drawn = Counter(row["error_message"] for row in sample)
     assert len(drawn) == 10 and all(85 < times < 155 for times in drawn.values())
 
@@ -65,10 +70,15 @@ def test_a_sample_depends_on_its_seed_only_and_favours_no_row(spark):
 def test_templates_are_discovered_and_a_new_one_stands_out(spark):
     names = ["alpha", "beta", "gamma", "delta", "omega"]
     usual = [f"cannot store a value for {name}" for name in names] + [f"hook ran {n} ms" for n in range(9)] + [None]
+    usual += ["cannot open the file", "cannot find any shard"] * 3
     recent = [f"cannot reach {name} in time" for name in names[:3]]
-    clusters = template_clusters(_backlog(spark, [(at(), text) for text in usual] + [(at(days=20), text) for text in recent]))
+    clusters = template_clusters(
+        _backlog(spark, [(at(), text) for text in usual] + [(at(days=20), text) for text in recent])
+    )
     expected = [
         ("", 1, False),
+        ("cannot find any shard", 3, False),
+        ("cannot open the file", 3, False),
         ("cannot reach <*> in time", 3, True),
         ("cannot store a value for <*>", 5, False),
         ("hook ran <*> ms", 9, False),

@@ -47,7 +47,8 @@ def test_ranked_reports_take_their_top_rows_before_the_shuffle(data):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_join_with_hot_keys_equals_a_plain_join(spark, how):
     key = "CASE id % 5 WHEN 0 THEN 0 WHEN 1 THEN -1 WHEN 2 THEN NULL ELSE id END AS key"
-    rows, lookup = spark.range(200).selectExpr("id", key), spark.range(0, 200, 2).selectExpr("id AS key", "-id AS found")
+    rows = spark.range(200).selectExpr("id", key)
+    lookup = spark.range(0, 200, 2).selectExpr("id AS key", "-id AS found")
     assert_same(join_lookup(rows, lookup, ["key"], how, hot_key_rows=10), rows_of(rows.join(lookup, "key", how)))
 
 

@@ -36,7 +36,8 @@ def test_unreadable_declarations_are_refused(text):
 
 
 def test_spark_types_map_to_the_declared_type_that_holds_them(spark):
-    assert [field.type for field in Schema.from_ddl("a int, b float, c decimal(5, 2)")] == ["INTEGER", "FLOAT", "NUMERIC"]
+    schema = Schema.from_ddl("a int, b float, c decimal(5, 2)")
+    assert [field.type for field in schema] == ["INTEGER", "FLOAT", "NUMERIC"]
     for columns in ("a map<string, string>", "a decimal(38, 10)", "a array<array<int>>"):
         with pytest.raises(SchemaError):
             Schema.from_ddl(columns)

@@ -27,9 +27,13 @@ def test_kafka_records_map_to_messages_and_back(spark):
         "headers array<struct<key: string, value: binary>>"
     )
     headers = [("a", b"old"), ("b", None), ("a", b"new")]
-    records = literal_rows(spark, [(b"k", b"\xff", "t", 0, 5, START, headers), (None, None, "t", 1, 5, START, None)], columns)
+    records = literal_rows(
+        spark, [(b"k", b"\xff", "t", 0, 5, START, headers), (None, None, "t", 1, 5, START, None)], columns
+    )
     mapped = messages_from_kafka(records)
-    assert_same(mapped, [(5, "t", "k", START, b"\xff", [("b", None), ("a", "new")]), (2**44 + 5, "t", None, START, None, None)])
+    assert_same(
+        mapped, [(5, "t", "k", START, b"\xff", [("b", None), ("a", "new")]), (2**44 + 5, "t", None, START, None, None)]
+    )
     back = [{"key": "b", "value": None}, {"key": "a", "value": b"new"}]
     assert_same(messages_to_kafka(mapped), [(b"k", b"\xff", back), (None, None, None)])
 
@@ -42,12 +46,13 @@ def test_a_kafka_subscription_starts_at_the_beginning_and_a_new_consumer_at_its_
 
 def test_lines_read_back_exactly_and_in_order(spark, tmp_path):
     lines = [BOM + "first", "", "a\rb", BOM, " \N{LINE SEPARATOR} ", ""]
-    assert write_lines(texts(spark, lines).coalesce(1).sortWithinPartitions("place").drop("place"), f"{tmp_path}/a") == 6
+    in_order = texts(spark, lines).coalesce(1).sortWithinPartitions("place").drop("place")
+    assert write_lines(in_order, f"{tmp_path}/a") == 6
     assert [row.line_text for row in read_lines(spark, f"{tmp_path}/a").orderBy("line_id").collect()] == lines
 
 
 def test_an_error_log_is_one_file_and_may_hold_rows(spark, tmp_path):
-    failures = [({"n": 1}, "two\nlines", None), ({"n": None}, "", "trace"), (None, "no data", None), ({"n": 2}, None, None)]
+    failures = [({"n": 1}, "two\nlines", None), ({"n": None}, "", "trace"), (None, "bare", None), ({}, None, None)]
     envelopes = literal_rows(spark, failures, "original struct<n: int>, error_message string, stacktrace string")
     assert write_error_log(envelopes, f"{tmp_path}/log") == (2, 2)
     (log,) = (tmp_path / "log").glob("part-*")

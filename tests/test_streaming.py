@@ -96,7 +96,10 @@ def test_a_failing_user_function_dead_letters_the_original_message(warehouse, to
     results = {"sound": GOOD, "number": 7, "surrogate": chr(0xD800)}
     launch_ingest(warehouse, IngestOptions(topic, ADDRESS, use_subscription=True, function=results.__getitem__)).wait()
     letters = warehouse.read(DEAD).selectExpr(
-        "payloadString", "attributes.key", "substring_index(errorMessage, ':', 1)", "startswith(stacktrace, 'Traceback')"
+        "payloadString",
+        "attributes.key",
+        "substring_index(errorMessage, ':', 1)",
+        "startswith(stacktrace, 'Traceback')",
     )
     errors = {"raises": "KeyError", "number": "TypeError", "surrogate": "UnicodeEncodeError"}
     assert_same(letters, [(payload, ["zone"], error, True) for payload, error in errors.items()])
@@ -132,7 +135,7 @@ def test_redeliveries_are_dropped_across_restarts_on_both_sides(spark, warehouse
     assert warehouse.read(DEAD).count() == 1
 
 
-def test_a_parent_without_children_is_kept_and_a_bad_child_fails_the_message(spark, warehouse, topic, publish, consumer):
+def test_a_childless_parent_is_kept_and_a_bad_child_fails_the_message(spark, warehouse, topic, publish, consumer):
     schema = Schema.from_ddl("id string, parts array<struct<n: bigint>>")
     publish(message(1, GOOD), message(2, '{"id":"b","parts":[{"n":5}]}'), message(3, '{"parts":[{"n":1},{"n":"x"}]}'))
     names = {"parent_table": ADDRESS, "child_table": "p:d.parts", "list_field": "parts", "parent_key": "id"}
@@ -183,7 +186,9 @@ def test_a_late_failure_joins_two_bursts_across_midnight(spark, warehouse, topic
         publish(*(message(1, BAD, at(minutes=offset), None) for offset in minutes))
         run_twice(lambda: start_failure_bursts(topic.stream(spark), consumer, SCHEMAS, warehouse, ADDRESS))
     long_ago = at(minutes=-5000)
-    assert_same(warehouse.read(ADDRESS), [(None, at(minutes=-20), at(minutes=40), 3, 3), (None, long_ago, long_ago, 1, 1)])
+    assert_same(
+        warehouse.read(ADDRESS), [(None, at(minutes=-20), at(minutes=40), 3, 3), (None, long_ago, long_ago, 1, 1)]
+    )
     assert len({partition.load for partition in warehouse.table(ADDRESS).partitions()}) == 2
 
 
@@ -201,7 +206,8 @@ def test_the_sender_summary_stays_small_and_close(spark, warehouse, topic, publi
     batches = [[f"once-{n}" for n in range(300)], ["hot"] * 200 + [f"few-{n % 70}" for n in range(300)], ["hot"] * 3]
     for senders in batches:
         publish(*(message(1, GOOD, sender=sender) for sender in senders))
-    start_sender_summary(replace(topic, files_per_batch=1).stream(spark), consumer, warehouse, ADDRESS, capacity=20).wait()
+    stream = replace(topic, files_per_batch=1).stream(spark)
+    start_sender_summary(stream, consumer, warehouse, ADDRESS, capacity=20).wait()
     sent = Counter(sender for senders in batches for sender in senders)
     estimates = {row.ordering_key: row.estimated_deliveries for row in warehouse.read(ADDRESS).collect()}
     assert estimates.pop(None) == sent.total()
