@@ -170,8 +170,8 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--use-legacy-sql", action="store_true", help="respell the query from the legacy dialect")
     export.add_argument("--output", required=True, help="a new folder for the documents")
     export.add_argument("--dead-letter-table", required=True, help="where rows go that cannot be exported")
-    export.add_argument("--function", type=_importable, help="module:function that rewrites each document")
     export.add_argument("--keep-errors", action="store_true", help="store each failed row's error and trace")
+    _add_user_function(export)
 
     compaction = table_command("compact", _compact, "Rewrite a table's small files into large ones.")
     compaction.add_argument("--target-file-bytes", type=int, default=DEFAULT_FILE_BYTES)
@@ -195,12 +195,18 @@ def _add_ingest_arguments(ingest: argparse.ArgumentParser) -> None:
     ingest.add_argument("--start-time", type=datetime.fromisoformat, help="when a new consumer attaches; default now")
     ingest.add_argument("--dead-letter-table", help="default: the table's address plus _error_records")
     ingest.add_argument("--drop-failures", action="store_true", help="discard bad messages")
-    ingest.add_argument("--function", type=_importable, help="module:function that rewrites each payload")
     ingest.add_argument("--interval", default="1 minute", help="the time between batches; default: %(default)s")
     ingest.add_argument("--catch-up", action="store_true", help="stop once everything published has been read")
+    _add_user_function(ingest)
     _add_definition(ingest)
 
 
+def _add_user_function(command: argparse.ArgumentParser) -> None:
+    function = command.add_mutually_exclusive_group()
+    function.add_argument("--function", type=_importable, help="module:function that rewrites each record's text")
+    function.add_argument("--expression", dest="function", metavar="SQL", help="the same as SQL over `payload`")
+
+
 def _add_definition(command: argparse.ArgumentParser, required: bool = False) -> None:
     command.add_argument("--schema", required=required, help="a JSON schema file, to create the table if it is missing")
     command.add_argument("--create-disposition", choices=CREATE_DISPOSITIONS, default=CREATE_IF_NEEDED)

@@ -1,26 +1,42 @@
-"""Running a caller's Python function over payloads, with a failure side of its own."""
+"""Rewriting payloads with a caller's function, which has a failure side of its own."""
 
 import traceback
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-UserFunction = Callable[[str | None], str]
+from millrace.functions import sql
+
+# A Python function from text to text, or a SQL expression over ``payload``, which is much faster.
+UserFunction = Callable[[str | None], str] | str
 
 _RESULT_COLUMNS = ("payload", "error_message", "stacktrace")
 
 
 def apply_user_function(envelopes: DataFrame, function: UserFunction | None) -> DataFrame:
-    """Replace each text payload by ``function(payload)``. Without a function, nothing changes.
+    """Replace each text payload by what the function makes of it. Without a function, nothing changes.
 
-    A call that raises, or that returns anything but text, fails its own envelope only: the payload
-    becomes null and the error columns tell why. Envelopes that have failed already pass untouched.
-    Payloads travel to Python in Arrow batches.
+    A call that raises or gives no text fails its own envelope only: the payload becomes null and
+    the error columns tell why. An expression fails an envelope by giving null, so it should use
+    ``try_`` functions. Envelopes that have failed already pass untouched.
     """
     if function is None:
         return envelopes
+    call = _evaluated(function) if isinstance(function, str) else _called(function)
+    results = {name: F.expr(f"if(error_message IS NULL, _call.{name}, {name})") for name in _RESULT_COLUMNS}
+    return envelopes.withColumn("_call", call).withColumns(results).drop("_call")
+
+
+def _evaluated(expression: str) -> Column:
+    error = "if(_result IS NULL, 'the expression gave null', NULL)"
+    result = dict(zip(_RESULT_COLUMNS, ("_result", error, f"concat('user_function: ', {error})"), strict=True))
+    return F.expr(sql.once(sql.bind("_result", f"string({expression})", sql.struct(result))))
+
+
+def _called(function: Callable[[str | None], str]) -> Column:
+    """The result of each call. Payloads travel to Python in Arrow batches."""
     result_type = pa.struct([(name, pa.string()) for name in _RESULT_COLUMNS])
 
     def attempt(payload: str | None) -> tuple[bytes | None, ...]:
@@ -39,6 +55,4 @@ def apply_user_function(envelopes: DataFrame, function: UserFunction | None) ->
         return pa.array([attempt(payload) if is_sound else None for payload, is_sound in pairs], result_type)
 
     # Spark may call a deterministic function again for each filter on its result.
-    called = envelopes.withColumn("_call", call_each.asNondeterministic()("payload", F.isnull("error_message")))
-    results = {name: F.expr(f"if(error_message IS NULL, _call.{name}, {name})") for name in _RESULT_COLUMNS}
-    return called.withColumns(results).drop("_call")
+    return call_each.asNondeterministic()("payload", F.isnull("error_message"))

@@ -125,13 +125,13 @@ def ingest_continuously(spark: SparkSession, data_dir: str) -> DataFrame:
     The topic is a message folder, so that the plan needs no broker. With a ``KafkaTopic`` as its
     source, the same job acknowledges batches and retries transient errors against Kafka.
     """
-    work = Workspace(spark, data_dir)
-    target, topic = work.create(CATALOG_TABLE, "catalog_v1"), work.new_topic("entries")
+    work, names = Workspace(spark, data_dir), ("catalog", "reseller")
+    target, topic = work.create(CATALOG_TABLE, "catalog_v1"), work.new_topic(*names)
     options = IngestOptions(topic, CATALOG_TABLE, use_subscription=True, interval="100 milliseconds")
     job = launch_ingest(work.warehouse, options)
     try:
-        for sender in ("catalog", "reseller"):
-            topic.publish(work.recorded(sender).drop("topic"))
+        for name in names:
+            topic.publish(work.recorded(name))
     finally:
         job.drain()
     return target.read()

@@ -154,8 +154,9 @@ class Workspace(Dataset):
     def consumer(self, name: str = "main") -> Consumer:
         return Consumer(self.warehouse.position_folder(name))
 
-    def new_topic(self, name: str) -> FolderTopic:
-        return create_folder_topic(self.spark, self.folder(f"topics/{name}"), name)
+    def new_topic(self, *names: str) -> FolderTopic:
+        """An empty message folder for one or more topics."""
+        return create_folder_topic(self.spark, self.folder(f"topics/{'-'.join(names)}"), *names)
 
     def replay(self, *names: str, batches: int = 3) -> FolderTopic:
         """All deliveries of some topics, arriving in at least so many batches.
@@ -164,14 +165,14 @@ class Workspace(Dataset):
         republished in more files, in their order of arrival.
         """
         topic, recorded = self.topic(*names), self.recorded(*names)
-        file_count = len(recorded.inputFiles())
-        if file_count < batches:
+        if len(recorded.inputFiles()) < batches:
             batch_bytes = files.size(self.spark, topic.path) // batches
-            file_count = batches * min(self.cores, math.ceil(batch_bytes / _REPLAY_BYTES_PER_FILE))
-            in_order = recorded.selectExpr("*", "monotonically_increasing_id() AS arrival")
+            slices = batches * min(self.cores, math.ceil(batch_bytes / _REPLAY_BYTES_PER_FILE))
+            numbered = recorded.selectExpr("*", "monotonically_increasing_id() AS arrival")
             topic = FolderTopic(self.folder(f"replays/{'-'.join(names) or 'all'}"))
-            topic.publish(in_order.repartitionByRange(file_count, "arrival"))
-        return replace(topic, files_per_batch=file_count // batches)
+            topic.publish(numbered.repartitionByRange(slices, "arrival"))
+            recorded = topic.read(self.spark)
+        return replace(topic, files_per_batch=max(1, len(recorded.inputFiles()) // batches))
 
     def run_with_restart(self, start: Callable[[Consumer], StreamJob], halt_before: str | None = None) -> StreamJob:
         """Run a stream up to its second batch, or up to the named output of that batch, then restart it."""

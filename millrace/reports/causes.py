@@ -13,7 +13,7 @@ from millrace.session import materialize, materialize_counting
 WILDCARD = "<*>"
 
 # Parts of an error that are data wherever they stand: a quoted payload, a quoted name, a word with a digit.
-_VARIABLE_PARTS = r"""(?s)(?<!\S)[\[{<].*|"(?:[^"\\]++|\\.)*+"|(?<!\S)[^\s0-9]*+[0-9]\S*+"""
+_VARIABLE_PARTS = r"""(?s)(?<!\S)[\[{<].*|"(?:[^"\\]++|\\.)*+"?|(?<!\S)[^\s0-9]*+[0-9]\S*+"""
 
 # A wording seen this often keeps a template of its own rather than lose most of its words.
 _RECURRING = 3

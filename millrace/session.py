@@ -1,4 +1,4 @@
-"""What the library needs from a Spark session: two settings, scratch space and a few helpers."""
+"""What the library needs from a Spark session: a few settings, scratch space and small helpers."""
 
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -64,6 +64,8 @@ def materialize_counting(frame: DataFrame, condition: str) -> tuple[DataFrame, i
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame while several outputs are written from it. Lost blocks are recomputed."""
+    # Otherwise a cached aggregate keeps every shuffle partition, and each one becomes a tiny file.
+    frame.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
     frame.persist()
     try:
         yield frame

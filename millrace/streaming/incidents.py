@@ -15,7 +15,7 @@ from millrace.schema import Schema
 from millrace.session import cached
 from millrace.streaming.consumer import Consumer, StreamJob
 from millrace.tables.layout import ByDay
-from millrace.tables.table import Load
+from millrace.tables.table import Load, Table
 from millrace.tables.warehouse import Warehouse
 
 _BURST_COLUMNS = "ordering_key string, burst_start timestamp, burst_end timestamp, failures bigint, unparsed bigint"
@@ -84,7 +84,7 @@ class HealingLedger:
     """
 
     def __init__(self, warehouse: Warehouse, address: str, patience: timedelta = timedelta(hours=6)):
-        def create(suffix: str, columns: str, time_column: str):
+        def create(suffix: str, columns: str, time_column: str) -> Table:
             return warehouse.create(address + suffix, Schema.from_ddl(columns), ByDay(time_column))
 
         self.patience = patience

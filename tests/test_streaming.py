@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from millrace.errors import MissingTableError, OptionError
 from millrace.operators.routing import Route
-from millrace.plans.workspace import halt_at
+from millrace.plans.workspace import Workspace, halt_at
 from millrace.schema import Field, Schema
 from millrace.streaming.consumer import StreamJob
 from millrace.streaming.counters import start_error_rate_alerts, start_hourly_counters, start_sender_summary
@@ -106,6 +106,28 @@ def test_a_failing_user_function_dead_letters_the_original_message(warehouse, to
     assert_same(warehouse.read(ADDRESS), [("a", None)])
 
 
+def test_a_sql_expression_can_stand_in_for_the_user_function(warehouse, topic, publish):
+    warehouse.create(ADDRESS, SCHEMA)
+    publish(message(1, '{"body":' + GOOD + "}"), message(2, GOOD))
+    options = IngestOptions(topic, ADDRESS, use_subscription=True, function="get_json_object(payload, '$.body')")
+    launch_ingest(warehouse, options).wait()
+    assert_same(warehouse.read(ADDRESS), [("a", None)])
+    assert_same(warehouse.read(DEAD).select("payloadString", "errorMessage"), [(GOOD, "the expression gave null")])
+
+
+def test_a_replay_brings_every_delivery_in_the_wanted_number_of_batches(spark, samples):
+    work, sizes = Workspace(spark, samples / "sf0.001"), []
+
+    def note_size(batch, load):
+        sizes.append(batch.count())
+        return sizes[-1]
+
+    stream = work.replay("catalog", batches=6).stream(spark)
+    resumed = work.run_with_restart(lambda consumer: StreamJob(stream, consumer, {"sizes": note_size}))
+    assert len(sizes) == 6 and all(sizes)
+    assert sum(sizes) == work.recorded("catalog").count() == sizes[0] + resumed.counters["sizes"]
+
+
 def test_only_transient_errors_are_retried(spark, topic, publish, consumer):
     errors = [ConnectionError(), RuntimeError("java.net.SocketTimeoutException: Read timed out")]
 
