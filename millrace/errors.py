@@ -18,7 +18,7 @@ class MissingTableError(MillraceError):
 
 
 class TableNotEmptyError(MillraceError):
-    """A first load was aimed at a table that already holds rows."""
+    """A first load or a new table was aimed at a place that already holds rows."""
 
 
 class MalformedInputError(MillraceError):

@@ -63,6 +63,6 @@ def hourly_anomalies(messages: DataFrame, threshold: float = 4.0) -> DataFrame:
             "expected",
             "spread",
             "score",
-            f"CASE WHEN abs(score) <= {threshold} THEN 'normal' WHEN score > 0 THEN 'flood' ELSE 'silence' END verdict",
+            f"if(abs(score) <= {threshold}, 'normal', if(score > 0, 'flood', 'silence')) AS verdict",
         )
     )

@@ -107,9 +107,9 @@ class Table:
         return [partition for partition in self._listed() if wanted is None or partition.slot in wanted]
 
     def append(self, rows: DataFrame, load: Load | None = None) -> int:
-        """Add rows, matched to the columns by name, and return their number."""
+        """Add rows, matched to the columns by name, and return their number. A repeated load adds none."""
         load = load or Load.one_off()
-        if self._was_absorbed(load):
+        if self._was_absorbed(load) or self._is_stored(load):
             return 0
         folder, added, count = self._write(rows, load)
         if len(added) > _PARTITIONS_PER_CALL and load.number is None:
@@ -214,14 +214,19 @@ class Table:
     def _was_absorbed(self, load: Load) -> bool:
         return load.number is not None and load.number <= self._absorbed().get(load.writer, -1)
 
+    def _is_stored(self, load: Load) -> bool:
+        """A load of many partitions may have been added in part; repeating it adds the missing ones."""
+        return load.number is not None and 0 < len(self._listed(load)) < _PARTITIONS_PER_CALL
+
     def _properties(self) -> dict[str, str]:
         if self.known_properties is None:
             self.known_properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
         return self.known_properties
 
-    def _listed(self) -> list[Partition]:
-        paths = (path.rpartition("/") for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
-        return [Partition(load.partition("=")[2], _slot_in(slot) if slot else None) for slot, _, load in paths]
+    def _listed(self, load: Load | None = None) -> list[Partition]:
+        only = f"PARTITION ({LOAD_COLUMN} = {sql.text(str(load))})" if load else ""
+        paths = (path.rpartition("/") for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name} {only}").collect())
+        return [Partition(last.partition("=")[2], _slot_in(first) if first else None) for first, _, last in paths]
 
     def _add_partitions(self, path: str, partitions: Sequence[Partition]) -> None:
         clauses = []

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from millrace import files
-from millrace.errors import MissingTableError, SchemaError
+from millrace.errors import MissingTableError, SchemaError, TableNotEmptyError
 from millrace.functions import sql
 from millrace.schema import Schema
 from millrace.session import scratch_folder
@@ -79,16 +79,22 @@ class Warehouse:
             raise SchemaError(f"the column names {sorted(reserved)} are reserved for partitions")
         if layout:
             layout.check(schema)
+        folder = self.folder(address)
+        has_files = bool(files.children(self.spark, folder))
         if self.exists(address):
             return self.table(address)
+        if has_files:
+            # Starting afresh would hide those rows, while saved positions say that they are loaded.
+            raise TableNotEmptyError(f"{folder} holds a table that this catalog does not know; use its metastore")
+        files.make_folder(self.spark, folder)
         partitioning = f"{layout.ddl}, {LOAD_COLUMN} string" if layout else f"{LOAD_COLUMN} string"
         try:
-            self._define(address, f"({schema.ddl}) USING parquet PARTITIONED BY ({partitioning})", self.folder(address))
+            self._define(address, f"({schema.ddl}) USING parquet PARTITIONED BY ({partitioning})", folder)
         except AnalysisException as error:
             if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
                 raise
             return self.table(address)
-        return Table(self.spark, self.sql_name(address), self.folder(address), schema, layout, known_properties={})
+        return Table(self.spark, self.sql_name(address), folder, schema, layout, known_properties={})
 
     def register(self, address: str, path: str, columns: str | None = None) -> None:
         """Give existing Parquet data an address. Nothing is copied."""
