@@ -35,6 +35,8 @@ BACKLOG_SCHEMA = Schema.of(
     Field("error_message"),
     Field("stacktrace"),
 )
+# The text of a dead letter: that of its bytes, which are the more faithful, if it has any.
+STORED_TEXT = f"coalesce({sql.utf8_text('payload_bytes')}, payload_string)"
 BAD_ENTRY = "bad_entry"
 
 
@@ -61,7 +63,7 @@ def replay(backlog: Table, topic: str, target: Table) -> Moved:
     partitions = backlog.partitions()
     stored = backlog.read_partitions(partitions)
     of_topic = f"topic = {sql.text(topic)}"
-    envelopes = wrap(stored.where(of_topic), "NULL", f"coalesce({sql.utf8_text('payload_bytes')}, payload_string)")
+    envelopes = wrap(stored.where(of_topic), "NULL", STORED_TEXT)
     judged = explain_failures(conform(envelopes, schema), schema).select(*backlog.schema.names, "outcome", "record")
     with cached(judged):
         moved = _append_new(target, accepted(judged, ERROR_ID.name))

@@ -25,18 +25,19 @@ def repair_payloads(frame: DataFrame) -> DataFrame:
 
 
 def unwrap_payloads(frame: DataFrame) -> DataFrame:
-    """The rows whose payload is exactly one JSON string, with its ``layers`` and its ``inner_text``.
+    """Add how many ``layers`` of JSON string each payload is wrapped in, and the ``inner_text`` below them.
 
     Each layer has to escape the quotes of all layers inside it, so n layers take at least n squared
     characters. The square root of the length is therefore always enough steps.
     """
-    start = sql.struct({"layers": "0", "inner_text": "payload", "next": "_content"})
-    inside_next = json_text.parse_whole_string("_state.next")
-    peeled = sql.struct({"layers": "_state.layers + 1", "inner_text": "_state.next", "next": inside_next})
-    unwrapped = f"""aggregate(sequence(0, int(sqrt(length(payload)))), {start},
-        (_state, _step) -> if(_state.next IS NULL, _state, {peeled}))"""
-    wrapped = frame.selectExpr("*", f"{sql.once(json_text.parse_whole_string('payload'))} AS _content")
-    return wrapped.where("_content IS NOT NULL").selectExpr("*", f"inline(array({unwrapped}))").drop("_content", "next")
+
+    def state(layers: str, text: str) -> str:
+        return sql.struct({"layers": layers, "inner_text": text, "next": json_text.parse_whole_string(text)})
+
+    steps = "if(_start.next IS NULL, 0, int(sqrt(length(payload))))"
+    peeled = f"""aggregate(sequence(0, {steps}), _start,
+        (_state, _step) -> if(_state.next IS NULL, _state, {state("_state.layers + 1", "_state.next")}))"""
+    return frame.selectExpr("*", f"inline(array({sql.bind('_start', state('0', 'payload'), peeled)}))").drop("next")
 
 
 def unbatch_payloads(envelopes: DataFrame) -> DataFrame:

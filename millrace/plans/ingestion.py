@@ -10,7 +10,16 @@ from millrace.errors import MillraceError
 from millrace.functions import times
 from millrace.operators.dead_letters import attribute_records, errors_in
 from millrace.plans.user_functions import pipes_to_json
-from millrace.plans.workspace import CATALOG_TABLE, PARCELS_TABLE, USAGE_TABLE, Dataset, Workspace, halt_at
+from millrace.plans.workspace import (
+    CATALOG_TABLE,
+    PARCELS_TABLE,
+    TOPIC_SCHEMAS,
+    USAGE_TABLE,
+    Dataset,
+    Workspace,
+    halt_at,
+)
+from millrace.reports.reconciliation import audit_ingest
 from millrace.session import concurrently, literal_rows
 from millrace.streaming.consumer import StreamJob
 from millrace.streaming.ingest import DEAD_LETTERS, TARGET
@@ -177,16 +186,26 @@ def _launch(data: Dataset, parameters: Row) -> StreamJob:
 
 def write_time_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``catalog`` into a new table partitioned by the day of publishing; return its rows with their day."""
+    return _ingest_by_day(Workspace(spark, data_dir), "catalog", CATALOG_TABLE)
+
+
+def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest ``parcels``, then check for each day that every delivery is in the table or among the dead letters."""
     work = Workspace(spark, data_dir)
+    loaded = _ingest_by_day(work, "parcels", PARCELS_TABLE)
+    return audit_ingest(work.recorded("parcels"), loaded, work.dead_letters(PARCELS_TABLE).read())
+
+
+def _ingest_by_day(work: Workspace, topic: str, address: str) -> DataFrame:
     options = IngestOptions(
-        work.topic("catalog"),
-        CATALOG_TABLE,
+        work.topic(topic),
+        address,
         use_subscription=True,
         write=WriteOptions(partition_type=BY_TIME),
-        schema=work.schema("catalog_v1"),
+        schema=work.schema(TOPIC_SCHEMAS[topic]),
     )
     launch_ingest(work.warehouse, options).wait()
-    return work.warehouse.table(CATALOG_TABLE).read_with_slot()
+    return work.warehouse.table(address).read_with_slot()
 
 
 def compact_ingested_table(spark: SparkSession, data_dir: str) -> DataFrame:

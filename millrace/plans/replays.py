@@ -76,7 +76,7 @@ def redrive_error_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def unwrap_encoded_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that relays wrapped in JSON strings: how often, what is inside, and whether that parses."""
     texts = wrap_messages(Dataset(spark, data_dir).recorded()).select("topic", "message_id", "payload")
-    unwrapped = unwrap_payloads(texts).drop("payload").distinct()
+    unwrapped = unwrap_payloads(texts).where("layers > 0").drop("payload").distinct()
     return parse_texts(unwrapped, "inner_text").selectExpr("* EXCEPT (row)", "row IS NOT NULL AS parsed")
 
 

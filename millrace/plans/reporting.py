@@ -167,6 +167,12 @@ def error_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return causes.root_causes(Dataset(spark, data_dir).read("error_records"))
 
 
+def dead_letter_remedies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, how many dead letters a replay, a repair, an unwrapping or a wider schema would load."""
+    data = Dataset(spark, data_dir)
+    return causes.remedies(data.spread("error_records"), data.topic_schemas())
+
+
 def error_template_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead letters per discovered message template, with those of the last week marked as new."""
     return causes.template_clusters(Dataset(spark, data_dir).read("error_records"))

@@ -1,13 +1,19 @@
-"""Making sense of a backlog of dead letters: root causes, message templates and samples for review."""
+"""Making sense of a backlog of dead letters: root causes, remedies, message templates and samples."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.batch.recovery import STORED_TEXT
 from millrace.functions import sql, times
+from millrace.functions.coercion import UNKNOWN_FIELD
+from millrace.operators.conform import OK, judge_by_topic
 from millrace.operators.dead_letters import errors_in
+from millrace.operators.salvage import repair_payloads, unwrap_payloads
 from millrace.operators.skew import join_lookup
+from millrace.schema import Schema
 from millrace.session import materialize, materialize_counting
 
 WILDCARD = "<*>"
@@ -41,6 +47,25 @@ def root_causes(backlog: DataFrame) -> DataFrame:
     )
 
 
+def remedies(backlog: DataFrame, schemas: Mapping[str, Schema]) -> DataFrame:
+    """Per topic, how many dead letters each ``remedy`` would load, so that a team knows which job to run.
+
+    ``replay`` means that they fit as they are, ``repair`` and ``unwrap`` that they do after that
+    step, ``widen`` that they only have unknown fields, and ``none`` that their sender must act.
+    """
+    texts = backlog.selectExpr("topic", "error_id", "error_time", f"{STORED_TEXT} AS payload")
+    salvaged = unwrap_payloads(repair_payloads(texts)).selectExpr("*", "coalesce(repaired_text, inner_text) AS best")
+    remedy = f"""CASE
+        WHEN outcome = '{OK}' THEN if(unparseable, if(layers > 0, 'unwrap', 'repair'), 'replay')
+        WHEN unparseable OR outcome != '{UNKNOWN_FIELD}' THEN 'none'
+        WHEN forall(violations, violation -> startswith(violation, '{UNKNOWN_FIELD}')) THEN 'widen'
+        ELSE 'none' END AS remedy"""
+    by_remedy = judge_by_topic(salvaged, schemas, "best").groupBy("topic", F.expr(remedy))
+    return by_remedy.agg(
+        F.expr("count(1) AS dead_letters"), F.expr("min(error_time) AS oldest"), F.expr("min(error_id) AS example_id")
+    )
+
+
 def weekly_sample(backlog: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """Draw ``size`` rows per topic and week, each with the same chance.
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import sql
+from millrace.functions import sql, times
+from millrace.tables.layout import DAY_COLUMN
 
 
 def reconcile(source: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -26,3 +27,19 @@ def reconcile(source: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return versions.groupBy(sql.name(key)).agg(
         F.expr("sum(_source) AS source_rows"), F.expr("sum(_stored) AS stored_rows"), F.expr(f"{status} AS status")
     )
+
+
+def audit_ingest(messages: DataFrame, target: DataFrame, dead_letters: DataFrame) -> DataFrame:
+    """Per day of publishing, the deliveries and the rows they became; ``unaccounted`` should be zero.
+
+    ``target`` is a table partitioned by ingestion time, read with its day. A positive difference
+    means lost or unread messages, and a negative one doubled rows. No payload is read.
+    """
+    ticks = (
+        messages.selectExpr(times.utc_day("event_time"), "1", "0", "0")
+        .union(target.selectExpr(DAY_COLUMN, "0", "1", "0"))
+        .union(dead_letters.selectExpr(times.utc_day("timestamp"), "0", "0", "1"))
+        .toDF("publish_day", "deliveries", "loaded", "dead_lettered")
+    )
+    totals = ticks.groupBy("publish_day").agg(*(F.sum(name).alias(name) for name in ticks.columns[1:]))
+    return totals.selectExpr("*", "deliveries - loaded - dead_lettered AS unaccounted")

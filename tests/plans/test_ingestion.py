@@ -3,7 +3,7 @@ import re
 from millrace.plans import ingestion
 from tests.support import rules
 from tests.support.frames import assert_same, rows_of
-from tests.support.inputs import attribute_records, to_millis
+from tests.support.inputs import attribute_records, grouped, to_millis
 
 
 def test_ingest_appends_sound_messages_to_the_existing_rows(data):
@@ -87,6 +87,14 @@ def test_ingestion_time_partitions_follow_the_publish_day(data):
     assert_same(data.run(ingestion.write_time_partitioned), expected)
 
 
+def test_the_audit_accounts_for_every_delivery(data):
+    expected = []
+    for day, group in grouped(data.deliveries("parcels"), lambda d: d.event_time.date()).items():
+        loaded = sum(d.ok for d in group)
+        expected.append((day, len(group), loaded, len(group) - loaded, 0))
+    assert_same(data.run(ingestion.ingest_audit), expected)
+
+
 def test_compaction_in_mid_stream_changes_no_row(data):
     assert_same(data.run(ingestion.compact_ingested_table), data.loaded("catalog"))
 

@@ -1,8 +1,7 @@
 from millrace.plans import replays
 from tests.support import rules
-from tests.support.awkward import BOM
 from tests.support.frames import assert_same
-from tests.support.inputs import TOPIC_SCHEMAS, log_entry, stamp
+from tests.support.inputs import TOPIC_SCHEMAS, log_entry, stamp, stored_text
 
 
 def _fields(verdict, *names):
@@ -13,8 +12,7 @@ def test_dead_letters_are_replayed_under_the_wider_schema(data):
     schema = data.schemas["usage_v2"]
 
     def replayed(letter):
-        raw = letter["payload_bytes"]
-        verdict = rules.judge(letter["payload_string"] if raw is None else rules.text_of(raw), schema)
+        verdict = rules.judge(stored_text(letter), schema)
         return letter["error_id"], verdict.outcome, *_fields(verdict, *(field["name"] for field in schema))
 
     expected = [replayed(letter) for letter in data.table("error_records") if letter["topic"] == "usage"]
@@ -27,12 +25,7 @@ def test_the_first_repair_that_parses_is_taken(data):
         text = letter["payload_string"]
         if letter["topic"] not in TOPIC_SCHEMAS or text is None or rules.parse(text) is not None:
             continue
-        attempts = {
-            "bom": text.removeprefix(BOM),
-            "comma": text[:-2] + "}" if text.endswith(",}") else None,
-            "brace": None if text.endswith(tuple("0123456789")) else text + "}",
-        }
-        name, mended = next((item for item in attempts.items() if rules.parse(item[1]) is not None), (None, None))
+        name, mended = rules.repaired(text)
         outcome = rules.judge(mended, data.schemas[TOPIC_SCHEMAS[letter["topic"]]]).outcome
         expected.append((letter["error_id"], name, mended, outcome))
     assert_same(data.run(replays.repair_dead_letters), expected)
@@ -63,9 +56,7 @@ def test_the_second_stream_handles_every_failure_of_the_first(data):
 def test_payloads_are_unwrapped_to_the_end(data):
     expected = []
     for d in data.messages():
-        text, layers = d.text, 0
-        while isinstance(inner := rules.parse_whole(text), str):
-            text, layers = inner, layers + 1
+        layers, text = rules.unwrapped(d.text)
         if layers:
             expected.append((d.topic, d.message_id, layers, text, rules.parse(text) is not None))
     assert_same(data.run(replays.unwrap_encoded_payloads), expected)

@@ -6,7 +6,7 @@ from decimal import localcontext
 from millrace.plans import reporting
 from tests.support import rules
 from tests.support.frames import assert_same, rows_of
-from tests.support.inputs import TOPIC_SCHEMAS, grouped
+from tests.support.inputs import TOPIC_SCHEMAS, grouped, stored_text
 
 
 def _senders(deliveries):
@@ -152,6 +152,22 @@ def test_inferred_types_and_modes_fit_all_values(data):
     assert_same(data.run(reporting.infer_payload_schema), _inferred(objects))
 
 
+def test_each_dead_letter_gets_the_remedy_that_loads_it(data):
+    def remedy(letter):
+        text, schema = stored_text(letter), data.schemas[TOPIC_SCHEMAS[letter["topic"]]]
+        candidates = {"replay": text, "repair": rules.repaired(text or "")[1], "unwrap": rules.unwrapped(text)[1]}
+        reasons = {violation.partition(":")[0] for violation in rules.judge(text, schema).violations}
+        loading = (name for name, candidate in candidates.items() if rules.judge(candidate, schema).ok)
+        return letter["topic"], next(loading, "widen" if reasons == {"unknown_field"} else "none")
+
+    letters = [letter for letter in data.table("error_records") if letter["topic"] in TOPIC_SCHEMAS]
+    expected = [
+        (*key, len(group), min(row["error_time"] for row in group), min(row["error_id"] for row in group))
+        for key, group in grouped(letters, remedy).items()
+    ]
+    assert_same(data.run(reporting.dead_letter_remedies), expected)
+
+
 def test_every_dead_letter_is_in_one_template(data):
     clusters = rows_of(data.run(reporting.error_template_clusters))
     assert sum(row["failures"] for row in clusters) == len(data.table("error_records"))

@@ -33,6 +33,10 @@ def is_finite(usage):
     return all(math.isfinite(value or 0) for value in (usage["score"], (usage["props"] or {}).get("ratio")))
 
 
+def stored_text(letter):
+    return letter["payload_string"] if letter["payload_bytes"] is None else rules.text_of(letter["payload_bytes"])
+
+
 def log_entry(text):
     """The entry that a log line is, or None."""
     entry = rules.parse(text) or {}

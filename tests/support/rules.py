@@ -59,6 +59,24 @@ def parse_whole(text):
         return NOT_JSON
 
 
+def repaired(text):
+    """The name and result of the first repair that makes an unparseable text parse."""
+    attempts = {
+        "bom": text.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"),
+        "comma": text[:-2] + "}" if text.endswith(",}") else None,
+        "brace": None if text.endswith(tuple("0123456789")) else text + "}",
+    }
+    return next((attempt for attempt in attempts.items() if parse(attempt[1]) is not None), (None, None))
+
+
+def unwrapped(text):
+    """The number of JSON strings around a text, and what is inside them."""
+    layers = 0
+    while isinstance(inner := parse_whole(text), str):
+        text, layers = inner, layers + 1
+    return layers, text
+
+
 def kind_of(value):
     kinds = {type(None): "null", bool: "boolean", Decimal: "number", str: "string", list: "array", dict: "object"}
     return kinds[type(value)]

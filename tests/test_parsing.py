@@ -56,7 +56,8 @@ def test_unwrapping_has_no_limit_on_layers(spark):
     text = "{}"
     for _ in range(120):
         text = '"' + text.replace("\\", "\\u005c").replace('"', "\\u0022") + '"'
-    assert_same(unwrap_payloads(texts(spark, [text, "{}", None])).select("layers", "inner_text"), [(120, "{}")])
+    unwrapped = unwrap_payloads(texts(spark, [text, "{}", None]))
+    assert_same(unwrapped.select("layers", "inner_text"), [(120, "{}"), (0, "{}"), (0, None)])
 
 
 def test_only_a_text_that_is_one_array_is_unbatched(spark):

@@ -14,6 +14,7 @@ from millrace.plans.workspace import Dataset
 from millrace.reports.causes import template_clusters, weekly_sample
 from millrace.reports.inference import declaration_lines, infer_fields
 from millrace.reports.outcomes import publish_lag
+from millrace.reports.reconciliation import audit_ingest
 from millrace.reports.retries import chain_roots
 from millrace.reports.triage import TriageModel, accuracy
 from millrace.schema import Schema
@@ -34,6 +35,13 @@ def test_long_chains_are_traced_and_loops_are_not(spark):
     assert_same(chain_roots(messages(spark, chain * 2 + loop)), expected)
 
 
+def test_an_audit_shows_lost_and_doubled_rows(spark):
+    deliveries = messages(spark, [message(1, None), message(2, None), message(3, None, at(days=1))])
+    target = literal_rows(spark, [(at().date(),), (at(days=1).date(),)], "partition_day date")
+    audit = audit_ingest(deliveries, target, literal_rows(spark, [(at(days=1),)], "timestamp timestamp"))
+    assert_same(audit, [(at().date(), 2, 1, 0, 1), (at(days=1).date(), 1, 1, 1, -1)])
+
+
 def test_a_proposed_schema_takes_the_payloads_it_came_from(spark, tmp_path):
     sound = [{"id": 1, "at": {"x": 1.5, "tags": ["a", 1]}}, {"id": 2.0, "at": {"x": 2}, "list": [{"on": True}, {}]}]
     sound[0] |= {"at.y": "dotted", "at2": {"}": 1}}

@@ -81,6 +81,19 @@ def test_a_subscription_resumes_between_its_two_writes(warehouse, topic, publish
     assert (table.read().count(), warehouse.read(DEAD).count()) == (3, 1)
 
 
+def test_a_batch_whose_cached_blocks_are_lost_is_computed_again(spark, warehouse, topic, publish):
+    def lose_blocks(batch, output):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            lost.append(cached.unpersist(True))
+        return False
+
+    lost, table = [], warehouse.create(ADDRESS, SCHEMA)
+    publish(message(1, GOOD), message(2, BAD))
+    launch_ingest(warehouse, IngestOptions(topic, ADDRESS, use_subscription=True, halt_before=lose_blocks)).wait()
+    assert lost
+    assert (table.read().count(), warehouse.read(DEAD).count()) == (1, 1)
+
+
 def test_a_topic_consumer_saves_no_position_and_starts_at_its_launch(warehouse, topic, publish):
     table = warehouse.create(ADDRESS, SCHEMA)
     publish(message(1, GOOD, at(days=1)), message(2, GOOD, at(days=1, microseconds=-1)))
