@@ -17,42 +17,44 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Framed by Unicode noncharacters, which are reserved for a program's own use.
 NUMBER_TAG = f"{chr(0xFDD0)}number{chr(0xFDD1)}"
 
-# Spark refuses JSON that is nested deeper than this.
-MAX_DEPTH = 1000
+# Deeper JSON does not parse. Spark would take 1,000 levels, but it needs up to a kilobyte of stack
+# for each, so a single such payload could end an executor that has the usual megabyte.
+MAX_DEPTH = 500
 
 _SPACE = r"[ \t\r\n]*+"
+_LOOSE_STRING = r'(?s:"(?:[^"\\]++|\\.?)*+"?)'
 _ARRAY_START = r"\["
 _OBJECT_START = rf'\{{{_SPACE}["}}]'
 _MAY_HOLD_INEXACT_NUMBER = rf"[:,\[]{_SPACE}(?:-0[0.]*+(?![1-9])|-?+(?:[0-9.]{{39}}|[0-9.]++[eE]))"
 
 # Cuts a text into strings, numbers and the rest. A number used as a key keeps its colon, and so is
 # not respelled into a valid key.
-_PIECE = rf'(?s)"(?:[^"\\]++|\\.?)*+"?|[-0-9][-+.0-9eE]*+(?:{_SPACE}:)?|[^-"0-9]++'
+_PIECE = rf'{_LOOSE_STRING}|[-0-9][-+.0-9eE]*+(?:{_SPACE}:)?|[^-"0-9]++'
 
 # Beyond the range of a double, a number keeps its exponent rather than grow without bound.
 _MAX_WRITTEN_OUT_EXPONENT = 400
 
 
-def parse(text: str) -> str:
-    """The JSON value that a text starts with, or null."""
+def parse(text: str, condition: str = "true") -> str:
+    """The JSON value that a text starts with, or null. It is only tried where ``condition`` holds."""
     number = sql.bind_if("_number", "_piece", sql.matches("_number", NUMBER), _exact_number("_number"))
     pieces = f"transform(regexp_extract_all(_json, {sql.text(_PIECE)}, 0), _piece -> coalesce({number}, _piece))"
     needs_respelling = f"_json RLIKE {sql.text(_MAY_HOLD_INEXACT_NUMBER)}"
-    respelled = sql.bind_if("_json", text, needs_respelling, f"array_join({pieces}, '')")
-    return f"try_parse_json(coalesce({respelled}, {text}))"
+    respelled = sql.bind_if("_json", "_source", needs_respelling, f"array_join({pieces}, '')")
+    worth_trying = f"{condition} AND {_is_shallow('_source')}"
+    return sql.bind_if("_source", text, worth_trying, f"try_parse_json(coalesce({respelled}, _source))")
 
 
 def parse_object(text: str) -> str:
     """The JSON object that a text starts with, or null. Whatever follows the object is ignored."""
     # A failed parse costs Spark two exceptions, so hopeless texts are not tried.
-    hopeful = f"{_opens_with('_source', _OBJECT_START)} AND contains(_source, '}}')"
-    return sql.bind_if("_source", text, hopeful, parse("_source"))
+    return parse(text, f"{_opens_with(text, _OBJECT_START)} AND contains({text}, '}}')")
 
 
 def parse_whole_array(text: str) -> str:
     """The elements of a text that is exactly one JSON array, or null."""
-    elements = f"try_cast({parse(text)} AS array<variant>)"
-    return f"CASE WHEN {_opens_with(text, _ARRAY_START)} AND {_is_one_value(text)} THEN {elements} END"
+    is_array = f"{_opens_with(text, _ARRAY_START)} AND {_is_one_value(text)}"
+    return f"try_cast({parse(text, is_array)} AS array<variant>)"
 
 
 def parse_whole_string(text: str) -> str:
@@ -95,6 +97,21 @@ def untagged(scalar_text: str) -> str:
     return f"replace({scalar_text}, '{NUMBER_TAG}')"
 
 
+def depth_bound(text: str) -> str:
+    """No fewer than the levels of nesting in a text."""
+    return f"(octet_length({text}) - octet_length(replace(replace({text}, '{{'), '[')))"
+
+
+def _is_shallow(text: str) -> str:
+    """Whether the first value keeps within ``MAX_DEPTH``. Only texts with that many brackets are measured."""
+    anything_else = sql.text(rf'{_LOOSE_STRING}|[^"\[\]{{}}]+')
+    brackets = f"split(regexp_replace({text}, {anything_else}, ''), '')"
+    # The count stands still once the value is closed or has gone too deep.
+    step = f"if(_level IN (0, {MAX_DEPTH + 1}), _level, coalesce(_level, 0) + if(_bracket IN ('{{', '['), 1, -1))"
+    level = f"aggregate({brackets}, int(NULL), (_level, _bracket) -> {step})"
+    return f"(octet_length({text}) <= {2 * MAX_DEPTH} OR {depth_bound(text)} <= {MAX_DEPTH} OR {level} <= {MAX_DEPTH})"
+
+
 def _opens_with(text: str, pattern: str) -> str:
     opening = rf"\A{_SPACE}{pattern}"
     return f"{text} RLIKE {sql.text(opening)}"

@@ -3,14 +3,8 @@
 from millrace.functions import json_text, sql
 
 
-def depth_bound(text: str) -> str:
-    """No fewer than the levels of nesting in a JSON text."""
-    brackets = f"octet_length({text}) - octet_length(replace(replace({text}, '{{'), '['))"
-    return f"least({brackets}, {json_text.MAX_DEPTH})"
-
-
 def walk(
-    root: str, depth: str, describe: str, member_path: str, element_path: str, enter_nested_arrays: bool = True
+    root: str, text: str, describe: str, member_path: str, element_path: str, enter_nested_arrays: bool = True
 ) -> str:
     """An array with one entry for the object ``root`` and one for each value below it.
 
@@ -22,7 +16,7 @@ def walk(
     * ``kind``: as ``json_text.kind`` gives it.
     * ``value``: the VARIANT itself.
 
-    The document is unfolded one level at a time, so ``depth`` must be at least its depth.
+    The document is unfolded one level at a time; ``text``, which it was parsed from, bounds their number.
     """
     member = _node(member_path, "int(NULL)", "_member.value")
     element = _node(element_path, "_position", "_element")
@@ -41,7 +35,7 @@ def walk(
         }
     )
     step = sql.bind("_level", f"flatten(transform(_walk.open, _node -> {children}))", deeper)
-    return f"""aggregate(sequence(1, {depth}), {start},
+    return f"""aggregate(sequence(1, least({json_text.depth_bound(text)}, {json_text.MAX_DEPTH})), {start},
         (_walk, _depth) -> if(size(_walk.open) = 0, _walk, {step}), _walk -> _walk.seen)"""
 
 

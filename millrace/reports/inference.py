@@ -88,7 +88,7 @@ def _tally_values(messages: DataFrame) -> DataFrame:
     }
     nodes = json_tree.walk(
         "row",
-        json_tree.depth_bound("payload"),
+        "payload",
         describe=sql.struct(value),
         member_path="concat_ws('', _node.path, '.', hex(_member.key))",
         element_path="_node.path",

@@ -16,7 +16,7 @@ def field_profile(messages: DataFrame) -> DataFrame:
     """Per topic, path and JSON kind: how many values there are, and in how many deliveries."""
     nodes = json_tree.walk(
         "row",
-        json_tree.depth_bound("payload"),
+        "payload",
         describe="concat(_node.kind, ':', _node.path)",
         member_path="concat_ws('.', _node.path, _member.key)",
         element_path="concat(_node.path, '[]')",

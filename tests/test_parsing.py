@@ -52,6 +52,14 @@ def test_long_texts_do_not_overflow_the_stack(spark):
     assert _reread(spark, [text]) == [rules.parse(text)]
 
 
+def test_only_real_nesting_counts_towards_the_depth_limit(spark):
+    def nested(levels):
+        return '{"a":' + "[" * (levels - 1) + "]" * (levels - 1) + "}"
+
+    sound = [nested(json_text.MAX_DEPTH), json.dumps({"a": '"[' * 2000, "b": [[]] * 2000}), "{}" + "[" * 2000]
+    assert _reread(spark, [*sound, nested(json_text.MAX_DEPTH + 1)]) == [*map(rules.parse, sound), None]
+
+
 def test_unwrapping_has_no_limit_on_layers(spark):
     text = "{}"
     for _ in range(120):

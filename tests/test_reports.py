@@ -7,6 +7,7 @@ import pytest
 
 from millrace import files
 from millrace.batch.recovery import BACKLOG_SCHEMA
+from millrace.functions.json_text import MAX_DEPTH
 from millrace.operators.conform import judge
 from millrace.operators.envelopes import wrap_messages
 from millrace.plans.reporting import triage_dead_letters
@@ -14,6 +15,7 @@ from millrace.plans.workspace import Dataset
 from millrace.reports.causes import template_clusters, weekly_sample
 from millrace.reports.inference import declaration_lines, infer_fields
 from millrace.reports.outcomes import publish_lag
+from millrace.reports.profiling import field_profile
 from millrace.reports.reconciliation import audit_ingest
 from millrace.reports.retries import chain_roots
 from millrace.reports.triage import TriageModel, accuracy
@@ -53,6 +55,22 @@ def test_a_proposed_schema_takes_the_payloads_it_came_from(spark, tmp_path):
     assert_same(judge(wrap_messages(sample), proposal).select("violations"), [([],), ([],), (left_out,), (left_out,)])
 
 
+def test_a_profile_reaches_the_bottom_of_deep_and_long_payloads(spark):
+    payloads = ['{"a":' * MAX_DEPTH + "true" + "}" * MAX_DEPTH, json.dumps({"b": [{"c": 1}] * 100_000})]
+    profile = field_profile(messages(spark, [message(1, payload) for payload in payloads]))
+    leaves = profile.where("kind IN ('boolean', 'number')").drop("topic")
+    assert_same(leaves, [(".".join("a" * MAX_DEPTH), "boolean", 1, 1), ("b[].c", "number", 100_000, 1)])
+
+
+def test_a_proposal_holds_any_number_of_fields(spark, tmp_path):
+    keys_as_data = spark.range(30_000).selectExpr(
+        """binary(concat('{"gauges":{"g', id, '":1}}')) AS payload""", "map('', '') AS attributes"
+    )
+    write_lines(declaration_lines(infer_fields(keys_as_data)), f"{tmp_path}/schema")
+    (gauges,) = Schema.from_json(files.read_text(spark, f"{tmp_path}/schema"))
+    assert len(gauges.fields.names) == 30_000
+
+
 def test_lag_percentiles_stay_close_when_the_sketch_has_to_thin_out(spark):
     count = 60_000
     deliveries = spark.range(count).selectExpr(

@@ -94,6 +94,25 @@ def test_a_batch_whose_cached_blocks_are_lost_is_computed_again(spark, warehouse
     assert (table.read().count(), warehouse.read(DEAD).count()) == (1, 1)
 
 
+def test_no_hostile_payload_stops_the_ingest(warehouse, topic, publish):
+    table = warehouse.create(ADDRESS, Schema.from_ddl("amount decimal(38, 9), at timestamp, tags array<string>"))
+    sound = ['{"amount":0.%s}' % ("3" * 5000), '{"amount":1e-99999999999}', '{"tags":["\\ud800"]}', "{}" + " " * 10**6]
+    hostile = [
+        '{"tags":%s}' % ("[" * 998 + "]" * 998),
+        '{"tags":' * 100_000 + "}",
+        '{"amount":%s}' % ("9" * 100_000),
+        '{"amount":"1e99999999999"}',
+        '{"at":"9999-99-99T00:00:00+23:59"}',
+        '{"\\ud800":1,"\\ud801":2,"?":3}',
+        "{%s}" % ",".join(f'"{key}":1e400' for key in range(20_000)),
+        '{"a":1e1,"b":"' + '\\"' * 200_000 + "}",
+    ]
+    publish(*(message(1, payload) for payload in sound + hostile))
+    job = launch_ingest(warehouse, IngestOptions(topic, ADDRESS, use_subscription=True)).wait()
+    assert job.counters == {"target": len(sound), "dead_letters": len(hostile)}
+    assert table.read().count() == len(sound)
+
+
 def test_a_topic_consumer_saves_no_position_and_starts_at_its_launch(warehouse, topic, publish):
     table = warehouse.create(ADDRESS, SCHEMA)
     publish(message(1, GOOD, at(days=1)), message(2, GOOD, at(days=1, microseconds=-1)))
