@@ -108,7 +108,10 @@ def _run_plan(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.namespace)
+    warehouse = Warehouse(spark, args.warehouse, args.namespace)
+    if args.link:
+        warehouse.link(args.table, args.link)
+    return warehouse
 
 
 def _schema(spark: SparkSession, args: argparse.Namespace) -> Schema | None:
@@ -149,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--namespace", help="a prefix for the warehouse's databases in the catalog")
         command.add_argument("--no-metastore", dest="metastore", action="store_false", help="forget tables on exit")
         command.add_argument("--table", required=needs_table, help="an address, project:dataset.table")
+        command.add_argument("--link", metavar="SQL_NAME", help="an existing catalog table that --table stands for")
         return command
 
     _add_definition(table_command("create", _create, "Create a table from a declared schema."), required=True)

@@ -62,11 +62,20 @@ class Partition(NamedTuple):
     slot: str | None = None
 
 
+class _Swap(NamedTuple):
+    """New partitions, the folder that holds them, and the partitions that they replace."""
+
+    folder: str
+    added: Sequence[Partition]
+    dropped: Sequence[Partition]
+
+
 @dataclass
 class Table:
     """A handle on a table; get one from a ``Warehouse``.
 
-    Any number of writers may append at once, also during a rewrite. Only one may rewrite at a time.
+    Any number of writers may append at once, also during a rewrite. Only one may rewrite at a time;
+    a batch append to over a hundred partitions counts as a rewrite.
     """
 
     spark: SparkSession
@@ -95,14 +104,13 @@ class Table:
         if partitions is not None:
             return rows.where(self._in_partitions(partitions))
         if swap := self._unfinished_swap():
-            _, added, dropped = swap
-            hidden = dropped if set(added) <= set(self._listed()) else added
+            hidden = swap.dropped if set(swap.added) <= set(self._listed()) else swap.added
             return rows.where(f"NOT ({self._in_partitions(hidden)})")
         return rows
 
     def partitions(self, slots: Collection[object] | None = None) -> list[Partition]:
         """The partitions of the whole table or of the given slots, after finishing any interrupted swap."""
-        self._finish_swap()
+        self._catch_up()
         wanted = None if slots is None else _slot_texts(slots)
         return [partition for partition in self._listed() if wanted is None or partition.slot in wanted]
 
@@ -113,7 +121,8 @@ class Table:
             return 0
         folder, added, count = self._write(rows, load)
         if len(added) > _PARTITIONS_PER_CALL and load.number is None:
-            self._swap(folder, added, [], load)
+            self._catch_up()
+            self._swap(_Swap(folder, added, []), load)
         else:
             self._add_partitions(f"{self.folder}/{folder}", added)
         return count
@@ -127,7 +136,7 @@ class Table:
             self._add_partitions(folder, [Partition(str(load))])
 
     def replace(self, old: Sequence[Partition], rows: DataFrame, load: Load | None = None) -> int:
-        """Put rows in the place of partitions and return their number.
+        """Put rows in the place of some of ``partitions()`` and return their number.
 
         The old rows stay until the new ones are written, so a failure loses nothing. Rows that bring
         their slot column along are written in the tasks they are in, without a shuffle.
@@ -136,7 +145,7 @@ class Table:
         if self._was_absorbed(load):
             return 0
         folder, added, count = self._write(rows, load)
-        self._swap(folder, added, old, load)
+        self._swap(_Swap(folder, added, old), load)
         return count
 
     def rewrite(
@@ -180,33 +189,36 @@ class Table:
         count = count_written(rows, lambda frame: frame.write.partitionBy(slot).parquet(path))
         return folder, [Partition(str(load), _slot_in(name)) for name in files.children(self.spark, path)], count
 
-    def _swap(self, folder: str, added: Sequence[Partition], dropped: Sequence[Partition], load: Load) -> None:
+    def _swap(self, swap: _Swap, load: Load) -> None:
         """Exchange partitions. Once that is noted on the table, the next rewrite would finish it."""
-        self._finish_swap()
         absorbed = self._absorbed()
-        for writer, number in (load, *(Load.parse(partition.load) for partition in dropped)):
+        for writer, number in (load, *(Load.parse(partition.load) for partition in swap.dropped)):
             if number is not None:
                 absorbed[writer] = max(number, absorbed.get(writer, number))
-        noted = {_SWAP_PROPERTY: json.dumps([folder, added, dropped]), _ABSORBED_PROPERTY: json.dumps(absorbed)}
+        noted = {_SWAP_PROPERTY: json.dumps(swap), _ABSORBED_PROPERTY: json.dumps(absorbed)}
         self.known_properties = None
         self._alter(f"SET TBLPROPERTIES ({', '.join(f'{key} = {sql.text(value)}' for key, value in noted.items())})")
-        self.known_properties = noted
-        self._finish_swap()
+        self._finish(swap)
+        self.known_properties = {_ABSORBED_PROPERTY: noted[_ABSORBED_PROPERTY]}
 
-    def _finish_swap(self) -> None:
+    def _finish(self, swap: _Swap) -> None:
+        self._add_partitions(f"{self.folder}/{swap.folder}", swap.added)
+        if swap.dropped:
+            self._alter("DROP IF EXISTS " + ", ".join(map(self._spec, swap.dropped)))
+        self._alter(f"UNSET TBLPROPERTIES IF EXISTS ({_SWAP_PROPERTY})")
+
+    def _catch_up(self) -> None:
+        """Learn what other jobs have noted on the table, and finish a swap that one of them left."""
+        self.known_properties = None
         if swap := self._unfinished_swap():
-            folder, added, dropped = swap
-            self._add_partitions(f"{self.folder}/{folder}", added)
-            if dropped:
-                self._alter("DROP IF EXISTS " + ", ".join(map(self._spec, dropped)))
-            self._alter(f"UNSET TBLPROPERTIES IF EXISTS ({_SWAP_PROPERTY})")
-            del self.known_properties[_SWAP_PROPERTY]
+            self._finish(swap)
 
-    def _unfinished_swap(self) -> tuple[str, list[Partition], list[Partition]] | None:
-        if _SWAP_PROPERTY not in self._properties():
+    def _unfinished_swap(self) -> _Swap | None:
+        noted = self._properties().get(_SWAP_PROPERTY)
+        if noted is None:
             return None
-        folder, added, dropped = json.loads(self._properties()[_SWAP_PROPERTY])
-        return folder, [Partition(*noted) for noted in added], [Partition(*noted) for noted in dropped]
+        folder, added, dropped = json.loads(noted)
+        return _Swap(folder, [Partition(*pair) for pair in added], [Partition(*pair) for pair in dropped])
 
     def _absorbed(self) -> dict[str, int]:
         return json.loads(self._properties().get(_ABSORBED_PROPERTY, "{}"))
@@ -219,7 +231,7 @@ class Table:
         return load.number is not None and 0 < len(self._listed(load)) < _PARTITIONS_PER_CALL
 
     def _properties(self) -> dict[str, str]:
-        if self.known_properties is None:
+        if self.known_properties is None or _SWAP_PROPERTY in self.known_properties:
             self.known_properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
         return self.known_properties
 

@@ -32,6 +32,7 @@ class Warehouse:
         self.root = files.qualified(spark, root)
         self.namespace = namespace
         self._databases: set[str] = set()
+        self._links: dict[TableAddress, str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -41,7 +42,7 @@ class Warehouse:
     def sql_name(self, address: str) -> str:
         """The name under which SQL finds the table."""
         parsed = TableAddress.parse(address)
-        return f"{self._database(parsed)}.{sql.name(catalog_word(parsed.table))}"
+        return self._links.get(parsed) or f"{self._database(parsed)}.{sql.name(catalog_word(parsed.table))}"
 
     def folder(self, address: str) -> str:
         """Where the table's files are written."""
@@ -101,6 +102,12 @@ class Warehouse:
         definition = f"({columns}) USING parquet" if columns else "USING parquet"
         self._define(address, definition, files.qualified(self.spark, path))
 
+    def link(self, address: str, sql_name: str) -> None:
+        """Let an address stand for an existing table in any of the session's catalogs, such as a remote store."""
+        if not self.spark.catalog.tableExists(sql_name):
+            raise MissingTableError(f"the table {sql_name} does not exist")
+        self._links[TableAddress.parse(address)] = sql_name
+
     def position_folder(self, name: str) -> str:
         """Where the consumer of this name saves its position."""
         return f"{self.root}/consumer.positions/{catalog_word(name)}"

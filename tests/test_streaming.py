@@ -18,6 +18,7 @@ from millrace.streaming.ingest import MESSAGE_ID
 from millrace.streaming.keyed import open_seen_messages, start_deduplicating_ingest
 from millrace.streaming.launch import IngestOptions, launch_ingest
 from millrace.tables.dispositions import WriteOptions, open_dead_letters
+from millrace.tables.warehouse import Warehouse
 from tests.support.frames import assert_same, at, message, messages
 
 ADDRESS, DEAD = "p:d.t", "p:d.t_error_records"
@@ -122,6 +123,17 @@ def test_a_topic_consumer_saves_no_position_and_starts_at_its_launch(warehouse,
     assert not warehouse.exists(DEAD)
 
 
+def test_an_ingest_can_fill_a_linked_table_of_another_format(spark, topic, publish, tmp_path):
+    spark.sql(f"CREATE TABLE remote_items ({SCHEMA.ddl}) USING orc LOCATION '{tmp_path}/remote'")
+    warehouse = Warehouse(spark, f"{tmp_path}/a 100% odd folder", "linked")
+    warehouse.link(ADDRESS, "default.remote_items")
+    publish(message(1, GOOD), message(2, "{}"))
+    launch_ingest(warehouse, IngestOptions(topic, ADDRESS, use_subscription=True)).wait()
+    assert_same(spark.table("remote_items"), [("a", None)])
+    assert warehouse.read(DEAD).count() == 1
+    spark.sql("DROP TABLE remote_items")
+
+
 def test_a_failing_user_function_dead_letters_the_original_message(warehouse, topic, publish):
     warehouse.create(ADDRESS, SCHEMA)
     publish(*(message(1, payload, zone="z") for payload in ("sound", "raises", "number", "surrogate")))
