@@ -2,15 +2,15 @@ import os
 
 import pytest
 
-from tests.support.awkward import write_awkward, write_empty
+from tests.support.awkward import write_awkward, write_empty, write_skewed
 from tests.support.inputs import Inputs
 
-_BUILT = {"awkward": write_awkward, "empty": write_empty}
+_BUILT = {"awkward": write_awkward, "empty": write_empty, "skewed": write_skewed}
 
 
 @pytest.fixture(scope="session", params=os.environ.get("PLAN_INPUTS", "awkward").split(","))
 def data(request, spark, samples, tmp_path_factory):
-    """The plans' input. PLAN_INPUTS may list others: ``empty``, or sample folders such as ``sf0.01``."""
+    """The plans' input. PLAN_INPUTS may list others: ``empty``, ``skewed``, or sample folders such as ``sf0.01``."""
     if request.param not in _BUILT:
         return Inputs(spark, samples / request.param)
     folder = tmp_path_factory.mktemp(request.param)

@@ -1,4 +1,4 @@
-"""Variants of the sample tables: one with awkward rows added, and one without rows.
+"""Variants of the sample tables: with awkward rows added, with hot keys added, and without rows.
 
 Every row here is made up for the tests, including the deliberately corrupted payloads.
 """
@@ -11,6 +11,7 @@ from itertools import count
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from millrace.operators.skew import HOT_KEY_ROWS
 from millrace.plans.workspace import INPUT_COLUMNS
 from tests.support.frames import at
 
@@ -77,7 +78,21 @@ TRACES += ["A\nCaused by: Caused by: B"]
 
 
 def write_awkward(sample_folder, folder):
-    extras = _extra_rows()
+    _write_with(_awkward_rows(), sample_folder, folder)
+
+
+def write_skewed(sample_folder, folder):
+    _write_with(_hot_rows(range(HOT_KEY_ROWS + 2000)), sample_folder, folder)
+
+
+def write_empty(sample_folder, folder):
+    for name in INPUT_COLUMNS:
+        table = pq.read_table(f"{sample_folder}/{name}.parquet")
+        is_setup = name in ("table_schemas", "launch_options")
+        pq.write_table(table if is_setup else table.slice(0, 0), folder / f"{name}.parquet")
+
+
+def _write_with(extras, sample_folder, folder):
     for name in INPUT_COLUMNS:
         table = pq.read_table(f"{sample_folder}/{name}.parquet")
         more = pa.Table.from_pylist(extras.get(name, []), table.schema)
@@ -86,14 +101,28 @@ def write_awkward(sample_folder, folder):
             pq.write_table(rows, folder / f"{name}.parquet" / f"part-{part}.parquet")
 
 
-def write_empty(sample_folder, folder):
-    for name in INPUT_COLUMNS:
-        table = pq.read_table(f"{sample_folder}/{name}.parquet")
-        is_setup = name in ("table_schemas", "launch_options")
-        pq.write_table(table if is_setup else table.slice(0, 0), folder / f"{name}.parquet")
+def _hot_rows(many):
+    """One failure that most messages retry, one much repeated delivery, and a hot id, file, insert and error."""
+    failure = {"message_id": -1, "topic": "catalog", "ordering_key": "hot", "event_time": at(hours=23), "payload": b"{"}
+    retry = failure | {"payload": b'{"id":"hot"}', "attributes": [("retry_of", "-1")]}
+    line = {"file_name": "big", "line_text": _usage('"site":"x"')}
+    refusal = {"insert_id": 1, "table_spec": "a:b.c", "errors": [{"reason": "timeout"}]}
+    letter = {"topic": "usage", "error_time": at(), "attributes": []}
+    as_letters = str.maketrans("0123456789", "abcdefghij")
+    return {
+        "topic_messages": [
+            failure,
+            *(retry | {"message_id": n, "event_time": at(hours=22, seconds=n)} for n in many),
+            *(failure | {"topic": "usage"} for _ in many),
+        ],
+        "catalog_entries": [{"id": key} for key in ("hot", "kept") for _ in many],
+        "json_file_lines": [line | {"line_id": n} for n in many] + [line | {"line_id": len(many), "line_text": "{"}],
+        "insert_errors": [refusal | {"row_json": str(n), "event_time": at(seconds=n // 2)} for n in many],
+        "error_records": [letter | {"error_id": n, "error_message": f"lost {n}".translate(as_letters)} for n in many],
+    }
 
 
-def _extra_rows():
+def _awkward_rows():
     ids = count(-1000)
     texts = [None, ODD_TEXT, *USAGE_TEXTS]
     moment = at(microseconds=999_999)
