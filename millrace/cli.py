@@ -10,7 +10,7 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace import files
+from millrace import files, plans
 from millrace.batch.exporting import export_documents
 from millrace.batch.loading import load_lines
 from millrace.errors import MillraceError, OptionError
@@ -37,6 +37,9 @@ from millrace.tables.warehouse import Warehouse
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and print its result as JSON. A refused command gives the exit code 2."""
     args = _parser().parse_args(argv)
+    if args.command == "plans":
+        print(json.dumps(plans.summaries(), indent=2))
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
     if spark is None:
@@ -180,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     compaction = table_command("compact", _compact, "Rewrite a table's small files into large ones.")
     compaction.add_argument("--target-file-bytes", type=int, default=DEFAULT_FILE_BYTES)
 
+    commands.add_parser("plans", help="List the plans and what each one does.")
     plan = commands.add_parser("run", help="Run one of the plans over a folder of Parquet tables.")
     plan.set_defaults(run=_run_plan, metastore=False)
     plan.add_argument("plan", type=lambda name: _importable(f"millrace.plans.{name}"), help="such as ingestion.ingest")

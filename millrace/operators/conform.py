@@ -30,9 +30,9 @@ def conform(frame: DataFrame, schema: Schema, text: str = "payload") -> DataFram
     return _judged(frame, [schema], _examination(text, schema), record, row_json)
 
 
-def judge(frame: DataFrame, schema: Schema, text: str = "payload") -> DataFrame:
-    """As ``conform``, with only the outcome and the violations."""
-    return _judged(frame, [schema], _examination(sql.name(text), schema, _only_field(None)))
+def judge(frame: DataFrame, schema: Schema, text: str = "payload", only_where: str = "true") -> DataFrame:
+    """As ``conform``, with only the outcome and the violations. Rows outside ``only_where`` pass unseen."""
+    return _judged(frame, [schema], _examination(sql.name(text), schema, _only_field(None), only_where))
 
 
 def judge_by_topic(

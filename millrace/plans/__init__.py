@@ -4,3 +4,18 @@ A plan binds library jobs to concrete topics, schemas and dates. It writes into
 of its own, never into the input folder, and returns what it reads back. Constants ending in
 ``_SQL`` state a plan's result in DuckDB's SQL, and the tests compare the two.
 """
+
+import inspect
+import pkgutil
+from importlib import import_module
+
+
+def summaries() -> dict[str, str]:
+    """Every plan as ``module.function``, with the first line of its description."""
+    found = {}
+    for listed in pkgutil.iter_modules(__path__):
+        module = import_module(f"{__name__}.{listed.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if "data_dir" in inspect.signature(function).parameters:
+                found[f"{listed.name}.{name}"] = inspect.getdoc(function).partition("\n")[0]
+    return found

@@ -50,16 +50,17 @@ def schema_drift(messages: DataFrame, schemas: Mapping[str, Schema]) -> DataFram
 
 def change_impact(messages: DataFrame, current: Schema, proposals: Mapping[str, Schema]) -> DataFrame:
     """How outcomes would change under each proposed schema. The messages are scanned once."""
-    judged = wrap_messages(messages)
-    for place, schema in enumerate((current, *proposals.values())):
-        judged = judge(judged, schema).drop("violations").withColumnRenamed("outcome", f"outcome_{place}")
-    pairs = ", ".join(f"{sql.text(name)}, outcome_{place}" for place, name in enumerate(proposals, start=1))
-    compared = judged.selectExpr(
-        "message_id",
-        "ordering_key",
-        "outcome_0 AS current_outcome",
-        f"explode(map({pairs})) AS (proposal, proposed_outcome)",
-    )
+    judged = judge(wrap_messages(messages), current).withColumnRenamed("outcome", "current_outcome")
+    pairs = []
+    for place, (name, schema) in enumerate(proposals.items()):
+        # No schema cures a parse error, and one that only widens takes all that loads now.
+        settled = [PARSE_ERROR] if any(current.breaking_changes(schema)) else [PARSE_ERROR, OK]
+        is_open = f"current_outcome NOT IN ({sql.texts(settled)})"
+        judged = judge(judged.drop("violations"), schema, only_where=is_open).selectExpr(
+            "* EXCEPT (outcome)", f"if({is_open}, outcome, current_outcome) AS outcome_{place}"
+        )
+        pairs.append(f"{sql.text(name)}, outcome_{place}")
+    compared = judged.selectExpr("*", f"explode(map({', '.join(pairs)})) AS (proposal, proposed_outcome)")
     return compared.groupBy("proposal", "current_outcome", "proposed_outcome").agg(
         F.expr("count(1) AS deliveries"),
         F.expr("count(DISTINCT ordering_key) AS senders"),

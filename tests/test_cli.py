@@ -44,3 +44,8 @@ def test_a_table_is_created_filled_compacted_and_exported(spark, run, topic, tmp
 def test_a_plan_runs_by_name(spark, samples, tmp_path):
     assert main(["run", "exports.read_table", str(samples / "sf0.001"), "--output", f"{tmp_path}/out"], spark) == 0
     assert spark.read.parquet(f"{tmp_path}/out").columns == ["id", "name", "description"]
+
+
+def test_plans_are_listed_with_their_purpose(capsys):
+    assert main(["plans"]) == 0
+    assert "address" in json.loads(capsys.readouterr().out)["exports.read_table"]
