@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import sql, times
-from millrace.operators.conform import OK, judge, judge_by_topic
+from millrace.operators.conform import OK, PARSE_ERROR, judge, judge_by_topic
 from millrace.operators.envelopes import wrap_messages
 from millrace.operators.skew import sketch_in_two_steps
 from millrace.schema import Schema
