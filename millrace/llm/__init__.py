@@ -1,7 +1,7 @@
 """Operators that prepare a training corpus: archiving, filtering, deduplication, mixing, tokenizing and sharding.
 
 Nothing else in the library depends on this package. Its task functions travel to the executors by
-value, so only NumPy, PyArrow, ``regex`` and ``xxhash`` have to be installed there.
+value, so only NumPy, PyArrow, ``pyahocorasick``, ``regex`` and ``xxhash`` have to be installed there.
 """
 
 import sys

@@ -1,80 +1,72 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-Texts are cut into words in blocks of some megabytes. Spark folds the ranked merges over the bytes of
-each distinct word of a block and then strings the ids together again, so nothing is shuffled.
+Texts are cut into words in blocks of some megabytes. For each distinct word of a block, Spark folds the
+merges in rank order over the word's bytes, taking each from a literal map by its rank, and then strings
+the documents' ids together again. No text is shuffled. Words that would recur in many blocks are folded
+once beforehand, and a bounded number of them is broadcast.
+
+Spark interprets the body of a fold, at a cost for each operation. A word is therefore held as a string
+with one symbol per part, in which a merge is a single ``replace``, and its fold skips the merges whose
+result does not occur in it at all.
 """
 
 import base64
-import heapq
-import zlib
-from array import array
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.errors import OptionError
-from millrace.functions.sql import bind
+from millrace.llm.bpe_words import FIRST_SYMBOL, Vocabulary, WordPreparer, distinct_words, symbols
 from millrace.llm.frames import literal
 from millrace.llm.text import chunks, whole_text
 
-# Contractions, runs of letters, of digits and of other marks with an optional space before, and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 BLOCK_BYTES = 16 << 20
-LONG_WORD_BYTES = 512
-
-_RANK_BUCKETS = 1 << 14
-_NO_RANK = (1 << 31) - 1
-_START_MASK = (1 << 32) - 1
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """Token bytes with their ranks, which are also their ids, and the pattern whose matches are the words."""
-
-    ranks: Mapping[bytes, int]
-    pattern: str = SPLIT_PATTERN
+FREQUENT_WORDS = 1_000_000
 
-    def __post_init__(self):
-        if any(bytes([value]) not in self.ranks for value in range(256)):
-            raise OptionError("a byte-level vocabulary needs a token for each of the 256 bytes")
+# Frequent words are no longer than this, and are looked for in this many documents or this share of them.
+_FREQUENT_WORD_BYTES = 24
+_SAMPLE_DOCUMENTS = 50_000
+_SAMPLE_SHARE = 0.2
 
-    @classmethod
-    def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
-        """Read a local ``.tiktoken`` file, which has a token in base64 and its rank on each line."""
-        lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+_PREPARED_WORD = "struct<parts: string, ranks: array<int>>"
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES, frequent_words: int = FREQUENT_WORDS
+) -> DataFrame:
     """``doc_id`` and ``token_ids`` for each row of ``docs`` (``doc_id``, ``text``), without special tokens.
 
     A word that is a token takes its id. In any other, the adjacent parts whose joined bytes rank lowest
-    are merged again and again, the leftmost among ties. Texts and words of any length are encoded whole.
+    are merged again and again, the leftmost among ties. Texts and words of any length are encoded whole;
+    ``block_bytes`` and ``frequent_words`` only trade memory for speed.
+
     A null or empty text has no ids, and invalid UTF-8 reads as U+FFFD. Null ids and repeated rows pass
     through one for one. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    blocks = texts.mapInArrow(
-        partial(_word_blocks, vocabulary, block_bytes),
-        f"words array<binary>, documents array<struct<doc_id: {id_type}, words: array<int>>>",
-    )
-    document = "struct(document.doc_id AS doc_id, flatten(transform(document.words, at -> encoded[at])) AS token_ids)"
-    documents = bind(
-        "encoded", f"transform(words, word -> {_word_ids()})", f"transform(documents, document -> {document})"
-    )
-    with_ranks = blocks.withColumn("rank_map", _rank_map(vocabulary))
-    return with_ranks.select(F.expr(bind("ranks", "rank_map", documents)).alias("block")).select(F.inline("block"))
+    encoder = _Encoder(vocabulary, block_bytes)
+
+    def word_ids(word: Column) -> Column:
+        return F.transform(F.split(encoder.fold(word), ""), lambda symbol: F.ascii(symbol) - FIRST_SYMBOL)
+
+    def documents(encoded: Column) -> Column:
+        return F.transform(
+            "documents",
+            lambda document: F.struct(
+                document.doc_id.alias("doc_id"),
+                F.flatten(F.transform(document.words, lambda word: encoded[word])).alias("token_ids"),
+            ),
+        )
+
+    # A fold over nothing hands its start to its finish, which so gets the encoded words once and uncopied.
+    block = F.aggregate(F.array(), F.transform("words", word_ids), lambda same, _: same, documents)
+    return encoder.blocks(texts, encoder.frequent(texts, frequent_words)).select(F.inline(block))
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -85,95 +77,67 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     return F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), "", "�").cast("binary")
 
 
-def _rank_map(vocabulary: Vocabulary) -> Column:
-    """The ranks as a literal of many small maps, picked by checksum, because Spark searches a map linearly."""
-    buckets: list[dict[str, int]] = [{} for _ in range(_RANK_BUCKETS)]
-    for token, rank in vocabulary.ranks.items():
-        buckets[zlib.crc32(token) % _RANK_BUCKETS][token.hex().upper()] = rank
-    return literal(buckets, "array<map<string, int>>")
+class _Encoder:
+    """The steps of ``encode`` for one vocabulary."""
 
+    def __init__(self, vocabulary: Vocabulary, block_bytes: int):
+        merges, ranks = vocabulary.merges(), range(max(vocabulary.ranks.values()) + 1)
+        out_of_order = [rank for rank, pair in merges.items() if any(part > rank and part in merges for part in pair)]
+        self._pairs = literal([symbols(merges.get(rank, [rank])) for rank in ranks], "array<string>")
+        self._results = literal([symbols([rank]) for rank in ranks], "array<string>")
+        self._tasks = _Tasks(vocabulary, out_of_order, block_bytes)
 
-def _rank(piece: str) -> str:
-    return f"ranks[int(crc32({piece}) & {_RANK_BUCKETS - 1})][hex({piece})]"
+    def fold(self, word: Column) -> Column:
+        """The symbols of a prepared word's tokens."""
+        return F.aggregate(
+            word.ranks, word.parts, lambda parts, rank: F.replace(parts, self._pairs[rank], self._results[rank])
+        )
 
+    def frequent(self, texts: DataFrame, limit: int) -> pa.Table:
+        """The ``word`` and folded ``parts`` of at most ``limit`` words that the most blocks of a sample have."""
+        sample = texts.sample(min(_SAMPLE_DOCUMENTS / max(texts.count(), 1), _SAMPLE_SHARE), seed=0)
+        words = sample.mapInArrow(self._tasks.list_words, "word binary").where(F.length("word") <= _FREQUENT_WORD_BYTES)
+        commonest = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit).repartition("word")
+        prepared = commonest.mapInArrow(self._tasks.prepare_words, f"word binary, prepared {_PREPARED_WORD}")
+        return prepared.select("word", self.fold(F.col("prepared")).alias("parts")).toArrow().combine_chunks()
 
-def _word_ids() -> str:
-    """SQL for the ids of ``word``, a fold of one merge per step.
+    def blocks(self, texts: DataFrame, frequent: pa.Table) -> DataFrame:
+        """One row per block: its distinct words, prepared, and each document as positions among them."""
+        document = f"struct<doc_id: {texts.schema['doc_id'].dataType.simpleString()}, words: array<int>>"
+        cut = partial(self._tasks.cut_blocks, texts.sparkSession.sparkContext.broadcast(frequent))
+        return texts.mapInArrow(cut, f"words array<{_PREPARED_WORD}>, documents array<{document}>")
 
-    The state has a number for each part: its high half ranks the merge with the next part, and its low
-    half is the part's first byte, counted from 1. The smallest number is thus the next merge. One entry
-    before the word and two after it spare the merge step any case of its own for the ends.
-    """
 
-    def start(index: str) -> str:
-        return f"int(parts[{index}] & {_START_MASK})"
-
-    def part(first: str, pair_end: str) -> str:
-        rank = _rank(f"substring(word, {first}, {pair_end} - {first})")
-        inside = f"{first} > 0 AND {pair_end} <= length(word) + 1"
-        return f"shiftleft(bigint(coalesce(if({inside}, {rank}, NULL), {_NO_RANK})), 32) | {first}"
-
-    changed = f"array({part(start('at - 2'), start('at + 1'))}, {part(start('at - 1'), start('at + 2'))})"
-    merged = f"concat(slice(parts, 1, at - 2), {changed}, slice(parts, at + 2, size(parts)))"
-    step = bind("at", "int(array_position(parts, array_min(parts)))", f"if(at = 1, parts, {merged})")
-    single_bytes = f"transform(sequence(0, length(word) + 2), place -> {part('place', '(place + 2)')})"
-    token = _rank(f"substring(word, {start('place')}, {start('place + 1')} - {start('place')})")
-    ids = f"transform(sequence(1, size(parts) - 3), place -> {token})"
-    fold = f"aggregate(sequence(2, length(word)), {single_bytes}, (parts, turn) -> {step}, parts -> {ids})"
-    return f"if({_rank('word')} IS NULL, {fold}, array({_rank('word')}))"
-
-
-def _word_blocks(
-    vocabulary: Vocabulary, block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One row per block: its distinct words, and each document as positions among them."""
-    pattern = regex.compile(vocabulary.pattern)
-    for chunk in chunks(batches, block_bytes):
-        positions: dict[str, int] = defaultdict(count().__next__)
-        uses, ends = array("i"), [0]
-        for text in chunk["text"]:
-            uses.extend(map(positions.__getitem__, pattern.findall(text.as_py())))
-            ends.append(len(uses))
-        words = [word.encode() for word in positions]
-        used = pa.ListArray.from_arrays(ends, np.frombuffer(uses, np.int32))
-        if any(len(word) > LONG_WORD_BYTES for word in words):
-            words, used = _break_up_long_words(words, used, vocabulary.ranks)
-        documents = pa.StructArray.from_arrays([chunk["doc_id"], used], ["doc_id", "words"])
-        columns = {"words": pa.array(words, pa.binary()), "documents": documents}
-        yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(row)], row) for name, row in columns.items()})
-
-
-def _break_up_long_words(
-    words: list[bytes], used: pa.ListArray, ranks: Mapping[bytes, int]
-) -> tuple[list[bytes], pa.ListArray]:
-    """Replace each very long word by its tokens, as the fold's time grows with the square of a word's length."""
-    pieces = pa.array([_merge_by_heap(word, ranks) if len(word) > LONG_WORD_BYTES else [word] for word in words])
-    numbered = pa.ListArray.from_arrays(pieces.offsets, np.arange(len(pieces.values), dtype=np.int32))
-    uses = numbered.take(used.values)
-    return pieces.values.to_pylist(), pa.ListArray.from_arrays(uses.offsets.take(used.offsets), uses.values)
-
-
-def _merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
-    """The tokens that the fold would give, in ``n log n`` steps."""
-    if word in ranks:
-        return [word]
-    end_of = {start: start + 1 for start in range(len(word))}
-    start_of = {end: start for start, end in end_of.items()}
-    merges: list[tuple[int, int, int, int]] = []
-
-    def offer(seam: int) -> None:
-        if seam in start_of and seam in end_of:
-            rank = ranks.get(word[start_of[seam] : end_of[seam]])
-            if rank is not None:
-                heapq.heappush(merges, (rank, start_of[seam], seam, end_of[seam]))
-
-    for seam in range(1, len(word)):
-        offer(seam)
-    while merges:
-        _, start, seam, end = heapq.heappop(merges)
-        if start_of.get(seam) == start and end_of.get(seam) == end:
-            del start_of[seam], end_of[seam]
-            end_of[start], start_of[end] = end, start
-            offer(start)
-            offer(end)
-    return [word[start:end] for start, end in end_of.items()]
+@dataclass(frozen=True)
+class _Tasks:
+    """What runs in Python on the executors."""
+
+    vocabulary: Vocabulary
+    out_of_order: list[int]
+    block_bytes: int
+
+    def list_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, self.block_bytes):
+            yield pa.record_batch({"word": distinct_words(chunk["text"], self.vocabulary.pattern)[0]})
+
+    def prepare_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        preparer = WordPreparer(self.vocabulary.ranks, self.out_of_order)
+        for batch in batches:
+            yield pa.record_batch({"word": batch["word"], "prepared": preparer.prepare(batch["word"])})
+
+    def cut_blocks(self, frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        preparer = WordPreparer(self.vocabulary.ranks, self.out_of_order)
+        for chunk in chunks(batches, self.block_bytes):
+            words, used = distinct_words(chunk["text"], self.vocabulary.pattern)
+            places = pc.index_in(frequent.value["word"], value_set=words)
+            known = places.drop_null().to_numpy()
+            new = np.delete(np.arange(len(words)), known)
+            folded = frequent.value["parts"].filter(places.is_valid()).combine_chunks()
+            no_merges = pa.ListArray.from_arrays(np.zeros(len(known) + 1, np.int32), pa.array([], pa.int32()))
+            done = pa.StructArray.from_arrays([folded, no_merges], ["parts", "ranks"])
+            prepared = pa.concat_arrays([done, preparer.prepare(words.take(new))])
+            row = {
+                "words": prepared.take(np.argsort(np.concatenate([known, new]))),
+                "documents": pa.StructArray.from_arrays([chunk["doc_id"], used], ["doc_id", "words"]),
+            }
+            yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(cell)], cell) for name, cell in row.items()})
