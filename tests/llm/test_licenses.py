@@ -38,14 +38,14 @@ def summary(doc_id, text):
 
 
 def test_phrases_and_notices_equal_brute_force_on_odd_rows(spark):
-    wrapped = "# Redistribution and use in source\n# and binary forms, with or without\n# change, are permitted provided"
+    wrapped = "# Redistribution and use in source\n# and binary forms, with or without\n# change, are permitted"
     texts = [
         *ODD_TEXTS,
         "CC-BY cc_by cc cc by\nby",
         "cc\u00a0by ccby cc byé général public license",
         "all rights",
         f"{prose(1, 50)} ALL\nRIGHTS...reserved",
-        f"{prose(2, 23)}\n{wrapped}\n# that the following conditions are met:",
+        f"{prose(2, 23)}\n{wrapped}\n# provided that the following conditions are met:",
         "Released under the GPL License, says MIT. The General Public; License.",
         f"{prose(3, 100_000)} Licensed under CC BY-NC 4.0.",
     ]
