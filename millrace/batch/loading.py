@@ -16,7 +16,7 @@ from millrace.operators.skew import join_lookup
 from millrace.schema import Field, Schema
 from millrace.session import cached, materialize
 from millrace.tables.dispositions import WriteOptions, store
-from millrace.tables.table import Sink
+from millrace.tables.foreign import Sink
 
 SCHEMALESS_SCHEMA = Schema.of(Field("file_name"), Field("row_json"))
 

@@ -1,8 +1,8 @@
 """Working off stored failures: replaying, repairing and archiving them.
 
-The jobs on dead letters take a *backlog*: a table of ``BACKLOG_SCHEMA``, in which every dead letter
-has an id. ``to_backlog`` makes such rows from an ingest's dead-letter table. Recovered rows are stored
-with that id, so a job that is repeated, even after stopping halfway, loads nothing twice.
+``replay_into`` works on an ingest's own dead-letter table. The other jobs take a *backlog*: a table of
+``BACKLOG_SCHEMA``, in which every dead letter has an id, and which ``to_backlog`` fills. Recovered rows
+are stored with that id, so a job that is repeated, even after stopping halfway, loads nothing twice.
 """
 
 from collections.abc import Mapping
@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.errors import IdConflictError
 from millrace.functions import sql, times
 from millrace.operators.conform import OK, accepted, conform, judge_by_topic, refused
 from millrace.operators.dead_letters import DEAD_LETTER_SCHEMA, explain_failures
@@ -21,6 +22,7 @@ from millrace.operators.salvage import repair_payloads
 from millrace.schema import REQUIRED, Field, Schema
 from millrace.session import cached, concurrently, materialize
 from millrace.sources.text_files import write_lines
+from millrace.tables.layout import INGESTION_TIME
 from millrace.tables.table import Table
 
 ERROR_ID = Field("error_id", "INTEGER", REQUIRED)
@@ -47,11 +49,30 @@ class Moved(NamedTuple):
     kept: int
 
 
-def to_backlog(dead_letters: DataFrame, topic: str, first_id: int = 0) -> DataFrame:
-    """The rows of a dead-letter table as backlog rows, with distinct ids from ``first_id`` upwards."""
-    return dead_letters.selectExpr(
-        f"monotonically_increasing_id() + {first_id}", sql.text(topic), *DEAD_LETTER_SCHEMA.quoted_names
-    ).toDF(*BACKLOG_SCHEMA.names)
+def to_backlog(dead_letters: Table, topic: str, backlog: Table) -> int:
+    """Move all rows of a dead-letter table to a backlog, and return their number.
+
+    A letter's id comes from its load's file and its place there, so later letters never take it again.
+    """
+    partitions = dead_letters.partitions()
+    letters = dead_letters.scan(partitions)
+    error_id = "xxhash64(_metadata.file_path, _metadata.row_index)"
+    rows = letters.selectExpr(error_id, sql.text(topic), *DEAD_LETTER_SCHEMA.quoted_names).toDF(*BACKLOG_SCHEMA.names)
+    return dead_letters.move(partitions, dead_letters.read_partitions([]), backlog, rows, "backlog")
+
+
+def replay_into(dead_letters: Table, target: Table, label: str = "replay") -> int:
+    """Move an ingest's dead letters that fit its target by now into it, and return their number.
+
+    The other letters stay as they are. The target gets a load whose name starts with ``label``, and a
+    repeated or interrupted run loses and doubles nothing. The ingest may go on meanwhile.
+    """
+    partitions = dead_letters.partitions()
+    text = f"coalesce({sql.utf8_text('payloadBytes')}, payloadString) AS payload"
+    judged = conform(dead_letters.read_partitions(partitions).selectExpr("*", text), target.schema)
+    with cached(judged.select(*dead_letters.schema.names, "outcome", "record")) as letters:
+        kept = refused(letters).drop("outcome")
+        return dead_letters.move(partitions, kept, target, accepted(letters, f"timestamp AS {INGESTION_TIME}"), label)
 
 
 def replay(backlog: Table, topic: str, target: Table) -> Moved:
@@ -137,6 +158,13 @@ def apply_retention(backlog: Table, archive: Table, cutoff: datetime) -> Moved:
 
 
 def _append_new(table: Table, rows: DataFrame) -> int:
-    """Append the rows whose id is not stored yet. Ids are unique, so the join cannot be skewed."""
-    stored = table.read_partitions(table.partitions()).select(ERROR_ID.name)
+    """Append the rows whose id is not stored yet. Ids are unique, so the join cannot be skewed.
+
+    A stored id with other content is no repeat. Skipping that row would lose it, so the job stops.
+    """
+    content = F.xxhash64(F.to_json(F.struct(*table.schema.without(COPIES.name).quoted_names)))
+    stored = table.read_partitions(table.partitions()).select(ERROR_ID.name, content.alias("_stored"))
+    known = rows.select(ERROR_ID.name, content.alias("_new")).join(stored, ERROR_ID.name)
+    if conflict := known.where("_new != _stored").first():
+        raise IdConflictError(f"{table.name} already holds another row with the id {conflict[0]}")
     return table.append(rows.join(stored, ERROR_ID.name, "left_anti"))

@@ -11,14 +11,18 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import files, plans
+from millrace.batch.correction import correct_table
+from millrace.batch.erasure import erase_mentions, erase_rows
 from millrace.batch.exporting import export_documents
 from millrace.batch.loading import load_lines
+from millrace.batch.recovery import replay_into
 from millrace.errors import MillraceError, OptionError
 from millrace.schema import Schema
 from millrace.sources.queries import ReadOptions
 from millrace.sources.text_files import read_lines, write_error_log
 from millrace.sources.topics import FolderTopic, KafkaTopic, Topic
 from millrace.streaming.launch import IngestOptions, launch_ingest
+from millrace.tables.address import dead_letter_address
 from millrace.tables.compaction import DEFAULT_FILE_BYTES, compact
 from millrace.tables.dispositions import (
     CREATE_DISPOSITIONS,
@@ -72,6 +76,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> dict:
         subscription=args.subscription,
         start_time=args.start_time,
         dead_letter_table=args.dead_letter_table,
+        error_topic=_error_topic(args),
         drop_failures=args.drop_failures,
         function=args.function,
         write=_write_options(args),
@@ -101,6 +106,28 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> dict:
     return compact(table, args.target_file_bytes)._asdict() | {"unused_folders": table.unused_folders()}
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> dict:
+    warehouse = _warehouse(spark, args)
+    dead_letters = warehouse.table(dead_letter_address(args.table, args.dead_letter_table))
+    return {"replayed": replay_into(dead_letters, warehouse.table(args.table))}
+
+
+def _correct(spark: SparkSession, args: argparse.Namespace) -> dict:
+    warehouse = _warehouse(spark, args)
+    return correct_table(warehouse, args.table, args.query, _schema(spark, args), args.quarantine_table)._asdict()
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> dict:
+    warehouse = _warehouse(spark, args)
+    table, accounts = warehouse.table(args.table), warehouse.read(args.accounts).select(args.column)
+    dead_letters = warehouse.table(dead_letter_address(args.table, args.dead_letter_table))
+    texts = ["payloadString", "payloadBytes", "errorMessage", "stacktrace"]
+    return {
+        "dead_letters": erase_mentions(dead_letters, args.column, texts, accounts)._asdict(),
+        "table": erase_rows(table, args.column, accounts)._asdict(),
+    }
+
+
 def _run_plan(spark: SparkSession, args: argparse.Namespace) -> dict:
     result = args.plan(spark, args.data_dir)
     if args.output:
@@ -137,6 +164,14 @@ def _source(args: argparse.Namespace) -> Topic:
     return KafkaTopic(args.kafka, args.topic)
 
 
+def _error_topic(args: argparse.Namespace) -> Topic | None:
+    if args.error_folder:
+        return FolderTopic(args.error_folder, (args.error_topic,) if args.error_topic else ())
+    if args.error_topic:
+        return KafkaTopic(args.kafka, args.error_topic) if args.kafka else FolderTopic(args.folder, (args.error_topic,))
+    return None
+
+
 def _importable(name: str) -> object:
     try:
         return resolve_name(name)
@@ -174,7 +209,7 @@ def _parser() -> argparse.ArgumentParser:
 
     export = table_command("export", _export, "Write a table or a query as JSON documents.", needs_table=False)
     export.add_argument("--query", help="Spark SQL, with addresses in backticks; wins over --table")
-    export.add_argument("--use-legacy-sql", action="store_true", help="respell the query from the legacy dialect")
+    export.add_argument("--use-legacy-sql", action="store_true", help="refused: only Spark SQL is supported")
     export.add_argument("--output", required=True, help="a new folder for the documents")
     export.add_argument("--dead-letter-table", required=True, help="where rows go that cannot be exported")
     export.add_argument("--keep-errors", action="store_true", help="store each failed row's error and trace")
@@ -183,6 +218,19 @@ def _parser() -> argparse.ArgumentParser:
     compaction = table_command("compact", _compact, "Rewrite a table's small files into large ones.")
     compaction.add_argument("--target-file-bytes", type=int, default=DEFAULT_FILE_BYTES)
 
+    replay = table_command("replay", _replay, "Move the dead letters that fit a table by now into it.")
+    _add_dead_letter_table(replay)
+
+    correct = table_command("correct", _correct, "Replace a table's rows by those of a query that may read it.")
+    correct.add_argument("--query", required=True, help="Spark SQL, with addresses in backticks")
+    correct.add_argument("--schema", required=True, help="a JSON file with the schema that the rows must fit")
+    correct.add_argument("--quarantine-table", required=True, help="where rows go that do not fit")
+
+    erase = table_command("erase", _erase, "Erase accounts from a table and its dead letters.")
+    erase.add_argument("--column", required=True, help="the column, and the key in payloads, that names an account")
+    erase.add_argument("--accounts", required=True, help="the address of a table that lists them in that column")
+    _add_dead_letter_table(erase)
+
     commands.add_parser("plans", help="List the plans and what each one does.")
     plan = commands.add_parser("run", help="Run one of the plans over a folder of Parquet tables.")
     plan.set_defaults(run=_run_plan, metastore=False)
@@ -201,7 +249,9 @@ def _add_ingest_arguments(ingest: argparse.ArgumentParser) -> None:
     ingest.add_argument("--use-subscription", action="store_true", help="read from the start, and resume later")
     ingest.add_argument("--subscription", help="the name under which the position is saved")
     ingest.add_argument("--start-time", type=datetime.fromisoformat, help="when a new consumer attaches; default now")
-    ingest.add_argument("--dead-letter-table", help="default: the table's address plus _error_records")
+    _add_dead_letter_table(ingest)
+    ingest.add_argument("--error-topic", help="publish failures under this name, by default where the source is")
+    ingest.add_argument("--error-folder", help="publish failures to this message folder")
     ingest.add_argument("--drop-failures", action="store_true", help="discard bad messages")
     ingest.add_argument("--interval", default="1 minute", help="the time between batches; default: %(default)s")
     ingest.add_argument("--catch-up", action="store_true", help="stop once everything published has been read")
@@ -209,6 +259,10 @@ def _add_ingest_arguments(ingest: argparse.ArgumentParser) -> None:
     _add_definition(ingest)
 
 
+def _add_dead_letter_table(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--dead-letter-table", help="default: the table's address plus _error_records")
+
+
 def _add_user_function(command: argparse.ArgumentParser) -> None:
     function = command.add_mutually_exclusive_group()
     function.add_argument("--function", type=_importable, help="module:function that rewrites each record's text")

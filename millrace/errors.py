@@ -23,3 +23,7 @@ class TableNotEmptyError(MillraceError):
 
 class MalformedInputError(MillraceError):
     """A strict load met a line that is not a JSON object."""
+
+
+class IdConflictError(MillraceError):
+    """A row to be stored has the id of a stored row with other content."""

@@ -23,6 +23,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(target)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has made in this run."""
+    file_system, target = _resolve(spark, path)
+    if not file_system.delete(target, True):
+        raise OSError(f"could not remove {path}")
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder has none."""
     file_system, target = _resolve(spark, folder)

@@ -2,8 +2,10 @@
 
 from collections.abc import Callable
 
+from pyspark.sql import types as T
+
 from millrace.functions import json_text, sql
-from millrace.schema import Field, Schema
+from millrace.schema import SCALAR_TYPES, Field, Schema
 
 # The reasons for a violation, in the order in which they name a rejected row's outcome.
 UNKNOWN_FIELD, MISSING_REQUIRED, TYPE_MISMATCH = REASONS = ("unknown_field", "missing_required", "type_mismatch")
@@ -41,8 +43,8 @@ def convert_objects(values: str, schema: Schema, keep: Callable[[str], str] = st
     return f"transform({values}, _object -> {sql.bind('_members', f'try_cast(_object AS struct<{shape}>)', body)})"
 
 
-def convert_scalar(type_name: str, text: str, quoted: str) -> str:
-    """A value of a declared type, or null if the type does not take it.
+def convert_scalar(type_name: str, text: str, quoted: str, stored_as: T.NumericType | None = None) -> str:
+    """A value of a declared type, or null if the type does not take it or it overflows ``stored_as``.
 
     ``text`` is the JSON value as text and ``quoted`` says whether it was a string. The patterns are
     needed because Spark's casts also take ``yes``, ``2024`` or ``1d``.
@@ -50,6 +52,7 @@ def convert_scalar(type_name: str, text: str, quoted: str) -> str:
     plain = json_text.untagged(text)
     is_number = sql.matches(text, _TAG + json_text.NUMBER)
     double = f"try_cast({plain} AS double)"
+    stored = f"try_cast({plain} AS {(stored_as or SCALAR_TYPES[type_name]).simpleString()})"
     match type_name:
         case "BOOLEAN":
             cases = {f"{text} = 'true'": "true", f"{text} = 'false'": "false"}
@@ -61,13 +64,12 @@ def convert_scalar(type_name: str, text: str, quoted: str) -> str:
         case "DATETIME":
             cases = {sql.matches(text, _DATETIME): f"try_cast({text} AS timestamp_ntz)"}
         case "FLOAT":
-            cases = {f"{is_number} AND abs({double}) < double('infinity')": double}
+            cases = {f"{is_number} AND abs({stored}) < double('infinity')": stored}
         case "INTEGER":
-            cases = {sql.matches(text, _TAG + "-?[0-9]++"): f"try_cast({plain} AS bigint)"}
+            cases = {sql.matches(text, _TAG + "-?[0-9]++"): stored}
         case "NUMERIC":
             # Even try_cast throws when it has to rescale an enormous exponent, so the size is checked first.
-            decimal = f"if(abs({double}) < 1e-10, 0, try_cast({plain} AS decimal(38, 9)))"
-            cases = {f"{is_number} AND abs({double}) < 1e30": decimal}
+            cases = {f"{is_number} AND abs({double}) < 1e39": f"if(abs({double}) < 1e-40, 0.0, {stored})"}
         case "TIME":
             cases = {sql.matches(text, _TIME): text}
         case "TIMESTAMP":
@@ -79,7 +81,8 @@ def convert_scalar(type_name: str, text: str, quoted: str) -> str:
                 sql.matches(text, f"{_DATETIME}[+-]{_HOUR_MINUTE}"): f"{local} - {offset}",
             }
         case _:
-            cases = {f"{text} IS NULL OR substr({text}, 1, 1) NOT IN ('{{', '[') OR {quoted}": plain}
+            is_scalar = f"{text} IS NULL OR substr({text}, 1, 1) NOT IN ('{{', '[') OR {quoted}"
+            cases = {json_text.keeps_exponent(text): "NULL", is_scalar: plain}
     return "CASE " + " ".join(f"WHEN {condition} THEN {value}" for condition, value in cases.items()) + " END"
 
 
@@ -107,12 +110,12 @@ class _Slot:
             return convert_objects(f"array({self.member})", field.fields, prefix=f"{self.path}.") + "[0]"
         # Of all JSON values, only a string can be cast to binary.
         if field.repeated:
-            item = convert_scalar(field.type, "_text", "_bytes IS NOT NULL")
+            item = convert_scalar(field.type, "_text", "_bytes IS NOT NULL", field.stored_as)
             texts, strings = (f"try_cast({self.member} AS array<{type_}>)" for type_ in ("string", "binary"))
             return f"zip_with({texts}, {strings}, (_text, _bytes) -> {item})"
         name = sql.name(field.name)
         quoted = f"try_cast(_object AS struct<{name}: binary>).{name} IS NOT NULL"
-        return convert_scalar(field.type, self.member, quoted)
+        return convert_scalar(field.type, self.member, quoted, field.stored_as)
 
     def typed(self) -> str:
         if self.field.repeated:

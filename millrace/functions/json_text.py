@@ -1,9 +1,13 @@
-"""JSON text to VARIANT and back, without rounding a number.
+"""JSON text to VARIANT and back, without rounding a number and at any depth.
 
-Spark reads a number with an exponent or more than 38 digits as a double, and drops the sign of a
-zero. The few texts that hold such a number are respelled first: the exponent is written out, and a
-number that still fits no decimal travels as a string behind ``NUMBER_TAG``. ``render``, ``kind`` and
-``untagged`` see through the tag.
+What a VARIANT cannot hold safely travels as a string behind a tag, which ``render``, ``kind``, ``untagged``
+and ``opened`` see through:
+
+* Spark reads a number with an exponent or more than 38 digits as a double, and drops the sign of a
+  zero. Exponents are written out first, and a number that still fits no decimal gets ``NUMBER_TAG``.
+* Spark recurses once per level, so a deep payload could overflow an executor's stack. Such a text is
+  parsed in slices of ``SLICE_DEPTH`` levels, and each value below the first slice gets ``_DEEP_TAG``.
+* A sender's string that starts like a tag gets ``_STRING_TAG``, so that it is never taken for one.
 
 Repeated keys need ``spark.sql.variant.allowDuplicateKeys``; see ``session.accept_repeated_keys``.
 """
@@ -14,35 +18,44 @@ NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# Framed by Unicode noncharacters, which are reserved for a program's own use.
-NUMBER_TAG = f"{chr(0xFDD0)}number{chr(0xFDD1)}"
+# Tags are framed by Unicode noncharacters, which are reserved for a program's own use.
+_TAG_START, _TAG_END = chr(0xFDD0), chr(0xFDD1)
+NUMBER_TAG, _DEEP_TAG, _STRING_TAG = (f"{_TAG_START}{name}{_TAG_END}" for name in ("number", "deep", "string"))
+
+SLICE_DEPTH = 250
 
-# Deeper JSON does not parse. Spark would take 1,000 levels, but it needs up to a kilobyte of stack
-# for each, so a single such payload could end an executor that has the usual megabyte.
-MAX_DEPTH = 500
+# Spark's JSON parser refuses longer keys and strings.
+MAX_KEY_CHARACTERS = 50_000
+MAX_STRING_CHARACTERS = 20_000_000
 
 _SPACE = r"[ \t\r\n]*+"
 _LOOSE_STRING = r'(?s:"(?:[^"\\]++|\\.?)*+"?)'
 _ARRAY_START = r"\["
 _OBJECT_START = rf'\{{{_SPACE}["}}]'
-_MAY_HOLD_INEXACT_NUMBER = rf"[:,\[]{_SPACE}(?:-0[0.]*+(?![1-9])|-?+(?:[0-9.]{{39}}|[0-9.]++[eE]))"
+_LIKE_A_TAG = rf'"(?:{_TAG_START}|\\u[fF][dD][dD]0)'
+_MAY_NEED_RESPELLING = rf"[:,\[]{_SPACE}(?:-0[0.]*+(?![1-9])|-?+(?:[0-9.]{{39}}|[0-9.]++[eE])|{_LIKE_A_TAG})"
 
-# Cuts a text into strings, numbers and the rest. A number used as a key keeps its colon, and so is
-# not respelled into a valid key.
-_PIECE = rf'{_LOOSE_STRING}|[-0-9][-+.0-9eE]*+(?:{_SPACE}:)?|[^-"0-9]++'
+# Cuts a text into strings, numbers and the rest. A key keeps its colon, and so is never respelled.
+_PIECE = rf'(?:{_LOOSE_STRING}|[-0-9][-+.0-9eE]*+)(?:{_SPACE}:)?|[^-"0-9]++'
+# Cuts a text before each bracket that is not in a string.
+_STRETCH = rf'[\[\]{{}}](?:{_LOOSE_STRING}|[^"\[\]{{}}]++)*+'
 
-# Beyond the range of a double, a number keeps its exponent rather than grow without bound.
-_MAX_WRITTEN_OUT_EXPONENT = 400
+# Ten bytes can stand for a billion digits. Writing exponents out may add so many zeros to a payload, shared
+# among its numbers, or so many to each. Other numbers keep their exponent, and no STRING takes them.
+_ZEROS_PER_PAYLOAD = 10_000_000
+_ZEROS_PER_NUMBER = 400
 
 
 def parse(text: str, condition: str = "true") -> str:
     """The JSON value that a text starts with, or null. It is only tried where ``condition`` holds."""
-    number = sql.bind_if("_number", "_piece", sql.matches("_number", NUMBER), _exact_number("_number"))
-    pieces = f"transform(regexp_extract_all(_json, {sql.text(_PIECE)}, 0), _piece -> coalesce({number}, _piece))"
-    needs_respelling = f"_json RLIKE {sql.text(_MAY_HOLD_INEXACT_NUMBER)}"
-    respelled = sql.bind_if("_json", "_source", needs_respelling, f"array_join({pieces}, '')")
-    worth_trying = f"{condition} AND {_is_shallow('_source')}"
-    return sql.bind_if("_source", text, worth_trying, f"try_parse_json(coalesce({respelled}, _source))")
+    number = sql.bind_if("_number", "_piece", sql.matches("_number", NUMBER), _exact_number("_number", "_zeros"))
+    is_forged = f"""_piece RLIKE {sql.text("^" + _LIKE_A_TAG)} AND endswith(_piece, '"')"""
+    string = f"""if({is_forged}, concat('"{_STRING_TAG}', substr(_piece, 2)), _piece)"""
+    pieces = f"transform(regexp_extract_all(_json, {sql.text(_PIECE)}, 0), _piece -> coalesce({number}, {string}))"
+    zeros = f"greatest({_ZEROS_PER_PAYLOAD} div greatest(regexp_count(_json, '[0-9][eE]'), 1), {_ZEROS_PER_NUMBER})"
+    rewritten = sql.bind("_zeros", zeros, f"array_join({pieces}, '')")
+    respelled = sql.bind_if("_json", "_source", f"_json RLIKE {sql.text(_MAY_NEED_RESPELLING)}", rewritten)
+    return sql.bind_if("_source", text, condition, _parse_in_slices(f"coalesce({respelled}, _source)"))
 
 
 def parse_object(text: str) -> str:
@@ -64,10 +77,15 @@ def parse_whole_string(text: str) -> str:
 
 
 def render(value: str) -> str:
-    """A parsed value as compact JSON text."""
-    tagged = f'"{NUMBER_TAG}({NUMBER})"'
-    restored = f"if(contains(_json, '{NUMBER_TAG}'), regexp_replace(_json, {sql.text(tagged)}, '$1'), _json)"
-    return sql.bind("_json", f"to_json({value})", restored)
+    """A parsed value as JSON text on one line."""
+    # A quote before a tag opens a string unless a backslash escapes it, and a colon after one marks a key.
+    deep = sql.text(rf'(?<!\\)"{_DEEP_TAG}(?=[0-9A-F]++"(?!:))')
+    number = sql.text(rf'(?<!\\)"{NUMBER_TAG}({NUMBER})"(?!:)')
+    string = sql.text(rf'(?<!\\)"{_STRING_TAG}(?=(?:[^"\\]++|\\.)*+"(?!:))')
+    inner = """concat(string(unhex(substring_index(_part, '"', 1))), substr(_part, instr(_part, '"') + 1))"""
+    whole = f"array_join(transform(split(_json, {deep}), (_part, _place) -> if(_place = 0, _part, {inner})), '')"
+    restored = f"""regexp_replace(regexp_replace({whole}, {number}, '$1'), {string}, '"')"""
+    return sql.bind("_json", f"to_json({value})", f"if(contains(_json, '{_TAG_START}'), {restored}, _json)")
 
 
 def keys(value: str) -> str:
@@ -82,9 +100,11 @@ def is_absent(value: str) -> str:
 
 def kind(value: str) -> str:
     """One of ``null``, ``boolean``, ``number``, ``string``, ``array`` and ``object``."""
+    behind_tag = f"""CASE WHEN startswith(_string, '{NUMBER_TAG}') THEN 'number'
+        WHEN startswith(_string, '{_DEEP_TAG}' || hex('[')) THEN 'array'
+        WHEN startswith(_string, '{_DEEP_TAG}') THEN 'object' ELSE 'string' END"""
     return f"""CASE
-        WHEN try_cast({value} AS binary) IS NOT NULL
-            THEN if(startswith(try_cast({value} AS string), '{NUMBER_TAG}'), 'number', 'string')
+        WHEN try_cast({value} AS binary) IS NOT NULL THEN {sql.bind("_string", f"string({value})", behind_tag)}
         WHEN try_cast({value} AS struct<>) IS NOT NULL THEN 'object'
         WHEN try_cast({value} AS array<struct<>>) IS NOT NULL THEN 'array'
         WHEN {is_absent(value)} THEN 'null'
@@ -93,23 +113,92 @@ def kind(value: str) -> str:
 
 
 def untagged(scalar_text: str) -> str:
-    """The text of a scalar, without the tag that an oversized number carries."""
-    return f"replace({scalar_text}, '{NUMBER_TAG}')"
+    """The text of a scalar, without the tag that it may carry."""
+    rest = f"substr({scalar_text}, instr({scalar_text}, '{_TAG_END}') + 1)"
+    return f"if(startswith({scalar_text}, '{_TAG_START}'), {rest}, {scalar_text})"
+
+
+def keeps_exponent(scalar_text: str) -> str:
+    """Whether a scalar is a number that was too vast to be written out."""
+    return f"(startswith({scalar_text}, '{NUMBER_TAG}') AND {scalar_text} RLIKE '[0-9][eE]')"
+
+
+def opened(container: str) -> str:
+    """An array or object whose members can be read, even if it lies below a slice."""
+    text = f"string(unhex({untagged('string(_deep)')}))"
+    parsed = sql.bind_if("_deep", container, "try_cast(_deep AS binary) IS NOT NULL", _parse_in_slices(text))
+    return f"coalesce({parsed}, {container})"
+
+
+def exceeds_parser_limits(text: str) -> str:
+    """Whether a text has a key or string that may be too long for Spark's parser."""
+    too_long = f"length(_piece) > if(endswith(_piece, ':'), {MAX_KEY_CHARACTERS}, {MAX_STRING_CHARACTERS}) + 2"
+    pieces = f"regexp_extract_all({text}, {sql.text(_PIECE)}, 0)"
+    return f"(octet_length({text}) > {MAX_KEY_CHARACTERS} AND exists({pieces}, _piece -> {too_long}))"
 
 
 def depth_bound(text: str) -> str:
-    """No fewer than the levels of nesting in a text."""
+    """No fewer than the levels of nesting in a text's first value. With many brackets, exactly that number."""
+    return f"if({_openings(text)} <= {SLICE_DEPTH}, {_openings(text)}, array_max({_stretches(text)}.level))"
+
+
+def _openings(text: str) -> str:
     return f"(octet_length({text}) - octet_length(replace(replace({text}, '{{'), '[')))"
 
 
-def _is_shallow(text: str) -> str:
-    """Whether the first value keeps within ``MAX_DEPTH``. Only texts with that many brackets are measured."""
-    anything_else = sql.text(rf'{_LOOSE_STRING}|[^"\[\]{{}}]+')
-    brackets = f"split(regexp_replace({text}, {anything_else}, ''), '')"
-    # The count stands still once the value is closed or has gone too deep.
-    step = f"if(_level IN (0, {MAX_DEPTH + 1}), _level, coalesce(_level, 0) + if(_bracket IN ('{{', '['), 1, -1))"
-    level = f"aggregate({brackets}, int(NULL), (_level, _bracket) -> {step})"
-    return f"(octet_length({text}) <= {2 * MAX_DEPTH} OR {depth_bound(text)} <= {MAX_DEPTH} OR {level} <= {MAX_DEPTH})"
+def _parse_in_slices(text: str) -> str:
+    """Only a text with more brackets than a slice has levels is measured, and only a deeper one is cut.
+
+    Spark then parses an array: first the value, and after it all slices, each of which has to be sound.
+    """
+    is_deep, is_closed = f"array_max(_stretches.level) > {SLICE_DEPTH}", "element_at(_stretches, -1).level = 1"
+    listed = f"if({is_closed}, concat('[', {_first_slice()}, {_all_slices()}, ']'), '')"
+    may_be_deep = f"octet_length(_whole) > {2 * SLICE_DEPTH} AND {_openings('_whole')} > {SLICE_DEPTH}"
+    measured = sql.bind_if("_stretches", _stretches("_whole"), is_deep, listed)
+    sliced = sql.bind_if("_whole", "_text", may_be_deep, measured)
+    value = "if(_sliced IS NULL, _parsed, variant_get(_parsed, '$[0]'))"
+    parsed = sql.bind("_parsed", "try_parse_json(coalesce(_sliced, _text))", value)
+    return sql.bind("_text", text, sql.bind("_sliced", sliced, parsed))
+
+
+def _stretches(text: str) -> str:
+    """The stretches of a text's first value: ``place``, the ``level`` that it ``opens`` or closes, and ``text``.
+
+    A bracket's level follows from its place among all brackets and among those that face the same way.
+    """
+
+    def facing(opens: str, level: str) -> str:
+        stretch = sql.struct({"place": "_one.place", "level": level, "opens": opens, "text": "_one.text"})
+        alike = f"filter(_all, _one -> (left(_one.text, 1) IN ('{{', '[')) = {opens})"
+        return f"transform({alike}, (_one, _rank) -> {stretch})"
+
+    numbered = sql.struct({"place": "_place", "text": "_one"})
+    found = f"transform(regexp_extract_all({text}, {sql.text(_STRETCH)}, 0), (_one, _place) -> {numbered})"
+    both = f"concat({facing('true', '2 * _rank + 1 - _one.place')}, {facing('false', '_one.place - 2 * _rank')})"
+    count = "coalesce(get(filter(_ordered, _one -> _one.level = 1), 1).place + 1, size(_ordered))"
+    return sql.bind("_all", found, sql.bind("_ordered", f"sort_array({both})", f"slice(_ordered, 1, {count})"))
+
+
+def _all_slices() -> str:
+    """The slices of ``_stretches``, each after a comma and with ``[]`` for what lies below it."""
+
+    def part(level: str, text: str) -> str:
+        return sql.struct({"slice": f"({level} - 1) div {SLICE_DEPTH}", "place": "_one.place", "text": text})
+
+    own = "if(_one.opens, concat(',', _one.text), left(_one.text, 1))"
+    outer = "if(_one.level = 1, '', if(_one.opens, '[]', substr(_one.text, 2)))"
+    at_edge = f"array({part('_one.level', own)}, {part('_one.level - 1', outer)})"
+    parts = f"if(_one.level % {SLICE_DEPTH} = 1, {at_edge}, array({part('_one.level', '_one.text')}))"
+    return f"array_join(sort_array(flatten(transform(_stretches, _one -> {parts}))).text, '')"
+
+
+def _first_slice() -> str:
+    """The text of ``_stretches``, with each value below the first slice as a tagged string of hex digits."""
+    coded = r"hex(translate(_one.text, '\t\r\n', ''))"
+    text = f"""CASE WHEN _one.level <= {SLICE_DEPTH} THEN _one.text WHEN _one.level > {SLICE_DEPTH + 1} THEN {coded}
+        WHEN _one.opens THEN concat('"{_DEEP_TAG}', {coded})
+        ELSE concat(hex(left(_one.text, 1)), '"', substr(_one.text, 2)) END"""
+    return f"array_join(transform(_stretches, _one -> {text}), '')"
 
 
 def _opens_with(text: str, pattern: str) -> str:
@@ -118,21 +207,21 @@ def _opens_with(text: str, pattern: str) -> str:
 
 
 def _is_one_value(text: str) -> str:
-    """Spark ignores trailing text, but none can pass both inside an array and inside an object."""
-    in_array = f"try_parse_json(concat('[', {text}, ']'))"
-    in_object = f"""try_parse_json(concat('{{"k":', {text}, '}}'))"""
-    return f"{in_array} IS NOT NULL AND {in_object} IS NOT NULL"
+    """Spark ignores trailing text, so this checks that only white space follows the first value's last bracket."""
+    is_last = f"size(_first) = regexp_count({text}, {sql.text(_STRETCH)})"
+    ends_blank = sql.matches("try_element_at(_first, -1).text", f".{_SPACE}")
+    return sql.bind("_first", _stretches(text), f"{is_last} AND {ends_blank}")
 
 
-def _exact_number(number: str) -> str:
+def _exact_number(number: str, most_zeros: str) -> str:
     """A spelling of a JSON number that Spark reads without loss."""
     fits_decimal = "length(translate(_plain, '-.', '')) <= 38 AND NOT _plain RLIKE '[eE]|^-0$'"
     spelling = f"""if({fits_decimal}, _plain, concat('"{NUMBER_TAG}', _plain, '"'))"""
-    return sql.bind("_plain", _plain_number(number), spelling)
+    return sql.bind("_plain", _plain_number(number, most_zeros), spelling)
 
 
-def _plain_number(number: str) -> str:
-    """A JSON number without exponent, leading zeros or trailing fraction zeros."""
+def _plain_number(number: str, most_zeros: str) -> str:
+    """A JSON number without exponent, leading zeros or trailing fraction zeros, unless that adds too many zeros."""
     exponent = f"try_cast(regexp_extract(concat({number}, 'e0'), '[eE]([-+0-9]+)', 1) AS int)"
     parts = sql.struct(
         {
@@ -145,5 +234,4 @@ def _plain_number(number: str) -> str:
     pointed = f"overlay({digits} PLACING '.' FROM length(_n.whole) + greatest(_n.exponent, 0) + 1 FOR 0)"
     trimmed = f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM regexp_replace({pointed}, '^0+(?=[0-9])', '')))"
     signed = f"concat(if(startswith({number}, '-'), '-', ''), {trimmed})"
-    limit = _MAX_WRITTEN_OUT_EXPONENT
-    return sql.bind("_n", parts, f"if(_n.exponent BETWEEN -{limit} AND {limit}, {signed}, {number})")
+    return sql.bind("_n", parts, f"if(_n.exponent BETWEEN -{most_zeros} AND {most_zeros}, {signed}, {number})")

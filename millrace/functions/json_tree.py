@@ -21,8 +21,9 @@ def walk(
     member = _node(member_path, "int(NULL)", "_member.value")
     element = _node(element_path, "_position", "_element")
     children = f"""if(_node.kind = 'object',
-        transform(map_entries(try_cast(_node.value AS map<string, variant>)), _member -> {member}),
-        transform(try_cast(_node.value AS array<variant>), (_element, _position) -> {element}))"""
+        transform(map_entries(try_cast(_container AS map<string, variant>)), _member -> {member}),
+        transform(try_cast(_container AS array<variant>), (_element, _position) -> {element}))"""
+    children = sql.bind("_container", json_text.opened("_node.value"), children)
     enter = "_node.kind = 'object' OR _node.kind = 'array'"
     if not enter_nested_arrays:
         enter += " AND _node.position IS NULL"
@@ -35,7 +36,7 @@ def walk(
         }
     )
     step = sql.bind("_level", f"flatten(transform(_walk.open, _node -> {children}))", deeper)
-    return f"""aggregate(sequence(1, least({json_text.depth_bound(text)}, {json_text.MAX_DEPTH})), {start},
+    return f"""aggregate(sequence(1, {json_text.depth_bound(text)}), {start},
         (_walk, _depth) -> if(size(_walk.open) = 0, _walk, {step}), _walk -> _walk.seen)"""
 
 

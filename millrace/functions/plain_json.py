@@ -9,6 +9,8 @@ it just takes the long way.
 import json
 import re
 
+from pyspark.sql import types as T
+
 from millrace.functions import sql
 from millrace.schema import Field, Schema
 
@@ -36,6 +38,9 @@ _SPELLINGS = {
     "TIMESTAMP": f'"{_DATE}[T ]{_TIME}(?:Z|[+-](?:0[0-9]|1[0-4]):[0-5][0-9])?"',
 }
 
+# The digits that the narrower integer types always hold.
+_SAFE_DIGITS = {T.ByteType(): 2, T.ShortType(): 4, T.IntegerType(): 9}
+
 # Below the size at which Spark's JSON reader gives up on a string.
 _MAX_BYTES = 16_000_000
 
@@ -60,12 +65,24 @@ def _object(schema: Schema) -> str:
 
 
 def _value(field: Field) -> str:
-    value = _object(field.fields) if field.fields else _SPELLINGS[field.type]
+    value = _object(field.fields) if field.fields else _spelling(field)
     if field.repeated:
         value = rf"\[(?:{_SPACE}(?:{value})(?:,(?!{_SPACE}\])|(?={_SPACE}\])))*+{_SPACE}\]"
     return value if field.required else f"{value}|null"
 
 
+def _spelling(field: Field) -> str:
+    """For a narrow number type, only so few whole digits pass that not even rounding can overflow it."""
+    match field.stored_as:
+        case T.IntegralType():
+            digits = _SAFE_DIGITS[field.stored_as]
+        case T.DecimalType(precision=precision, scale=scale):
+            digits = precision - scale - 1
+        case _:
+            return _SPELLINGS[field.type]
+    return f'(?!"?-?[0-9]{{{digits + 1}}})(?:{_SPELLINGS[field.type]})'
+
+
 def _key(field: Field) -> str:
     return re.escape(json.dumps(field.name, ensure_ascii=False)) + ":"
 
@@ -95,7 +112,7 @@ def _finished(record: str, schema: Schema) -> str:
     def item(value: str, field: Field) -> str:
         if field.fields:
             return f"if({value} IS NULL, NULL, {_finished(value, field.fields)})"
-        return f"bigint({value})" if field.type == "INTEGER" else value
+        return f"cast({value} AS {field.item_type.simpleString()})" if field.type == "INTEGER" else value
 
     def member(field: Field) -> str:
         value = f"{record}.{sql.name(field.name)}"

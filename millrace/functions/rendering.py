@@ -74,25 +74,27 @@ def schemaless(value: str, data_type: T.DataType) -> str:
     return f"cast({_scalar(value, data_type)} AS variant)"
 
 
-def schemaless_leaves(value: str, data_type: T.DataType, keys: Sequence[str] = (), position: str = "int(NULL)") -> str:
-    """An array of the scalars of ``schemaless(value)``, nulls included, each with its path and list position.
+def schemaless_leaves(form: str, data_type: T.DataType, keys: Sequence[str] = (), position: str = "int(NULL)") -> str:
+    """An array of the scalars in the ``schemaless`` form of a type, nulls included, each with path and list position.
 
     A floating-point number is given as ``value_number`` and anything else as ``value_text``.
     """
     match data_type:
         case T.StructType():
+            shape = ", ".join(f"{sql.name(field.name)}: variant" for field in data_type)
             members = (
-                schemaless_leaves(f"{value}.{sql.name(field.name)}", field.dataType, [*keys, field.name], position)
+                schemaless_leaves(f"_members.{sql.name(field.name)}", field.dataType, [*keys, field.name], position)
                 for field in data_type
             )
-            return f"concat({', '.join(members)})"
+            return sql.bind("_members", f"cast({form} AS struct<{shape}>)", f"concat({', '.join(members)})")
         case T.ArrayType():
             element = schemaless_leaves("_item", data_type.elementType, keys, "_place")
-            return f"coalesce(flatten(transform({value}, (_item, _place) -> {element})), array())"
+            elements = f"transform(cast({form} AS array<variant>), (_item, _place) -> {element})"
+            return f"coalesce(flatten({elements}), array())"
         case T.DoubleType() | T.FloatType():
-            text, number = "string(NULL)", f"double({value})"
+            text, number = "string(NULL)", f"double({form})"
         case _:
-            text, number = f"string({_scalar(value, data_type)})", "double(NULL)"
+            text, number = f"string({form})", "double(NULL)"
     leaf = {"path": sql.text(".".join(keys)), "position": position, "value_text": text, "value_number": number}
     return f"array({sql.struct(leaf)})"
 

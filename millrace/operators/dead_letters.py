@@ -8,7 +8,7 @@ from millrace.functions.coercion import MISSING_REQUIRED, UNKNOWN_FIELD
 from millrace.operators.conform import OK, PARSE_ERROR, outcome_of
 from millrace.operators.envelopes import wrap_texts
 from millrace.operators.parsing import parse_error_message, parse_error_trace
-from millrace.schema import Schema
+from millrace.schema import Field, Schema
 
 DEAD_LETTER_SCHEMA = Schema.from_json(
     """[
@@ -42,6 +42,17 @@ def text_error_rows(envelopes: DataFrame, *keep: str) -> DataFrame:
     return envelopes.selectExpr(*keep, f"{_text_letter('original')} AS letter").selectExpr(*keep, "letter.*")
 
 
+def typed_error_rows(refused: DataFrame, schema: Schema) -> DataFrame:
+    """Dead-letter rows, stamped with the present time, for typed rows with their ``violations`` of a schema."""
+    row = f"struct({', '.join(map(sql.name, refused.drop('violations').columns))})"
+    refusals = refused.selectExpr(
+        "current_timestamp() AS event_time",
+        f"{rendering.json_form(row)} AS row_json",
+        f"{violation_errors('violations', schema)} AS errors",
+    )
+    return text_error_rows(wrap_insert_errors(refusals))
+
+
 def errors_to_messages(envelopes: DataFrame, *keep: str) -> DataFrame:
     """Messages for an error topic: the original text, with its time and error as attributes."""
     attributes = f"map('timestamp', {times.failure_stamp('event_time')}, 'errorMessage', error_message)"
@@ -83,7 +94,7 @@ def ingest_letter() -> str:
 
 def violation_errors(violations: str, schema: Schema) -> str:
     """``reason:path`` pairs as records of reason, location and an explanation."""
-    expected = {path: f"a list of {field.type}" if field.repeated else field.type for path, field in schema.paths()}
+    expected = {path: _expectation(field) for path, field in schema.paths()}
     expected_at = f"map({', '.join(sql.texts(entry) for entry in expected.items())})[_pair[1]]"
     message = f"""CASE _pair[0] WHEN '{UNKNOWN_FIELD}' THEN 'the schema has no such field'
         WHEN '{MISSING_REQUIRED}' THEN 'a value is required' ELSE concat('expected ', {expected_at}) END"""
@@ -101,11 +112,21 @@ def errors_in(message: str) -> str:
     return f"from_json({message}, 'errors {ERRORS_TYPE}').errors"
 
 
+def stored_violations(message: str) -> str:
+    """The sorted ``reason:path`` pairs in a stored message, or null if the message is free text."""
+    return f"sort_array(transform({errors_in(message)}, _error -> concat(_error.reason, ':', _error.location)))"
+
+
 def stored_outcome(message: str) -> str:
     """The outcome that a stored error message stands for."""
     return sql.bind("_reasons", f"{errors_in(message)}.reason", outcome_of("_reasons", sql.text(PARSE_ERROR)))
 
 
+def _expectation(field: Field) -> str:
+    item = f"{field.type} that fits {field.stored_as.simpleString()}" if field.stored_as else field.type
+    return f"a list of {item}" if field.repeated else item
+
+
 def _message_letter() -> str:
     return _letter(sql.utf8_text("original.payload"), "original.payload", attribute_records("original.attributes"))
 

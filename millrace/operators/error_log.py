@@ -32,13 +32,14 @@ def decode_entries(lines: DataFrame) -> DataFrame:
         AND {json_text.kind("_entry.stacktrace")} IN ('string', 'null')
         AND NOT {json_text.is_absent("_entry.data")}"""
     checked = members.selectExpr("*", f"{valid} AS valid", f"{json_text.kind('_entry.data')} AS _kind")
+    message, stacktrace, data = (json_text.untagged(f"string(_entry.{key})") for key in ENTRY_KEYS)
     return checked.selectExpr(
         *map(sql.name, lines.columns),
         "array_size(_keys) AS key_count",
         "valid",
-        "if(valid, string(_entry.message), NULL) AS message",
-        "if(valid, string(_entry.stacktrace), NULL) AS stacktrace",
+        f"if(valid, {message}, NULL) AS message",
+        f"if(valid, {stacktrace}, NULL) AS stacktrace",
         "if(valid, _kind, NULL) AS data_kind",
-        "if(valid AND _kind = 'string', string(_entry.data), NULL) AS data_text",
+        f"if(valid AND _kind = 'string', {data}, NULL) AS data_text",
         f"if(valid AND _kind != 'string', {json_text.render('_entry.data')}, NULL) AS data_json",
     )

@@ -8,6 +8,11 @@ from millrace.session import accept_repeated_keys
 
 PARSE_ERROR_PREFIX = "Failed to serialize json to table row: "
 
+_BEYOND_PARSER_LIMITS = (
+    f"Spark's parser takes no key of over {json_text.MAX_KEY_CHARACTERS:,} characters "
+    f"and no string of over {json_text.MAX_STRING_CHARACTERS:,}"
+)
+
 
 def parse_error_message(text: str) -> str:
     return f"concat('{PARSE_ERROR_PREFIX}', coalesce({text}, ''))"
@@ -19,8 +24,9 @@ def parse_error_trace(text: str) -> str:
     return f"""concat('parse_json: ', CASE
         WHEN {text} IS NULL THEN 'there is no payload'
         WHEN {blank} THEN 'the payload is blank'
-        WHEN {text} RLIKE {opened} THEN 'the object is cut off or malformed'
-        ELSE 'the payload does not start with a JSON object' END)"""
+        WHEN NOT {text} RLIKE {opened} THEN 'the payload does not start with a JSON object'
+        WHEN {json_text.exceeds_parser_limits(text)} THEN {sql.text(_BEYOND_PARSER_LIMITS)}
+        ELSE 'the object is cut off or malformed' END)"""
 
 
 def parse_texts(frame: DataFrame, text: str = "payload") -> DataFrame:

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import literal_rows
+from millrace.session import literal_rows, materialize
 
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _SKETCHES_PER_MERGE = 512
 
@@ -23,18 +24,23 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows to a ``lookup`` that has at most one row per key; ``how`` is inner or a left join.
 
-    Rows of hot keys are never shuffled: their few partners are broadcast to them. All other rows
-    take an ordinary join, in which no key holds more than one ``MAX_HOT_KEYS``-th of the rows.
-    Spark's adaptive skew handling cannot do this, as it gives up when the lookup is an aggregate
-    on the same keys. A known small ``row_count`` saves the search for hot keys.
+    Rows of hot keys stay where they are, and their few partners are broadcast to them. Partners of over
+    ``MAX_BROADCAST_BYTES`` are joined from storage instead, so that adaptive execution can split the join,
+    which it cannot while the lookup is an aggregate on the same keys. All other rows take an ordinary
+    join, in which no key holds more than one ``MAX_HOT_KEYS``-th of the rows. A known small ``row_count``
+    saves the search for hot keys.
     """
     keys = list(keys)
     found = [] if row_count is not None and row_count <= hot_key_rows else _hot_keys(rows, keys, hot_key_rows)
     if not found:
         return rows.join(lookup, keys, how)
-    hot = F.broadcast(literal_rows(rows.sparkSession, found, rows.select(*keys).schema.toDDL()))
-    in_place = rows.join(hot, keys, "left_semi").join(F.broadcast(lookup.join(hot, keys, "left_semi")), keys, how)
-    return in_place.unionByName(rows.join(hot, keys, "left_anti").join(lookup, keys, how))
+    hot = F.broadcast(literal_rows(rows.sparkSession, found, "_hot bigint"))
+    is_hot = F.xxhash64(*keys) == F.col("_hot")
+    partners = materialize(lookup.join(hot, is_hot, "left_semi"))
+    if (partners.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        partners = F.broadcast(partners)
+    of_hot_keys = rows.join(hot, is_hot, "left_semi").join(partners, keys, how)
+    return of_hot_keys.unionByName(rows.join(hot, is_hot, "left_anti").join(lookup, keys, how))
 
 
 def sketch_in_two_steps(rows: DataFrame, keys: Sequence[str], build: str, merge: str) -> DataFrame:
@@ -49,5 +55,6 @@ def sketch_in_two_steps(rows: DataFrame, keys: Sequence[str], build: str, merge:
 
 
 def _hot_keys(rows: DataFrame, keys: list[str], hot_key_rows: int) -> list[tuple]:
-    sizes = rows.groupBy(*keys).agg(F.expr("count(1) AS _size")).where(f"_size > {hot_key_rows}")
-    return [tuple(row)[:-1] for row in sizes.orderBy(F.desc("_size")).limit(MAX_HOT_KEYS).collect()]
+    """The hashes of the largest keys, which stay small however wide the keys are."""
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_hot")).count().where(f"count > {hot_key_rows}")
+    return [tuple(row) for row in sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select("_hot").collect()]

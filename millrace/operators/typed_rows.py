@@ -1,20 +1,24 @@
-"""Typed rows on their way to a sink: the check for REQUIRED values and the schemaless form."""
+"""Typed rows on their way to a sink: the check against its schema, and the schemaless form."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions import rendering, sql
-from millrace.functions.coercion import MISSING_REQUIRED
+from millrace.functions.coercion import MISSING_REQUIRED, TYPE_MISMATCH, convert_scalar
 from millrace.operators.envelopes import mark_failures, wrap
-from millrace.schema import Schema
+from millrace.schema import Field, Schema
 
 
-def split_incomplete(rows: DataFrame, schema: Schema) -> tuple[DataFrame, DataFrame]:
-    """The rows that have all REQUIRED values, and the others with their ``violations``."""
-    missing = _missing_fields("", rows.schema, schema)
-    violations = f"transform({_sorted_set(missing)}, _path -> concat('{MISSING_REQUIRED}:', _path)) AS violations"
-    return rows.where(f"size({missing}) = 0"), rows.where(f"size({missing}) > 0").selectExpr("*", violations)
+def split_typed_rows(rows: DataFrame, schema: Schema, strict: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The rows that a table of this schema takes, and the others with their sorted ``violations``.
+
+    It needs all REQUIRED values, and numbers that its columns can hold. If ``strict``, it also refuses
+    what Spark's types allow but the declared ones do not: null list elements, and a TIME that is none.
+    """
+    found = _violations("", rows.schema, schema, strict)
+    refused = rows.where(f"size({found}) > 0").selectExpr("*", f"{_sorted_set(found)} AS violations")
+    return rows.where(f"size({found}) = 0"), refused
 
 
 def wrap_rows(rows: DataFrame) -> DataFrame:
@@ -28,7 +32,9 @@ def convert_typed_envelopes(envelopes: DataFrame, schema: Schema) -> DataFrame:
     A null payload fails, and so does one that lacks a value which the sink's schema requires.
     """
     typed = envelopes.schema["payload"].dataType
-    checked = envelopes.withColumn("missing_fields", F.expr(_sorted_set(_missing_fields("payload.", typed, schema))))
+    pairs = f"transform({_violations('payload.', typed, schema, strict=False)}, _found -> split(_found, ':', 2))"
+    missing = f"transform(filter({pairs}, _pair -> _pair[0] = '{MISSING_REQUIRED}'), _pair -> _pair[1])"
+    checked = envelopes.withColumn("missing_fields", F.expr(_sorted_set(missing)))
     message = "if(payload IS NULL, 'there is no row', concat('no value for ', array_join(missing_fields, ', ')))"
     marked = mark_failures(
         checked, "payload IS NULL OR size(missing_fields) > 0", message, f"concat('convert_row: ', {message})"
@@ -38,27 +44,41 @@ def convert_typed_envelopes(envelopes: DataFrame, schema: Schema) -> DataFrame:
 
 def schemaless_leaves(rows: DataFrame, *keep: str) -> DataFrame:
     """Each row's schemaless form as one row per leaf: ``path``, ``position``, and its text or its double."""
-    leaves = rendering.schemaless_leaves("_row", rows.schema)
-    spread = rows.selectExpr(*keep, "struct(*) AS _row").selectExpr(*keep, f"inline({leaves})")
+    converted = sql.once(rendering.schemaless("_typed", rows.schema))
+    forms = rows.selectExpr(*keep, "struct(*) AS _typed").selectExpr(*keep, f"{converted} AS _row")
+    spread = forms.selectExpr(*keep, f"inline({rendering.schemaless_leaves('_row', rows.schema)})")
     return spread.where("value_text IS NOT NULL OR value_number IS NOT NULL")
 
 
-def _missing_fields(owner: str, present: T.StructType, schema: Schema, prefix: str = "") -> str:
-    """The paths of the REQUIRED fields that are null, or that the rows do not have at all."""
+def _violations(owner: str, present: T.StructType, schema: Schema, strict: bool, prefix: str = "") -> str:
+    """An array of ``reason:path``. A column that the rows do not have at all counts as null."""
     columns = {column.name.lower(): column.dataType for column in present}
     found = ["cast(array() AS array<string>)"]
     for field in schema:
         data_type = columns.get(field.name.lower())
         value, path = owner + sql.name(field.name) if data_type else "NULL", prefix + field.name
-        if field.required:
-            found.append(f"if({value} IS NULL, array({sql.text(path)}), array())")
         item_type = data_type.elementType if isinstance(data_type, T.ArrayType) else data_type
+        items = f"array({value})" if item_type is data_type else value
+        tests = [(MISSING_REQUIRED, f"{value} IS NULL")] if field.required else []
+        if strict and item_type is not data_type:
+            tests.append((TYPE_MISMATCH, f"exists({items}, _item -> _item IS NULL)"))
+        if data_type and (stored := _checked_item(field, strict)):
+            tests.append((TYPE_MISMATCH, f"exists({items}, _item -> _item IS NOT NULL AND {stored} IS NULL)"))
+        found += [f"if({test}, array({sql.text(f'{reason}:{path}')}), array())" for reason, test in tests]
         if field.fields and isinstance(item_type, T.StructType):
-            records = f"array({value})" if item_type is data_type else value
-            inner = _missing_fields("_record.", item_type, field.fields, f"{path}.")
-            found.append(f"coalesce(flatten(transform(array_compact({records}), _record -> {inner})), array())")
+            inner = _violations("_record.", item_type, field.fields, strict, f"{path}.")
+            found.append(f"coalesce(flatten(transform(array_compact({items}), _record -> {inner})), array())")
     return f"concat({', '.join(found)})"
 
 
+def _checked_item(field: Field, strict: bool) -> str | None:
+    """SQL that is null if the field cannot hold ``_item``, or None if it holds every value."""
+    if isinstance(field.stored_as, T.FloatType):
+        return "if(abs(float(_item)) = double('infinity') AND abs(double(_item)) < double('infinity'), NULL, _item)"
+    if field.stored_as:
+        return f"try_cast(_item AS {field.stored_as.simpleString()})"
+    return convert_scalar("TIME", "_item", "true") if strict and field.type == "TIME" else None
+
+
 def _sorted_set(paths: str) -> str:
     return f"sort_array(array_distinct({paths}))"

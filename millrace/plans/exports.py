@@ -40,13 +40,6 @@ FROM (
 ) ON entry_id = id
 """
 
-SITE_USAGE_LEGACY_QUERY = f"""
-SELECT site, usage_type, COUNT(*) AS row_count, EXACT_COUNT_DISTINCT(account_id) AS accounts,
-       SUM(INTEGER(billable)) AS billable_rows, MAX(TIMESTAMP_TO_USEC(seen_at)) AS last_seen_micros
-FROM [{USAGE_TABLE}]
-GROUP EACH BY site, usage_type
-"""
-
 _log = logging.getLogger(__name__)
 
 
@@ -104,26 +97,6 @@ def export_query_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decoded(_export(work, _monthly_usage(work)), "line_text", columns).drop("line_text")
 
 
-SITE_USAGE_SQL = """
-SELECT site, usage_type, count(*) AS row_count, count(DISTINCT account_id) AS accounts,
-       CAST(sum(CAST(billable AS BIGINT)) AS BIGINT) AS billable_rows, max(epoch_us(seen_at)) AS last_seen_micros
-FROM usage_records
-GROUP BY site, usage_type
-"""
-
-
-def export_legacy_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export a legacy-dialect query for usage per site and type; return the documents read back."""
-    work = Workspace(spark, data_dir)
-    work.register(USAGE_TABLE, "usage_records")
-    documents = _export(work, ReadOptions(query=SITE_USAGE_LEGACY_QUERY, use_legacy_sql=True))
-    columns = (
-        "site string, usage_type string, "
-        "row_count bigint, accounts bigint, billable_rows bigint, last_seen_micros bigint"
-    )
-    return _decoded(documents, "line_text", columns).drop("line_text")
-
-
 def export_table_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the usage table; return each record's document, or only its id if it was dead-lettered."""
     work = Workspace(spark, data_dir)

@@ -5,10 +5,13 @@ from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.batch.recovery import replay_into
 from millrace.errors import MillraceError
 from millrace.functions import times
-from millrace.operators.dead_letters import attribute_records, errors_in
+from millrace.operators.dead_letters import DEAD_LETTER_SCHEMA, attribute_records, stored_violations
+from millrace.operators.parsing import PARSE_ERROR_PREFIX
 from millrace.plans.user_functions import pipes_to_json
 from millrace.plans.workspace import (
     CATALOG_TABLE,
@@ -22,15 +25,17 @@ from millrace.plans.workspace import (
 from millrace.reports.reconciliation import audit_ingest
 from millrace.session import concurrently, literal_rows
 from millrace.streaming.consumer import StreamJob
-from millrace.streaming.ingest import DEAD_LETTERS, TARGET
+from millrace.streaming.ingest import DEAD_LETTERS, TARGET, start_typed_ingest
 from millrace.streaming.launch import IngestOptions, launch_ingest
 from millrace.tables.address import dead_letter_address
 from millrace.tables.compaction import compact
 from millrace.tables.dispositions import BY_TIME, WriteOptions
+from millrace.tables.table import LOAD_COLUMN
 from millrace.tables.warehouse import Warehouse
 
 ATTACHED_AT = datetime(2025, 3, 8, tzinfo=timezone.utc)
 UPGRADED_AT = datetime(2025, 3, 9, tzinfo=timezone.utc)
+PARCEL_ERRORS = "projects/demo-co/topics/parcel-errors"
 
 _log = logging.getLogger(__name__)
 
@@ -63,13 +68,12 @@ def ingest_with_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     work.create(USAGE_TABLE, "usage_v1")
     options = IngestOptions(work.topic("usage"), USAGE_TABLE, use_subscription=True)
     launch_ingest(work.warehouse, options).wait()
-    pairs = f"transform({errors_in('errorMessage')}, error -> concat(error.reason, ':', error.location))"
     return work.warehouse.read(options.dead_letters).selectExpr(
         "timestamp",
         "if(stacktrace IS NULL, NULL, payloadBytes) AS raw_bytes",
         "attributes",
         "if(stacktrace IS NULL, NULL, errorMessage) AS parse_message",
-        f"if(stacktrace IS NULL, sort_array({pairs}), NULL) AS violations",
+        f"if(stacktrace IS NULL, {stored_violations('errorMessage')}, NULL) AS violations",
         "if(stacktrace IS NULL, payloadString, NULL) AS row_json",
         "stacktrace",
     )
@@ -85,10 +89,8 @@ def ingest_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     options = IngestOptions(work.replay("catalog"), CATALOG_TABLE, use_subscription=True)
     for run in (replace(options, halt_before=halt_at(1, DEAD_LETTERS)), options, options):
         launch_ingest(work.warehouse, run).wait()
-    failures = work.warehouse.read(options.dead_letters).selectExpr(
-        "'dead_letter' AS destination", "timestamp AS failed_at"
-    )
-    return target.read().selectExpr("'target' AS destination", "*").unionByName(failures, allowMissingColumns=True)
+    failures = work.warehouse.read(options.dead_letters).selectExpr("timestamp AS failed_at")
+    return _by_destination(target.read(), failures)
 
 
 def ingest_with_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,22 +130,40 @@ def ingest_shared_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
-def ingest_continuously(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run an endless ingest while senders publish to its topic, then drain it; return the table.
+def ingest_into_user_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream ``usage`` into a table with narrow number columns and a dead-letter table, both made by plain Spark."""
+    work = Workspace(spark, data_dir)
+    narrow = {"score": "float", "amount": "decimal(18, 2)", "props": "struct<k: int, ratio: double>"}
+    columns = {name: F.col(name).cast(data_type) for name, data_type in narrow.items()}
+    work.store_plainly(USAGE_TABLE, work.read("usage_records").limit(0).withColumns(columns))
+    options = IngestOptions(work.topic("usage"), USAGE_TABLE, use_subscription=True)
+    earlier_letters = work.read("error_records").drop("error_id", "topic").toDF(*DEAD_LETTER_SCHEMA.names)
+    work.store_plainly(options.dead_letters, earlier_letters)
+    launch_ingest(work.warehouse, options).wait()
+    loaded = work.warehouse.read(USAGE_TABLE).select("record_id", "score", "amount", "clock", "props.k")
+    return _by_destination(loaded, work.warehouse.read(options.dead_letters).selectExpr("timestamp AS failed_at"))
 
-    The topic is a message folder, so that the plan needs no broker. With a ``KafkaTopic`` as its
-    source, the same job acknowledges batches and retries transient errors against Kafka.
-    """
-    work, names = Workspace(spark, data_dir), ("catalog", "reseller")
-    target, topic = work.create(CATALOG_TABLE, "catalog_v1"), work.new_topic(*names)
-    options = IngestOptions(topic, CATALOG_TABLE, use_subscription=True, interval="100 milliseconds")
-    job = launch_ingest(work.warehouse, options)
-    try:
-        for name in names:
-            topic.publish(work.recorded(name))
-    finally:
-        job.drain()
-    return target.read()
+
+def launch_with_error_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launch an ingest of ``parcels`` that publishes its failures; return the target's rows and those messages."""
+    work = Workspace(spark, data_dir)
+    target, errors = work.create(PARCELS_TABLE, "parcels_v1"), work.new_topic(PARCEL_ERRORS)
+    options = IngestOptions(work.topic("parcels"), PARCELS_TABLE, use_subscription=True, error_topic=errors)
+    _log.info("ingested: %s", launch_ingest(work.warehouse, options).wait().counters)
+    message = "attributes['errorMessage']"
+    published = errors.read(spark).selectExpr(
+        "payload",
+        "sort_array(map_keys(attributes)) AS attribute_keys",
+        "attributes['timestamp'] AS failed_at_text",
+        f"if(startswith({message}, '{PARSE_ERROR_PREFIX}'), {message}, NULL) AS parse_message",
+        f"{stored_violations(message)} AS violations",
+    )
+    return _by_destination(target.read().select("parcel_id"), published, "error_topic")
+
+
+def _by_destination(loaded: DataFrame, failures: DataFrame, failure_destination: str = "dead_letter") -> DataFrame:
+    failures = failures.selectExpr(f"'{failure_destination}' AS destination", "*")
+    return loaded.selectExpr("'target' AS destination", "*").unionByName(failures, allowMissingColumns=True)
 
 
 def launch_configured_ingests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,6 +253,26 @@ def stream_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def ingest_and_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest ``usage`` in two phases, and after each widen the table and replay its dead letters into it.
+
+    Returns every delivery with the stage that loaded it, which the name of its load tells.
+    """
+    work = Workspace(spark, data_dir)
+    target, dead_letters = work.create(USAGE_TABLE, "usage_strict"), work.dead_letters(USAGE_TABLE)
+    topic = replace(work.new_topic("usage"), tasks=work.topic().tasks)
+    is_early = f"event_time < {times.instant(UPGRADED_AT)}"
+    for stage, phase, wider in (("replay_1", is_early, "usage_v1"), ("replay_2", f"NOT {is_early}", "usage_v2")):
+        topic.publish(work.recorded("usage").where(phase))
+        launch_ingest(work.warehouse, IngestOptions(topic, USAGE_TABLE, use_subscription=True)).wait()
+        target.widen(work.schema(wider))
+        replay_into(dead_letters, target, stage)
+    stage = f"if(startswith({LOAD_COLUMN}, 'replay'), substring_index({LOAD_COLUMN}, '-', 1), 'ingest') AS stage"
+    loaded = target.scan().selectExpr(stage, "record_id", "usage_type", "amount", "seen_at", "coupon")
+    failures = dead_letters.read().selectExpr("'dead_letter' AS stage", "timestamp AS failed_at")
+    return loaded.unionByName(failures, allowMissingColumns=True)
+
+
 def read_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``catalog`` through a subscription that is stopped and resumed; return the messages it received."""
     work = Workspace(spark, data_dir)
@@ -255,8 +295,21 @@ def _shown(messages: DataFrame) -> DataFrame:
 
 
 def stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append a stream of rows that are already typed to an existing table; return the table."""
-    work = Workspace(spark, data_dir)
-    target = work.create(USAGE_TABLE, "usage_v1")
-    StreamJob(work.stream("usage_records"), work.consumer(), {TARGET: target.append}).wait()
-    return target.read()
+    """Append a stream of typed rows to an existing table, dead-lettering any that it refuses; return the table."""
+    return _stream_usage_records(Workspace(spark, data_dir), "usage_v1", strict=False)[0]
+
+
+def stream_typed_with_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream typed usage rows into a ``usage_strict`` table; return the stored rows and why the others were refused."""
+    loaded, letters = _stream_usage_records(Workspace(spark, data_dir), "usage_strict", strict=True)
+    refused = letters.selectExpr(
+        f"{stored_violations('errorMessage')} AS violations",
+        "from_json(payloadString, 'record_id bigint').record_id AS record_id",
+    )
+    return _by_destination(loaded.selectExpr("cast(array() AS array<string>) AS violations", "*"), refused)
+
+
+def _stream_usage_records(work: Workspace, schema_id: str, strict: bool) -> tuple[DataFrame, DataFrame]:
+    target, dead_letters = work.create(USAGE_TABLE, schema_id), work.dead_letters(USAGE_TABLE)
+    start_typed_ingest(work.stream("usage_records"), work.consumer(), target, dead_letters, strict).wait()
+    return target.read(), dead_letters.read()

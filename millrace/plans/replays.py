@@ -3,8 +3,11 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.batch.erasure import erase_mentions, erase_rows
 from millrace.batch.recovery import BACKLOG_SCHEMA, ERROR_ID, apply_retention, repair, replay, replay_log
+from millrace.functions import times
 from millrace.operators.conform import OK
 from millrace.operators.dead_letters import stored_outcome
 from millrace.operators.envelopes import wrap_messages
@@ -12,11 +15,13 @@ from millrace.operators.parsing import parse_texts
 from millrace.operators.salvage import unwrap_payloads
 from millrace.plans.workspace import USAGE_TABLE, Dataset, Workspace
 from millrace.schema import Schema
+from millrace.session import materialize
 from millrace.streaming.failures import FAILED_AT, start_ingest_with_error_topic, start_redrive
 from millrace.tables.table import Table
 
 BACKLOG_TABLE = "demo-co:ops.backlog"
 ARCHIVE_BEFORE = datetime(2025, 2, 1, tzinfo=timezone.utc)
+DORMANT_SINCE = datetime(2025, 2, 15, tzinfo=timezone.utc)
 
 
 def _backlog(work: Workspace) -> Table:
@@ -101,3 +106,17 @@ def dead_letter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     return survivors(backlog, "table").union(survivors(archive, "archive"))
+
+
+def erase_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the dormant accounts from the usage table and from all dead letters; return what is left of both."""
+    work = Workspace(spark, data_dir)
+    usage, backlog = work.create(USAGE_TABLE, "usage_v1", copy_of="usage_records"), _backlog(work)
+    last_uses = usage.read().groupBy("account_id").agg(F.max("seen_at").alias("last_seen"))
+    dormant = last_uses.where(f"account_id IS NOT NULL AND (last_seen >= {times.instant(DORMANT_SINCE)}) IS NOT TRUE")
+    accounts = materialize(dormant.select("account_id"))
+    erase_mentions(backlog, "account_id", ["payload_string", "payload_bytes", "error_message"], accounts)
+    erase_rows(usage, "account_id", accounts)
+    rows = usage.read().selectExpr("'usage' AS source", "record_id AS row_id", "account_id", "amount")
+    letters = backlog.read().selectExpr("'dead_letter' AS source", "error_id AS row_id", "payload_bytes")
+    return rows.unionByName(letters, allowMissingColumns=True)

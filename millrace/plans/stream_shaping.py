@@ -12,7 +12,6 @@ from millrace.schema import Schema
 from millrace.streaming.consumer import Consumer, StreamJob
 from millrace.streaming.fan_out import (
     CHILDREN,
-    DESTINATION,
     UNROUTABLE,
     RoutedTables,
     start_parent_child_ingest,
@@ -25,7 +24,8 @@ from millrace.streaming.keyed import (
     start_deduplicating_ingest,
     start_upserting_ingest,
 )
-from millrace.tables.layout import ByKey
+from millrace.tables.change_log import open_latest_versions
+from millrace.tables.layout import DESTINATION
 
 PIECES_TABLE = "demo-co:shipping.pieces"
 
@@ -43,13 +43,11 @@ def stream_dedup_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge ``catalog`` and ``reseller`` into one row per id; at equal times, ``catalog`` wins."""
     work = Workspace(spark, data_dir)
-    layout = ByKey(("id",), work.cores)
-    target = work.warehouse.create(CATALOG_TABLE, Schema.of(*work.schema("catalog_v1"), *VERSION_FIELDS), layout)
-    messages, dead_letters = work.replay("catalog", "reseller").stream(spark), work.dead_letters(CATALOG_TABLE)
     order = ("event_time", "topic = 'catalog'", "message_id")
-    work.run_with_restart(
-        lambda consumer: start_upserting_ingest(messages, consumer, target, dead_letters, ["id"], order), DEAD_LETTERS
-    )
+    schema = Schema.of(*work.schema("catalog_v1"), *VERSION_FIELDS)
+    target = open_latest_versions(work.warehouse, CATALOG_TABLE, schema, ["id"], order)
+    messages, letters = work.replay("catalog", "reseller").stream(spark), work.dead_letters(CATALOG_TABLE)
+    work.run_with_restart(lambda consumer: start_upserting_ingest(messages, consumer, target, letters), DEAD_LETTERS)
     return target.read()
 
 

@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.batch.correction import correct_table
 from millrace.batch.loading import SCHEMALESS_SCHEMA, load_files_strictly, load_lines
 from millrace.errors import MissingTableError, TableNotEmptyError
 from millrace.plans.workspace import CATALOG_TABLE, USAGE_TABLE, Workspace
@@ -25,6 +26,11 @@ from millrace.tables.layout import ByDay, ByKey
 from millrace.tables.merging import insert_missing, replace_days, upsert
 
 BACKFILL_DAYS = (date(2025, 2, 22), date(2025, 3, 3))
+QUARANTINE_TABLE = f"{USAGE_TABLE}_quarantine"
+FILL_SEEN_AT_QUERY = f"""
+SELECT * EXCEPT (seen_at), coalesce(seen_at, timestamp_seconds(86400L * unix_date(billing_day))) AS seen_at
+FROM `{USAGE_TABLE}`
+"""
 
 _log = logging.getLogger(__name__)
 
@@ -130,3 +136,13 @@ def backfill_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     target = work.create(USAGE_TABLE, "usage_v1", "usage_records", ByDay("seen_at"))
     replace_days(target, work.sound_lines(), *BACKFILL_DAYS)
     return target.read_with_slot()
+
+
+def repair_table_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the missing times of a plain usage table, and quarantine what still breaks ``usage_strict``; return both."""
+    work = Workspace(spark, data_dir)
+    work.store_plainly(USAGE_TABLE, work.read("usage_records"))
+    correct_table(work.warehouse, USAGE_TABLE, FILL_SEEN_AT_QUERY, work.schema("usage_strict"), QUARANTINE_TABLE)
+    no_violations = "cast(array() AS array<string>) AS violations"
+    kept = work.warehouse.read(USAGE_TABLE).selectExpr("'table' AS place", no_violations, "*")
+    return kept.unionByName(work.warehouse.read(QUARANTINE_TABLE).selectExpr("'quarantine' AS place", "*"))

@@ -13,7 +13,7 @@ from millrace.operators.conform import accepted, conform
 from millrace.operators.dead_letters import ERRORS_TYPE
 from millrace.operators.envelopes import wrap_messages
 from millrace.schema import Field, Schema
-from millrace.sources.topics import MESSAGE_COLUMNS, FolderTopic, create_folder_topic
+from millrace.sources.topics import MESSAGE_COLUMNS, FolderTopic, batch_bytes, create_folder_topic
 from millrace.streaming.consumer import Consumer, StreamJob
 from millrace.tables.address import dead_letter_address
 from millrace.tables.dispositions import open_dead_letters
@@ -85,7 +85,8 @@ class Dataset:
         return self.read(name).repartition(tasks) if tasks else self.read(name)
 
     def stream(self, name: str) -> DataFrame:
-        return self.spark.readStream.schema(INPUT_COLUMNS[name]).parquet(self.path(name), recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(INPUT_COLUMNS[name]).option("maxBytesPerTrigger", batch_bytes(self.spark))
+        return reader.parquet(self.path(name), recursiveFileLookup=True)
 
     def topic(self, *names: str) -> FolderTopic:
         """The recorded deliveries of some topics, or of all."""
@@ -147,6 +148,11 @@ class Workspace(Dataset):
         self.warehouse.register(address, self.path(name), INPUT_COLUMNS[name])
         return address
 
+    def store_plainly(self, address: str, rows: DataFrame) -> None:
+        """Store rows as an ordinary Parquet table, the way that any other tool would."""
+        rows.write.parquet(self.warehouse.folder(address))
+        self.warehouse.register(address, self.warehouse.folder(address))
+
     def dead_letters(self, target: str, *beside: Field) -> Table:
         """The default dead-letter table of a target."""
         return open_dead_letters(self.warehouse, dead_letter_address(target), *beside)
@@ -159,15 +165,18 @@ class Workspace(Dataset):
         return create_folder_topic(self.spark, self.folder(f"topics/{'-'.join(names)}"), *names)
 
     def replay(self, *names: str, batches: int = 3) -> FolderTopic:
-        """All deliveries of some topics, arriving in at least so many batches.
+        """All deliveries of some topics, arriving in at least so many batches of bounded size.
 
         They are read in place, unless they are stored in too few files for that. Then they are
         republished in more files, in their order of arrival.
         """
-        topic, recorded = self.topic(*names), self.recorded(*names)
+        topic = self.topic(*names)
+        share = files.size(self.spark, topic.path) // batches
+        if share >= batch_bytes(self.spark):
+            return topic
+        recorded = self.recorded(*names)
         if len(recorded.inputFiles()) < batches:
-            batch_bytes = files.size(self.spark, topic.path) // batches
-            slices = batches * min(self.cores, math.ceil(batch_bytes / _REPLAY_BYTES_PER_FILE))
+            slices = batches * min(self.cores, math.ceil(share / _REPLAY_BYTES_PER_FILE))
             numbered = recorded.selectExpr("*", "monotonically_increasing_id() AS arrival")
             topic = FolderTopic(self.folder(f"replays/{'-'.join(names) or 'all'}"))
             topic.publish(numbered.repartitionByRange(slices, "arrival"))

@@ -11,6 +11,7 @@ from millrace.functions import sql, times
 from millrace.functions.coercion import UNKNOWN_FIELD
 from millrace.operators.conform import OK, judge_by_topic
 from millrace.operators.dead_letters import errors_in
+from millrace.operators.parsing import PARSE_ERROR_PREFIX
 from millrace.operators.salvage import repair_payloads, unwrap_payloads
 from millrace.operators.skew import join_lookup
 from millrace.schema import Schema
@@ -18,11 +19,14 @@ from millrace.session import materialize, materialize_counting
 
 WILDCARD = "<*>"
 
-# Parts of an error that are data wherever they stand: a quoted payload, a quoted name, a word with a digit.
-_VARIABLE_PARTS = r"""(?s)(?<!\S)[\[{<].*|"(?:[^"\\]++|\\.)*+"?|(?<!\S)[^\s0-9]*+[0-9]\S*+"""
-
-# A wording seen this often keeps a template of its own rather than lose most of its words.
-_RECURRING = 3
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"?'
+_JSON_RUN = rf"[\[{{](?:\s*+(?:{_QUOTED}|[\[\]{{}}:,]|[-+.0-9][-+.0-9eE]*+|(?:true|false|null)\b))*+"
+_BRACKETED = r'\[[^\[\]"]*+\]|\{[^{}"]*+\}|<[^<>]*+>'
+# Parts of an error that are data wherever they stand: the payload that a parse error quotes, a span in
+# brackets, a run of JSON, a quoted name and a word with a digit.
+_VARIABLE_PARTS = (
+    rf"(?s)(?<=\A{PARSE_ERROR_PREFIX}).+|(?<!\S)(?:{_BRACKETED}|{_JSON_RUN})|{_QUOTED}|(?<!\S)[^\s0-9]*+[0-9]\S*+"
+)
 
 
 def root_causes(backlog: DataFrame) -> DataFrame:
@@ -80,20 +84,20 @@ def weekly_sample(backlog: DataFrame, size: int, seed: int = 0) -> DataFrame:
     return drawn.select("topic", "week_start", "slot", "group_size", "error_id", "payload_string", "error_message")
 
 
-def template_clusters(backlog: DataFrame, recent: timedelta = timedelta(days=7), max_passes: int = 8) -> DataFrame:
+def template_clusters(backlog: DataFrame, recent: timedelta = timedelta(days=7)) -> DataFrame:
     """Group dead letters by templates discovered in their error messages.
 
     Obvious data is masked, and messages that start with the same word form a group. A word stays in
     a template if most of the group's distinct wordings have it at that place; other words become
-    ``WILDCARD``. Regrouping by template until nothing changes lets minorities recover their own
-    words. ``is_new`` marks templates first seen within ``recent`` of the newest dead letter.
+    ``WILDCARD``. Groups are then split by template until nothing changes, which lets minorities recover
+    their own words, and must end as groups never merge. In the end each wording keeps most of its words.
+    ``is_new`` marks templates first seen within ``recent`` of the newest dead letter.
     """
     wordings = materialize(_totals(_worded(backlog), "words"))
-    wordings = wordings.withColumn("template", F.expr("coalesce(get(words, 0), '')"))
-    for _ in range(max_passes):
-        wordings, changed = materialize_counting(_refined(wordings), "sha2(template, 256) != cluster")
-        if not changed:
-            break
+    wordings = wordings.selectExpr("*", "'' AS cluster", "coalesce(get(words, 0), '') AS template")
+    changed = True
+    while changed:
+        wordings, changed = materialize_counting(_refined(wordings), "template != earlier")
     newest = wordings.select(F.max("last_seen")).scalar()
     return _totals(wordings, "template").withColumn("is_new", F.col("first_seen") > newest - F.lit(recent))
 
@@ -123,7 +127,8 @@ def _totals(rows: DataFrame, key: str) -> DataFrame:
 
 def _refined(wordings: DataFrame) -> DataFrame:
     """Give each wording the template made of the words that it shares with most of its group."""
-    grouped = wordings.withColumn("cluster", F.sha2("template", 256)).drop("template")
+    regrouped = {"cluster": F.sha2(F.concat("cluster", "template"), 256), "earlier": F.col("template")}
+    grouped = wordings.withColumns(regrouped).drop("template")
     sizes = grouped.groupBy("cluster").agg(F.expr("count(1) AS wordings"))
     words = grouped.selectExpr("cluster", "posexplode(words) AS (place, word)")
     votes = words.groupBy("cluster", "place", "word").count()
@@ -132,7 +137,11 @@ def _refined(wordings: DataFrame) -> DataFrame:
     choice = "struct(place, if(2 * leader.count > wordings, leader.word, NULL) AS word)"
     agreed = leaders.groupBy("cluster").agg(F.expr(f"sort_array(collect_list({choice})).word AS agreed"))
     shared = f"transform(words, (word, place) -> if(word = agreed[place], word, '{WILDCARD}'))"
-    stands_alone = f"failures >= {_RECURRING} AND 2 * size(array_remove({shared}, '{WILDCARD}')) < size(words)"
-    kept = f"array_join(if({stands_alone}, words, {shared}), ' ')"
+    marked = join_lookup(grouped, agreed, ["cluster"], "left").selectExpr("* EXCEPT (agreed)", f"{shared} AS shared")
+    # A wording that would lose half its words keeps the first of them, and so leaves with those that share it.
+    is_stranger = f"2 * size(array_remove(shared, '{WILDCARD}')) <= size(array_remove(words, '{WILDCARD}'))"
+    departs = "array_position(zip_with(words, shared, (word, kept) -> word = kept), false)"
+    own_start = "transform(shared, (kept, place) -> if(place < _departs, words[place], kept))"
+    kept = f"array_join(if({is_stranger}, {sql.bind('_departs', departs, own_start)}, shared), ' ')"
     template = rf"regexp_replace({kept}, '<\\*>(?: <\\*>)++', '{WILDCARD}') AS template"
-    return join_lookup(grouped, agreed, ["cluster"], "left").selectExpr("* EXCEPT (agreed)", template)
+    return marked.selectExpr("* EXCEPT (shared)", template)

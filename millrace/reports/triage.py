@@ -7,6 +7,7 @@ the same rows give the same model however they are split.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
@@ -16,11 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import files
-from millrace.errors import OptionError
 from millrace.functions import sql
 from millrace.operators.parsing import parse_texts
 
-MAX_CAUSES = 1000
+MAX_EXAMPLES = 1_000_000
 
 _FEATURE_COUNT = 2**13
 _SMOOTHING = 0.1
@@ -32,11 +32,13 @@ class TriageModel:
     classifier: NaiveBayesModel
 
     @classmethod
-    def train(cls, labelled: DataFrame) -> TriageModel | None:
-        """Learn from backlog rows that have a ``cause``. Without any, there is no model."""
-        causes = sorted(cause for (cause,) in labelled.select("cause").distinct().take(MAX_CAUSES + 1))
-        if len(causes) > MAX_CAUSES:
-            raise OptionError(f"there are over {MAX_CAUSES} causes; verdicts must come from a fixed list")
+    def train(cls, labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> TriageModel | None:
+        """Learn from backlog rows that have a ``cause``, of any number of causes. Without rows, there is no model.
+
+        Of more than ``max_examples`` rows, about that many or fewer are drawn by the hash of their id.
+        """
+        labelled = labelled.where(f"pmod(xxhash64(error_id), {math.ceil(labelled.count() / max_examples) or 1}) = 0")
+        causes = sorted(cause for (cause,) in labelled.select("cause").distinct().collect())
         if not causes:
             return None
         examples = _with_features(labelled).selectExpr(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -31,12 +31,13 @@ SCALAR_TYPES: dict[str, T.DataType] = {
 
 @dataclass(frozen=True)
 class Field:
-    """One column, or one member of a record."""
+    """One column, or one member of a record. ``stored_as`` is a number type other than the declared type's own."""
 
     name: str
     type: str = "STRING"
     mode: str = NULLABLE
     fields: Schema | None = None
+    stored_as: T.NumericType | None = None
 
     @property
     def required(self) -> bool:
@@ -49,7 +50,7 @@ class Field:
     @property
     def item_type(self) -> T.DataType:
         """The Spark type of one value, or of one element if the field is repeated."""
-        return self.fields.spark_type if self.fields else SCALAR_TYPES[self.type]
+        return self.fields.spark_type if self.fields else self.stored_as or SCALAR_TYPES[self.type]
 
     @property
     def spark_type(self) -> T.DataType:
@@ -95,6 +96,11 @@ class Schema:
         """The declaration that holds values of these Spark types without loss."""
         return cls(tuple(_field_of_column(column) for column in struct))
 
+    @classmethod
+    def of_table(cls, struct: T.StructType) -> Schema:
+        """The declaration that takes just what these columns can hold, in their own types."""
+        return cls(tuple(_field_of_table_column(column) for column in struct))
+
     @classmethod
     def from_ddl(cls, columns: str) -> Schema:
         """The declaration for a Spark column list such as ``id bigint, name string``."""
@@ -195,6 +201,17 @@ def _field_of_column(column: T.StructField) -> Field:
     raise SchemaError(f"no declared type can hold {column.name} ({column.dataType.simpleString()})")
 
 
+def _field_of_table_column(column: T.StructField) -> Field:
+    repeated = isinstance(column.dataType, T.ArrayType)
+    item = column.dataType.elementType if repeated else column.dataType
+    required = not column.nullable or column.metadata.get("comment", "").partition(" ")[2] == REQUIRED
+    mode = REPEATED if repeated else REQUIRED if required else NULLABLE
+    if isinstance(item, T.StructType):
+        return Field(column.name, RECORD, mode, Schema.of_table(item))
+    field = Field(column.name, "NUMERIC") if isinstance(item, T.DecimalType) else _field_of_column(column)
+    return replace(field, mode=mode, stored_as=None if item == field.item_type else item)
+
+
 def _widest(data_type: T.DataType) -> T.DataType:
     if isinstance(data_type, T.IntegralType):
         return SCALAR_TYPES["INTEGER"]

@@ -1,9 +1,11 @@
 """What the library needs from a Spark session: a few settings, scratch space and small helpers."""
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 from uuid import uuid4
 
@@ -22,6 +24,23 @@ Result = TypeVar("Result")
 _ANALYZER_PASSES_PER_LEVEL = 20
 _MAX_CONCURRENT_JOBS = 8
 
+_settings_in_use = threading.RLock()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for one short statement, and then give the caller's session its own value back."""
+    with _settings_in_use:
+        own = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            if own is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, own)
+
 
 def accept_repeated_keys(spark: SparkSession) -> None:
     """Let a repeated JSON key keep its last value. By default Spark refuses the whole text."""
@@ -36,14 +55,19 @@ def allow_nesting(spark: SparkSession, levels: int) -> None:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder name below ``spark.checkpoint.dir``, which every executor can reach."""
+    """A new folder name below ``spark.checkpoint.dir``, which every executor can reach.
+
+    A cluster must have that setting. Only a session that runs in a single process may do without it.
+    """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise OptionError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-        shared = tempfile.mkdtemp(prefix="millrace-")
-        spark.sparkContext.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/millrace-{uuid4().hex}"
+    if not shared and spark.sparkContext.master.partition("[")[0] != "local":
+        raise OptionError("set spark.checkpoint.dir to a folder that the whole cluster shares")
+    return f"{(shared or _single_process_folder()).rstrip('/')}/millrace-{uuid4().hex}"
+
+
+@cache
+def _single_process_folder() -> str:
+    return tempfile.mkdtemp(prefix="millrace-")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -65,8 +89,8 @@ def materialize_counting(frame: DataFrame, condition: str) -> tuple[DataFrame, i
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame while several outputs are written from it. Lost blocks are recomputed."""
     # Otherwise a cached aggregate keeps every shuffle partition, and each one becomes a tiny file.
-    frame.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
-    frame.persist()
+    with setting(frame.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        frame.persist()
     try:
         yield frame
     finally:

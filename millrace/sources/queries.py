@@ -4,7 +4,6 @@ import re
 import threading
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -13,26 +12,6 @@ from millrace.functions import sql
 from millrace.tables.address import ADDRESS
 from millrace.tables.warehouse import Warehouse
 
-# Spellings of the legacy dialect, and what Spark calls the same thing.
-_LEGACY_SPELLINGS = {
-    r"EXACT_COUNT_DISTINCT\s*\(": "count(DISTINCT ",
-    r"FLOAT\s*\(": "double(",
-    r"GROUP\s+EACH\s+BY\b": "GROUP BY",
-    r"INTEGER\s*\(": "bigint(",
-    r"IS_NAN\s*\(": "isnan(",
-    r"JOIN\s+EACH\b": "JOIN",
-    r"MSEC_TO_TIMESTAMP\s*\(": "timestamp_millis(",
-    r"REGEXP_MATCH\s*\(": "regexp_like(",
-    r"SEC_TO_TIMESTAMP\s*\(": "timestamp_seconds(",
-    r"TIMESTAMP_TO_MSEC\s*\(": "unix_millis(",
-    r"TIMESTAMP_TO_SEC\s*\(": "unix_seconds(",
-    r"TIMESTAMP_TO_USEC\s*\(": "unix_micros(",
-    r"USEC_TO_TIMESTAMP\s*\(": "timestamp_micros(",
-}
-_LEGACY_TABLE_LIST = rf"\[{ADDRESS}\](?:\s*,\s*\[{ADDRESS}\])*"
-_STRING_OR_COMMENT = r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--[^\n]*|/\*.*?\*/)"""
-_QUOTED_TABLES = rf"`({ADDRESS}(?:,{ADDRESS})*)`"
-
 # Addresses become views only while a query is analysed, and views belong to the whole session.
 _views_in_use = threading.Lock()
 
@@ -41,8 +20,8 @@ _views_in_use = threading.Lock()
 class ReadOptions:
     """What to read. A query wins over a table.
 
-    A query is Spark SQL, in which a table may also be named by its address in backticks. With
-    ``use_legacy_sql`` it is first respelled by ``from_legacy_sql``.
+    A query is Spark SQL, in which a table may also be named by its address in backticks. The legacy
+    dialect is refused: Spark would run some of its queries with another meaning, such as a comma as a join.
     """
 
     table: str | None = None
@@ -52,42 +31,17 @@ class ReadOptions:
     def __post_init__(self) -> None:
         if self.table is None and self.query is None:
             raise OptionError("give a table or a query to read")
+        if self.query is not None and self.use_legacy_sql:
+            raise OptionError("legacy SQL is not supported; write the query in Spark SQL, with addresses in backticks")
 
 
 def read_rows(warehouse: Warehouse, options: ReadOptions) -> DataFrame:
     """The rows that the options name. Filters and projections on them reach the files."""
     if options.query is None:
         return warehouse.read(options.table)
-    query = from_legacy_sql(options.query) if options.use_legacy_sql else options.query
-    code = " ".join(_split_off_literals(query)[::2])
-    views = {found.group(1) for found in re.finditer(_QUOTED_TABLES, code)}
+    named = {found.group(1) for found in re.finditer(f"`({ADDRESS})`", options.query)}
     with _views_in_use, ExitStack() as temporary:
-        for view in views:
-            tables = [warehouse.read(address) for address in view.split(",")]
-            united = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-            united.createTempView(sql.name(view))
-            temporary.callback(warehouse.spark.catalog.dropTempView, view)
-        return warehouse.spark.sql(query)
-
-
-def from_legacy_sql(query: str) -> str:
-    """Respell the common marks of the legacy dialect; Spark judges everything else as it stands.
-
-    These are ``[project:dataset.table]``, a comma between such tables as UNION ALL, the EACH hints
-    and some function names. FLATTEN, WITHIN and table wildcards are not supported.
-    """
-    pieces = _split_off_literals(query)
-    pieces[::2] = map(_respelled, pieces[::2])
-    return "".join(pieces)
-
-
-def _split_off_literals(query: str) -> list[str]:
-    """Code at the even places, strings and comments at the odd ones."""
-    return re.split(_STRING_OR_COMMENT, query, flags=re.DOTALL)
-
-
-def _respelled(code: str) -> str:
-    code = re.sub(_LEGACY_TABLE_LIST, lambda tables: sql.name(re.sub(r"[\[\]\s]", "", tables.group())), code)
-    for legacy, standard in _LEGACY_SPELLINGS.items():
-        code = re.sub(rf"\b{legacy}", standard, code, flags=re.IGNORECASE)
-    return code
+        for address in filter(warehouse.exists, named):
+            warehouse.read(address).createTempView(sql.name(address))
+            temporary.callback(warehouse.spark.catalog.dropTempView, address)
+        return warehouse.spark.sql(options.query)

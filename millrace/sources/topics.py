@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -20,6 +22,7 @@ MESSAGE_COLUMNS = (
 )
 
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+_KAFKA_BATCH_RECORDS = 10_000_000
 
 # A Kafka record's id is its partition in the high bits and its offset in these low ones.
 _OFFSET_BITS = 44
@@ -42,6 +45,14 @@ class FolderTopic:
     def __str__(self) -> str:
         return ",".join((self.path, *self.names))
 
+    def receives_from(self, other: Topic) -> bool:
+        """Whether what is published to another topic would be read from this one."""
+        if not isinstance(other, FolderTopic):
+            return False
+        own, theirs = urlsplit(self.path), urlsplit(other.path)
+        is_below = f"{posixpath.abspath(theirs.path)}/".startswith(f"{posixpath.abspath(own.path)}/")
+        return own.netloc == theirs.netloc and is_below and (not self.names or (*other.names, "")[0] in self.names)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything published so far, as a batch."""
         reader = spark.read.schema(MESSAGE_COLUMNS).option("recursiveFileLookup", True)
@@ -53,7 +64,7 @@ class FolderTopic:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
-            reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
+            reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
         return self._chosen(reader.parquet(self.path), since)
 
     def publish(self, messages: DataFrame, load: Load | None = None) -> int:
@@ -90,6 +101,10 @@ class KafkaTopic:
     def __str__(self) -> str:
         return f"kafka:{self.name}"
 
+    def receives_from(self, other: Topic) -> bool:
+        """Whether what is published to another topic would be read from this one."""
+        return isinstance(other, KafkaTopic) and (self.servers, self.name) == (other.servers, other.name)
+
     def stream(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
         """The messages as a stream; only those published at or after ``since``, if given."""
         records = spark.readStream.format("kafka").options(**self.read_options(since)).load()
@@ -106,12 +121,17 @@ class KafkaTopic:
             milliseconds = times.epoch_micros(since) // 1000
             start = {"startingTimestamp": str(milliseconds), "startingOffsetsByTimestampStrategy": "latest"}
         connection = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "includeHeaders": "true"}
-        return {**connection, **start, **self.options}
+        return {**connection, **start, "maxOffsetsPerTrigger": str(_KAFKA_BATCH_RECORDS), **self.options}
 
 
 Topic = FolderTopic | KafkaTopic
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that a stream should take at once, so that the cluster can cache its batch."""
+    return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+
+
 def create_folder_topic(spark: SparkSession, path: str, *names: str) -> FolderTopic:
     """A folder topic that consumers can attach to before anything is published."""
     files.make_folder(spark, path)

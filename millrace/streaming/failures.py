@@ -6,14 +6,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from millrace.functions import sql
 from millrace.operators.conform import OK, refused
 from millrace.operators.dead_letters import errors_to_messages, message_error_rows, text_error_rows
 from millrace.operators.envelopes import wrap_messages
+from millrace.operators.user_function import UserFunction, apply_user_function
 from millrace.schema import Field
 from millrace.sources.topics import Topic
 from millrace.streaming.consumer import Consumer, StreamJob
 from millrace.streaming.ingest import DEAD_LETTERS, TARGET, letters_to, rows_to, sort_out
-from millrace.tables.table import Load, Sink
+from millrace.tables.foreign import Sink
+from millrace.tables.table import Load
 
 FAILED_MESSAGES = "total-failed-messages"
 
@@ -42,12 +45,13 @@ def start_error_publisher(failures: DataFrame, consumer: Consumer, error_topic:
 
 
 def start_ingest_with_error_topic(
-    messages: DataFrame, consumer: Consumer, target: Sink, error_topic: Topic
+    messages: DataFrame, consumer: Consumer, target: Sink, error_topic: Topic, function: UserFunction | None = None
 ) -> StreamJob:
     """An ingest that publishes its failures, so that a second consumer can try them under other rules."""
     identity = ("message_id", "ordering_key")
-    failed_text = f"if(outcome = '{OK}', NULL, payload) AS original"
-    sorted_out = sort_out(wrap_messages(messages), target.schema, *identity, "event_time", "error_message", failed_text)
+    failed_text = f"if(outcome = '{OK}', NULL, {sql.utf8_text('original.payload')}) AS original"
+    envelopes = apply_user_function(wrap_messages(messages), function)
+    sorted_out = sort_out(envelopes, target.schema, *identity, "event_time", "error_message", failed_text)
 
     def publish(batch: DataFrame, load: Load) -> int:
         return error_topic.publish(errors_to_messages(refused(batch), *identity), load)

@@ -1,11 +1,8 @@
 """Ingests that fill several tables: a parent with its children, or tables named by the rows."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace import files
 from millrace.errors import SchemaError
 from millrace.functions import sql
 from millrace.operators.conform import OK, accepted, conform
@@ -13,16 +10,17 @@ from millrace.operators.dead_letters import explain_failures, ingest_letter
 from millrace.operators.envelopes import wrap_messages
 from millrace.operators.routing import Route
 from millrace.schema import Schema
-from millrace.session import concurrently, count_written
+from millrace.session import concurrently
 from millrace.streaming.consumer import Consumer, StreamJob
 from millrace.streaming.ingest import DEAD_LETTERS, MESSAGE_ID, POSITION, TARGET, letters_to, sort_out
-from millrace.tables.table import LOAD_COLUMN, Load, Table
+from millrace.tables.foreign import Sink
+from millrace.tables.layout import DESTINATION, ByDestination
+from millrace.tables.table import Load, Partition
 from millrace.tables.warehouse import Warehouse
 
 PARENTS = "parents"
 CHILDREN = "children"
 
-DESTINATION = "routed_to"
 UNROUTABLE = "a value that names the row's table is missing, or is not 1 to 40 of a-z, 0-9 and _"
 
 
@@ -31,7 +29,7 @@ def start_parent_child_ingest(
     consumer: Consumer,
     warehouse: Warehouse,
     schema: Schema,
-    dead_letters: Table,
+    dead_letters: Sink,
     *,
     parent_table: str,
     child_table: str,
@@ -64,45 +62,41 @@ def start_parent_child_ingest(
 
 
 class RoutedTables:
-    """The tables of a route, each created on first use. Their files lie together in one folder."""
+    """The tables of a route. Each is a view, created on first use, of its partitions of ``<table>_routed``."""
 
     def __init__(self, warehouse: Warehouse, route: Route, schema: Schema):
         self.warehouse = warehouse
         self.route = route
         self.schema = schema
-        self.folder = f"{warehouse.folder(route.table)}.routed"
-        self._tables: dict[str, Table] = {}
-        files.make_folder(warehouse.spark, self.folder)
+        self.table = warehouse.create(f"{route.table}_routed", schema, ByDestination())
+        self._known: set[str] = set()
 
     def write(self, batch: DataFrame, load: Load) -> int:
-        """Write all destinations in one pass, then attach each one's folder to its table.
+        """Write all destinations in one pass and add them in one statement.
 
         Rebalancing gives a quiet destination one file and splits a busy one over many tasks.
         """
-        spark, folder = self.warehouse.spark, f"{self.folder}/{LOAD_COLUMN}={load}"
-        rows = accepted(batch, DESTINATION).hint("rebalance", DESTINATION)
-
-        def write_all(draft: str) -> int:
-            return count_written(rows, lambda frame: frame.write.partitionBy(DESTINATION).parquet(draft))
-
-        def attach(child: str) -> None:
-            address = unquote(child.partition("=")[2])
-            if address not in self._tables:
-                self._tables[address] = self.warehouse.create(address, self.schema)
-            self._tables[address].attach(f"{folder}/{child}", self.schema, load)
-
-        written = files.write_once(spark, folder, write_all)
-        concurrently(spark, attach, files.children(spark, folder))
-        return written or 0
+        written = self.table.append(accepted(batch, DESTINATION).hint("rebalance", DESTINATION), load)
+        new = {partition.slot for partition in self.table.partitions_of(load)} - self._known
+        concurrently(self.warehouse.spark, lambda address: self._open(address, load), new)
+        return written
 
     def read(self) -> DataFrame:
         """Every row routed so far, with its table's address as ``DESTINATION``, in one scan."""
-        columns = f"{self.schema.ddl}, {LOAD_COLUMN} string, {DESTINATION} string"
-        return self.warehouse.spark.read.schema(columns).parquet(self.folder).drop(LOAD_COLUMN)
+        return self.table.read_with_slot()
+
+    def _open(self, address: str, load: Load) -> None:
+        """Define a destination's view. Where a real table has the address already, it gets a copy of each load."""
+        columns, own_rows = ", ".join(self.schema.quoted_names), f"{DESTINATION} = {sql.text(address)}"
+        is_new = self.warehouse.define_view(address, f"SELECT {columns} FROM {self.table.name} WHERE {own_rows}")
+        if is_new or self.warehouse.is_view(address):
+            self._known.add(address)
+        else:
+            self.warehouse.sink(address).append(self.table.read_partitions([Partition(str(load), address)]), load)
 
 
 def start_routing_ingest(
-    messages: DataFrame, consumer: Consumer, destinations: RoutedTables, dead_letters: Table
+    messages: DataFrame, consumer: Consumer, destinations: RoutedTables, dead_letters: Sink
 ) -> StreamJob:
     """Append each row to the table that its fields name. Rows that name none become dead letters."""
     schema = destinations.schema

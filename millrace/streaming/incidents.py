@@ -14,14 +14,22 @@ from millrace.reports.retries import retried_id
 from millrace.schema import Schema
 from millrace.session import cached
 from millrace.streaming.consumer import Consumer, StreamJob
-from millrace.tables.layout import ByDay
-from millrace.tables.table import Load, Table
+from millrace.tables.change_log import ChangeLog
+from millrace.tables.layout import DAY_COLUMN, ByDay
+from millrace.tables.table import LOAD_COLUMN, Load, Partition, Table
 from millrace.tables.warehouse import Warehouse
 
 _BURST_COLUMNS = "ordering_key string, burst_start timestamp, burst_end timestamp, failures bigint, unparsed bigint"
 _FAILURE_COLUMNS = "topic string, message_id bigint, failed_at timestamp"
 _HEALING_COLUMNS = "healed_by bigint, healed_at timestamp"
 _MESSAGE_KEY = ["topic", "message_id"]
+_FIRST_HEALING = """
+SELECT topic, message_id, failed_at,
+       min_by(healed_by, struct(healed_at, healed_by)) FILTER (WHERE healed_at IS NOT NULL) AS healed_by,
+       min(healed_at) AS healed_at
+FROM {changes}
+GROUP BY topic, message_id, failed_at
+"""
 
 
 def start_failure_bursts(
@@ -48,15 +56,47 @@ def start_failure_bursts(
 
     def update(batch: DataFrame, load: Load) -> int:
         with cached(_combined(batch.withColumn("burst", F.expr(times.floor_to("burst_start", gap))))) as new:
-            (first_day,) = new.selectExpr(f"string({times.utc_day(times.shifted('min(burst_start)', -gap))})").first()
-            if first_day is None:
-                return 0
-            within_reach = [partition for partition in table.partitions() if partition.slot >= first_day]
-            return table.rewrite(within_reach, lambda stored: join_bursts(new.unionByName(stored), gap), load)
+            near = _partitions_near(table, new, gap)
+            return table.rewrite(near, lambda stored: join_bursts(new.unionByName(stored), gap), load)
 
     return StreamJob(failures, consumer, {"bursts": update})
 
 
+def _partitions_near(table: Table, new: DataFrame, gap: timedelta) -> list[Partition]:
+    """The partitions that hold a burst at most ``gap`` away from a new one of the same sender.
+
+    Bursts are stored under the day they end. A new failure can only change a stored burst that reaches
+    into its own slot of time or the next on either side, so that is what the two are joined on.
+    """
+    width = times.micros(gap)
+    reach = new.selectExpr(
+        "struct(ordering_key) AS sender",
+        f"unix_micros(burst_start) - {width} AS since",
+        f"unix_micros(burst_end) + {width} AS until",
+    )
+    since, until = reach.agg(F.min("since"), F.max("until")).first()
+    if since is None:
+        return []
+    table.finish_swap()
+    recent = table.scan().where(f"{DAY_COLUMN} >= {times.utc_day(f'timestamp_micros({since})')}")
+    stored = recent.selectExpr(
+        "struct(ordering_key) AS sender",
+        f"greatest(unix_micros(burst_start), {since}) AS first",
+        f"least(unix_micros(burst_end), {until}) AS last",
+        LOAD_COLUMN,
+        f"string({DAY_COLUMN}) AS day",
+    )
+
+    def per_slot(spans: DataFrame, start: str, end: str) -> DataFrame:
+        return spans.selectExpr("*", f"explode(sequence({start} div {width}, {end} div {width})) AS slot")
+
+    pairs = per_slot(stored.where("first <= last"), "first", "last").join(
+        per_slot(reach, "since", "until"), ["sender", "slot"]
+    )
+    near = pairs.where("first <= until AND last >= since").select(LOAD_COLUMN, "day").distinct()
+    return [Partition(*row) for row in near.collect()]
+
+
 def join_bursts(bursts: DataFrame, gap: timedelta) -> DataFrame:
     """Join each sender's bursts that overlap or lie at most ``gap`` apart."""
     in_order = "PARTITION BY ordering_key ORDER BY burst_start, burst_end"
@@ -78,19 +118,18 @@ def _combined(bursts: DataFrame) -> DataFrame:
 class HealingLedger:
     """Failed messages, matched with the first sound retry that names them within ``patience``.
 
-    Three tables, named after ``address``: ``failures`` has every failed message with its retry, if
-    any; ``unhealed`` has those that still need a replay; and ``retries`` remembers sound retries,
-    which may arrive before their failure. A batch reworks only the days that it can affect.
+    ``address`` shows every failed message with its retry, if any, and ``<address>_unhealed`` those that
+    still need a replay. ``<address>_retries`` remembers sound retries, which may arrive before their
+    failure. A batch looks its own keys up in the days that can hold them, and appends what it learns.
     """
 
     def __init__(self, warehouse: Warehouse, address: str, patience: timedelta = timedelta(hours=6)):
-        def create(suffix: str, columns: str, time_column: str) -> Table:
-            return warehouse.create(address + suffix, Schema.from_ddl(columns), ByDay(time_column))
-
+        failure = Schema.from_ddl(f"{_FAILURE_COLUMNS}, {_HEALING_COLUMNS}")
         self.patience = patience
-        self.failures = create("", f"{_FAILURE_COLUMNS}, {_HEALING_COLUMNS}", "failed_at")
-        self.unhealed = create("_unhealed", _FAILURE_COLUMNS, "failed_at")
-        self.retries = create("_retries", f"topic string, message_id bigint, {_HEALING_COLUMNS}", "healed_at")
+        self.failures = ChangeLog(warehouse, address, failure, _FIRST_HEALING, ByDay("failed_at"))
+        self.retries = warehouse.create(f"{address}_retries", failure.without("failed_at"), ByDay("healed_at"))
+        unhealed = f"SELECT topic, message_id, failed_at FROM {self.failures.name} WHERE healed_by IS NULL"
+        warehouse.define_view(f"{address}_unhealed", unhealed)
 
     def start(self, messages: DataFrame, consumer: Consumer, schemas: Mapping[str, Schema]) -> StreamJob:
         judged = judge_by_topic(wrap_messages(messages), schemas).selectExpr(
@@ -99,7 +138,7 @@ class HealingLedger:
             f"outcome != '{OK}' AS failed",
             f"{retried_id('original.attributes')} AS retry_of",
         )
-        outputs = {"retries": self._note_retries, "failures": self._match, "unhealed": self._list_unhealed}
+        outputs = {"retries": self._note_retries, "failures": self._match}
         return StreamJob(judged.where("failed OR retry_of IS NOT NULL"), consumer, outputs)
 
     def _note_retries(self, batch: DataFrame, load: Load) -> int:
@@ -110,23 +149,17 @@ class HealingLedger:
         return self.retries.append(retries, load)
 
     def _match(self, batch: DataFrame, load: Load) -> int:
-        earliest = f"if(failed, event_time, {times.shifted('event_time', -self.patience)})"
-        affected = batch.selectExpr(f"explode(sequence({times.utc_day(earliest)}, {times.utc_day('event_time')}))")
-        days = [day for (day,) in affected.distinct().collect()]
-        retries = self.retries.read({day + timedelta(later) for day in days for later in range(self.patience.days + 2)})
-        new = batch.where("failed").selectExpr(*_MESSAGE_KEY, "event_time AS failed_at")
-
-        def matched(stored: DataFrame) -> DataFrame:
-            failures = new.unionByName(stored.select(*new.columns)).distinct()
-            in_time = f"healed_at BETWEEN failed_at AND {times.shifted('failed_at', self.patience)}"
-            healings = join_lookup(retries, failures, _MESSAGE_KEY).where(in_time)
-            first = F.expr("min_by(healed_by, if(healed_at IS NULL, NULL, struct(healed_at, healed_by))) AS healed_by")
-            everything = failures.unionByName(healings, allowMissingColumns=True)
-            return everything.groupBy(*new.columns).agg(first, F.min("healed_at").alias("healed_at"))
-
-        return self.failures.rewrite(self.failures.partitions(days), matched, load)
-
-    def _list_unhealed(self, batch: DataFrame, load: Load) -> int:
-        days = [partition.slot for partition in self.failures.partitions() if partition.load == str(load)]
-        unhealed = self.failures.read(days).where("healed_by IS NULL").select(*self.unhealed.schema.names)
-        return self.unhealed.replace(self.unhealed.partitions(days), unhealed, load)
+        first = f"if(failed, event_time, {times.shifted('event_time', -self.patience)})"
+        last = f"if(failed, {times.shifted('event_time', self.patience)}, event_time)"
+        reached = batch.selectExpr("failed", f"explode(sequence({times.utc_day(first)}, {times.utc_day(last)}))")
+        days = reached.distinct().collect()
+        all_retries = self.retries.read([day for failed, day in days if failed])
+        new_retries = self.retries.read_partitions(self.retries.partitions_of(load))
+        new_failures = batch.where("failed").selectExpr(*_MESSAGE_KEY, "event_time AS failed_at").distinct()
+        stored = self.failures.changes.read([day for failed, day in days if not failed])
+        retried = stored.join(new_retries.select(*_MESSAGE_KEY).distinct(), _MESSAGE_KEY, "left_semi")
+        pairs = join_lookup(all_retries, new_failures, _MESSAGE_KEY).unionByName(
+            join_lookup(new_retries, retried.select(*new_failures.columns).distinct(), _MESSAGE_KEY)
+        )
+        healings = pairs.where(f"healed_at BETWEEN failed_at AND {times.shifted('failed_at', self.patience)}")
+        return self.failures.add(new_failures.unionByName(healings, allowMissingColumns=True), load)

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 
 from millrace.operators.conform import accepted, conform, refused
-from millrace.operators.dead_letters import DEAD_LETTER_SCHEMA, explain_failures, ingest_letter
+from millrace.operators.dead_letters import DEAD_LETTER_SCHEMA, explain_failures, ingest_letter, typed_error_rows
 from millrace.operators.envelopes import wrap_messages
 from millrace.operators.salvage import unbatch_payloads
+from millrace.operators.typed_rows import split_typed_rows
 from millrace.operators.user_function import UserFunction, apply_user_function
 from millrace.schema import Field, Schema
 from millrace.streaming.consumer import Consumer, Output, StreamJob
+from millrace.tables.foreign import Sink
 from millrace.tables.layout import INGESTION_TIME
-from millrace.tables.table import Sink
+from millrace.tables.table import Load
 
 TARGET = "target"
 DEAD_LETTERS = "dead_letters"
@@ -50,6 +52,25 @@ def start_unbatching_ingest(messages: DataFrame, consumer: Consumer, target: Sin
     return StreamJob(sorted_out, consumer, {TARGET: rows_to(target, *origin), DEAD_LETTERS: letters_to(dead_letters)})
 
 
+def start_typed_ingest(
+    rows: DataFrame, consumer: Consumer, target: Sink, dead_letters: Sink, strict: bool = True
+) -> StreamJob:
+    """Append typed rows, matched to the target's columns by name. Each row that it refuses becomes a dead letter.
+
+    ``strict`` is that of ``split_typed_rows``; without it, the check is that of a batch write.
+    """
+
+    def append(batch: DataFrame, load: Load) -> int:
+        sound, _ = split_typed_rows(batch, target.schema, strict)
+        return target.append(sound, load)
+
+    def keep_refused(batch: DataFrame, load: Load) -> int:
+        _, unsound = split_typed_rows(batch, target.schema, strict)
+        return dead_letters.append(typed_error_rows(unsound, target.schema), load)
+
+    return StreamJob(rows, consumer, {TARGET: append, DEAD_LETTERS: keep_refused})
+
+
 def sort_out(envelopes: DataFrame, schema: Schema, *keep: str) -> DataFrame:
     """Judge message envelopes, leaving ``outcome``, ``record`` and the SQL expressions in ``keep``.
 

@@ -1,17 +1,19 @@
 """Ingests that remember keys: each message once, or the latest version of each record."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from millrace.functions import times
 from millrace.operators.conform import accepted
 from millrace.operators.envelopes import wrap_messages
 from millrace.schema import Field, Schema
 from millrace.streaming.consumer import Consumer, StreamJob
 from millrace.streaming.ingest import DEAD_LETTERS, MESSAGE_ID, TARGET, letters_to, rows_to, sort_out
-from millrace.tables.layout import INGESTION_TIME, ByDay
-from millrace.tables.merging import keep_latest, touched_partitions
-from millrace.tables.table import Load, Table
+from millrace.tables.change_log import ChangeLog
+from millrace.tables.compaction import ripe_partitions
+from millrace.tables.foreign import Sink
+from millrace.tables.layout import DAY_COLUMN, INGESTION_TIME, ByDay
+from millrace.tables.table import LOAD_COLUMN, Load, Partition, Table
 from millrace.tables.warehouse import Warehouse
 
 SEEN = "seen"
@@ -28,51 +30,59 @@ def open_seen_messages(warehouse: Warehouse, address: str) -> Table:
 
 
 def start_deduplicating_ingest(
-    messages: DataFrame, consumer: Consumer, target: Table, dead_letters: Table, seen: Table
+    messages: DataFrame, consumer: Consumer, target: Sink, dead_letters: Sink, seen: Table
 ) -> StreamJob:
     """Load or dead-letter each message once, however often and however much later it comes again.
 
-    The target has the column ``MESSAGE_ID`` beside the record's. A redelivery has the publish time
-    of its first delivery, so a batch is checked against the ids of its own days only.
+    The target has the column ``MESSAGE_ID`` beside the record's. Repeats are dropped before they are parsed.
     """
-
-    def keys_of(batch: DataFrame) -> DataFrame:
-        return batch.selectExpr(*_MESSAGE_KEY, f"event_time AS {INGESTION_TIME}")
+    schema = target.schema.without(MESSAGE_ID.name)
 
     def first_deliveries(batch: DataFrame, load: Load) -> DataFrame:
-        # A batch that is repeated after a restart must not be checked against itself.
-        earlier = [part for part in touched_partitions(seen, keys_of(batch)) if part.load != str(load)]
         # In this order, Spark can send the ids of a small batch to the stored ones instead of shuffling those.
-        repeats = seen.read_partitions(earlier).join(batch.select(*_MESSAGE_KEY).distinct(), _MESSAGE_KEY, "left_semi")
-        return batch.dropDuplicates(_MESSAGE_KEY).join(repeats, _MESSAGE_KEY, "left_anti")
+        repeats = seen_near(seen, batch, load).join(batch.select(*_MESSAGE_KEY).distinct(), _MESSAGE_KEY, "left_semi")
+        new = batch.dropDuplicates(_MESSAGE_KEY).join(repeats, _MESSAGE_KEY, "left_anti")
+        return sort_out(wrap_messages(new), schema, *_MESSAGE_KEY, "event_time", "letter")
 
-    schema = target.schema.without(MESSAGE_ID.name)
-    sorted_out = sort_out(wrap_messages(messages), schema, *_MESSAGE_KEY, "event_time", "letter")
-    outputs = {
-        TARGET: rows_to(target, MESSAGE_ID.name),
-        DEAD_LETTERS: letters_to(dead_letters),
-        SEEN: lambda batch, load: seen.append(keys_of(batch), load),
-    }
-    return StreamJob(sorted_out, consumer, outputs, first_deliveries)
+    def remember(batch: DataFrame, load: Load) -> int:
+        return seen.append(batch.selectExpr(*_MESSAGE_KEY, f"event_time AS {INGESTION_TIME}"), load)
 
+    outputs = {TARGET: rows_to(target, MESSAGE_ID.name), DEAD_LETTERS: letters_to(dead_letters), SEEN: remember}
+    return StreamJob(messages, consumer, outputs, first_deliveries)
 
-def start_upserting_ingest(
-    messages: DataFrame,
-    consumer: Consumer,
-    target: Table,
-    dead_letters: Table,
-    keys: Sequence[str],
-    order: Sequence[str] = ("event_time", "topic", "message_id"),
-) -> StreamJob:
-    """Keep in the target the last version of each key, by the SQL expressions in ``order``.
 
-    The target has ``VERSION_FIELDS`` after the record's columns. Give it a ``ByKey`` layout, so that
-    a batch rewrites only the buckets it has updates for.
+def seen_near(seen: Table, batch: DataFrame, load: Load) -> DataFrame:
+    """The ids from earlier loads that a batch may repeat.
+
+    A redelivery has the publish time of its first delivery, so only the batch's own days are read, and
+    of each only the range of ids that the batch has there. Those days' loads are folded in id order
+    when they have become many, which lets Parquet's statistics skip the other ranges.
     """
+    day = F.expr(times.utc_day("event_time"))
+    spans = batch.groupBy(day).agg(F.min("message_id"), F.max("message_id")).collect()
+
+    def earlier() -> list[Partition]:
+        """A batch that is repeated after a restart must not be checked against itself."""
+        return [part for part in seen.partitions([span[0] for span in spans]) if part.load != str(load)]
+
+    partitions = earlier()
+    if ripe := ripe_partitions(seen, partitions):
+        folded = seen.scan(ripe).drop(LOAD_COLUMN).repartitionByRange(DAY_COLUMN, "message_id")
+        seen.replace(ripe, folded.sortWithinPartitions(DAY_COLUMN, "message_id"))
+        partitions = earlier()
+    tests = [F.col(DAY_COLUMN).eqNullSafe(day) & F.col("message_id").between(low, high) for day, low, high in spans]
+    while len(tests) > 1:
+        # Pairing keeps the condition shallow, however many days a backlog spans.
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return seen.scan(partitions).where(tests[0] if tests else "false").select(*_MESSAGE_KEY)
+
+
+def start_upserting_ingest(messages: DataFrame, consumer: Consumer, target: ChangeLog, dead_letters: Sink) -> StreamJob:
+    """Merge each batch into a table from ``open_latest_versions``, which has ``VERSION_FIELDS`` after the record's."""
     version = [field.name for field in VERSION_FIELDS]
-    sorted_out = sort_out(wrap_messages(messages), target.schema.without(*version), *version, "letter")
+    sorted_out = sort_out(wrap_messages(messages), target.changes.schema.without(*version), *version, "letter")
     outputs = {
-        TARGET: lambda batch, load: keep_latest(target, accepted(batch, *version), keys, order, load),
+        TARGET: lambda batch, load: target.add(accepted(batch, *version), load),
         DEAD_LETTERS: letters_to(dead_letters),
     }
     return StreamJob(sorted_out, consumer, outputs)

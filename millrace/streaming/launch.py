@@ -11,6 +11,7 @@ from millrace.operators.user_function import UserFunction
 from millrace.schema import Schema
 from millrace.sources.topics import Topic
 from millrace.streaming.consumer import Consumer, StreamJob
+from millrace.streaming.failures import start_ingest_with_error_topic
 from millrace.streaming.ingest import start_ingest
 from millrace.tables.address import TableAddress, dead_letter_address
 from millrace.tables.dispositions import CREATE_NEVER, WRITE_APPEND, WriteOptions, open_dead_letters, open_target
@@ -26,8 +27,8 @@ class IngestOptions:
     resumes where that subscription left off; an unnamed one belongs to this source and table.
 
     The target must exist, unless ``write`` allows it to be created with ``schema``. Failures go to
-    ``dead_letter_table``, which defaults to ``<table>_error_records``, unless ``drop_failures`` is set.
-    ``interval`` and ``halt_before`` are those of ``Consumer``.
+    ``dead_letter_table``, which defaults to ``<table>_error_records``. They can be published to an
+    ``error_topic`` instead, or dropped. ``interval`` and ``halt_before`` are those of ``Consumer``.
     """
 
     source: Topic
@@ -36,6 +37,7 @@ class IngestOptions:
     subscription: str | None = None
     start_time: datetime | None = None
     dead_letter_table: str | None = None
+    error_topic: Topic | None = None
     drop_failures: bool = False
     function: UserFunction | None = None
     write: WriteOptions = WriteOptions(create_disposition=CREATE_NEVER)
@@ -46,6 +48,10 @@ class IngestOptions:
     def __post_init__(self) -> None:
         if TableAddress.parse(self.table) == TableAddress.parse(self.dead_letters):
             raise OptionError("the dead-letter table must differ from the target")
+        if self.error_topic and (self.dead_letter_table is not None or self.drop_failures):
+            raise OptionError("failures cannot both go to an error topic and be stored or dropped")
+        if self.error_topic and self.source.receives_from(self.error_topic):
+            raise OptionError("the error topic must differ from the source, or failures would circle forever")
         if self.subscription is not None and not self.use_subscription:
             raise OptionError("a subscription is named, but use_subscription is off")
         if self.write.write_disposition != WRITE_APPEND:
@@ -66,6 +72,8 @@ def launch_ingest(warehouse: Warehouse, options: IngestOptions) -> StreamJob:
         since = options.start_time or datetime.now(timezone.utc)
         name = uuid4().hex
     messages = options.source.stream(warehouse.spark, since)
-    dead_letters = None if options.drop_failures else open_dead_letters(warehouse, options.dead_letters)
     consumer = Consumer(warehouse.position_folder(name), options.interval, halt_before=options.halt_before)
+    if options.error_topic:
+        return start_ingest_with_error_topic(messages, consumer, target, options.error_topic, options.function)
+    dead_letters = None if options.drop_failures else open_dead_letters(warehouse, options.dead_letters)
     return start_ingest(messages, consumer, target, dead_letters, options.function)

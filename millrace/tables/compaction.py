@@ -1,14 +1,19 @@
 """Rewriting the many small files of a long-running ingest into few large ones."""
 
 import math
+from collections import defaultdict
+from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
+from millrace import files
 from millrace.errors import OptionError
 from millrace.tables.table import LOAD_COLUMN, Partition, Table
 
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
+LOADS_BEFORE_FOLDING = 8
 
 
 class Compaction(NamedTuple):
@@ -47,3 +52,22 @@ def compact(table: Table, target_file_bytes: int = DEFAULT_FILE_BYTES) -> Compac
     else:
         rows = rows.coalesce(wanted)
     return Compaction(sum(row.files for row in small), table.replace(partitions, rows.drop(LOAD_COLUMN)))
+
+
+def ripe_partitions(table: Table, partitions: Sequence[Partition]) -> list[Partition]:
+    """The partitions that a stream should now fold into one per slot, to keep its own state compact.
+
+    A slot with many loads gives its smallest ones, up to the largest that the smaller ones rival
+    together. Each fold thus doubles the load that a row is in, and no row is rewritten often.
+    """
+    by_slot = defaultdict(list)
+    for partition in partitions:
+        by_slot[partition.slot].append(partition)
+    ripe = []
+    for loads in by_slot.values():
+        if len(loads) >= LOADS_BEFORE_FOLDING:
+            sized = sorted((files.size(table.spark, table.location(load)), load) for load in loads)
+            totals = accumulate(size for size, _ in sized)
+            rivalled = [place for place, total in enumerate(totals) if place and total >= 2 * sized[place][0]]
+            ripe += [load for _, load in sized[: max(rivalled, default=-1) + 1]]
+    return ripe

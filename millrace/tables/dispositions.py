@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from millrace.errors import OptionError, SchemaError, TableNotEmptyError
 from millrace.operators.conform import accepted, conform, refused
 from millrace.operators.dead_letters import DEAD_LETTER_SCHEMA
-from millrace.operators.typed_rows import split_incomplete
+from millrace.operators.typed_rows import split_typed_rows
 from millrace.schema import Field, Schema
+from millrace.session import materialize
+from millrace.tables.foreign import Sink
 from millrace.tables.layout import INGESTION_TIME, ByDay
-from millrace.tables.table import Sink, Table
 from millrace.tables.warehouse import Warehouse
 
 WRITE_APPEND, WRITE_TRUNCATE, WRITE_EMPTY = WRITE_DISPOSITIONS = ("WRITE_APPEND", "WRITE_TRUNCATE", "WRITE_EMPTY")
@@ -53,13 +54,12 @@ def write_rows(
     options: WriteOptions = WriteOptions(),
     schema: Schema | None = None,
 ) -> WriteResult:
-    """Write typed rows, matching columns by name. Rows that lack a REQUIRED value are refused.
+    """Write typed rows, matching columns by name. Rows that lack a REQUIRED value or overflow are refused.
 
     A missing table is created with ``schema``, or else with the rows' own columns.
     """
     table = open_target(warehouse, address, options, schema or Schema.from_spark(rows.drop(INGESTION_TIME).schema))
-    complete, incomplete = split_incomplete(rows, table.schema)
-    return WriteResult(table, store(table, complete, options), incomplete)
+    return _write(table, *split_typed_rows(rows, table.schema, strict=False), options)
 
 
 def write_json(
@@ -73,7 +73,7 @@ def write_json(
     table = open_target(warehouse, address, options, schema)
     judged = conform(texts, table.schema)
     ingestion_time = [INGESTION_TIME] if INGESTION_TIME in texts.columns else []
-    return WriteResult(table, store(table, accepted(judged, *ingestion_time), options), refused(judged))
+    return _write(table, accepted(judged, *ingestion_time), refused(judged), options)
 
 
 def open_target(warehouse: Warehouse, address: str, options: WriteOptions, schema: Schema | None) -> Sink:
@@ -84,15 +84,15 @@ def open_target(warehouse: Warehouse, address: str, options: WriteOptions, schem
     if schema and options.create_disposition == CREATE_IF_NEEDED and not warehouse.exists(address):
         layout = ByDay(options.partition_column) if options.partition_type == BY_TIME else None
         return warehouse.create(address, schema, layout)
-    table = warehouse.table(address) if options.write_disposition == WRITE_TRUNCATE else warehouse.sink(address)
+    table = warehouse.sink(address)
     if options.write_disposition == WRITE_EMPTY and not table.read().isEmpty():
         raise TableNotEmptyError(f"the table {address} already holds rows")
     return table
 
 
-def open_dead_letters(warehouse: Warehouse, address: str, *beside: Field) -> Table:
-    """A dead-letter table, created if needed, with any further columns before the usual ones."""
-    table = warehouse.create(address, Schema.of(*beside, *DEAD_LETTER_SCHEMA))
+def open_dead_letters(warehouse: Warehouse, address: str, *beside: Field) -> Sink:
+    """A dead-letter table of any making. A missing one is created, with any further columns before the usual ones."""
+    table = open_target(warehouse, address, WriteOptions(), Schema.of(*beside, *DEAD_LETTER_SCHEMA))
     if not set(DEAD_LETTER_SCHEMA.names) <= set(table.schema.names):
         raise SchemaError(f"{address} exists and is not a dead-letter table")
     return table
@@ -100,6 +100,11 @@ def open_dead_letters(warehouse: Warehouse, address: str, *beside: Field) -> Tab
 
 def store(table: Sink, rows: DataFrame, options: WriteOptions) -> int:
     """Append the rows, or under WRITE_TRUNCATE put them in the place of all others."""
+    return table.overwrite(rows) if options.write_disposition == WRITE_TRUNCATE else table.append(rows)
+
+
+def _write(table: Sink, rows: DataFrame, refused_rows: DataFrame, options: WriteOptions) -> WriteResult:
+    """The refused rows may come from the very table that is truncated, so then they are stored first."""
     if options.write_disposition == WRITE_TRUNCATE:
-        return table.replace(table.partitions(), rows)
-    return table.append(rows)
+        refused_rows = materialize(refused_rows)
+    return WriteResult(table, store(table, rows, options), refused_rows)

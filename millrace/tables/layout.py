@@ -14,6 +14,7 @@ from millrace.schema import Schema
 INGESTION_TIME = "_PARTITIONTIME"
 DAY_COLUMN = "partition_day"
 BUCKET_COLUMN = "key_bucket"
+DESTINATION = "routed_to"
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,22 @@ class ByKey:
         return f"{self.column} int COMMENT {sql.text(json.dumps({'keys': self.sources, 'buckets': self.buckets}))}"
 
 
-Layout = ByDay | ByKey
+@dataclass(frozen=True)
+class ByDestination:
+    """One partition per table address, which writers hand over beside each row as ``DESTINATION``."""
+
+    column = DESTINATION
+    sources = (DESTINATION,)
+    ddl = f"{DESTINATION} string COMMENT 'address'"
+
+    def check(self, schema: Schema) -> None:
+        """Rows of any schema can be routed."""
+
+    def value(self, schema: Schema) -> str:
+        return self.column
+
+
+Layout = ByDay | ByKey | ByDestination
 
 
 def layout_of(column: T.StructField) -> Layout | None:
@@ -80,4 +96,4 @@ def layout_of(column: T.StructField) -> Layout | None:
     if comment and column.name == BUCKET_COLUMN:
         noted = json.loads(comment)
         return ByKey(tuple(noted["keys"]), noted["buckets"])
-    return None
+    return ByDestination() if column.name == DESTINATION else None

@@ -51,15 +51,6 @@ def upsert(table: Table, updates: DataFrame, keys: Sequence[str], order: Sequenc
     return merge(table, winners, replace_keys)
 
 
-def keep_latest(
-    table: Table, versions: DataFrame, keys: Sequence[str], order: Sequence[str], load: Load | None = None
-) -> int:
-    """Keep one row per key, the last by ``order``, so a late but older version overwrites nothing."""
-    _require_layout_within(table, keys)
-    newest = pick_per_key(versions, keys, order)
-    return merge(table, newest, lambda stored, new: pick_per_key(stored.unionByName(new), keys, order), load)
-
-
 def insert_missing(table: Table, candidates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> int:
     """Append the first candidate of each key that is not stored yet. Only the stored keys are read."""
     firsts = pick_per_key(candidates, keys, order, last=False)

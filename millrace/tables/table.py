@@ -3,15 +3,19 @@
 Every write goes to a new folder, which ``ALTER TABLE ... ADD PARTITION`` then makes visible as a
 *load*. That gives the jobs what plain appends lack: readers never see half of a write, a micro-batch
 that is repeated after a crash is stored once, and writers do not get in each other's way. Replacing
-rows drops partitions from the catalog; no file is ever changed or deleted.
+rows drops partitions from the catalog and changes no file. A table is read through a view, which shows
+either the old or the new partitions while they are being exchanged.
 """
 
 from __future__ import annotations
 
 import json
+import re
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +26,8 @@ from millrace import files
 from millrace.errors import SchemaError
 from millrace.functions import sql
 from millrace.schema import Schema
-from millrace.session import count_written
-from millrace.tables.layout import INGESTION_TIME, Layout
+from millrace.session import count_written, setting
+from millrace.tables.layout import INGESTION_TIME, Layout, layout_of
 
 LOAD_COLUMN = "ingest_load"
 
@@ -32,8 +36,10 @@ _NULL_SLOT = "__HIVE_DEFAULT_PARTITION__"
 _SWAP_PROPERTY = "millrace.swap"
 # Per writer, the last load that a rewrite has taken over, and that must not be added again.
 _ABSORBED_PROPERTY = "millrace.absorbed"
-# Spark hands the catalog this many new partitions at a time.
-_PARTITIONS_PER_CALL = 100
+# By default Spark hands the catalog a hundred partitions at a time, so that a larger load could appear in part.
+_ALL_PARTITIONS_AT_ONCE = ("spark.sql.addPartitionInBatch.size", str(2**31 - 1))
+# Up to this many slots are listed one by one; for more, one full listing is cheaper.
+_SLOTS_LISTED_SINGLY = 8
 
 
 class Load(NamedTuple):
@@ -56,26 +62,26 @@ class Load(NamedTuple):
 
 
 class Partition(NamedTuple):
-    """The rows that one load put into one slot: a day or bucket as text, or none."""
+    """The rows that one load put into one slot: a day, bucket or destination as text, or none."""
 
     load: str
     slot: str | None = None
 
 
-class _Swap(NamedTuple):
-    """New partitions, the folder that holds them, and the partitions that they replace."""
+class _Written(NamedTuple):
+    """A load whose files are complete, and that a table may or may not have been given yet."""
 
-    folder: str
-    added: Sequence[Partition]
-    dropped: Sequence[Partition]
+    table: str
+    path: str
+    partitions: Sequence[Partition]
+    rows: int
 
 
 @dataclass
 class Table:
-    """A handle on a table; get one from a ``Warehouse``.
+    """A handle on a table; get one from a ``Warehouse``. SQL reads it under ``name``.
 
-    Any number of writers may append at once, also during a rewrite. Only one may rewrite at a time;
-    a batch append to over a hundred partitions counts as a rewrite.
+    Any number of writers may append at once, also during a rewrite. Only one may rewrite at a time.
     """
 
     spark: SparkSession
@@ -83,7 +89,14 @@ class Table:
     folder: str
     schema: Schema
     layout: Layout | None = None
-    known_properties: dict[str, str] | None = None
+    _own_paths: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+
+    @classmethod
+    def open(cls, spark: SparkSession, name: str, folder: str) -> Table:
+        """The handle for what the catalog has under a name."""
+        columns = [column for column in spark.table(storage_name(name)).schema if column.name != LOAD_COLUMN]
+        layout = layout_of(columns[-1])
+        return cls(spark, name, folder, Schema.from_spark(T.StructType(columns[:-1] if layout else columns)), layout)
 
     def read(self, slots: Collection[object] | None = None) -> DataFrame:
         """The declared columns of all rows, or of the given days or buckets only."""
@@ -99,41 +112,37 @@ class Table:
         return self.scan(partitions).selectExpr(*self.schema.quoted_names)
 
     def scan(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
-        """The rows of some or all partitions with the partition columns. An interrupted swap doubles none."""
-        rows = self.spark.table(self.name)
-        if partitions is not None:
-            return rows.where(self._in_partitions(partitions))
-        if swap := self._unfinished_swap():
-            hidden = swap.dropped if set(swap.added) <= set(self._listed()) else swap.added
-            return rows.where(f"NOT ({self._in_partitions(hidden)})")
-        return rows
+        """The rows of some or all partitions with the partition columns. Those of some have ``_metadata`` too."""
+        if partitions is None:
+            return self.spark.table(self.name)
+        return self.spark.table(storage_name(self.name)).where(self._in_partitions(partitions))
 
     def partitions(self, slots: Collection[object] | None = None) -> list[Partition]:
         """The partitions of the whole table or of the given slots, after finishing any interrupted swap."""
-        self._catch_up()
-        wanted = None if slots is None else _slot_texts(slots)
-        return [partition for partition in self._listed() if wanted is None or partition.slot in wanted]
+        self.finish_swap()
+        if slots is None:
+            return self._listed()
+        wanted = _slot_texts(slots)
+        if len(wanted) > _SLOTS_LISTED_SINGLY:
+            return [partition for partition in self._listed() if partition.slot in wanted]
+        return [found for slot in wanted for found in self._listed(f"{self.layout.column} = {sql.text(slot)}")]
+
+    def partitions_of(self, load: Load) -> list[Partition]:
+        return self._listed(f"{LOAD_COLUMN} = {sql.text(str(load))}")
+
+    def location(self, partition: Partition) -> str:
+        """The folder that holds a partition's files."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {storage_name(self.name)} {self._spec(partition)}")
+        return next(value for key, value, _ in described.collect() if key == "Location" and "/" in value)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> int:
         """Add rows, matched to the columns by name, and return their number. A repeated load adds none."""
         load = load or Load.one_off()
-        if self._was_absorbed(load) or self._is_stored(load):
+        if self._has(load):
             return 0
-        folder, added, count = self._write(rows, load)
-        if len(added) > _PARTITIONS_PER_CALL and load.number is None:
-            self._catch_up()
-            self._swap(_Swap(folder, added, []), load)
-        else:
-            self._add_partitions(f"{self.folder}/{folder}", added)
-        return count
-
-    def attach(self, folder: str, schema: Schema, load: Load) -> None:
-        """Add a folder of Parquet files of the given schema to an unpartitioned table, without copying it."""
-        problems = ["it is partitioned"] if self.layout else list(schema.breaking_changes(self.schema))
-        if problems:
-            raise SchemaError(f"cannot attach files to {self.name}: {'; '.join(problems)}")
-        if not self._was_absorbed(load):
-            self._add_partitions(folder, [Partition(str(load))])
+        written = self._write(rows, load)
+        self._add(written)
+        return written.rows
 
     def replace(self, old: Sequence[Partition], rows: DataFrame, load: Load | None = None) -> int:
         """Put rows in the place of some of ``partitions()`` and return their number.
@@ -142,11 +151,15 @@ class Table:
         their slot column along are written in the tasks they are in, without a shuffle.
         """
         load = load or Load.one_off()
-        if self._was_absorbed(load):
-            return 0
-        folder, added, count = self._write(rows, load)
-        self._swap(_Swap(folder, added, old), load)
-        return count
+        if not old or self._has(load):
+            return self.append(rows, load)
+        written = self._write(rows, load)
+        self._swap(old, load, written)
+        return written.rows
+
+    def overwrite(self, rows: DataFrame) -> int:
+        """Replace all rows, even by rows read from this table."""
+        return self.replace(self.partitions(), rows)
 
     def rewrite(
         self, old: Sequence[Partition], change: Callable[[DataFrame], DataFrame], load: Load | None = None
@@ -154,31 +167,78 @@ class Table:
         """Replace the rows of partitions by ``change(rows)``."""
         return self.replace(old, change(self.read_partitions(old)), load)
 
+    def move(self, old: Sequence[Partition], kept: DataFrame, target: Table, moved: DataFrame, label: str) -> int:
+        """Replace partitions by ``kept`` and append ``moved`` to another table; return the rows moved.
+
+        A job that stops midway has changed neither table, or the next one finishes both. The name of
+        the new load starts with ``label``, a word without dots.
+        """
+        load = Load(f"{label}-{uuid4().hex}", 0)
+        handed_over = target._write(moved, load)
+        if handed_over.rows:
+            self._swap(old, load, handed_over, self._write(kept, load))
+        return handed_over.rows
+
+    def finish_swap(self) -> None:
+        """Finish the swap that a stopped job has left, if any."""
+
+        def partitions(pairs: list[list]) -> list[Partition]:
+            return [Partition(*pair) for pair in pairs]
+
+        if noted := self._properties().get(_SWAP_PROPERTY):
+            dropped, added = json.loads(noted)
+            written = [_Written(table, path, partitions(pairs), rows) for table, path, pairs, rows in added]
+            self._finish(partitions(dropped), written)
+
     def widen(self, schema: Schema) -> None:
         """Add fields at any level or relax REQUIRED ones. Stored files are not rewritten."""
         problems = list(self.schema.breaking_changes(schema))
         if problems:
             raise SchemaError(f"cannot change {self.name}: {'; '.join(problems)}")
+        self.finish_swap()
         # ALTER TABLE cannot reach into the structs of a Parquet table, but the catalog itself can.
         state = self.spark._jsparkSession.sessionState()
-        identifier = state.sqlParser().parseTableIdentifier(self.name)
+        identifier = state.sqlParser().parseTableIdentifier(storage_name(self.name))
         state.catalog().alterTableDataSchema(identifier, state.sqlParser().parseTableSchema(schema.ddl))
-        self.spark.catalog.refreshTable(self.name)
+        self.spark.catalog.refreshTable(storage_name(self.name))
+        self._hide([])
         self.schema = schema
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished loads, which may be removed while no job uses the table."""
-        live = {partition.load for partition in self.partitions()}
-        names = files.children(self.spark, self.folder)
-        return [f"{self.folder}/{name}" for name in names if name.rpartition("-")[0] not in live]
-
-    def _write(self, rows: DataFrame, load: Load) -> tuple[str, list[Partition], int]:
-        """Write rows to a new folder; return its name, the partitions in it and the number of rows."""
-        folder = f"{load}-{uuid4().hex[:8]}"
-        path = f"{self.folder}/{folder}"
+        """Folders of replaced or unfinished partitions, which may be removed while no job uses the table."""
+        live, paths = defaultdict(list), defaultdict(list)
+        for partition in self.partitions():
+            live[partition.load].append(partition)
+        for name in files.children(self.spark, self.folder):
+            paths[name.rpartition("-")[0]].append(f"{self.folder}/{name}")
+        unused = []
+        for load, attempts in paths.items():
+            for path in attempts:
+                if not live[load] or len(attempts) > 1 and path.rpartition("/")[2] not in self.location(live[load][0]):
+                    unused.append(path)
+                elif self.layout:
+                    slots = {partition.slot for partition in live[load]}
+                    names = files.children(self.spark, path)
+                    unused += [f"{path}/{name}" for name in names if slot_in(name) not in slots]
+        return unused
+
+    def discard_own_unused_folders(self) -> list[str]:
+        """Remove those ``unused_folders`` that this very handle wrote, and return the others."""
+        others = []
+        for folder in self.unused_folders():
+            if self._own_paths.isdisjoint((folder, folder.rpartition("/")[0])):
+                others.append(folder)
+            else:
+                files.remove_folder(self.spark, folder)
+        return others
+
+    def _write(self, rows: DataFrame, load: Load) -> _Written:
+        """Write rows to a new folder."""
+        path = f"{self.folder}/{load}-{uuid4().hex[:8]}"
+        self._own_paths.add(path)
         if self.layout is None:
             count = count_written(aligned(rows, self.schema.spark_type), lambda frame: frame.write.parquet(path))
-            return folder, [Partition(str(load))] if count else [], count
+            return _Written(self.name, path, [Partition(str(load))] if count else [], count)
         slot = self.layout.column
         if INGESTION_TIME not in rows.columns:
             rows = rows.withColumn(INGESTION_TIME, F.current_timestamp())
@@ -187,66 +247,58 @@ class Table:
             rows = rows.withColumn(slot, F.expr(self.layout.value(self.schema))).hint("rebalance", slot)
         rows = aligned(rows, self.schema.spark_type.add(rows.schema[slot]))
         count = count_written(rows, lambda frame: frame.write.partitionBy(slot).parquet(path))
-        return folder, [Partition(str(load), _slot_in(name)) for name in files.children(self.spark, path)], count
+        partitions = [Partition(str(load), slot_in(name)) for name in files.children(self.spark, path)]
+        return _Written(self.name, path, partitions, count)
+
+    def _add(self, written: _Written) -> None:
+        clauses = []
+        for partition in written.partitions:
+            below = f"/{self.layout.column}={quote(partition.slot or _NULL_SLOT)}" if self.layout else ""
+            clauses.append(f"{self._spec(partition)} LOCATION {sql.text(written.path + below)}")
+        if clauses:
+            with setting(self.spark, *_ALL_PARTITIONS_AT_ONCE):
+                self._alter("ADD IF NOT EXISTS " + " ".join(clauses))
 
-    def _swap(self, swap: _Swap, load: Load) -> None:
-        """Exchange partitions. Once that is noted on the table, the next rewrite would finish it."""
+    def _swap(self, dropped: Sequence[Partition], load: Load, *added: _Written) -> None:
+        """Exchange partitions; the last of ``added`` is this table's. Once noted, the next rewrite would finish it."""
         absorbed = self._absorbed()
-        for writer, number in (load, *(Load.parse(partition.load) for partition in swap.dropped)):
+        for writer, number in (load, *(Load.parse(partition.load) for partition in dropped)):
             if number is not None:
                 absorbed[writer] = max(number, absorbed.get(writer, number))
-        noted = {_SWAP_PROPERTY: json.dumps(swap), _ABSORBED_PROPERTY: json.dumps(absorbed)}
-        self.known_properties = None
+        noted = {_SWAP_PROPERTY: json.dumps([dropped, added]), _ABSORBED_PROPERTY: json.dumps(absorbed)}
+        self._hide(added[-1].partitions)
         self._alter(f"SET TBLPROPERTIES ({', '.join(f'{key} = {sql.text(value)}' for key, value in noted.items())})")
-        self._finish(swap)
-        self.known_properties = {_ABSORBED_PROPERTY: noted[_ABSORBED_PROPERTY]}
-
-    def _finish(self, swap: _Swap) -> None:
-        self._add_partitions(f"{self.folder}/{swap.folder}", swap.added)
-        if swap.dropped:
-            self._alter("DROP IF EXISTS " + ", ".join(map(self._spec, swap.dropped)))
+        self._finish(dropped, added)
+
+    def _finish(self, dropped: Sequence[Partition], added: Sequence[_Written]) -> None:
+        *handed_over, own = added
+        for written in handed_over:
+            target = Table.open(self.spark, written.table, written.path.rpartition("/")[0])
+            if not target._has(Load.parse(written.partitions[0].load)):
+                target._add(written)
+        self._add(own)
+        self._hide(dropped)
+        self._alter("DROP IF EXISTS " + ", ".join(map(self._spec, dropped)))
+        self._hide([])
         self._alter(f"UNSET TBLPROPERTIES IF EXISTS ({_SWAP_PROPERTY})")
 
-    def _catch_up(self) -> None:
-        """Learn what other jobs have noted on the table, and finish a swap that one of them left."""
-        self.known_properties = None
-        if swap := self._unfinished_swap():
-            self._finish(swap)
-
-    def _unfinished_swap(self) -> _Swap | None:
-        noted = self._properties().get(_SWAP_PROPERTY)
-        if noted is None:
-            return None
-        folder, added, dropped = json.loads(noted)
-        return _Swap(folder, [Partition(*pair) for pair in added], [Partition(*pair) for pair in dropped])
+    def _has(self, load: Load) -> bool:
+        """A rewrite notes a load before it drops it, so in this order no concurrent one can hide it from both tests."""
+        if load.number is None:
+            return False
+        return bool(self.partitions_of(load)) or load.number <= self._absorbed().get(load.writer, -1)
 
     def _absorbed(self) -> dict[str, int]:
         return json.loads(self._properties().get(_ABSORBED_PROPERTY, "{}"))
 
-    def _was_absorbed(self, load: Load) -> bool:
-        return load.number is not None and load.number <= self._absorbed().get(load.writer, -1)
-
-    def _is_stored(self, load: Load) -> bool:
-        """A load of many partitions may have been added in part; repeating it adds the missing ones."""
-        return load.number is not None and 0 < len(self._listed(load)) < _PARTITIONS_PER_CALL
-
     def _properties(self) -> dict[str, str]:
-        if self.known_properties is None or _SWAP_PROPERTY in self.known_properties:
-            self.known_properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        return self.known_properties
-
-    def _listed(self, load: Load | None = None) -> list[Partition]:
-        only = f"PARTITION ({LOAD_COLUMN} = {sql.text(str(load))})" if load else ""
-        paths = (path.rpartition("/") for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name} {only}").collect())
-        return [Partition(last.partition("=")[2], _slot_in(first) if first else None) for first, _, last in paths]
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {storage_name(self.name)}").collect())
 
-    def _add_partitions(self, path: str, partitions: Sequence[Partition]) -> None:
-        clauses = []
-        for partition in partitions:
-            location = f"{path}/{self.layout.column}={partition.slot or _NULL_SLOT}" if self.layout else path
-            clauses.append(f"{self._spec(partition)} LOCATION {sql.text(location)}")
-        if clauses:
-            self._alter("ADD IF NOT EXISTS " + " ".join(clauses))
+    def _listed(self, assignment: str | None = None) -> list[Partition]:
+        only = f"PARTITION ({assignment})" if assignment else ""
+        listing = self.spark.sql(f"SHOW PARTITIONS {storage_name(self.name)} {only}").collect()
+        paths = (path.rpartition("/") for (path,) in listing)
+        return [Partition(last.partition("=")[2], slot_in(first) if first else None) for first, _, last in paths]
 
     def _spec(self, partition: Partition) -> str:
         in_slot = f"{self.layout.column} = {sql.text(partition.slot)}, " if self.layout else ""
@@ -270,32 +322,21 @@ class Table:
             tests.append(f"{self.layout.column} IS NULL")
         return " OR ".join(tests) or "false"
 
-    def _alter(self, clause: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} {clause}")
-
-
-@dataclass
-class ForeignTable:
-    """A catalog table of any format that something else created.
-
-    It can be read and appended to. It knows no loads, so a batch that is repeated is stored again.
-    """
-
-    spark: SparkSession
-    name: str
-    schema: Schema
+    def _hide(self, partitions: Sequence[Partition]) -> None:
+        """Let the view show all partitions but these."""
+        shown = f"WHERE ({self._in_partitions(partitions)}) IS NOT TRUE" if partitions else ""
+        self._run(f"ALTER VIEW {self.name} AS SELECT * FROM {storage_name(self.name)} {shown}")
 
-    def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+    def _alter(self, clause: str) -> None:
+        self._run(f"ALTER TABLE {storage_name(self.name)} {clause}")
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> int:
-        count = count_written(aligned(rows, self.schema.spark_type), lambda frame: frame.write.insertInto(self.name))
-        self.spark.catalog.refreshTable(self.name)
-        return count
+    def _run(self, statement: str) -> None:
+        self.spark.sql(statement)
 
 
-# What a job that only appends can write to.
-Sink = Table | ForeignTable
+def storage_name(view: str) -> str:
+    """The partitioned Parquet table behind a view. No address leads to a table name with two underscores."""
+    return re.sub("`?$", r"__loads\g<0>", view, count=1)
 
 
 def aligned(rows: DataFrame, columns: T.StructType) -> DataFrame:
@@ -307,10 +348,11 @@ def aligned(rows: DataFrame, columns: T.StructType) -> DataFrame:
     return rows if rows.schema.simpleString() == columns.simpleString() else rows.to(columns)
 
 
-def _slot_texts(slots: Collection[object]) -> set[str | None]:
-    return {None if slot is None else str(slot) for slot in slots}
+def slot_in(assignment: str) -> str | None:
+    """The value in a partition folder's name, ``column=value``."""
+    value = unquote(assignment.partition("=")[2])
+    return None if value == _NULL_SLOT else value
 
 
-def _slot_in(assignment: str) -> str | None:
-    value = assignment.partition("=")[2]
-    return None if value == _NULL_SLOT else value
+def _slot_texts(slots: Collection[object]) -> set[str | None]:
+    return {None if slot is None else str(slot) for slot in slots}

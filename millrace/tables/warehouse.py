@@ -6,7 +6,6 @@ from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from millrace import files
 from millrace.errors import MissingTableError, SchemaError, TableNotEmptyError
@@ -14,10 +13,11 @@ from millrace.functions import sql
 from millrace.schema import Schema
 from millrace.session import scratch_folder
 from millrace.tables.address import TableAddress, catalog_word
-from millrace.tables.layout import BUCKET_COLUMN, DAY_COLUMN, INGESTION_TIME, Layout, layout_of
-from millrace.tables.table import LOAD_COLUMN, ForeignTable, Sink, Table
+from millrace.tables.foreign import ForeignTable, Sink
+from millrace.tables.layout import BUCKET_COLUMN, DAY_COLUMN, DESTINATION, INGESTION_TIME, Layout
+from millrace.tables.table import LOAD_COLUMN, Table, storage_name
 
-_RESERVED_COLUMNS = {LOAD_COLUMN, DAY_COLUMN, BUCKET_COLUMN, INGESTION_TIME.lower()}
+_RESERVED_COLUMNS = {LOAD_COLUMN, DAY_COLUMN, BUCKET_COLUMN, DESTINATION, INGESTION_TIME.lower()}
 
 
 class Warehouse:
@@ -54,24 +54,21 @@ class Warehouse:
     def read(self, address: str) -> DataFrame:
         """The rows of a table, whether this library or anything else created it."""
         rows = self._catalog_rows(address)
-        return self._handle(address, rows.schema).read() if LOAD_COLUMN in rows.columns else rows
+        return rows.drop(*_RESERVED_COLUMNS) if LOAD_COLUMN in rows.columns else rows
 
     def table(self, address: str) -> Table:
         """An existing table that this library created."""
         table = self.sink(address)
         if isinstance(table, ForeignTable):
-            raise SchemaError(f"{address} is not partitioned by {LOAD_COLUMN}, so it can only be read and appended to")
+            raise SchemaError(f"{address} is not partitioned by {LOAD_COLUMN}, so it cannot be changed in part")
         return table
 
     def sink(self, address: str) -> Sink:
-        """An existing table to append to, whether this library or anything else created it."""
-        columns = self._catalog_rows(address).schema
-        if LOAD_COLUMN in columns.names:
-            return self._handle(address, columns)
-        schema = Schema.from_spark(columns)
-        if schema.spark_type.simpleString() != columns.simpleString():
-            raise SchemaError(f"{address} has columns narrower than the declared types, so rows could overflow")
-        return ForeignTable(self.spark, self.sql_name(address), schema)
+        """An existing table to write to, whether this library or anything else created it."""
+        name = self.sql_name(address)
+        if self.spark.catalog.tableExists(storage_name(name)):
+            return Table.open(self.spark, name, self.folder(address))
+        return ForeignTable(self.spark, name, Schema.of_table(self._catalog_rows(address).schema))
 
     def create(self, address: str, schema: Schema, layout: Layout | None = None) -> Table:
         """The table at this address, created first if it is missing. An existing one is left as it is."""
@@ -89,18 +86,27 @@ class Warehouse:
             raise TableNotEmptyError(f"{folder} holds a table that this catalog does not know; use its metastore")
         files.make_folder(self.spark, folder)
         partitioning = f"{layout.ddl}, {LOAD_COLUMN} string" if layout else f"{LOAD_COLUMN} string"
-        try:
-            self._define(address, f"({schema.ddl}) USING parquet PARTITIONED BY ({partitioning})", folder)
-        except AnalysisException as error:
-            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
-                raise
-            return self.table(address)
-        return Table(self.spark, self.sql_name(address), folder, schema, layout, known_properties={})
+        name = self.sql_name(address)
+        stored = f"({schema.ddl}) USING parquet PARTITIONED BY ({partitioning}) LOCATION {sql.text(folder)}"
+        is_new = self._define(address, f"CREATE TABLE {storage_name(name)} {stored}")
+        self.define_view(address, f"SELECT * FROM {storage_name(name)}")
+        return Table(self.spark, name, folder, schema, layout) if is_new else self.table(address)
+
+    def define_view(self, address: str, query: str) -> bool:
+        """Give a query an address. Returns false, and changes nothing, if the address is taken."""
+        return self._define(address, f"CREATE VIEW {self.sql_name(address)} AS {query}")
+
+    def is_view(self, address: str) -> bool:
+        """Whether an existing address stands for a query, which cannot be written to."""
+        name, catalog = self.sql_name(address), self.spark.catalog
+        return not catalog.tableExists(storage_name(name)) and catalog.getTable(name).tableType == "VIEW"
 
     def register(self, address: str, path: str, columns: str | None = None) -> None:
         """Give existing Parquet data an address. Nothing is copied."""
         definition = f"({columns}) USING parquet" if columns else "USING parquet"
-        self._define(address, definition, files.qualified(self.spark, path))
+        stored = f"{definition} LOCATION {sql.text(files.qualified(self.spark, path))}"
+        if not self._define(address, f"CREATE TABLE {self.sql_name(address)} {stored}"):
+            raise TableNotEmptyError(f"the address {address} is taken")
 
     def link(self, address: str, sql_name: str) -> None:
         """Let an address stand for an existing table in any of the session's catalogs, such as a remote store."""
@@ -112,26 +118,27 @@ class Warehouse:
         """Where the consumer of this name saves its position."""
         return f"{self.root}/consumer.positions/{catalog_word(name)}"
 
-    def _define(self, address: str, definition: str, location: str) -> None:
+    def _define(self, address: str, statement: str) -> bool:
+        """Create something in the address's database. False means that it exists, perhaps by another job's doing."""
         parsed = TableAddress.parse(address)
         database = self._database(parsed)
         if database not in self._databases:
             folder = f"{self.root}/{parsed.project}/{parsed.dataset}"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql.text(folder)}")
             self._databases.add(database)
-        self.spark.sql(f"CREATE TABLE {self.sql_name(address)} {definition} LOCATION {sql.text(location)}")
+        try:
+            self.spark.sql(statement)
+        except AnalysisException as error:
+            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS" and not self.exists(address):
+                raise
+            return False
+        return True
 
     def _catalog_rows(self, address: str) -> DataFrame:
         if not self.exists(address):
             raise MissingTableError(f"the table {address} does not exist")
         return self.spark.table(self.sql_name(address))
 
-    def _handle(self, address: str, stored: T.StructType) -> Table:
-        columns = [column for column in stored if column.name != LOAD_COLUMN]
-        layout = layout_of(columns[-1])
-        schema = Schema.from_spark(T.StructType(columns[:-1] if layout else columns))
-        return Table(self.spark, self.sql_name(address), self.folder(address), schema, layout)
-
     def _database(self, address: TableAddress) -> str:
         pieces = filter(None, (self.namespace, address.project, address.dataset))
         return sql.name("__".join(map(catalog_word, pieces)))

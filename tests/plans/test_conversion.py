@@ -49,11 +49,16 @@ def test_only_the_current_payload_of_an_envelope_is_parsed(data):
 
 
 def test_a_user_function_fails_only_its_own_message(data):
-    actual = data.run(conversion.failsafe_transform).selectExpr(
-        "message_id", "original", "isnull(payload)", "isnull(error_message)"
-    )
-    sound = [(d, (d.text or "").count("|") == 2) for d in data.deliveries("legacy")]
-    assert_same(actual, [(d.message_id, d.payload, not is_sound, is_sound) for d, is_sound in sound])
+    def rewritten(text):
+        pieces = [piece or None for piece in (text or "").split("|")]
+        return dict(zip(("id", "name", "description"), pieces, strict=True)) if len(pieces) == 3 else None
+
+    actual = [
+        row | {"payload": rules.parse(row["payload"]), "error_message": bool(row["error_message"])}
+        for row in rows_of(data.run(conversion.failsafe_transform))
+    ]
+    expected = [(d.message_id, d.payload, rewritten(d.text), not rewritten(d.text)) for d in data.deliveries("legacy")]
+    assert_same(actual, expected)
 
 
 def test_parsed_lines_are_converted_even_when_rejected(data):
@@ -89,10 +94,15 @@ def test_documents_are_compact_and_markup_safe(data):
 
 
 def test_only_rows_with_non_finite_numbers_fail_to_render(data):
-    actual = data.run(conversion.failsafe_rows_to_json).selectExpr(
-        "record_id", "isnull(error_message)", "isnull(stacktrace)"
-    )
-    assert_same(actual, [(row["record_id"], is_finite(row), is_finite(row)) for row in data.table("usage_records")])
+    rendered, usage = data.run(conversion.failsafe_rows_to_json), data.table("usage_records")
+    actual = rendered.selectExpr("record_id", "isnull(error_message)", "isnull(stacktrace)")
+    assert_same(actual, [(row["record_id"], is_finite(row), is_finite(row)) for row in usage])
+    documents = rendered.where("error_message IS NULL").collect()
+    parsed = [rules.parse(row.payload) for row in documents]
+    read_back = [rules.judge_value(row, data.schemas["usage_v1"]).record | {"tags": row["tags"]} for row in parsed]
+    assert_same(read_back, filter(is_finite, usage))
+    for row in rendered.where("error_message IS NOT NULL").collect():
+        assert str(row.record_id) in row.payload and re.search("NaN|Infinity", row.payload)
 
 
 def test_text_envelopes_show_the_row_and_drop_the_error(data):

@@ -1,9 +1,13 @@
+import json
 import re
+from decimal import ROUND_HALF_UP, Context, Decimal
+
+import numpy as np
 
 from millrace.plans import ingestion
 from tests.support import rules
 from tests.support.frames import assert_same, rows_of
-from tests.support.inputs import attribute_records, grouped, to_millis
+from tests.support.inputs import attribute_records, grouped, stamp, strict_violations, to_millis
 
 
 def test_ingest_appends_sound_messages_to_the_existing_rows(data):
@@ -58,9 +62,63 @@ def test_two_consumers_share_a_table(data):
     assert_same(data.run(ingestion.ingest_shared_table), expected)
 
 
-def test_an_endless_ingest_picks_up_what_is_published_while_it_runs(data):
-    assert_same(data.run(ingestion.ingest_continuously), data.loaded("catalog", "reseller"))
-    assert not data.spark.streams.active
+def test_plain_tables_take_what_their_own_columns_can_hold(data):
+    declared = json.dumps(data.schemas["usage_v1"])
+    fields = json.loads(declared.replace('"REQUIRED"', '"NULLABLE"').replace('"TIME"', '"STRING"'))
+
+    def stored(delivery):
+        verdict = rules.judge(delivery.text, fields)
+        if not verdict.ok:
+            return None
+        row, sent = verdict.record, rules.parse(delivery.text)
+        amount = row["amount"] and Decimal(sent["amount"]).quantize(Decimal("0.01"), ROUND_HALF_UP, Context(prec=40))
+        k = (row["props"] or {}).get("k")
+        if abs(amount or 0) >= 10**16 or not -(2**31) <= (k or 0) < 2**31 or abs(row["score"] or 0) >= 2**128 - 2**103:
+            return None
+        score = row["score"] and float(np.float32(row["score"]))
+        return "target", row["record_id"], score, amount, row["clock"], k, None
+
+    def letter(moment):
+        return "dead_letter", *[None] * 5, moment
+
+    expected = [stored(delivery) or letter(to_millis(delivery.event_time)) for delivery in data.deliveries("usage")]
+    expected += [letter(row["error_time"]) for row in data.table("error_records")]
+    assert_same(data.run(ingestion.ingest_into_user_tables), expected)
+
+
+def test_failures_reach_the_error_topic_with_their_errors(data):
+    def placed(delivery):
+        if delivery.ok:
+            return "target", delivery.record["parcel_id"], *[None] * 5
+        text, violations = delivery.text, delivery.verdict.violations
+        parse_message = None if violations else rules.PARSE_ERROR_PREFIX + (text or "")
+        published = None if text is None else text.encode(), ["errorMessage", "timestamp"], stamp(delivery.event_time)
+        return "error_topic", None, *published, parse_message, violations or None
+
+    assert_same(data.run(ingestion.launch_with_error_topic), map(placed, data.deliveries("parcels")))
+
+
+def test_each_delivery_is_loaded_by_the_first_stage_whose_schema_takes_it(data):
+    early = [("ingest", "usage_strict"), ("replay_1", "usage_v1"), ("replay_2", "usage_v2")]
+    late = [("ingest", "usage_v1"), ("replay_2", "usage_v2")]
+
+    def staged(delivery):
+        for stage, schema_id in early if delivery.event_time < ingestion.UPGRADED_AT else late:
+            if (verdict := rules.judge(delivery.text, data.schemas[schema_id])).ok:
+                return stage, *map(verdict.record.get, ("record_id", "usage_type", "amount", "seen_at", "coupon")), None
+        return "dead_letter", *[None] * 5, to_millis(delivery.event_time)
+
+    assert_same(data.run(ingestion.ingest_and_replay), map(staged, data.deliveries("usage")))
+
+
+def test_a_typed_stream_dead_letters_the_rows_that_its_table_refuses(data):
+    def placed(row):
+        if violations := strict_violations(row):
+            only_id = dict.fromkeys(row) | {"record_id": row["record_id"]}
+            return {"destination": "dead_letter", "violations": violations, **only_id}
+        return {"destination": "target", "violations": [], **row}
+
+    assert_same(data.run(ingestion.stream_typed_with_rejects), map(placed, data.table("usage_records")))
 
 
 def test_configured_ingests_start_only_with_valid_parameters(data):

@@ -1,3 +1,5 @@
+import re
+
 from millrace.plans import replays
 from tests.support import rules
 from tests.support.frames import assert_same
@@ -60,3 +62,19 @@ def test_payloads_are_unwrapped_to_the_end(data):
         if layers:
             expected.append((d.topic, d.message_id, layers, text, rules.parse(text) is not None))
     assert_same(data.run(replays.unwrap_encoded_payloads), expected)
+
+
+def test_dormant_accounts_leave_the_table_and_the_dead_letters(data):
+    usage = data.table("usage_records")
+    active = {row["account_id"] for row in usage if row["seen_at"] and row["seen_at"] >= replays.DORMANT_SINCE}
+    erased = {str(row["account_id"]) for row in usage if row["account_id"] not in {*active, None}}
+
+    def mentions(letter):
+        texts = (letter["payload_string"], letter["error_message"], rules.text_of(letter["payload_bytes"]))
+        return {found for text in texts for found in re.findall(r"""account_id[: \\'"]+(-?[0-9]+)""", text or "")}
+
+    kept_rows = [row for row in usage if str(row["account_id"]) not in erased]
+    kept_letters = [letter for letter in data.table("error_records") if not mentions(letter) & erased]
+    expected = [("usage", row["record_id"], row["account_id"], row["amount"], None) for row in kept_rows]
+    expected += [("dead_letter", letter["error_id"], None, None, letter["payload_bytes"]) for letter in kept_letters]
+    assert_same(data.run(replays.erase_accounts), expected)

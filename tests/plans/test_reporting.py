@@ -1,3 +1,4 @@
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -172,6 +173,13 @@ def test_every_dead_letter_is_in_one_template(data):
     clusters = rows_of(data.run(reporting.error_template_clusters))
     assert sum(row["failures"] for row in clusters) == len(data.table("error_records"))
     assert len({row["template"] for row in clusters}) == len(clusters) <= 40
+    errors = {row["error_id"]: row["error_message"] or "" for row in data.table("error_records")}
+    openings = Counter(error.split()[0] for error in errors.values() if re.match("[A-Za-z]+ ", error))
+    for word, failures in openings.items():
+        assert sum(row["failures"] for row in clusters if row["template"].startswith(f"{word} ")) == failures
+    for row in clusters:
+        fixed_words = row["template"].replace("<*>", " ").split()
+        assert all(word.strip(":;") in errors[row["example_id"]] for word in fixed_words)
 
 
 def test_each_week_gives_ten_of_its_own_rows(data):

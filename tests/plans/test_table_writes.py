@@ -1,7 +1,9 @@
+from datetime import datetime, time, timezone
+
 from millrace.plans import table_writes
 from tests.support import rules
 from tests.support.frames import assert_same
-from tests.support.inputs import grouped
+from tests.support.inputs import grouped, strict_violations
 
 
 def test_files_load_under_the_rules_of_the_stream(data):
@@ -59,3 +61,13 @@ def test_a_backfill_replaces_only_its_days(data):
     rows = [row for row in data.table("usage_records") if not in_range(row)] + list(filter(in_range, data.sound_lines))
     expected = [{"partition_day": row["seen_at"] and row["seen_at"].date()} | row for row in rows]
     assert_same(data.run(table_writes.backfill_partitions), expected)
+
+
+def test_a_repair_fills_missing_times_and_quarantines_what_is_still_broken(data):
+    def placed(row):
+        midnight = row["billing_day"] and datetime.combine(row["billing_day"], time(), timezone.utc)
+        corrected = row | {"seen_at": row["seen_at"] or midnight}
+        violations = strict_violations(corrected)
+        return corrected | {"place": "quarantine" if violations else "table", "violations": violations}
+
+    assert_same(data.run(table_writes.repair_table_in_place), map(placed, data.table("usage_records")))

@@ -17,6 +17,14 @@ from tests.support.frames import at
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 ODD_TEXT = "a\0\x0b\x1f\x7f\r\n\t\"'\\u001F\\<&=>/\N{LINE SEPARATOR}\N{GRINNING FACE}\N{FULLWIDTH TILDE}${x}"
+# Strings that imitate the parser's own tags, in raw and in escaped spelling.
+FORGED = ['"\ufdd0number\ufdd112"', '"\\uFDD0deep\\ufdd15B5D"', '"\\ufdd0string\ufdd1x"', '"x\\"\ufdd0number\ufdd11"']
+
+
+def nested(levels, core="1e2"):
+    """A value inside so many levels of objects and arrays."""
+    pairs, odd = divmod(levels, 2)
+    return '{"a":[' * pairs + '{"a":' * odd + core + "}" * odd + ',"]"]}' * pairs
 
 
 def _usage(members):
@@ -47,6 +55,10 @@ USAGE_TEXTS = [
     '"\\u0022\\u005cu0022deep\\u005cu0022\\u0022" ',
     '"a" "b"',
     '""',
+    _usage(f'"site" :{FORGED[0]},"tags":[{",".join(FORGED)}]'),
+    _usage(f'"account_id":{FORGED[0]},{FORGED[0]}:1,{FORGED[1]}:2,{FORGED[2]}:{FORGED[1]}'),
+    _usage(f'"site":{nested(501)}'),
+    f"[{_usage('"site":' + nested(501))},{_usage('"site":"beside"')}]",
 ]
 PARCEL_TEXTS = [
     '{"parcel_id":1,"receiver":{"town":"","geo":{}},"pieces":null}',
@@ -59,6 +71,7 @@ SANDBOX_TEXTS = [
     '{"":{"":1},"grid":[[1,{"hidden":1}],[]],"mixed":[1,2.0,1e2],"wide":1e40,"Probe":[]}',
     '{"":{"":null},"grid":[],"mixed":null,"wide":1,"list":[{"a":1},{"a":2,"b":true},null]}',
     '{"down":' * 60 + "1" + "}" * 60,
+    f'{{"forged":[{",".join(FORGED)}]}}',
 ]
 CATALOG_TEXTS = ['{"id":""}', '{"id":"tie","name":"a"}', '{"id":"tie"}', '{"id":"TIE","description":""}', '{"id":1.50}']
 LEGACY_TEXTS = ["||", "a||", "a|b", "a|b|c|d", f"{ODD_TEXT}| |\n"]

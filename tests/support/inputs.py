@@ -33,6 +33,14 @@ def is_finite(usage):
     return all(math.isfinite(value or 0) for value in (usage["score"], (usage["props"] or {}).get("ratio")))
 
 
+def strict_violations(usage):
+    """What a typed usage row breaks of ``usage_strict``."""
+    required = ("account_id", "amount", "record_id", "seen_at", "usage_type")
+    clock = rules.judge_value({"clock": usage["clock"]}, [{"name": "clock", "type": "TIME"}])
+    missing = [f"missing_required:{name}" for name in required if usage[name] is None]
+    return missing + clock.violations + ["type_mismatch:tags"] * (None in usage["tags"])
+
+
 def stored_text(letter):
     return letter["payload_string"] if letter["payload_bytes"] is None else rules.text_of(letter["payload_bytes"])
 

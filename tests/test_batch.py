@@ -4,18 +4,33 @@ import json
 
 import pytest
 
+from millrace.batch.correction import correct_table
+from millrace.batch.erasure import erase_mentions, erase_rows
 from millrace.batch.exporting import IncrementalExport, export_documents
 from millrace.batch.loading import SCHEMALESS_SCHEMA, load_files_strictly
-from millrace.batch.recovery import BACKLOG_SCHEMA, ERROR_ID, apply_retention, repair, replay, replay_log, to_backlog
+from millrace.batch.recovery import (
+    BACKLOG_SCHEMA,
+    ERROR_ID,
+    apply_retention,
+    repair,
+    replay,
+    replay_into,
+    replay_log,
+    to_backlog,
+)
 from millrace.batch.refusals import route_refusals
-from millrace.errors import MalformedInputError, OptionError
+from millrace.errors import IdConflictError, MalformedInputError, OptionError
 from millrace.operators.typed_rows import convert_typed_envelopes
 from millrace.plans.workspace import INPUT_COLUMNS
 from millrace.schema import Field, Schema
 from millrace.session import literal_rows
 from millrace.sources.queries import ReadOptions
 from millrace.sources.text_files import read_lines
+from millrace.tables.compaction import compact
 from millrace.tables.dispositions import open_dead_letters
+from millrace.tables.foreign import ForeignTable
+from millrace.tables.layout import ByDay
+from tests.support.crashes import SWAP_STATEMENTS, crash_at_statement
 from tests.support.frames import assert_same, at
 
 SCHEMA = Schema.of(Field("n", "INTEGER", "REQUIRED"))
@@ -140,11 +155,88 @@ def test_retention_archives_before_it_removes_and_can_be_repeated(warehouse, bac
         assert_same(archive.read().union(letters.read()).select("error_id", "copies"), [(0, 2), (1, 2)])
 
 
-def test_dead_letters_become_a_backlog_with_distinct_ids(spark, warehouse):
-    table = open_dead_letters(warehouse, DEAD)
-    table.append(spark.range(5).selectExpr("timestamp_seconds(0) AS timestamp", "'x' AS payloadString"))
-    rows = to_backlog(table.read(), "t", first_id=10).where("error_id >= 10 AND topic = 't' AND payload_string = 'x'")
-    assert rows.select("error_id").distinct().count() == 5
+def _letters(spark, *payloads):
+    return literal_rows(spark, [(at(), text) for text in payloads], "timestamp timestamp, payloadString string")
+
+
+def test_later_dead_letters_are_replayed_from_the_backlog_too(spark, warehouse, backlog):
+    dead_letters, waiting = open_dead_letters(warehouse, DEAD), backlog()
+    target = warehouse.create("p:d.t", Schema.of(ERROR_ID, *SCHEMA))
+    for numbers in ([1, 2, 2], [2, 5, 6], []):
+        dead_letters.append(_letters(spark, *(f'{{"n":{n}}}' for n in numbers)))
+        assert to_backlog(dead_letters, "t", waiting) == len(numbers)
+        assert replay(waiting, "t", target) == (len(numbers), 0)
+    assert_same(target.read().select("n"), [(1,), (2,), (2,), (2,), (5,), (6,)])
+
+
+def test_an_id_that_is_stored_with_other_content_stops_a_replay(warehouse, backlog):
+    target = warehouse.create("p:d.t", Schema.of(ERROR_ID, *SCHEMA))
+    replay(backlog(("t", at(), '{"n":1}')), "t", target)
+    waiting = backlog(("t", at(), '{"n":2}'))
+    pytest.raises(IdConflictError, replay, waiting, "t", target)
+    assert waiting.read().count() == 1
+
+
+@pytest.mark.parametrize("statement", [1, 2, 3, SWAP_STATEMENTS])
+def test_an_interrupted_replay_loses_and_doubles_nothing_even_across_compactions(spark, warehouse, statement):
+    dead_letters, target = open_dead_letters(warehouse, DEAD), warehouse.create("p:d.t", SCHEMA)
+    target.append(spark.range(1).toDF("n"))
+    for _ in range(2):
+        dead_letters.append(_letters(spark, '{"n":1}', "{"))
+    with crash_at_statement(statement):
+        replay_into(dead_letters, target)
+    compact(target)
+    compact(dead_letters)
+    replay_into(dead_letters, target)
+    assert replay_into(dead_letters, target) == 0
+    assert_same(target.read(), [(0,), (1,), (1,)])
+    assert_same(dead_letters.read().select("timestamp", "payloadString"), [(at(), "{")] * 2)
+
+
+def test_a_correction_survives_a_failing_query_a_stop_and_a_second_run(spark, warehouse, tmp_path, monkeypatch):
+    literal_rows(spark, [(-1,), (None,), (None,)], "n int").write.parquet(f"{tmp_path}/plain")
+    warehouse.register("p:d.t", f"{tmp_path}/plain")
+
+    def correct(value="abs(n)"):
+        return correct_table(warehouse, "p:d.t", f"SELECT {value} AS n FROM `p:d.t`", SCHEMA, "p:d.held")
+
+    with pytest.raises(Exception, match="stop"):
+        correct("int(raise_error('stop'))")
+    with monkeypatch.context() as patched, pytest.raises(AttributeError):
+        patched.delattr(ForeignTable, "_point_to")
+        correct()
+    assert_same(warehouse.read("p:d.t"), [(-1,), (None,), (None,)])
+    assert [correct(), correct()] == [(1, 0), (1, 0)]
+    assert_same(warehouse.read("p:d.t"), [(1,)])
+    assert_same(warehouse.read("p:d.held"), [(["missing_required:n"], None)] * 2)
+
+
+def test_an_erasure_removes_its_own_files_and_lists_the_others(spark, warehouse):
+    columns = "account bigint, seen timestamp"
+    table = warehouse.create("p:d.t", Schema.from_ddl(columns), ByDay("seen"))
+    others = [(2, at()), (2, at()), (None, at()), (3, at(days=1))]
+    table.append(literal_rows(spark, [(1, at()), *others], columns))
+    warehouse.table("p:d.t").append(literal_rows(spark, [(4, None)], columns))
+    accounts = literal_rows(spark, [(1,), (4,), (4,), (None,)], "id bigint")
+    untouched = table.partitions(["2025-03-02"])
+    with crash_at_statement(1):
+        erase_rows(table, "account", accounts)
+    erased, (foreign_folder,) = erase_rows(table, "account", accounts)
+    assert (erased, erase_rows(table, "account", accounts).rows) == (2, 0)
+    assert_same(table.read(), others)
+    assert table.partitions(["2025-03-02"]) == untouched
+    assert_same(spark.read.parquet(table.folder, recursiveFileLookup=True), [*others, (4, None)])
+    assert_same(spark.read.parquet(foreign_folder, recursiveFileLookup=True), [(4, None)])
+
+
+def test_only_whole_mentions_of_an_account_are_erased(spark, warehouse):
+    mentions = ['{"account_id":12', '"{\\"account_id\\": \\"12\\"}"', "account_id 7 account_id:'-3'", "account_id 12.5"]
+    innocent = [None, '{"account_id":123}', '{"account_id":012}', "account_id12", "Account_id:12", "account_id:-12"]
+    dead_letters = open_dead_letters(warehouse, DEAD)
+    dead_letters.append(_letters(spark, *mentions, *innocent))
+    accounts = literal_rows(spark, [(12,), (-3,)], "id bigint")
+    assert erase_mentions(dead_letters, "account_id", ["payloadString", "payloadBytes"], accounts) == (4, [])
+    assert_same(dead_letters.read().select("payloadString"), [(text,) for text in innocent])
 
 
 def test_log_lines_that_do_not_load_are_copied_to_a_new_log(spark, warehouse, tmp_path):

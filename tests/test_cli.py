@@ -5,6 +5,7 @@ import json
 import pytest
 
 from millrace.cli import main
+from millrace.tables.dispositions import write_rows
 from tests.support.frames import message, messages
 
 FIELDS = [{"name": "id", "type": "STRING", "mode": "REQUIRED"}, {"name": "name", "type": "STRING"}]
@@ -49,3 +50,22 @@ def test_a_plan_runs_by_name(spark, samples, tmp_path):
 def test_plans_are_listed_with_their_purpose(capsys):
     assert main(["plans"]) == 0
     assert "address" in json.loads(capsys.readouterr().out)["exports.read_table"]
+
+
+def test_dead_letters_are_replayed_and_erased_and_a_table_is_corrected(spark, warehouse, run, topic, tmp_path):
+    (tmp_path / "narrow.json").write_text(json.dumps(FIELDS[:1]))
+    (tmp_path / "wide.json").write_text(json.dumps(FIELDS))
+    payloads = ['{"id":"1","name":"a"}', '{"id":"2","name":"b"}', '{"id":"1"']
+    topic.publish(messages(spark, [message(1, payload) for payload in payloads]))
+    write_rows(warehouse, "p:d.leavers", spark.sql("SELECT '1' AS id"))
+    ingest = f"ingest --folder {topic.path} --topic t --use-subscription --catch-up --schema {tmp_path}/narrow.json"
+
+    assert "must differ" in run(f"{ingest} --error-topic t")
+    assert run(f"{ingest} --subscription other --error-topic errors") == {"target": 0, "total-failed-messages": 3}
+    assert run(ingest) == {"target": 0, "dead_letters": 3}
+    run(f"widen --schema {tmp_path}/wide.json")
+    assert run("replay") == {"replayed": 2}
+    erased = run("erase --column id --accounts p:d.leavers")
+    assert (erased["table"]["rows"], erased["dead_letters"]["rows"]) == (1, 1)
+    corrected = run(f"correct --query TABLE`p:d.t` --schema {tmp_path}/wide.json --quarantine-table p:d.held")
+    assert corrected == {"kept": 1, "quarantined": 0}

@@ -7,11 +7,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millrace.functions import json_text, sql
+from millrace.operators.conform import conform
 from millrace.operators.envelopes import failed, succeeded, wrap_messages
+from millrace.operators.error_log import decode_entries
 from millrace.operators.parsing import parse_messages, parse_texts
 from millrace.operators.salvage import unbatch_payloads, unwrap_payloads
+from millrace.reports.profiling import field_profile
+from millrace.schema import Schema
 from tests.support import rules
-from tests.support.awkward import BOM, ODD_TEXT
+from tests.support.awkward import BOM, FORGED, ODD_TEXT, nested
 from tests.support.frames import assert_same, column, message, messages, texts
 
 NUMBERS = st.from_regex(r"-?(0|[1-9][0-9]{0,45})(\.[0-9]{1,45})?([eE][+-]?[0-9]{1,4})?", fullmatch=True)
@@ -52,12 +56,51 @@ def test_long_texts_do_not_overflow_the_stack(spark):
     assert _reread(spark, [text]) == [rules.parse(text)]
 
 
-def test_only_real_nesting_counts_towards_the_depth_limit(spark):
-    def nested(levels):
-        return '{"a":' + "[" * (levels - 1) + "]" * (levels - 1) + "}"
+def test_objects_of_any_depth_keep_their_value(spark):
+    edge = json_text.SLICE_DEPTH
+    core = f'{{"k":1,\n"k":[1e50, {",".join(FORGED)}], "é\\"":"\\\\"}}'
+    sound = [nested(levels) for levels in (edge, edge + 1, edge + 2, 2 * edge, 501, 990, 3001)]
+    sound += [f' {{"x":{nested(700, core)},"y":{nested(300)}}} trailing ]][', "{}" + "[" * 2000]
+    sound.append(json.dumps({"a": '"[' * 2000, "b": [[]] * 2000}))
+    assert _reread(spark, sound) == [*map(rules.parse, sound)]
 
-    sound = [nested(json_text.MAX_DEPTH), json.dumps({"a": '"[' * 2000, "b": [[]] * 2000}), "{}" + "[" * 2000]
-    assert _reread(spark, [*sound, nested(json_text.MAX_DEPTH + 1)]) == [*map(rules.parse, sound), None]
+
+def test_a_fault_at_any_depth_fails_the_text(spark):
+    edge = json_text.SLICE_DEPTH
+    cores = ("1,", "01", "[1}", "[] []", "1[]", "[]1", "{[]:1}", '"\t"')
+    broken = [nested(levels, core) for levels in (edge - 1, edge, edge + 1, 2 * edge, 990) for core in cores]
+    broken += [nested(990)[:-1], nested(990)[:-1] + ",}", nested(990)[:-1] + "]"]
+    assert _reread(spark, broken) == [*map(rules.parse, broken)] == [None] * len(broken)
+
+
+def test_a_profile_reaches_the_deepest_field(spark):
+    profile = field_profile(messages(spark, [message(1, nested(990))]))
+    assert profile.count() == 990 + 495
+    assert profile.where("kind = 'number'").first().field_path == ".".join(["a[]"] * 495)
+
+
+def test_a_log_entry_keeps_deep_data_and_strings_that_imitate_tags(spark):
+    lines = [f'{{"message":{text},"stacktrace":{text},"data":{text}}}' for text in FORGED]
+    lines.append(f'{{"message":"","data":{nested(990)}}}')
+    entries = decode_entries(texts(spark, lines).withColumnRenamed("payload", "line_text"))
+    for name in ("message", "stacktrace", "data_text"):
+        assert column(entries, name)[:-1] == [*map(json.loads, FORGED)]
+    assert rules.parse(column(entries, "data_json")[-1]) == rules.parse(nested(990))
+
+
+def test_a_string_takes_a_number_written_out_or_not_at_all(spark):
+    numbers = ["1e400", "1e401", "1e-5000", "1e999999999"]
+    judged = conform(texts(spark, [f'{{"s":{number}}}' for number in numbers]), Schema.from_ddl("s string"))
+    expected = [str(10**400), str(10**401), "0." + "0" * 4999 + "1", None]
+    assert column(judged.select("place", "record.s"), "s") == expected
+    assert column(judged, "outcome")[-1] == "type_mismatch"
+
+
+def test_a_limit_of_the_parser_is_named_in_the_trace(spark):
+    keys = ["k" * json_text.MAX_KEY_CHARACTERS, "k" * (json_text.MAX_KEY_CHARACTERS + 1)]
+    parsed = parse_messages(messages(spark, [message(1, json.dumps({key: 1})) for key in keys]))
+    (failure,) = failed(parsed).collect()
+    assert "no key of over 50,000 characters" in failure.stacktrace
 
 
 def test_unwrapping_has_no_limit_on_layers(spark):

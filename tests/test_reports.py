@@ -7,7 +7,6 @@ import pytest
 
 from millrace import files
 from millrace.batch.recovery import BACKLOG_SCHEMA
-from millrace.functions.json_text import MAX_DEPTH
 from millrace.operators.conform import judge
 from millrace.operators.envelopes import wrap_messages
 from millrace.plans.reporting import triage_dead_letters
@@ -56,10 +55,10 @@ def test_a_proposed_schema_takes_the_payloads_it_came_from(spark, tmp_path):
 
 
 def test_a_profile_reaches_the_bottom_of_deep_and_long_payloads(spark):
-    payloads = ['{"a":' * MAX_DEPTH + "true" + "}" * MAX_DEPTH, json.dumps({"b": [{"c": 1}] * 100_000})]
+    payloads = ['{"a":' * 990 + "true" + "}" * 990, json.dumps({"b": [{"c": 1}] * 100_000})]
     profile = field_profile(messages(spark, [message(1, payload) for payload in payloads]))
     leaves = profile.where("kind IN ('boolean', 'number')").drop("topic")
-    assert_same(leaves, [(".".join("a" * MAX_DEPTH), "boolean", 1, 1), ("b[].c", "number", 100_000, 1)])
+    assert_same(leaves, [(".".join("a" * 990), "boolean", 1, 1), ("b[].c", "number", 100_000, 1)])
 
 
 def test_a_proposal_holds_any_number_of_fields(spark, tmp_path):
@@ -112,6 +111,21 @@ def test_templates_are_discovered_and_a_new_one_stands_out(spark):
     assert_same(clusters.select("template", "failures", "is_new"), expected)
 
 
+def test_a_bracket_hides_only_what_it_encloses(spark):
+    errors = ["[ERROR] disk full on node", "[ERROR] permission denied for table"]
+    errors += ["Insert [batch] failed: quota exceeded", "Insert [batch] failed: table not found"]
+    errors += ['Row {"a": [1, {"b": "}"}]} was too large']
+    expected = [error.replace("[ERROR]", "<*>").replace("[batch]", "<*>") for error in errors[:-1]]
+    clusters = template_clusters(_backlog(spark, [(at(), error) for error in errors]))
+    assert_same(clusters.select("template"), [(template,) for template in [*expected, "Row <*> was too large"]])
+
+
+def test_triage_takes_any_number_of_causes(spark):
+    labelled = _backlog(spark, [(at(), "failed")] * 1200).selectExpr("*", "string(error_id) AS cause")
+    assert len(TriageModel.train(labelled).causes) == 1200
+    assert len(TriageModel.train(labelled, max_examples=100).causes) < 150
+
+
 def test_triage_is_accurate_on_held_out_verdicts(spark, samples):
     data = Dataset(spark, samples / "sf0.01")
     predictions = triage_dead_letters(spark, data.data_dir).join(data.read("triage_labels"), "error_id")

@@ -70,12 +70,10 @@ def test_a_read_needs_an_existing_table_or_a_query(warehouse):
     assert_same(read_rows(warehouse, ReadOptions("p:d.absent", "SELECT '`p:d.absent`'")), [("`p:d.absent`",)])
 
 
-def test_a_comma_between_legacy_tables_is_a_union(spark, warehouse):
+def test_a_query_names_tables_by_address_and_may_not_be_in_the_legacy_dialect(spark, warehouse):
     write_rows(warehouse, "p:d.a", spark.range(2))
-    write_rows(warehouse, "p:d.b", spark.range(1, 3).selectExpr("id", "'x' AS extra"))
-    query = """SELECT '[p:d.a] INTEGER(' AS kept, COUNT(*) AS n, exact_count_distinct(id) AS ids -- don't
-        FROM [p:d.a] , [p:d.b] GROUP EACH BY kept"""
-    assert_same(read_rows(warehouse, ReadOptions(query=query, use_legacy_sql=True)), [("[p:d.a] INTEGER(", 4, 3)])
-    assert not spark.catalog.listTables()
-    with pytest.raises(Exception, match="PARSE_SYNTAX_ERROR"):
-        read_rows(warehouse, ReadOptions(query=query))
+    write_rows(warehouse, "p:d.b", spark.range(1, 3))
+    assert_same(read_rows(warehouse, ReadOptions(query="SELECT id FROM `p:d.a` JOIN `p:d.b` USING (id)")), [(1,)])
+    assert not [table for table in spark.catalog.listTables() if table.isTemporary]
+    with pytest.raises(OptionError, match="legacy SQL is not supported"):
+        ReadOptions(query="SELECT id FROM [p:d.a], [p:d.b]", use_legacy_sql=True)

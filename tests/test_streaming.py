@@ -10,14 +10,24 @@ from millrace.errors import MissingTableError, OptionError
 from millrace.operators.routing import Route
 from millrace.plans.workspace import Workspace, halt_at
 from millrace.schema import Field, Schema
+from millrace.sources.topics import FolderTopic, KafkaTopic
 from millrace.streaming.consumer import StreamJob
 from millrace.streaming.counters import start_error_rate_alerts, start_hourly_counters, start_sender_summary
 from millrace.streaming.fan_out import RoutedTables, start_parent_child_ingest, start_routing_ingest
 from millrace.streaming.incidents import HealingLedger, start_failure_bursts
 from millrace.streaming.ingest import MESSAGE_ID
-from millrace.streaming.keyed import open_seen_messages, start_deduplicating_ingest
+from millrace.streaming.keyed import (
+    VERSION_FIELDS,
+    open_seen_messages,
+    seen_near,
+    start_deduplicating_ingest,
+    start_upserting_ingest,
+)
 from millrace.streaming.launch import IngestOptions, launch_ingest
+from millrace.tables.change_log import open_latest_versions
+from millrace.tables.compaction import LOADS_BEFORE_FOLDING
 from millrace.tables.dispositions import WriteOptions, open_dead_letters
+from millrace.tables.table import Load
 from millrace.tables.warehouse import Warehouse
 from tests.support.frames import assert_same, at, message, messages
 
@@ -101,6 +111,8 @@ def test_no_hostile_payload_stops_the_ingest(warehouse, topic, publish):
     hostile = [
         '{"tags":%s}' % ("[" * 998 + "]" * 998),
         '{"tags":' * 100_000 + "}",
+        '{"tags":' * 100_000 + "1" + "}" * 100_000,
+        "{%s}" % ",".join(f'"{key}":1e9999999' for key in range(20_000)),
         '{"amount":%s}' % ("9" * 100_000),
         '{"amount":"1e99999999999"}',
         '{"at":"9999-99-99T00:00:00+23:59"}',
@@ -279,3 +291,92 @@ def test_the_sender_summary_stays_small_and_close(spark, warehouse, topic, publi
     assert estimates.pop(None) == sent.total()
     assert len(estimates) < 20
     assert all(0 <= count - estimates.get(sender, 0) <= sent.total() / 20 for sender, count in sent.items())
+
+
+def test_an_endless_ingest_picks_up_what_is_published_while_it_runs(spark, warehouse, topic, publish):
+    table = warehouse.create(ADDRESS, SCHEMA)
+    job = launch_ingest(warehouse, IngestOptions(topic, ADDRESS, use_subscription=True, interval="100 milliseconds"))
+    publish(message(1, GOOD))
+    publish(message(2, GOOD), message(3, BAD))
+    assert job.drain().counters == {"target": 2, "dead_letters": 1}
+    assert table.read().count() == 2
+    assert not spark.streams.active
+
+
+def test_an_error_topic_may_not_feed_the_source(topic):
+    kafka = KafkaTopic("broker.invalid:9092", "t")
+    for source, errors in ((topic, topic), (topic, FolderTopic(f"file:{topic.path}/errors/", ("e",))), (kafka, kafka)):
+        with pytest.raises(OptionError):
+            IngestOptions(source, ADDRESS, error_topic=errors)
+    assert IngestOptions(replace(topic, names=("t",)), ADDRESS, error_topic=replace(topic, names=("e",)))
+
+
+def test_an_ingest_with_an_error_topic_resumes_and_makes_no_dead_letter_table(spark, warehouse, topic, publish):
+    table, errors = warehouse.create(ADDRESS, SCHEMA), FolderTopic(f"{topic.path}-errors")
+    options = IngestOptions(topic, ADDRESS, use_subscription=True, error_topic=errors)
+    publish(message(1, GOOD), message(2, BAD))
+    launch_ingest(warehouse, replace(options, halt_before=halt_at(0, "total-failed-messages"))).wait()
+    assert launch_ingest(warehouse, options).wait().counters == {"target": 0, "total-failed-messages": 1}
+    assert (table.read().count(), errors.read(spark).count(), warehouse.exists(DEAD)) == (1, 1, False)
+
+
+def test_small_updates_are_folded_without_rewriting_a_large_table(spark, warehouse, topic, publish, consumer):
+    target = open_latest_versions(warehouse, ADDRESS, Schema.of(*SCHEMA, *VERSION_FIELDS), ["id"], ["event_time"])
+    columns = ("string(id) AS id", "md5(string(id)) AS site", "timestamp_seconds(0) AS event_time", "'t' AS topic")
+    target.add(spark.range(20_000).selectExpr(*columns, "id AS message_id"), Load("first", 0))
+    for number in range(LOADS_BEFORE_FOLDING):
+        publish(message(number, f'{{"id":"7","site":"{number}"}}', at(days=-abs(number - 2))))
+    stream = replace(topic, files_per_batch=1).stream(spark)
+    job = start_upserting_ingest(stream, consumer, target, open_dead_letters(warehouse, DEAD)).wait()
+    assert job.counters["target"] == LOADS_BEFORE_FOLDING
+    assert target.changes.partitions_of(Load("first", 0)) and len(target.changes.partitions()) == 3
+    assert warehouse.read(ADDRESS).count() == 20_000
+    assert_same(warehouse.read(ADDRESS).where("id = '7'").select("site"), [("2",)])
+
+
+def test_a_batch_reads_only_the_seen_ids_near_its_own(spark, warehouse):
+    seen = open_seen_messages(warehouse, "p:d.seen")
+    published = f"timestamp_seconds({int(at().timestamp())} + id % 2 * 86400) AS _PARTITIONTIME"
+    for number in range(LOADS_BEFORE_FOLDING):
+        ids = spark.range(1000 * number, 1000 * number + 1000)
+        seen.append(ids.selectExpr("'t' AS topic", "id AS message_id", published), Load("a", number))
+    near = seen_near(seen, messages(spark, [message(4000, GOOD), message(4003, GOOD)]), Load("a", 99))
+    assert_same(near, [("t", 4000), ("t", 4002)])
+    assert Counter(part.slot for part in seen.partitions()) == {"2025-03-01": 1, "2025-03-02": LOADS_BEFORE_FOLDING}
+    assert seen.read().count() == 1000 * LOADS_BEFORE_FOLDING
+
+
+def test_one_late_failure_leaves_unrelated_days_alone(spark, warehouse, topic, publish, consumer):
+    ledger = HealingLedger(warehouse, "p:d.ledger")
+
+    def run():
+        start_failure_bursts(topic.stream(spark), consumer, SCHEMAS, warehouse, ADDRESS).wait()
+        job = ledger.start(topic.stream(spark), replace(consumer, position=f"{consumer.position}-2"), SCHEMAS).wait()
+        return set(warehouse.table(ADDRESS).partitions()), set(ledger.failures.changes.partitions()), job.counters
+
+    publish(*(message(day, BAD, at(days=day, hours=12)) for day in range(14)))
+    bursts, failures, _ = run()
+    publish(message(99, BAD, at(days=1, hours=12, minutes=30)))
+    later_bursts, later_failures, counters = run()
+    assert [partition.slot for partition in bursts - later_bursts] == ["2025-03-02"]
+    assert warehouse.read(ADDRESS).count() == 14
+    assert failures < later_failures and counters["failures"] == 1
+
+
+def test_a_batch_to_known_destinations_takes_a_fixed_number_of_statements(spark, warehouse, monkeypatch):
+    destinations, statements, run = RoutedTables(warehouse, Route(ADDRESS, "at_{site}", "{id}"), SCHEMA), [], spark.sql
+
+    def write(number, tables):
+        record = "struct(string(id) AS id, 'x' AS site) AS record"
+        batch = spark.range(tables).selectExpr("'ok' AS outcome", record, "concat('p:at_x.', id) AS routed_to")
+        statements.clear()
+        destinations.write(batch, Load("a", number))
+        return len(statements)
+
+    monkeypatch.setattr(spark, "sql", lambda statement: statements.append(statement) or run(statement))
+    assert write(0, tables=30) > 30
+    assert write(1, tables=30) == write(2, tables=1) <= 4
+    assert warehouse.read("p:at_x.29").count() == 2
+    existing = warehouse.create("p:at_x.30", SCHEMA)
+    write(3, tables=31)
+    assert_same(existing.read(), [("30", "x")])
