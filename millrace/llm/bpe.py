@@ -26,8 +26,8 @@ from millrace.llm.bpe_words import FIRST_SYMBOL, Vocabulary, WordPreparer, disti
 from millrace.llm.frames import literal
 from millrace.llm.text import chunks, whole_text
 
-BLOCK_BYTES = 16 << 20
-FREQUENT_WORDS = 1_000_000
+BLOCK_BYTES = 4 << 20
+FREQUENT_WORDS = 600_000
 
 # Frequent words are no longer than this, and are looked for in this many documents or this share of them.
 _FREQUENT_WORD_BYTES = 24
