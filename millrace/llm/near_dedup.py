@@ -8,7 +8,7 @@ The pairs of a bucket are never listed, and no bucket is capped:
 3. In a bucket that still spans several components, the nodes outside its heaviest component meet all
    its nodes in tiles of bounded size, which emit only links that join components.
 
-So the components are those that confirming every pair of every bucket would give.
+So no link is lost that confirming every pair of every bucket would give.
 """
 
 import numpy as np
@@ -23,6 +23,10 @@ from millrace.session import materialize, materialize_counting
 
 BLOCK_SHINGLES = 200_000
 
+# In a bucket, the nodes outside its heaviest component are its strays.
+_CROWDED = "stray_blocks > 1"
+_DOMINATED = "main_blocks > stray_blocks"
+
 
 def find_near_duplicates(
     docs: DataFrame, hashing: MinMaxHash = MinMaxHash(), block_shingles: int = BLOCK_SHINGLES
@@ -32,7 +36,7 @@ def find_near_duplicates(
     A text's set holds the runs of consecutive words of the whole text, with A to Z in lower case; a text
     of too few words is one shingle. ``component_id`` is the smallest id that confirmed links lead to,
     and that document is kept. A pair exactly on the threshold is linked. A tile holds two blocks of
-    about ``block_shingles``, which has no effect on the result.
+    about ``block_shingles``, which bounds a task's memory and loses no link.
 
     A null or blank text has an empty set and no links. Rows that share an id share a verdict if their
     texts are equal. A row without an id is kept and has no component. Other columns are ignored, and an
@@ -95,9 +99,12 @@ def _links_to_pivots(members: DataFrame, sets: DataFrame, hashing: MinMaxHash) -
 
 def _bridges(members: DataFrame, sets: DataFrame, hashing: MinMaxHash, block_shingles: int) -> DataFrame:
     """Confirmed links between components that share a bucket."""
-    buckets, crowded = materialize_counting(_open_buckets(members, block_shingles), "stray_blocks > 1")
+    buckets, crowded = materialize_counting(_open_buckets(members, block_shingles), _CROWDED)
     if crowded:
-        members = _without_loners(members, buckets.where("stray_blocks > 1"), sets, hashing)
+        members = _without_loners(members, buckets.where(_CROWDED), sets, hashing)
+        buckets = materialize(_open_buckets(members, block_shingles))
+    if not buckets.where(_DOMINATED).isEmpty():
+        members = _pooled(members, buckets)
         buckets = materialize(_open_buckets(members, block_shingles))
     is_stray, draw = F.col("component") != F.col("main"), F.xxhash64("node")
     strays, blocks = F.col("stray_blocks"), F.col("stray_blocks") + F.col("main_blocks")
@@ -156,6 +163,13 @@ def _without_loners(members: DataFrame, crowded: DataFrame, sets: DataFrame, has
     return materialize(counted.where(~F.col("crowded") | may_link).select(*members.columns))
 
 
+def _pooled(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Unite the buckets that one large component dominates, so that its sets travel once and not once per band."""
+    pool = F.when(F.expr(_DOMINATED), F.xxhash64("main")).otherwise(F.col("bucket"))
+    placed = join_groups(members, buckets, "bucket", "size", F.col("node"))
+    return materialize(placed.select(pool.alias("bucket"), "node", "n_shingles", "component").distinct())
+
+
 def _link_tile(hashing: MinMaxHash, tile: pa.Table) -> pa.Table:
     """Intersect each probing set with all sets of a tile, and return a spanning forest of the new links."""
     sets = tile["shingles"].combine_chunks()
