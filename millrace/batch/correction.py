@@ -33,12 +33,13 @@ def correct_table(warehouse: Warehouse, address: str, query: str, schema: Schema
     corrected = materialize(aligned(read_rows(warehouse, ReadOptions(query=query)), table.schema.spark_type))
     sound, refused = split_typed_rows(corrected, schema)
     held = warehouse.create(quarantine, Schema.of(VIOLATIONS, *Schema.from_spark(table.schema.spark_type)))
-    quarantined = held.append(refused, _load_named_after(corrected, schema))
+    quarantined = held.append(refused, _load_named_after(table.read(), corrected, schema))
     return Correction(table.overwrite(sound), quarantined)
 
 
-def _load_named_after(rows: DataFrame, schema: Schema) -> Load:
-    """Equal for equal rows in any order under one schema, so that the quarantine knows a repeated run."""
-    hashes = F.xxhash64(F.lit(schema.to_json()), F.struct("*")).cast("decimal(20, 0)")
-    count, checksum = rows.agg(F.count("*"), F.sum(hashes)).first()
+def _load_named_after(stored: DataFrame, corrected: DataFrame, schema: Schema) -> Load:
+    """Equal only while the table's files, the corrected rows and the schema are, so that a repeated run is known."""
+    (last_file,) = stored.select(F.input_file_name().alias("file")).agg(F.max("file")).first()
+    hashes = F.xxhash64(F.lit(f"{last_file} {schema.to_json()}"), F.struct("*")).cast("decimal(20, 0)")
+    count, checksum = corrected.agg(F.count("*"), F.sum(hashes)).first()
     return Load(f"correction-{count}-{abs(checksum or 0)}", 0)

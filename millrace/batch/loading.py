@@ -42,9 +42,10 @@ def load_lines(
         "error_message",
         "stacktrace",
     )
-    with cached(judged):
-        failed = keep_failures(refused(judged))
-        return LoadCounts(store(target, accepted(judged), options), failed)
+    # Unlike a stream's batch, the input has no bound, so it is stored and not cached. Each side reads its own columns.
+    stored = materialize(judged)
+    failed = keep_failures(refused(stored))
+    return LoadCounts(store(target, accepted(stored), options), failed)
 
 
 def load_files_strictly(lines: DataFrame, target: Sink, abort_on_error: bool = False) -> DataFrame:

@@ -195,7 +195,9 @@ def _all_slices() -> str:
 def _first_slice() -> str:
     """The text of ``_stretches``, with each value below the first slice as a tagged string of hex digits."""
     coded = r"hex(translate(_one.text, '\t\r\n', ''))"
-    text = f"""CASE WHEN _one.level <= {SLICE_DEPTH} THEN _one.text WHEN _one.level > {SLICE_DEPTH + 1} THEN {coded}
+    text = f"""CASE WHEN _one.level = 1 AND NOT _one.opens THEN left(_one.text, 1)
+        WHEN _one.level <= {SLICE_DEPTH} THEN _one.text
+        WHEN _one.level > {SLICE_DEPTH + 1} THEN {coded}
         WHEN _one.opens THEN concat('"{_DEEP_TAG}', {coded})
         ELSE concat(hex(left(_one.text, 1)), '"', substr(_one.text, 2)) END"""
     return f"array_join(transform(_stretches, _one -> {text}), '')"

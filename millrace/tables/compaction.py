@@ -3,7 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, batched
 from typing import NamedTuple
 
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from millrace.tables.table import LOAD_COLUMN, Partition, Table
 DEFAULT_FILE_BYTES = 256 * 1024 * 1024
 LOADS_BEFORE_FOLDING = 8
 
+# A larger compaction takes several swaps, so that no statement or note in the catalog grows with the table.
+_PARTITIONS_PER_SWAP = 2_000
+
 
 class Compaction(NamedTuple):
     """The number of small files that were replaced, and of the rows in them."""
@@ -30,9 +33,15 @@ def compact(table: Table, target_file_bytes: int = DEFAULT_FILE_BYTES) -> Compac
     """
     if target_file_bytes < 1:
         raise OptionError("the target file size must be positive")
+    by_slot = sorted(table.partitions(), key=lambda partition: partition.slot or "")
+    swaps = [_compact(table, some, target_file_bytes) for some in batched(by_slot, _PARTITIONS_PER_SWAP)]
+    return Compaction(sum(swap.files for swap in swaps), sum(swap.rows for swap in swaps))
+
+
+def _compact(table: Table, candidates: Sequence[Partition], target_file_bytes: int) -> Compaction:
     slot = f"string({table.layout.column if table.layout else 'NULL'})"
     small = (
-        table.scan(table.partitions())
+        table.scan(candidates)
         .selectExpr(LOAD_COLUMN, f"{slot} AS slot", "_metadata.file_path", "_metadata.file_size")
         .distinct()
         .groupBy(LOAD_COLUMN, "slot")

@@ -209,6 +209,8 @@ def test_a_correction_survives_a_failing_query_a_stop_and_a_second_run(spark, wa
     assert [correct(), correct()] == [(1, 0), (1, 0)]
     assert_same(warehouse.read("p:d.t"), [(1,)])
     assert_same(warehouse.read("p:d.held"), [(["missing_required:n"], None)] * 2)
+    warehouse.sink("p:d.t").append(literal_rows(spark, [(None,), (None,)], "n int"))
+    assert correct() == (1, 2)
 
 
 def test_an_erasure_removes_its_own_files_and_lists_the_others(spark, warehouse):

@@ -138,3 +138,8 @@ def test_a_triage_model_does_not_depend_on_how_rows_are_split(spark, samples):
     first, second = (TriageModel.train(labelled.repartition(tasks)).predict(labelled) for tasks in (1, 5))
     assert_same(first, rows_of(second))
     assert TriageModel.train(labelled.limit(0)) is None
+
+
+def test_a_proposal_reaches_the_bottom_of_a_deep_payload(spark):
+    fields = infer_fields(messages(spark, [message(1, '{"a":' * 990 + "1" + "}" * 990)]))
+    assert_same(fields.groupBy("field_type").count(), [("RECORD", 989), ("INTEGER", 1)])

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from millrace.operators import skew
 from millrace.operators.conform import accepted, refused
 from millrace.operators.envelopes import wrap_messages
 from millrace.operators.skew import join_lookup
 from millrace.plans.workspace import Dataset
 from millrace.reports import causes, outcomes, profiling, traffic
+from millrace.session import cached
 from millrace.streaming.ingest import sort_out
 from tests.support.frames import assert_same, final_plan_of, plan_of, rows_of
 
@@ -59,3 +61,21 @@ def test_the_rows_of_a_hot_key_stay_spread_over_their_tasks(spark):
     joined = join_lookup(rows, rows.groupBy("key").count(), ["key"], hot_key_rows=100)
     placed = joined.selectExpr("key", "spark_partition_id() AS task").collect()
     assert len({row.task for row in placed if row.key == 0}) == 8
+
+
+def test_wide_partners_of_hot_keys_are_not_broadcast(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(100).selectExpr("id div 50 AS key")
+    lookup = session.range(2).selectExpr("id AS key", "repeat('x', 1000) AS wide")
+    for limit, is_broadcast in ((10_000, True), (1_000, False)):
+        monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
+        joined = join_lookup(rows, lookup, ["key"], hot_key_rows=10)
+        assert bool(re.search("BroadcastHashJoin .*Inner", plan_of(joined))) == is_broadcast
+        assert joined.count() == 100
+
+
+def test_caching_leaves_the_settings_of_the_session_alone(spark):
+    before = spark.conf.getAll
+    with cached(spark.range(1)):
+        assert spark.conf.getAll == before
