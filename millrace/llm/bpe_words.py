@@ -108,23 +108,29 @@ def distinct_words(texts: pa.Array, pattern: str) -> tuple[pa.BinaryArray, pa.Li
 
 def _merge_by_heap(word: bytes, ranks: Mapping[bytes, int], fewest: int = 1) -> list[int]:
     """A word's ids after taking the best merge until none, or only ``fewest`` parts, are left."""
-    end_of = {start: start + 1 for start in range(len(word))}
-    start_of = {end: start for start, end in end_of.items()}
-    merges: list[tuple[int, int, int, int]] = []
-
-    def offer(seam: int) -> None:
-        if seam in start_of and seam in end_of:
-            rank = ranks.get(word[start_of[seam] : end_of[seam]])
-            if rank is not None:
-                heapq.heappush(merges, (rank, start_of[seam], seam, end_of[seam]))
-
-    for seam in range(1, len(word)):
-        offer(seam)
-    while merges and len(end_of) > fewest:
-        _, start, seam, end = heapq.heappop(merges)
-        if start_of.get(seam) == start and end_of.get(seam) == end:
-            del start_of[seam], end_of[seam]
-            end_of[start], start_of[end] = end, start
+    size = parts = len(word)
+    # By a part's first byte: where the next and the previous part start, and its rank when joined to the next.
+    after, before, pair_rank = array("i", range(1, size + 1)), array("i", range(-1, size)), array("i", [-1]) * size
+    offers: list[int] = []
+
+    def offer(start: int) -> None:
+        pair_rank[start] = ranks.get(word[start : after[after[start]]], -1) if after[start] < size else -1
+        if pair_rank[start] >= 0:
+            heapq.heappush(offers, pair_rank[start] * size + start)
+
+    for start in range(size):
+        offer(start)
+    while offers and parts > fewest:
+        rank, start = divmod(heapq.heappop(offers), size)
+        if pair_rank[start] == rank:
+            absorbed = after[start]
+            after[start], before[after[absorbed]], pair_rank[absorbed] = after[absorbed], start, -1
+            parts -= 1
             offer(start)
-            offer(end)
-    return [ranks[word[start:end]] for start, end in end_of.items()]
+            if start:
+                offer(before[start])
+    ids, start = [], 0
+    while start < size:
+        ids.append(ranks[word[start : after[start]]])
+        start = after[start]
+    return ids
