@@ -67,6 +67,14 @@ def join_groups(
     return salted.join(replicas, [key, "_salt"], how).drop("_salt")
 
 
+def join_decisions(rows: DataFrame, decisions: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join wide rows to narrow decisions about them, without sorting the rows.
+
+    Decisions grow with the corpus, and compress too well for their files' size to justify a broadcast.
+    """
+    return rows.join(decisions.hint("shuffle_hash"), key, how)
+
+
 def with_running_sum(rows: DataFrame, name: str, value: str, key: str, order: Sequence[Column]) -> DataFrame:
     """Add the sum of ``value`` over a key's rows up to and including each row; ``key`` is never null.
 

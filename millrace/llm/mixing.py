@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.errors import OptionError
-from millrace.llm.frames import digest, join_groups, packed, unpacked, with_running_sum
+from millrace.llm.frames import digest, join_decisions, join_groups, packed, unpacked, with_running_sum
 from millrace.llm.text import whole_text, word_count
 from millrace.session import materialize
 
@@ -56,8 +56,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_copie
 def emit_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Every row of ``docs``, unchanged, as often as the plan of ``plan_mix`` says."""
     document = F.struct("doc_id", "source")
-    taken = materialize(plan.where("copies > 0").select(document.alias("document"), "copies"))
-    rows = packed(docs, document=document).join(taken, "document")
+    taken = plan.where("copies > 0").select(document.alias("document"), "copies")
+    rows = join_decisions(packed(docs, document=document), taken, "document")
     return unpacked(rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
 
 

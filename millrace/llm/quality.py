@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import digest, join_groups, packed, unpacked
+from millrace.llm.frames import digest, join_decisions, join_groups, packed, unpacked
 from millrace.llm.text import WORD, Words, chunks, whole_text, window_hashes
 from millrace.session import materialize
 
@@ -72,8 +72,8 @@ def judge_documents(docs: DataFrame, domain: Column, rules: QualityRules = Quali
 
 def keep_good_documents(docs: DataFrame, domain: Column, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns, whatever those are named."""
-    rejected = materialize(_verdicts(docs, domain, rules).where("NOT kept").select("row_key"))
-    return unpacked(packed(docs, row_key=_row_key(domain)).join(rejected, "row_key", "left_anti"))
+    rejected = _verdicts(docs, domain, rules).where("NOT kept").select("row_key")
+    return unpacked(join_decisions(packed(docs, row_key=_row_key(domain)), rejected, "row_key", "left_anti"))
 
 
 def measure(docs: DataFrame, repeat_window: int) -> DataFrame:
