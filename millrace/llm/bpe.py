@@ -3,7 +3,7 @@
 Texts are cut into words in blocks of some megabytes. For each distinct word of a block, Spark folds the
 merges in rank order over the word's bytes, taking each from a literal map by its rank, and then strings
 the documents' ids together again. No text is shuffled. Words that would recur in many blocks are folded
-once beforehand, and a bounded number of them is broadcast.
+once beforehand, and every task reads a bounded number of them from the shared folder.
 
 Spark interprets the body of a fold, at a cost for each operation. A word is therefore held as a string
 with one symbol per part, in which a merge is a single ``replace``, and its fold skips the merges whose
@@ -18,13 +18,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.bpe_words import FIRST_SYMBOL, Vocabulary, WordPreparer, distinct_words, symbols
 from millrace.llm.frames import literal
-from millrace.llm.text import chunks, whole_text
+from millrace.llm.text import chunks, in_small_batches, whole_text
+from millrace.session import materialize
 
 BLOCK_BYTES = 4 << 20
 FREQUENT_WORDS = 600_000
@@ -35,6 +37,7 @@ _SAMPLE_DOCUMENTS = 50_000
 _SAMPLE_SHARE = 0.2
 
 _PREPARED_WORD = "struct<parts: string, ranks: array<int>>"
+_FOLDED_WORDS = pa.schema({"word": pa.binary(), "parts": pa.string()})
 
 
 def encode(
@@ -49,7 +52,7 @@ def encode(
     A null or empty text has no ids, and invalid UTF-8 reads as U+FFFD. Null ids and repeated rows pass
     through one for one. Other columns are ignored, and an empty table gives an empty result.
     """
-    texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
+    texts = in_small_batches(docs).select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
     encoder = _Encoder(vocabulary, block_bytes)
 
     def word_ids(word: Column) -> Column:
@@ -93,18 +96,18 @@ class _Encoder:
             word.ranks, word.parts, lambda parts, rank: F.replace(parts, self._pairs[rank], self._results[rank])
         )
 
-    def frequent(self, texts: DataFrame, limit: int) -> pa.Table:
-        """The ``word`` and folded ``parts`` of at most ``limit`` words that the most blocks of a sample have."""
+    def frequent(self, texts: DataFrame, limit: int) -> list[str]:
+        """Files of ``word`` and folded ``parts``, for at most ``limit`` words that the most blocks of a sample have."""
         sample = texts.sample(min(_SAMPLE_DOCUMENTS / max(texts.count(), 1), _SAMPLE_SHARE), seed=0)
         words = sample.mapInArrow(self._tasks.list_words, "word binary").where(F.length("word") <= _FREQUENT_WORD_BYTES)
         commonest = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit).repartition("word")
         prepared = commonest.mapInArrow(self._tasks.prepare_words, f"word binary, prepared {_PREPARED_WORD}")
-        return prepared.select("word", self.fold(F.col("prepared")).alias("parts")).toArrow().combine_chunks()
+        return materialize(prepared.select("word", self.fold(F.col("prepared")).alias("parts"))).inputFiles()
 
-    def blocks(self, texts: DataFrame, frequent: pa.Table) -> DataFrame:
+    def blocks(self, texts: DataFrame, frequent_files: list[str]) -> DataFrame:
         """One row per block: its distinct words, prepared, and each document as positions among them."""
         document = f"struct<doc_id: {texts.schema['doc_id'].dataType.simpleString()}, words: array<int>>"
-        cut = partial(self._tasks.cut_blocks, texts.sparkSession.sparkContext.broadcast(frequent))
+        cut = partial(self._tasks.cut_blocks, frequent_files)
         return texts.mapInArrow(cut, f"words array<{_PREPARED_WORD}>, documents array<{document}>")
 
 
@@ -125,14 +128,15 @@ class _Tasks:
         for batch in batches:
             yield pa.record_batch({"word": batch["word"], "prepared": preparer.prepare(batch["word"])})
 
-    def cut_blocks(self, frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_blocks(self, frequent_files: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = pa.concat_tables([_FOLDED_WORDS.empty_table(), *map(_read_folded_words, frequent_files)])
         preparer = WordPreparer(self.vocabulary.ranks, self.out_of_order)
         for chunk in chunks(batches, self.block_bytes):
             words, used = distinct_words(chunk["text"], self.vocabulary.pattern)
-            places = pc.index_in(frequent.value["word"], value_set=words)
+            places = pc.index_in(frequent["word"], value_set=words)
             known = places.drop_null().to_numpy()
             new = np.delete(np.arange(len(words)), known)
-            folded = frequent.value["parts"].filter(places.is_valid()).combine_chunks()
+            folded = frequent["parts"].filter(places.is_valid()).combine_chunks()
             no_merges = pa.ListArray.from_arrays(np.zeros(len(known) + 1, np.int32), pa.array([], pa.int32()))
             done = pa.StructArray.from_arrays([folded, no_merges], ["parts", "ranks"])
             prepared = pa.concat_arrays([done, preparer.prepare(words.take(new))])
@@ -141,3 +145,9 @@ class _Tasks:
                 "documents": pa.StructArray.from_arrays([chunk["doc_id"], used], ["doc_id", "words"]),
             }
             yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(cell)], cell) for name, cell in row.items()})
+
+
+def _read_folded_words(uri: str) -> pa.Table:
+    file_system, path = FileSystem.from_uri(uri)
+    with pq.ParquetFile(path, filesystem=file_system) as stored:
+        return stored.read(use_threads=False).cast(_FOLDED_WORDS)

@@ -47,8 +47,8 @@ class Vocabulary:
 
     def merges(self) -> dict[int, list[int]]:
         """By rank, the two ids that a token is merged from. Wherever it arises, its bytes merge as they would alone."""
-        parts = {rank: _merge_by_heap(token, self.ranks, fewest=2) for token, rank in self.ranks.items()}
-        return {rank: pair for rank, pair in parts.items() if len(pair) == 2}
+        parts = ((rank, _merge_by_heap(token, self.ranks, fewest=2)) for token, rank in self.ranks.items())
+        return {rank: pair for rank, pair in parts if len(pair) == 2}
 
 
 class WordPreparer:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.errors import OptionError
-from millrace.llm.text import Words, chunks, whole_text, window_hashes
+from millrace.llm.text import Words, chunks, in_small_batches, whole_text, window_hashes
 
 _SHINGLES_PER_STEP = 2048
 
@@ -102,7 +102,7 @@ class MinMaxHash:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
 def _long_lists(rows: list[np.ndarray]) -> pa.ListArray:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.frames import digest, join_decisions, join_groups, packed, unpacked
-from millrace.llm.text import WORD, Words, chunks, whole_text, window_hashes
+from millrace.llm.text import WORD, Words, chunks, in_small_batches, whole_text, window_hashes
 from millrace.session import materialize
 
 SYMBOL = r"[#*$%&|<>]"
@@ -92,7 +92,7 @@ def measure(docs: DataFrame, repeat_window: int) -> DataFrame:
         }
     )
     columns = counted.drop("text", "lines").schema.toDDL() + ", n_words long, word_chars long, n_repeat_words long"
-    return counted.drop("lines").mapInArrow(partial(_measure_words, repeat_window), columns)
+    return in_small_batches(counted.drop("lines")).mapInArrow(partial(_measure_words, repeat_window), columns)
 
 
 def judge_hosts(failures: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -16,6 +16,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 CHUNK_BYTES = 4 << 20
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _WINDOW_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -34,6 +35,16 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same frame, in a session that hands Python one chunk at a time unless it has a setting of its own.
+
+    The JVM and the worker each hold several copies of a batch, all of them outside the executor's heap.
+    """
+    if texts.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        texts.sparkSession.conf.set(_ARROW_BATCH_BYTES, CHUNK_BYTES * 9 // 10)
+    return texts
+
+
 def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches cut into even slices, each with at most ``max_bytes`` of ``text`` plus one whole text."""
     for batch in batches:
