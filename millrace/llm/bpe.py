@@ -102,7 +102,9 @@ class _Encoder:
         words = sample.mapInArrow(self._tasks.list_words, "word binary").where(F.length("word") <= _FREQUENT_WORD_BYTES)
         commonest = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit).repartition("word")
         prepared = commonest.mapInArrow(self._tasks.prepare_words, f"word binary, prepared {_PREPARED_WORD}")
-        return materialize(prepared.select("word", self.fold(F.col("prepared")).alias("parts"))).inputFiles()
+        # Adaptive execution renders its plan anew after each shuffle, so the large literals get a plan without any.
+        folded = materialize(prepared).select("word", self.fold(F.col("prepared")).alias("parts"))
+        return materialize(folded).inputFiles()
 
     def blocks(self, texts: DataFrame, frequent_files: list[str]) -> DataFrame:
         """One row per block: its distinct words, prepared, and each document as positions among them."""
