@@ -151,16 +151,24 @@ def _parse_in_slices(text: str) -> str:
 
     Spark then parses an array: first the value, and after it all slices, each of which has to be sound.
     """
-    is_deep, is_closed = f"array_max(_stretches.level) > {SLICE_DEPTH}", "element_at(_stretches, -1).level = 1"
+    is_closed = "element_at(_stretches, -1).level = 1"
     listed = f"if({is_closed}, concat('[', {_first_slice()}, {_all_slices()}, ']'), '')"
     may_be_deep = f"octet_length(_whole) > {2 * SLICE_DEPTH} AND {_openings('_whole')} > {SLICE_DEPTH}"
-    measured = sql.bind_if("_stretches", _stretches("_whole"), is_deep, listed)
-    sliced = sql.bind_if("_whole", "_text", may_be_deep, measured)
+    measured = sql.bind("_stretches", _stretches("_whole"), listed)
+    sliced = sql.bind_if("_whole", "_text", f"{may_be_deep} AND {_goes_below_a_slice('_whole')}", measured)
     value = "if(_sliced IS NULL, _parsed, variant_get(_parsed, '$[0]'))"
     parsed = sql.bind("_parsed", "try_parse_json(coalesce(_sliced, _text))", value)
     return sql.bind("_text", text, sql.bind("_sliced", sliced, parsed))
 
 
+def _goes_below_a_slice(text: str) -> str:
+    """A count of brackets, far cheaper than ``_stretches``. It stands still once the value is closed or deep."""
+    anything_else = sql.text(rf'{_LOOSE_STRING}|[^"\[\]{{}}]+')
+    brackets = f"split(regexp_replace({text}, {anything_else}, ''), '')"
+    step = f"if(_level IN (0, {SLICE_DEPTH + 1}), _level, coalesce(_level, 0) + if(_bracket IN ('{{', '['), 1, -1))"
+    return f"aggregate({brackets}, int(NULL), (_level, _bracket) -> {step}) > {SLICE_DEPTH}"
+
+
 def _stretches(text: str) -> str:
     """The stretches of a text's first value: ``place``, the ``level`` that it ``opens`` or closes, and ``text``.
 

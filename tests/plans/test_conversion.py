@@ -99,7 +99,11 @@ def test_only_rows_with_non_finite_numbers_fail_to_render(data):
     assert_same(actual, [(row["record_id"], is_finite(row), is_finite(row)) for row in usage])
     documents = rendered.where("error_message IS NULL").collect()
     parsed = [rules.parse(row.payload) for row in documents]
-    read_back = [rules.judge_value(row, data.schemas["usage_v1"]).record | {"tags": row["tags"]} for row in parsed]
+    # A stored row may have a null tag or an impossible clock, which is rendered although it would not load.
+    read_back = [
+        rules.judge_value(row, data.schemas["usage_v1"]).record | {"tags": row["tags"], "clock": row.get("clock")}
+        for row in parsed
+    ]
     assert_same(read_back, filter(is_finite, usage))
     for row in rendered.where("error_message IS NOT NULL").collect():
         assert str(row.record_id) in row.payload and re.search("NaN|Infinity", row.payload)
