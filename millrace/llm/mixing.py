@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.errors import OptionError
@@ -18,8 +18,10 @@ _OFFSETS = 10**12
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the sources in code point order, null last, take the cycle's weights in turn."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
-    return docs.select("source").distinct().withColumn("weight", F.lit([float(weight) for weight in cycle])[turn])
+    sources = materialize(docs.select("source").distinct()).withColumn("one", F.lit(1))
+    numbered = with_running_sum(sources, "number", "one", "one", [F.asc_nulls_last("source")])
+    turn = (F.col("number") - 1) % len(cycle)
+    return numbered.select("source", F.lit([float(weight) for weight in cycle])[turn].alias("weight"))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_copies: int = 1, seed: int = 0) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import cycle
 import pytest
 
 from millrace.llm import plans
-from millrace.llm.mixing import emit_mix, plan_mix
+from millrace.llm.mixing import cyclic_weights, emit_mix, plan_mix
 from tests.llm.corpus import ODD_TEXTS, ordered, sample_rows, table, tuples, with_clashes, words
 
 COLUMNS = "doc_id long, text string, source string"
@@ -78,6 +78,15 @@ def test_a_budget_beyond_all_ceilings_takes_everything_as_often_as_allowed(spark
     assert tuples(plan_mix(docs, weights, budget=10, max_copies=3), "target", "copies") == [(3.0, 3), (6.0, 3)]
 
 
+def test_many_sources_take_their_turns_without_meeting_in_one_task(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    weights = cyclic_weights(session.range(2000).selectExpr("string(nullif(id % 1000, 0)) AS source"), (5, 2, 1))
+    assert tuples(weights) == ordered(zip([*sorted(map(str, range(1, 1000))), None], cycle((5.0, 2.0, 1.0))))
+    weights.explain()
+    assert "SinglePartition" not in capsys.readouterr().out
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = table(spark, [], COLUMNS)
     assert emit_mix(docs, plans.weighted_mix(docs)).count() == 0
