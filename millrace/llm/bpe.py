@@ -8,10 +8,13 @@ once beforehand, and every task reads a bounded number of them from the shared f
 Spark interprets the body of a fold, at a cost for each operation. A word is therefore held as a string
 with one symbol per part, in which a merge is a single ``replace``, and its fold skips the merges whose
 result does not occur in it at all.
+
+The literals run to megabytes, and in rendering a plan Spark copies their text once for each expression
+that encloses them. So they are bound at the top of an expression, not written where they are used.
 """
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.bpe_words import FIRST_SYMBOL, Vocabulary, WordPreparer, distinct_words, symbols
-from millrace.llm.frames import literal
+from millrace.llm.frames import bound, literal
 from millrace.llm.text import chunks, in_small_batches, whole_text
 from millrace.session import materialize
 
@@ -39,6 +42,9 @@ _SAMPLE_SHARE = 0.2
 _PREPARED_WORD = "struct<parts: string, ranks: array<int>>"
 _FOLDED_WORDS = pa.schema({"word": pa.binary(), "parts": pa.string()})
 
+# Gives the symbols of a prepared word's tokens.
+_Fold = Callable[[Column], Column]
+
 
 def encode(
     docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES, frequent_words: int = FREQUENT_WORDS
@@ -55,8 +61,8 @@ def encode(
     texts = in_small_batches(docs).select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
     encoder = _Encoder(vocabulary, block_bytes)
 
-    def word_ids(word: Column) -> Column:
-        return F.transform(F.split(encoder.fold(word), ""), lambda symbol: F.ascii(symbol) - FIRST_SYMBOL)
+    def ids(parts: Column) -> Column:
+        return F.transform(F.split(parts, ""), lambda symbol: F.ascii(symbol) - FIRST_SYMBOL)
 
     def documents(encoded: Column) -> Column:
         return F.transform(
@@ -67,8 +73,7 @@ def encode(
             ),
         )
 
-    # A fold over nothing hands its start to its finish, which so gets the encoded words once and uncopied.
-    block = F.aggregate(F.array(), F.transform("words", word_ids), lambda same, _: same, documents)
+    block = encoder.with_fold(lambda fold: bound(F.transform("words", lambda word: ids(fold(word))), documents))
     return encoder.blocks(texts, encoder.frequent(texts, frequent_words)).select(F.inline(block))
 
 
@@ -76,8 +81,12 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes of an array of ids. A null or unknown id gives the bytes of U+FFFD, and a null array null."""
     by_id = {rank: base64.b64encode(token).decode() for token, rank in vocabulary.ranks.items()}
     # Spark joins only strings in linear time. The casts just relabel the bytes, valid UTF-8 or not.
-    pieces = literal([by_id.get(rank) for rank in range(max(by_id) + 1)], "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), "", "�").cast("binary")
+    table = literal([by_id.get(rank) for rank in range(max(by_id) + 1)], "array<binary>").cast("array<string>")
+
+    def joined(pieces: Column) -> Column:
+        return F.array_join(F.transform(token_ids, lambda token: F.get(pieces, token)), "", "�").cast("binary")
+
+    return bound(table, joined)
 
 
 class _Encoder:
@@ -86,15 +95,16 @@ class _Encoder:
     def __init__(self, vocabulary: Vocabulary, block_bytes: int):
         merges, ranks = vocabulary.merges(), range(max(vocabulary.ranks.values()) + 1)
         out_of_order = [rank for rank, pair in merges.items() if any(part > rank and part in merges for part in pair)]
-        self._pairs = literal([symbols(merges.get(rank, [rank])) for rank in ranks], "array<string>")
-        self._results = literal([symbols([rank]) for rank in ranks], "array<string>")
+        by_rank = {
+            "pair": [symbols(merges.get(rank, [rank])) for rank in ranks],
+            "result": [symbols([rank]) for rank in ranks],
+        }
+        self._merges = literal(by_rank, "struct<pair: array<string>, result: array<string>>")
         self._tasks = _Tasks(vocabulary, out_of_order, block_bytes)
 
-    def fold(self, word: Column) -> Column:
-        """The symbols of a prepared word's tokens."""
-        return F.aggregate(
-            word.ranks, word.parts, lambda parts, rank: F.replace(parts, self._pairs[rank], self._results[rank])
-        )
+    def with_fold(self, body: Callable[[_Fold], Column]) -> Column:
+        """The expression that ``body`` builds from the fold of this vocabulary's merges."""
+        return bound(self._merges, lambda merges: body(partial(_fold, merges)))
 
     def frequent(self, texts: DataFrame, limit: int) -> list[str]:
         """Files of ``word`` and folded ``parts``, for at most ``limit`` words that the most blocks of a sample have."""
@@ -102,8 +112,9 @@ class _Encoder:
         words = sample.mapInArrow(self._tasks.list_words, "word binary").where(F.length("word") <= _FREQUENT_WORD_BYTES)
         commonest = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit).repartition("word")
         prepared = commonest.mapInArrow(self._tasks.prepare_words, f"word binary, prepared {_PREPARED_WORD}")
+        parts = self.with_fold(lambda fold: fold(F.col("prepared")))
         # Adaptive execution renders its plan anew after each shuffle, so the large literals get a plan without any.
-        folded = materialize(prepared).select("word", self.fold(F.col("prepared")).alias("parts"))
+        folded = materialize(prepared).select("word", parts.alias("parts"))
         return materialize(folded).inputFiles()
 
     def blocks(self, texts: DataFrame, frequent_files: list[str]) -> DataFrame:
@@ -149,6 +160,13 @@ class _Tasks:
             yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(cell)], cell) for name, cell in row.items()})
 
 
+def _fold(merges: Column, word: Column) -> Column:
+    def merged(parts: Column, rank: Column) -> Column:
+        return F.replace(parts, merges.pair[rank], merges.result[rank])
+
+    return F.aggregate(word.ranks, word.parts, merged)
+
+
 def _read_folded_words(uri: str) -> pa.Table:
     file_system, path = FileSystem.from_uri(uri)
     with pq.ParquetFile(path, filesystem=file_system) as stored:

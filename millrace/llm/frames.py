@@ -1,7 +1,7 @@
 """DataFrame building blocks that stay balanced when one key holds much of the data."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,9 +31,14 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once and never copied: a fold over nothing hands its start to its finish."""
+    return F.aggregate(F.array(), value, lambda same, _: same, body)
+
+
 def literal(value: object, data_type: str) -> Column:
     """A nested constant. It crosses to the JVM as one JSON text, which the optimizer folds."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), data_type)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[dict], columns: str) -> DataFrame:
