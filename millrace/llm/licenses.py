license_labels: find words with a cheaper character class

Symptom: The license scan spends most of its CPU in its one pass over the texts.
Evidence: In a local profile, extracting the words took most of that pass. Java tested each character against three ranges, one after another.
Fix: List the same separators one by one, so that Java looks a character up in one table. Words, places and matches stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 444 -> 279 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2725 -> 1018 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 6.14 GB, longest task 64 -> 26 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 268 -> 187 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -24,8 +24,9 @@ from millrace.llm.license_notices import PHRASES, TEMPLATES
 from millrace.llm.text import ascii_lower, whole_text
 from millrace.session import materialize
 
-# Digits, lower-case ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but digits and letters. Java looks up listed characters in one table, but tests ranges one by one.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 # The templates' tokens are broadcast, so their texts may not be longer than this in all.
 MAX_TEMPLATE_BYTES = 8 << 20
 

@@ -5,10 +5,11 @@ from itertools import pairwise
 import pytest
 
 from millrace.errors import OptionError
-from millrace.llm import plans
+from millrace.llm import licenses, plans
 from millrace.llm.license_notices import PHRASES, TEMPLATES
 from millrace.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_TEXTS, documents, lower, ordered, prose, sample_rows, tuples, with_clashes
+from tests.support.frames import plan_of
 
 
 def words(text):
@@ -72,6 +73,33 @@ def test_the_filters_lose_no_match(spark, percent):
     assert tuples(matches, "doc_id", "block_start", "template", "containment") == ordered(expected)
 
 
+def test_only_ascii_parts_words_and_only_a_to_z_are_lowered(spark):
+    texts = [f"{mark}All{mark}rights{mark}{mark}RESERVED{mark}" for mark in map(chr, [*range(258), 0x2028, 0x1F600])]
+    rows = list(enumerate(texts))
+    assert tuples(scan_licenses(documents(spark, rows)).documents) == ordered(summary(*row) for row in rows)
+    texts = ["é KEEP Édition", "\N{KELVIN SIGN}eep Édition", "keep édition", "so Keep ÉDITION", "keep ÉDİTİON"]
+    own = [("own", "Keep Édition")]
+    found = scan_licenses(documents(spark, list(enumerate(texts))), own, own)
+    assert tuples(found.matches, "doc_id") == ordered([(0,), (3,)])
+    assert tuples(found.documents, "doc_id", "n_base") == ordered(enumerate([1, 0, 0, 1, 0]))
+
+
+def test_rows_that_share_an_id_or_lack_one_are_one_document(spark):
+    rows = [(1, "x CC BY"), (1, "x CC BY"), (1, "x y z cc by"), (None, None), (None, "cc by"), (2, None), (3, " - ")]
+    found = tuples(scan_licenses(documents(spark, rows)).documents, "doc_id", "n_words", "n_base", "last_word")
+    assert found == ordered([(1, 5, 2, 3), (None, 2, 1, 0), (2, 0, 0, None), (3, 0, 0, None)])
+
+
+def test_the_texts_are_read_once_and_parted_without_testing_character_ranges(spark, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(licenses, "materialize", lambda marks: stored.append(plan_of(marks)) or marks)
+    documents(spark, [(1, "cc by")]).write.parquet(f"{tmp_path}/docs")
+    scan_licenses(spark.read.parquet(f"{tmp_path}/docs"))
+    (plan,) = stored
+    assert plan.count("FileScan") == 1
+    assert not re.search(r"\\x\w\w-\\x", plan)
+
+
 def test_an_empty_table_has_no_labels(spark):
     assert scan_licenses(documents(spark, [])).documents.count() == 0
 
