@@ -54,6 +54,11 @@ def allow_nesting(spark: SparkSession, levels: int) -> None:
         spark.conf.set(setting, str(needed))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder name below ``spark.checkpoint.dir``, which every executor can reach.
 

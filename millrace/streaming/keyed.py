@@ -7,6 +7,7 @@ from millrace.functions import times
 from millrace.operators.conform import accepted
 from millrace.operators.envelopes import wrap_messages
 from millrace.schema import Field, Schema
+from millrace.session import broadcast_limit
 from millrace.streaming.consumer import Consumer, StreamJob
 from millrace.streaming.ingest import DEAD_LETTERS, MESSAGE_ID, TARGET, letters_to, rows_to, sort_out
 from millrace.tables.change_log import ChangeLog
@@ -22,6 +23,8 @@ SEEN = "seen"
 VERSION_FIELDS = (Field("event_time", "TIMESTAMP"), Field("topic"), MESSAGE_ID)
 
 _MESSAGE_KEY = ["topic", "message_id"]
+# The size of a key as a row in Spark: a header and two fields of eight bytes each, and the topic's name.
+_KEY_BYTES = "24 + coalesce(octet_length(topic), 0)"
 
 
 def open_seen_messages(warehouse: Warehouse, address: str) -> Table:
@@ -39,9 +42,8 @@ def start_deduplicating_ingest(
     schema = target.schema.without(MESSAGE_ID.name)
 
     def first_deliveries(batch: DataFrame, load: Load) -> DataFrame:
-        # In this order, Spark can send the ids of a small batch to the stored ones instead of shuffling those.
-        repeats = seen_near(seen, batch, load).join(batch.select(*_MESSAGE_KEY).distinct(), _MESSAGE_KEY, "left_semi")
-        new = batch.dropDuplicates(_MESSAGE_KEY).join(repeats, _MESSAGE_KEY, "left_anti")
+        known = seen_near(seen, batch, load, broadcast_limit(batch.sparkSession))
+        new = batch.dropDuplicates(_MESSAGE_KEY).join(known, _MESSAGE_KEY, "left_anti")
         return sort_out(wrap_messages(new), schema, *_MESSAGE_KEY, "event_time", "letter")
 
     def remember(batch: DataFrame, load: Load) -> int:
@@ -51,15 +53,20 @@ def start_deduplicating_ingest(
     return StreamJob(messages, consumer, outputs, first_deliveries)
 
 
-def seen_near(seen: Table, batch: DataFrame, load: Load) -> DataFrame:
+def seen_near(seen: Table, batch: DataFrame, load: Load, broadcast_bytes: int = 0) -> DataFrame:
     """The ids from earlier loads that a batch may repeat.
 
     A redelivery has the publish time of its first delivery, so only the batch's own days are read, and
     of each only the range of ids that the batch has there. Those days' loads are folded in id order
     when they have become many, which lets Parquet's statistics skip the other ranges.
+
+    A batch whose keys fit in ``broadcast_bytes`` sends them to the stored ids, so that only its repeats
+    go on to be shuffled. For a larger batch, narrowing them down would take a shuffle itself.
     """
     day = F.expr(times.utc_day("event_time"))
-    spans = batch.groupBy(day).agg(F.min("message_id"), F.max("message_id")).collect()
+    days = batch.groupBy(day).agg(F.min("message_id"), F.max("message_id"), F.sum(F.expr(_KEY_BYTES))).collect()
+    spans = [span for *span, _ in days]
+    is_small = sum(key_bytes for *_, key_bytes in days) <= broadcast_bytes
 
     def earlier() -> list[Partition]:
         """A batch that is repeated after a restart must not be checked against itself."""
@@ -74,7 +81,8 @@ def seen_near(seen: Table, batch: DataFrame, load: Load) -> DataFrame:
     while len(tests) > 1:
         # Pairing keeps the condition shallow, however many days a backlog spans.
         tests = [*tests[2:], tests[0] | tests[1]]
-    return seen.scan(partitions).where(tests[0] if tests else "false").select(*_MESSAGE_KEY)
+    near = seen.scan(partitions).where(tests[0] if tests else "false").select(*_MESSAGE_KEY)
+    return near.join(F.broadcast(batch.select(*_MESSAGE_KEY)), _MESSAGE_KEY, "left_semi") if is_small else near
 
 
 def start_upserting_ingest(messages: DataFrame, consumer: Consumer, target: ChangeLog, dead_letters: Sink) -> StreamJob:

@@ -1,5 +1,6 @@
 """Streams across stops, restarts and late data. All messages are made up for the tests."""
 
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -7,10 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace.errors import MissingTableError, OptionError
+from millrace.operators.envelopes import wrap_messages
 from millrace.operators.routing import Route
 from millrace.plans.workspace import Workspace, halt_at
 from millrace.schema import Field, Schema
+from millrace.session import setting
 from millrace.sources.topics import FolderTopic, KafkaTopic
+from millrace.streaming import keyed
 from millrace.streaming.consumer import StreamJob
 from millrace.streaming.counters import start_error_rate_alerts, start_hourly_counters, start_sender_summary
 from millrace.streaming.fan_out import RoutedTables, start_parent_child_ingest, start_routing_ingest
@@ -29,7 +33,7 @@ from millrace.tables.compaction import LOADS_BEFORE_FOLDING
 from millrace.tables.dispositions import WriteOptions, open_dead_letters
 from millrace.tables.table import Load
 from millrace.tables.warehouse import Warehouse
-from tests.support.frames import assert_same, at, message, messages
+from tests.support.frames import assert_same, at, message, messages, plan_of
 
 ADDRESS, DEAD = "p:d.t", "p:d.t_error_records"
 SCHEMA = Schema.of(Field("id", "STRING", "REQUIRED"), Field("site"))
@@ -42,6 +46,20 @@ def publish(spark, topic):
     return lambda *rows: topic.publish(messages(spark, rows).coalesce(1))
 
 
+@pytest.fixture
+def deduplicate(spark, warehouse, consumer):
+    """Runs a deduplicating ingest of a stream, always into the same tables."""
+    target = warehouse.create(ADDRESS, Schema.of(MESSAGE_ID, *SCHEMA))
+    tables = target, open_dead_letters(warehouse, DEAD), open_seen_messages(warehouse, "p:d.seen")
+
+    def run(stream, broadcast_limit="10m", **options):
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+            job = start_deduplicating_ingest(stream, replace(consumer, **options), *tables)
+        return job.wait()
+
+    return run
+
+
 @pytest.fixture
 def run_twice(monkeypatch):
     """Runs a job that crashes after all writes of a batch but before acknowledging it, then restarts it."""
@@ -213,6 +231,32 @@ def test_redeliveries_are_dropped_across_restarts_on_both_sides(spark, warehouse
     assert warehouse.read(DEAD).count() == 1
 
 
+@pytest.mark.parametrize(("broadcast_limit", "semi_joins"), [("10m", ["BroadcastHashJoin"]), ("100b", [])])
+def test_only_a_batch_that_can_be_broadcast_is_read_again_for_its_ids(
+    spark, topic, publish, deduplicate, monkeypatch, broadcast_limit, semi_joins
+):
+    plans = []
+    monkeypatch.setattr(keyed, "wrap_messages", lambda new: plans.append(plan_of(new)) or wrap_messages(new))
+    for first, loaded in ((0, 20), (5, 5)):
+        publish(*(message(first + number, GOOD) for number in range(20)))
+        assert deduplicate(topic.stream(spark), broadcast_limit).counters["target"] == loaded
+    assert re.findall(r"(\w+Join) .*LeftSemi", plans[-1]) == semi_joins
+    assert plans[-1].count("InMemoryTableScan") == 1 + len(semi_joins)
+    assert "HashAggregate" not in plans[-1]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_message_without_id_or_topic_is_a_repeat_only_within_its_batch(
+    spark, warehouse, topic, publish, deduplicate, broadcast_limit
+):
+    odd = [message(None, GOOD), message(1, GOOD, topic=None), message(2, None), message(3, ""), message(4, GOOD)]
+    for batch in (odd * 2, [], odd):
+        publish(*batch)
+        deduplicate(topic.stream(spark), broadcast_limit)
+    assert_same(warehouse.read(ADDRESS).select("message_id"), [(None,), (None,), (1,), (1,), (4,)])
+    assert_same(warehouse.read(DEAD).select("payloadString"), [(None,), ("",)])
+
+
 def test_a_childless_parent_is_kept_and_a_bad_child_fails_the_message(spark, warehouse, topic, publish, consumer):
     schema = Schema.from_ddl("id string, parts array<struct<n: bigint>>")
     publish(message(1, GOOD), message(2, '{"id":"b","parts":[{"n":5}]}'), message(3, '{"parts":[{"n":1},{"n":"x"}]}'))
